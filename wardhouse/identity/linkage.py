@@ -1,8 +1,8 @@
 """Probabilistic record linkage: learn, without labels, how much each kind of agreement says about two records.
 
-This is the model of Fellegi and Sunter (1969). Every field of a pair is found equal, near, different or missing. How
-often each outcome occurs between strangers is measured; how often it occurs between records of one person is fitted
-by expectation maximisation. The fit needs only the count of each pattern of outcomes, of which there are 4 ** 5.
+This is the model of Fellegi and Sunter (1969). Every field of a pair has one of five outcomes. How often each occurs
+between strangers is measured; how often it occurs between records of one person is fitted by expectation
+maximisation. The fit needs only the count of each pattern of outcomes, of which there are at most 5 ** 5.
 """
 
 from collections.abc import Mapping
@@ -26,7 +26,10 @@ from wardhouse.sources.warehouse import Tables
 NEAR_WITHIN = {"first_name": 2, "last_name": 2, "date_of_birth": 1, "email": 2, "state": 0}
 FIELDS = list(NEAR_WITHIN)
 
-EQUAL, NEAR, DIFFERENT, MISSING = range(4)
+# Agreeing on a common value, such as a placeholder birth date, says far less than agreeing on any other.
+EQUAL, EQUAL_BUT_COMMON, NEAR, DIFFERENT, MISSING = range(5)
+_COMMON_SHARE = 0.005
+_COMMON_HOLDERS = 10
 
 # Records that agree on one of these are worth comparing. Between them they allow for a change in any one field.
 _BLOCKS = (
@@ -37,8 +40,8 @@ _BLOCKS = (
     ["full_name", "state"],
 )
 
-# A weak prior on equal, near and different fields within one person, as counts of imagined pairs.
-_PRIOR_OUTCOMES = np.array([8.0, 1.0, 1.0])
+# A weak prior on the first four outcomes within one person, as counts of imagined pairs.
+_PRIOR_OUTCOMES = np.array([7.0, 1.0, 1.0, 1.0])
 _ITERATIONS = 100
 
 
@@ -55,19 +58,23 @@ class LinkageModel:
         return 1 / (1 + F.exp(-sum(evidence, F.lit(self.prior))))
 
 
-def _outcomes() -> list[Column]:
+def _outcomes(common: Mapping[str, list[str]]) -> list[Column]:
     """How each field compares between the structs `record_a` and `record_b`."""
 
     def outcome(name: str) -> Column:
         a, b = F.col("record_a")[name], F.col("record_b")[name]
-        near = F.levenshtein(a, b, NEAR_WITHIN[name]) > 0
-        return F.when(~all_present(a, b), MISSING).when(a == b, EQUAL).when(near, NEAR).otherwise(DIFFERENT).alias(name)
+        return (
+            F.when(~all_present(a, b), MISSING)
+            .when(a == b, F.when(a.isin(common[name]), EQUAL_BUT_COMMON).otherwise(EQUAL))
+            .when(F.levenshtein(a, b, NEAR_WITHIN[name]) > 0, NEAR)
+            .otherwise(DIFFERENT)
+        )
 
-    return [outcome(name) for name in FIELDS]
+    return [outcome(name).alias(name) for name in FIELDS]
 
 
 def _candidates(records: DataFrame) -> DataFrame:
-    """The pairs `a`, `b` worth comparing, with their outcomes. A block's first record stands in for the whole block."""
+    """The pairs `a`, `b` worth comparing, with both records. A block's first record stands in for the whole block."""
     block = ["date_of_birth", "full_name"]
     spellings = records.where(all_present(*block)).groupBy(*block).agg(F.min("patient_id").alias("first"))
     misspelt = similar_texts(spellings, ["date_of_birth"], "full_name", max_edits=2)
@@ -80,24 +87,30 @@ def _candidates(records: DataFrame) -> DataFrame:
     for side in ("a", "b"):
         details = records.select(F.col("patient_id").alias(side), F.struct(*FIELDS).alias(f"record_{side}"))
         pairs = lookup(pairs, details, [side], "inner")
-    return pairs.select("a", "b", *_outcomes())
+    return pairs
 
 
-def _chance_outcomes(records: DataFrame, record_count: int) -> np.ndarray:
-    """How often each field is equal, near and different between two random records that both have it.
+def _value_frequencies(records: DataFrame, record_count: int) -> tuple[dict[str, list[str]], np.ndarray]:
+    """Each field's common values, at most 200, and the chances that two records share a rare and a common value."""
+    holders = F.col("count").cast("double")
+    is_common = holders > max(record_count * _COMMON_SHARE, _COMMON_HOLDERS)
 
-    Equality is too rare to sample, so it follows from the counts of the values. Nearness is measured on random pairs.
-    """
-    copies = F.col("count").cast("double")
-    equal = dict(
-        records.unpivot([], FIELDS, "field", "value")
-        .where(F.isnotnull("value"))
-        .groupBy("field", "value")
-        .count()
-        .groupBy("field")
-        .agg((F.sum(copies * (copies - 1)) + 1) / (F.sum(copies) * (F.sum(copies) - 1) + 2))
-        .collect()
+    def chance_to_share(which: Column) -> Column:
+        sharing_pairs = F.sum(F.when(which, holders * (holders - 1)).otherwise(0))
+        return (sharing_pairs + 1) / (F.sum(holders) * (F.sum(holders) - 1) + 3)
+
+    values = records.unpivot([], FIELDS, "field", "value").where(F.isnotnull("value")).groupBy("field", "value").count()
+    by_field = values.groupBy("field").agg(
+        F.collect_list(F.when(is_common, F.col("value"))), chance_to_share(~is_common), chance_to_share(is_common)
     )
+    common, chances = {name: [] for name in FIELDS}, np.full((len(FIELDS), 2), 1 / 3)
+    for name, common_values, *shared in by_field.collect():
+        common[name], chances[FIELDS.index(name)] = common_values, shared
+    return common, chances
+
+
+def _chance_to_be_near(records: DataFrame, record_count: int, outcomes: list[Column]) -> np.ndarray:
+    """For each field, how often two unequal values are near, measured on randomly drawn pairs of records."""
     draw, record = F.xxhash64(F.lit("draw"), "patient_id"), F.struct(*FIELDS)
     strangers = records.groupBy(F.pmod(F.xxhash64("patient_id"), record_count // 3 + 1)).agg(
         F.min_by(record, draw).alias("record_a"), F.max_by(record, draw).alias("record_b")
@@ -106,9 +119,7 @@ def _chance_outcomes(records: DataFrame, record_count: int) -> np.ndarray:
     def near_if_unequal(name: str) -> Column:
         return (F.count_if(F.col(name) == NEAR) + 1) / (F.count_if(F.col(name).isin(NEAR, DIFFERENT)) + 2)
 
-    near = np.array(strangers.select(_outcomes()).agg(*map(near_if_unequal, FIELDS)).first())
-    same = np.array([equal.get(name, 0.5) for name in FIELDS])
-    return np.column_stack([same, (1 - same) * near, (1 - same) * (1 - near)])
+    return np.array(strangers.select(outcomes).agg(*map(near_if_unequal, FIELDS)).first())
 
 
 def fit_linkage_model(patterns: Mapping[tuple[int, ...], int], by_chance: np.ndarray, all_pairs: int) -> LinkageModel:
@@ -127,10 +138,15 @@ def fit_linkage_model(patterns: Mapping[tuple[int, ...], int], by_chance: np.nda
 
 def score_candidates(records: DataFrame) -> DataFrame:
     """The candidate pairs `a`, `b` of stored records whose `FIELDS` are text, with their `match_probability`."""
-    candidates = materialize(_candidates(records))
-    patterns = {tuple(pattern): count for *pattern, count in candidates.groupBy(*FIELDS).count().collect()}
     size = records.count()
-    model = fit_linkage_model(patterns, _chance_outcomes(records, size), size * (size - 1) // 2)
+    common, equal = _value_frequencies(records, size)
+    outcomes = _outcomes(common)
+    unequal, near = 1 - equal.sum(axis=1), _chance_to_be_near(records, size, outcomes)
+    by_chance = np.column_stack([equal, unequal * near, unequal * (1 - near)])
+
+    candidates = materialize(_candidates(records).select("a", "b", *outcomes))
+    patterns = {tuple(pattern): count for *pattern, count in candidates.groupBy(*FIELDS).count().collect()}
+    model = fit_linkage_model(patterns, by_chance, size * (size - 1) // 2)
     return candidates.select("a", "b", model.probability().alias("match_probability"))
 
 

@@ -35,7 +35,7 @@ def without_placeholder_emails(records: DataFrame) -> DataFrame:
 
 
 def with_person(records: DataFrame, links: DataFrame) -> DataFrame:
-    """Add `person_id`, the first of all patient ids that a chain of `links` reaches, and `person_size`, their number."""
+    """Add `person_id`, the first of the ids that a chain of `links` reaches, and `person_size`, their number."""
     people = connected_components(links).withColumnRenamed("node", "patient_id")
     return records.join(people, "patient_id", "left").select(
         *records.columns,

@@ -19,7 +19,8 @@ def segment_patients(tables: Tables, as_of: date = REPORTING_DATE, segments: int
     """Group patients by how recently, how often and how reliably they come, and by what they pay.
 
     The four features are scaled to the same variance and clustered by k-means. Segments are numbered from 0 in the
-    order of their mean revenue, highest first. Patients without a dated appointment are left out.
+    order of their mean revenue, highest first. Patients without a dated appointment are left out, and if the others
+    are all alike they share segment 0.
     """
     features = {
         "recency_days": days_between("last_appointment_at", F.lit(as_of)),
@@ -29,7 +30,7 @@ def segment_patients(tables: Tables, as_of: date = REPORTING_DATE, segments: int
     }
     active = tables[t.DIM_PATIENTS].where(F.isnotnull("last_appointment_at"))
     patients = materialize(active.withColumns(features).select("patient_id", *features))
-    if patients.isEmpty():
+    if not any(patients.agg(*[F.min(name) < F.max(name) for name in features]).first()):
         return patients.withColumn("segment", F.lit(0))
 
     steps = [

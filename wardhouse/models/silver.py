@@ -5,13 +5,15 @@ columns matters: it settles ties between versions that were loaded at the same t
 taken from the raw row and appended unchanged.
 """
 
-from pyspark.sql import DataFrame
+from functools import cache
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardhouse.functions.columns import ColumnOrName
 from wardhouse.functions.numbers import flag_range
 from wardhouse.functions.parsing import parse_date, parse_double, parse_money, parse_positive_int, parse_timestamp
-from wardhouse.functions.text import capitalize_name, normalize_code, normalize_email
+from wardhouse.functions.text import capitalize_name, normalize_code, normalize_email, trim_spaces
 from wardhouse.models.terms import BIRTH_DATE_LAYOUTS, standardize_gender, standardize_status
 from wardhouse.operators.dedup import dedup_latest
 from wardhouse.operators.frames import trim_columns
@@ -19,10 +21,11 @@ from wardhouse.operators.joins import drop_orphans, lookup
 from wardhouse.sources.csv_files import INGESTED_AT
 
 
-def clean_patients(patients: DataFrame, *carry: ColumnOrName) -> DataFrame:
-    """Type and standardise every raw patient row."""
-    return trim_columns(patients, ["patient_id"]).select(
-        "patient_id",
+# Building these expressions takes hundreds of calls into the JVM, which a stream would repeat for every batch.
+@cache
+def _patient_columns() -> tuple[Column, ...]:
+    return (
+        trim_spaces("patient_id").alias("patient_id"),
         capitalize_name("first_name").alias("first_name"),
         capitalize_name("last_name").alias("last_name"),
         standardize_gender("gender").alias("gender"),
@@ -30,25 +33,31 @@ def clean_patients(patients: DataFrame, *carry: ColumnOrName) -> DataFrame:
         normalize_code("state").alias("state"),
         normalize_email("email").alias("email"),
         parse_timestamp("signup_at").alias("signup_at"),
-        INGESTED_AT,
-        *carry,
     )
 
 
-def clean_appointments(appointments: DataFrame, *carry: ColumnOrName) -> DataFrame:
-    """Type and standardise every raw appointment row."""
-    labels = ["appointment_id", "patient_id", "provider_name", "appointment_type"]
-    return trim_columns(appointments, labels).select(
-        *labels,
+@cache
+def _appointment_columns() -> tuple[Column, ...]:
+    labels = ("appointment_id", "patient_id", "provider_name", "appointment_type")
+    return (
+        *[trim_spaces(label).alias(label) for label in labels],
         parse_timestamp("scheduled_at").alias("scheduled_at"),
         standardize_status("status").alias("status"),
         parse_positive_int("duration_minutes").alias("duration_minutes"),
         parse_money("price_usd").alias("price_usd"),
-        INGESTED_AT,
-        *carry,
     )
 
 
+def clean_patients(patients: DataFrame, *carry: ColumnOrName) -> DataFrame:
+    """Type and standardise every raw patient row."""
+    return patients.select(*_patient_columns(), INGESTED_AT, *carry)
+
+
+def clean_appointments(appointments: DataFrame, *carry: ColumnOrName) -> DataFrame:
+    """Type and standardise every raw appointment row."""
+    return appointments.select(*_appointment_columns(), INGESTED_AT, *carry)
+
+
 def clean_lab_results(lab_results: DataFrame, *carry: ColumnOrName) -> DataFrame:
     """Type every raw lab result. A value that is not a number becomes null."""
     return trim_columns(lab_results, ["result_id", "patient_id", "test_name", "unit"]).select(

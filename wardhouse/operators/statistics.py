@@ -1,4 +1,4 @@
-"""Exact percentiles, outlier trimming and frequent values, for groups of any size."""
+"""Exact percentiles and frequent values, for groups of any size."""
 
 from collections.abc import Sequence
 from fractions import Fraction
@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from wardhouse.operators.joins import lookup
 from wardhouse.operators.sequences import value_positions
-from wardhouse.sources.scratch import materialize
 
 # A frequent-items sketch of this size miscounts a value by less than 0.1 percent of all rows.
 _TRACKED_VALUES = 3000
@@ -28,46 +27,6 @@ def exact_percentile(value: str, share: float) -> Column:
     return F.min(F.when(reached, F.col(value)))
 
 
-def _spread(counts: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Mean and sample deviation of counted values. Squares are taken around the mean, which keeps them accurate."""
-    number, copies = F.col(value), F.col("count")
-    mean = F.greatest(F.min(value), F.least(F.max(value), F.sum(number * copies) / F.sum(copies)))
-    centred = lookup(counts, counts.groupBy(*keys).agg(mean.alias("mean")), keys, "inner", match_nulls=True)
-    squares = F.sum(copies * (number - F.col("mean")) ** 2)
-    return centred.groupBy(*keys).agg(
-        F.sum(copies).alias("kept"),
-        F.min("mean").alias("mean"),
-        F.sqrt(F.try_divide(squares, F.sum(copies) - 1)).alias("sd"),
-        F.min(value).alias("least"),
-        F.max(value).alias("greatest"),
-    )
-
-
-def trim_outliers(rows: DataFrame, keys: Sequence[str], value: str, deviations: float) -> DataFrame:
-    """Remove the finite values more than `deviations` from their group's mean, over and over until none is left.
-
-    One row per group: its `total` values, those `kept`, the `passes` that removed any, and the `mean`, `sd`, `least`
-    and `greatest` of those kept. What remains is always an interval, so only that row is carried from pass to pass.
-    A pass reads the counts of distinct values, not the rows, and skips the groups that have settled.
-    """
-
-    def is_outlier(column: str) -> Column:
-        return F.coalesce(F.abs(F.col(column) - F.col("mean")) > F.col("sd") * deviations, F.lit(False))
-
-    unsettled = is_outlier("least") | is_outlier("greatest")
-    counts = materialize(rows.groupBy(*keys, value).count())
-    groups = materialize(_spread(counts, keys, value).withColumns({"total": F.col("kept"), "passes": F.lit(0)}))
-    while not groups.where(unsettled).isEmpty():
-        remaining = (
-            lookup(counts, groups.where(unsettled), keys, "inner", match_nulls=True)
-            .where(F.col(value).between(F.col("least"), F.col("greatest")) & ~is_outlier(value))
-            .select(*counts.columns, "total", (F.col("passes") + 1).alias("passes"))
-        )
-        trimmed = _spread(remaining, [*keys, "total", "passes"], value)
-        groups = materialize(groups.where(~unsettled).unionByName(trimmed))
-    return groups
-
-
 def frequent_values(rows: DataFrame, column: str, share: float) -> DataFrame:
     """The non-null values estimated to fill at least `share` of all rows: `key_value` and `estimated_rows`.
 
@@ -77,7 +36,8 @@ def frequent_values(rows: DataFrame, column: str, share: float) -> DataFrame:
         F.call_function("approx_top_k_accumulate", F.col(column), F.lit(_TRACKED_VALUES)).alias("sketch"),
         F.count("*").alias("total"),
     )
-    merged = sketches.agg(
+    # Grouping by a constant gives no row for an empty table, where an ungrouped merge of no sketches would fail.
+    merged = sketches.groupBy(F.lit(True)).agg(
         F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(_TRACKED_VALUES)).alias("sketch"),
         F.sum("total").alias("total"),
     )

@@ -90,9 +90,14 @@ def count_overlaps(intervals: DataFrame, keys: Sequence[str], start: str, end: s
 
 def fill_calendar(daily: DataFrame, keys: Sequence[str], day: str) -> DataFrame:
     """Give every key a row for each date from its first to its last. The other columns are zero in added rows."""
-    calendar = daily.groupBy(*keys).agg(F.sequence(F.min(day), F.max(day)).alias(day)).withColumn(day, F.explode(day))
-    filled = lookup(calendar, daily, [*keys, day], match_nulls=True)
-    return fill_zero(filled, [column for column in daily.columns if column not in (*keys, day)])
+    gap_end = F.coalesce(F.date_sub(F.lead(day).over(Window.partitionBy(*keys).orderBy(day)), 1), day)
+    figures = [column for column in daily.columns if column not in (*keys, day)]
+    return (
+        daily.withColumn("_gap_end", gap_end)
+        .withColumn("_date", F.explode(F.sequence(day, "_gap_end")))
+        .withColumns({name: F.when(F.col("_date") == F.col(day), F.col(name)).otherwise(0) for name in figures})
+        .select(*keys, F.col("_date").alias(day), *figures)
+    )
 
 
 def rolling_distinct(events: DataFrame, member: str, day: str, spans: Mapping[str, int]) -> DataFrame:
@@ -101,26 +106,30 @@ def rolling_distinct(events: DataFrame, member: str, day: str, spans: Mapping[st
     An active day keeps its member counted until the span runs out or the member's next active day takes over. So
     each count is a running sum of entries and exits, and no event is copied into the windows that hold it.
     """
-    longest = F.lit(max(spans.values()))
+
+    def move(name: str, after_days: Column, sign: int) -> Column:
+        return F.struct(F.lit(name).alias("_span"), F.date_add(day, after_days).alias(day), F.lit(sign).alias("_sign"))
+
     days_to_next = F.datediff(F.lead(day).over(Window.partitionBy(member).orderBy(day)), day)
-    stays = (
+    entries = [move(name, F.lit(0), +1) for name in spans]
+    exits = [move(name, F.least("_stay", F.lit(span)), -1) for name, span in spans.items()]
+    moved = F.col("count") * F.col("_sign")
+    changes = (
         events.where(all_present(member, day))
         .select(member, day)
         .distinct()
-        .select(day, F.least(days_to_next, longest).alias("_stay"))
+        .select(day, F.least(days_to_next, F.lit(max(spans.values()))).alias("_stay"))
         .groupBy(day, "_stay")
-        .agg(F.count("*").alias("_members"))
-    )
-    entries = stays.select(day, *[F.col("_members").alias(name) for name in spans])
-    exits = [
-        stays.select(F.date_add(day, F.least("_stay", F.lit(span))).alias(day), (-F.col("_members")).alias(name))
-        for name, span in spans.items()
-    ]
-    changes = (
-        union_all([entries, *exits])
-        .where(F.col(day) <= stays.select(F.max(day)).scalar())
+        .count()
+        .select("count", F.inline(F.array(*entries, *exits)))
         .groupBy(day)
-        .agg(*[F.sum(name).alias(name) for name in spans])
+        .agg(
+            F.max(F.when(F.col("_sign") > 0, F.col(day))).alias("_active_day"),
+            *[F.sum(F.when(F.col("_span") == name, moved)).alias(name) for name in spans],
+        )
+        .withColumn("_last_day", F.max("_active_day").over(Window.partitionBy()))
+        .where(F.col(day) <= F.col("_last_day"))
+        .select(day, *spans)
     )
     so_far = Window.orderBy(day)
     return fill_calendar(changes, [], day).select(day, *[F.sum(name).over(so_far).alias(name) for name in spans])

@@ -104,11 +104,14 @@ def _build_remaining_models(
         for rule in quality.broken:
             log.error("Rule %s has %d failures", rule.name, quality.failures[rule])
             report.failed.update(rule.guarded)
-    log.log(logging.INFO if report.succeeded else logging.ERROR, "The build %s", "passed" if report.succeeded else "failed")
+    if not report.succeeded:
+        log.error("The build failed: %s", ", ".join(f"{model.name} {report.status(model)}" for model in MODELS))
     return report
 
 
-def build_models(bronze: Tables, warehouse: Warehouse, as_of: date, rules: Sequence[Rule] = CLINIC_RULES) -> BuildReport:
+def build_models(
+    bronze: Tables, warehouse: Warehouse, as_of: date, rules: Sequence[Rule] = CLINIC_RULES
+) -> BuildReport:
     """Write silver and gold from the given bronze tables, and test each table once it is stored.
 
     A model that breaks a rule stays written, so that it can be inspected. Whatever reads it is skipped and keeps its

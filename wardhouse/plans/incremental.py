@@ -49,7 +49,8 @@ def merge_appointments(draft: Draft, appointments: DataFrame) -> DataFrame:
     incoming = union_all([cleaned, _held_orphans(draft, cleaned)])
     stored = draft.read_or_empty(t.STG_APPOINTMENTS, cleaned)
     resolved = merge.resolve(stored, incoming, _APPOINTMENT_KEY, merge.last_loaded_wins(cleaned.columns))
-    winners = materialize(mark_known(resolved.select("*", "after.patient_id"), draft[t.STG_PATIENTS], "patient_id", "known"))
+    winners = resolved.select("*", "after.patient_id")
+    winners = materialize(mark_known(winners, draft[t.STG_PATIENTS], "patient_id", "known"))
 
     draft.replace(t.HELD_APPOINTMENTS, winners.where(~F.col("known")).select("after.*"))
     accepted = F.when(F.col("known"), F.col("after")).alias("after")
@@ -75,13 +76,15 @@ def summarize_appointment_merge(tables: Tables, changes: DataFrame) -> DataFrame
 def refresh_months(draft: Draft, appointment_changes: DataFrame) -> None:
     """Recompute the gold months that appointments entered, left or changed in. A month left empty disappears."""
     if t.MONTHLY_APPOINTMENTS not in draft:
-        draft.replace(t.MONTHLY_APPOINTMENTS, gold.agg_monthly_appointments(draft[t.STG_APPOINTMENTS]))
+        merge.create(draft, t.MONTHLY_APPOINTMENTS, gold.agg_monthly_appointments(draft[t.STG_APPOINTMENTS]))
     elif months := merge.changed_months(appointment_changes, "scheduled_at"):
         recomputed = gold.agg_monthly_appointments(draft.read_months(t.STG_APPOINTMENTS, months))
         draft.replace_months(t.MONTHLY_APPOINTMENTS, months, recomputed)
 
 
-def refresh_patients(draft: Draft, patient_changes: DataFrame, appointment_changes: DataFrame, as_of: date) -> DataFrame:
+def refresh_patients(
+    draft: Draft, patient_changes: DataFrame, appointment_changes: DataFrame, as_of: date
+) -> DataFrame:
     """Recompute the gold rows of the patients whose details or appointments changed, and return the changes.
 
     With a new year everybody's age changes, so then all patients are recomputed.
@@ -137,7 +140,7 @@ class LabAppend:
 
     def summary(self, tables: Tables) -> DataFrame:
         """One row: what the run added, and the rows and abnormal rows that silver now holds."""
-        parts = {"files_taken": self.files.select(), "rows_added": self.rows.select(), "total_rows": tables[t.STG_LAB_RESULTS]}
+        parts = {"files_taken": self.files, "rows_added": self.rows.select(), "total_rows": tables[t.STG_LAB_RESULTS]}
         return union_labelled("part", parts).agg(
             *[F.count_if(F.col("part") == part).alias(part) for part in parts],
             F.count_if(terms.is_abnormal()).alias("abnormal_rows"),
@@ -147,7 +150,8 @@ class LabAppend:
 def append_lab_files(draft: Draft, lab_results: DataFrame, ranges: DataFrame) -> LabAppend:
     """Add the results of those files among the raw `lab_results` that no earlier run has taken.
 
-    Results have no reliable key, so it is files that are counted once. Their list is published with their rows.
+    Results have no reliable key, so it is files that are counted once. Their list is published with their rows. If
+    the gold table exists, the months that get new results are recomputed.
     """
     if t.LAB_FILES_TAKEN not in draft and t.LAB_RESULTS in draft and t.STG_LAB_RESULTS in draft:
         # A full build has taken all that is in bronze.
@@ -156,4 +160,9 @@ def append_lab_files(draft: Draft, lab_results: DataFrame, ranges: DataFrame) ->
     untaken = offered.join(draft.read_or_empty(t.LAB_FILES_TAKEN, offered), SOURCE_FILE, "left_anti")
     files = draft.append(t.LAB_FILES_TAKEN, untaken)
     fresh = lookup(lab_results, files, [SOURCE_FILE], "left_semi")
-    return LabAppend(files, draft.append(t.STG_LAB_RESULTS, silver.stg_lab_results(fresh, ranges)))
+    rows = draft.append(t.STG_LAB_RESULTS, silver.stg_lab_results(fresh, ranges))
+    if t.MONTHLY_LAB_RESULTS in draft:
+        months = merge.months_in(rows, "collected_at")
+        recomputed = gold.agg_lab_results_by_test(draft.read_months(t.STG_LAB_RESULTS, months))
+        draft.replace_months(t.MONTHLY_LAB_RESULTS, months, recomputed)
+    return LabAppend(files, rows)

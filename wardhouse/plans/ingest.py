@@ -5,12 +5,12 @@ from dataclasses import dataclass
 from datetime import UTC, datetime
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardhouse.functions.columns import quote_name
 from wardhouse.models import tables as t
-from wardhouse.operators.frames import local_frame, union_all
+from wardhouse.operators.frames import local_frame, union_all, union_labelled
 from wardhouse.session import run_together
 from wardhouse.sources.csv_files import INGESTED_AT, SOURCE_FILE, UnreadableFiles, read_raw_csv, source_columns
 from wardhouse.sources.files import Folder
@@ -71,33 +71,32 @@ def load_bronze(raw_folder: str, warehouse: Warehouse) -> BronzeLoad:
     return load_entities(find_entities(warehouse.spark, raw_folder), warehouse)
 
 
+def _control_totals(rows: DataFrame) -> DataFrame:
+    """Summing by file first keeps the two distinct counts from multiplying the rows of the table."""
+    names = source_columns(rows)
+    sums = {"row_count": F.count("*")}
+    for place, name in enumerate(map(quote_name, names)):
+        sums |= {f"nulls_{place}": F.count_if(F.isnull(name)), f"chars_{place}": F.sum(F.length(name))}
+    per_file = rows.groupBy(SOURCE_FILE, INGESTED_AT).agg(*[total.alias(name) for name, total in sums.items()])
+    overall = per_file.agg(
+        *[F.zeroifnull(F.sum(name)).alias(name) for name in sums],
+        F.count_distinct(SOURCE_FILE).alias("source_files"),
+        F.count_distinct(INGESTED_AT).alias("load_times"),
+    )
+
+    def of_column(place: int) -> Column:
+        nulls, chars = F.col(f"nulls_{place}").alias("null_count"), F.col(f"chars_{place}").alias("total_chars")
+        return F.struct(F.lit(names[place]).alias("column_name"), "row_count", nulls, chars)
+
+    return overall.select(F.inline(F.array(*map(of_column, range(len(names))))), "source_files", "load_times")
+
+
 def describe_bronze(spark: SparkSession, tables: Tables) -> DataFrame:
     """Control totals for checking a load against its files: one row per table and source column."""
-
-    def describe(table: Table) -> DataFrame:
-        names = source_columns(tables[table])
-        totals = {"rows": F.count("*")}
-        for place, name in enumerate(map(quote_name, names)):
-            totals |= {f"nulls_{place}": F.count_if(F.isnull(name)), f"chars_{place}": F.sum(F.length(name))}
-        per_file = tables[table].groupBy(SOURCE_FILE, INGESTED_AT).agg(*[c.alias(n) for n, c in totals.items()])
-        overall = per_file.agg(
-            *[F.zeroifnull(F.sum(total)).alias(total) for total in totals],
-            F.count_distinct(SOURCE_FILE).alias("files"),
-            F.count_distinct(INGESTED_AT).alias("loads"),
-        )
-        columns = [
-            F.struct(F.lit(name), "rows", F.col(f"nulls_{place}").alias("nulls"), F.col(f"chars_{place}").alias("chars"))
-            for place, name in enumerate(names)
-        ]
-        return overall.select(F.lit(table.name), F.inline(F.array(*columns)), "files", "loads").toDF(*nothing.columns)
-
-    nothing = local_frame(
-        spark,
-        [],
-        "table_name string, column_name string, row_count long, null_count long, total_chars long, "
-        "source_files long, load_times long",
-    )
-    return union_all([nothing, *map(describe, tables)])
+    if not tables:
+        totals = "row_count long, null_count long, total_chars long, source_files long, load_times long"
+        return local_frame(spark, [], f"table_name string, column_name string, {totals}")
+    return union_labelled("table_name", {table.name: _control_totals(rows) for table, rows in tables.items()})
 
 
 def append_inbox_lines(draft: Draft, lines: DataFrame) -> DataFrame:
@@ -121,12 +120,10 @@ def append_inbox_lines(draft: Draft, lines: DataFrame) -> DataFrame:
 
 def load_inbox(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Replace the inbox's bronze table and its quarantine with these lines, and return each line's outcome."""
-    draft = warehouse.draft()
-    draft.drop(t.INBOX_APPOINTMENTS)
-    draft.drop(INBOX_QUARANTINE)
-    judged = append_inbox_lines(draft, lines)
-    warehouse.publish(draft)
-    return judged
+    with warehouse.change() as draft:
+        draft.drop(t.INBOX_APPOINTMENTS)
+        draft.drop(INBOX_QUARANTINE)
+        return append_inbox_lines(draft, lines)
 
 
 def inbox_summary(tables: Tables) -> DataFrame:

@@ -52,21 +52,34 @@ def resolve(stored: DataFrame, incoming: DataFrame, keys: Sequence[str], rule: C
     return resolved.withColumn("after", after)
 
 
+def months_in(rows: DataFrame, time: str) -> list[date | None]:
+    """The calendar months of `time` that have rows. However many rows there are, the calendar keeps the list short."""
+    return [month for (month,) in rows.select(month_of(time)).distinct().collect()]
+
+
 def changed_months(changes: DataFrame, time: str) -> list[date | None]:
-    """The calendar months of `time` that rows have entered, left or changed in."""
-    left, entered = (changes.where(F.isnotnull(row)).select(month_of(f"{row}.{time}")) for row in ("before", "after"))
-    return [month for (month,) in left.union(entered).distinct().collect()]
+    """The months that rows have entered, left or changed in."""
+    versions = changes.select(F.explode(F.array("before", "after")).alias("version")).where(F.isnotnull("version"))
+    return months_in(versions, f"version.{time}")
+
+
+def create(draft: Draft, table: Table, rows: DataFrame) -> None:
+    """Write a table for the first time, laid out by month if later merges can make use of that."""
+    if table.month_column:
+        draft.replace_months(table, [], rows)
+    else:
+        draft.replace(table, rows)
 
 
 def apply_changes(draft: Draft, table: Table, keys: Sequence[str], changes: DataFrame) -> None:
-    """Write changes to a table, creating it if need be. Of a table stored by month, only their months are rewritten."""
+    """Write changes to a table, creating it if need be. Of a table kept by month, only their months are rewritten."""
     added = changes.where(F.isnotnull("after")).select("after.*")
 
     def with_changes(current: DataFrame) -> DataFrame:
         return lookup(current, changes.select(*keys), keys, "left_anti", match_nulls=True).unionByName(added)
 
     if table not in draft:
-        draft.replace(table, added)
+        create(draft, table, added)
     elif table.month_column is None:
         draft.replace(table, with_changes(draft[table]))
     elif months := changed_months(changes, table.month_column):
@@ -75,6 +88,12 @@ def apply_changes(draft: Draft, table: Table, keys: Sequence[str], changes: Data
 
 def upsert(draft: Draft, table: Table, keys: Sequence[str], incoming: DataFrame, rule: Column) -> DataFrame:
     """Merge rows into a table under a rule, and return the changes that this made."""
-    changes = materialize(resolve(draft.read_or_empty(table, incoming), incoming, keys, rule).where(is_change()))
-    apply_changes(draft, table, keys, changes)
-    return changes
+    resolved = resolve(draft.read_or_empty(table, incoming), incoming, keys, rule)
+    if table in draft:
+        changes = materialize(resolved.where(is_change()))
+        apply_changes(draft, table, keys, changes)
+        return changes
+    # A first load is by far the largest. Its changes are the table itself, so they are not written a second time.
+    create(draft, table, resolved.select("after.*"))
+    row = F.struct(*incoming.columns)
+    return draft[table].select(*keys, F.when(F.lit(False), row).alias("before"), row.alias("after"))

@@ -13,8 +13,9 @@ from wardhouse.models import terms
 from wardhouse.operators.dedup import dedup_first
 from wardhouse.operators.frames import fill_zero
 from wardhouse.operators.joins import lookup
+from wardhouse.operators.outliers import trim_outliers
 from wardhouse.operators.sequences import by_clock, with_previous
-from wardhouse.operators.statistics import distribution, exact_percentile, trim_outliers
+from wardhouse.operators.statistics import distribution, exact_percentile
 from wardhouse.operators.temporal import asof_join
 from wardhouse.sources.warehouse import Tables
 

@@ -43,9 +43,10 @@ def revenue_by_state_at_visit(tables: Tables) -> DataFrame:
         F.min_by("state", "recorded_at").alias("first_state"), F.max_by("state", "recorded_at").alias("current_state")
     )
     visits = tables[t.STG_APPOINTMENTS].where(terms.is_dated_visit())
-    located = lookup(asof_join(visits, records, ["patient_id"], "scheduled_at", "recorded_at"), extremes, ["patient_id"])
+    located = asof_join(visits, records, ["patient_id"], "scheduled_at", "recorded_at")
     return (
-        located.withColumn("state", F.nvl2("recorded_at", "state", "first_state"))
+        lookup(located, extremes, ["patient_id"])
+        .withColumn("state", F.nvl2("recorded_at", "state", "first_state"))
         .groupBy("state", month_of("scheduled_at").alias("month"))
         .agg(
             F.count("*").alias("visits"),

@@ -2,6 +2,7 @@
 
 import csv
 from datetime import UTC, datetime
+from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,7 +11,8 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from wardhouse.functions.columns import quote_name
 from wardhouse.operators.frames import union_all
-from wardhouse.sources.files import Folder, escape_glob
+from wardhouse.sources.files import Folder, escape_glob, scanned_file_name
+from wardhouse.sources.records import read_records
 
 SOURCE_FILE = "_source_file"
 INGESTED_AT = "_ingested_at"
@@ -31,57 +33,60 @@ def source_columns(rows: DataFrame) -> list[str]:
     return [column for column in rows.columns if column not in LINEAGE]
 
 
-def scanned_file_name() -> Column:
-    """The name of the file that a row is being read from. Spark reports it percent-encoded."""
-    return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+def with_lineage(rows: DataFrame, file_name: Column, ingested_at: datetime) -> DataFrame:
+    """Append the name of each row's file, and one load time for all rows."""
+    return rows.select("*", file_name.alias(SOURCE_FILE), F.lit(ingested_at).alias(INGESTED_AT))
 
 
-def _files_by_header(spark: SparkSession, path: str, delimiter: str) -> dict[tuple[str, ...], list[str]]:
-    """Group the files under `path` by their column names. Executors find the headers; one line per file returns."""
+class _Layout(NamedTuple):
+    header: tuple[str, ...]
+    needs_splitting: bool
+
+
+def _files_by_layout(spark: SparkSession, path: str, split_above: int) -> dict[_Layout, list[str]]:
+    """Group the files under `path` by how they are to be read. Executors find the header line of each."""
     first_lines = (
         spark.read.text(escape_glob(path), recursiveFileLookup=True)
         .where((F.col("_metadata.file_block_start") == 0) & (F.col("value") != ""))
-        .select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("position"))
-        .groupBy("file_path")
-        .agg(F.min_by("value", "position"))
+        .select("_metadata.file_path", "_metadata.file_size", "value", F.monotonically_increasing_id().alias("place"))
+        .groupBy("file_path", "file_size")
+        .agg(F.min_by("value", "place"))
     )
-    groups: dict[tuple[str, ...], list[str]] = {}
-    for file_path, line in sorted(first_lines.collect()):
-        names = next(csv.reader([line], delimiter=delimiter))
-        header = tuple(name or f"column_{place}" for place, name in enumerate(names, start=1))
+    groups: dict[_Layout, list[str]] = {}
+    for uri, size, line in sorted(first_lines.collect()):
+        header = tuple(name or f"column_{place}" for place, name in enumerate(next(csv.reader([line])), start=1))
         if len({name.lower() for name in (*header, *LINEAGE)}) < len(header) + len(LINEAGE):
-            raise UnreadableFiles(f"the header of {file_path} repeats a name or uses that of a lineage column")
-        groups.setdefault(header, []).append(escape_glob(unquote(file_path)))
+            raise UnreadableFiles(f"the header of {uri} repeats a name or uses that of a lineage column")
+        groups.setdefault(_Layout(header, size > split_above), []).append(escape_glob(unquote(uri)))
     return groups
 
 
 def read_raw_csv(
-    spark: SparkSession,
-    path: str,
-    *,
-    ingested_at: datetime | None = None,
-    delimiter: str = ",",
-    multi_line: bool = True,
+    spark: SparkSession, path: str, *, ingested_at: datetime | None = None, split_above: int = 2**30
 ) -> DataFrame:
-    """Read a CSV file, or all files under a folder, as text, and add the two lineage columns at the end.
+    """Read a CSV file, or all files under a folder, as text, with the two lineage columns at the end.
 
     Columns are matched by each file's own header, so files may order them differently or lack some. Empty fields are
     null. A record with more or fewer fields than its header fails the job that reads all its columns.
 
-    Turn `multi_line` off for files that have no line breaks inside quotes; Spark can then split large ones.
+    A file of up to `split_above` bytes is read by one task. A larger one is shared out, at the price of a shuffle.
     """
-    groups = _files_by_header(spark, path, delimiter)
+    groups = _files_by_layout(spark, path, split_above)
     if not groups:
         raise UnreadableFiles(f"no file in {path} has a header")
-
-    def read(header: tuple[str, ...], files: list[str]) -> DataFrame:
-        schema = StructType([StructField(name, StringType()) for name in header])
-        rows = spark.read.csv(files, schema, sep=delimiter, multiLine=multi_line, mode="FAILFAST", **_DIALECT)
-        return rows.withColumn(SOURCE_FILE, scanned_file_name())
-
-    rows = union_all(read(header, files) for header, files in groups.items())
-    load_time = F.lit(ingested_at or datetime.now(UTC)).alias(INGESTED_AT)
-    return rows.select(*map(quote_name, source_columns(rows)), SOURCE_FILE, load_time)
+    ingested_at = ingested_at or datetime.now(UTC)
+
+    def read(layout: _Layout, files: list[str]) -> DataFrame:
+        schema = StructType([StructField(name, StringType()) for name in layout.header])
+        if not layout.needs_splitting:
+            rows = spark.read.csv(files, schema, multiLine=True, mode="FAILFAST", **_DIALECT)
+            return with_lineage(rows, scanned_file_name(), ingested_at)
+        fields = F.from_csv("record", schema.toDDL(), {"mode": "FAILFAST", **_DIALECT}).alias("fields")
+        parsed = with_lineage(read_records(spark, files).select(fields, "file_name"), F.col("file_name"), ingested_at)
+        return parsed.select("fields.*", *LINEAGE)
+
+    rows = union_all(read(layout, files) for layout, files in groups.items())
+    return rows.select(*map(quote_name, source_columns(rows)), *LINEAGE)
 
 
 def _export_numbers(folder: Folder) -> list[int]:

@@ -4,7 +4,8 @@ import re
 import uuid
 from typing import NamedTuple
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 
 class FolderEntry(NamedTuple):
@@ -19,6 +20,11 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def scanned_file_name() -> Column:
+    """The name of the file that a row is being read from. Spark reports it percent-encoded."""
+    return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+
+
 class Folder:
     """A folder on a Hadoop file system. Methods take paths relative to it."""
 

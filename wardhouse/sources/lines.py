@@ -10,21 +10,14 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from wardhouse.functions.csv_text import is_well_quoted, split_fields, without_byte_order_mark, without_carriage_return
 from wardhouse.functions.text import empty_to_null, trim_spaces
 from wardhouse.operators.joins import lookup
-from wardhouse.sources.csv_files import scanned_file_name
+from wardhouse.sources.files import scanned_file_name
 
 LOADED = "loaded"
 DAMAGED = ("bad_quotes", "wrong_field_count")
 
-_BYTE_ORDER_MARK = r"\A\x{FEFF}"
-
-# The quantifiers are possessive, so a field of any length is matched without recursion.
-_QUOTED_FIELD = r'"(?:[^"]++|"")*+"'
-_FIELD = rf'(?:{_QUOTED_FIELD}|(?!")[^,]*+)'
-_WELL_QUOTED_LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
-_FIELD_AFTER_COMMA = rf",({_QUOTED_FIELD}(?=,|\z)|[^,]*+)"
-
 
 def scan_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
     """The lines of text files, at rest or as a stream. `number_lines` turns them into a table of lines."""
@@ -33,7 +26,7 @@ def scan_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFra
         scanned_file_name().alias("file_name"),
         F.col("_metadata.file_modification_time").alias("received_at"),
         # Spark drops the mark from a file's first line; drop it from that line's repeats too.
-        F.regexp_replace("value", _BYTE_ORDER_MARK, "").alias("line_text"),
+        without_byte_order_mark(F.col("value")).alias("line_text"),
     )
 
 
@@ -45,28 +38,14 @@ def number_lines(scanned: DataFrame) -> DataFrame:
     )
 
 
-def _without_carriage_return(line: Column) -> Column:
-    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-
-
-def _unquote(field: Column) -> Column:
-    inside = F.substr(field, F.lit(2), F.length(field) - 2)
-    return F.when(field.like('"%"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
-
-
-def _split_fields(line: Column) -> Column:
-    with_quotes = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD_AFTER_COMMA))
-    return F.when(line.contains('"'), F.transform(with_quotes, _unquote)).otherwise(F.split(line, ","))
-
-
 def _headers(lines: DataFrame) -> DataFrame:
     """One row per file, with its header line and the lower-case `names` in it."""
-    fields = _split_fields(F.regexp_replace("header", _BYTE_ORDER_MARK, ""))
+    fields = split_fields(without_byte_order_mark(F.col("header")))
     return (
         lines.groupBy("file_name")
         .agg(
             F.min("line_id").alias("header_id"),
-            _without_carriage_return(F.min_by("line_text", "line_id")).alias("header"),
+            without_carriage_return(F.min_by("line_text", "line_id")).alias("header"),
             F.min("received_at").alias("received_at"),
             (F.count("*") - 1).alias("data_lines"),
         )
@@ -92,7 +71,7 @@ def judge_lines(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     outcome = (
         F.when(text == "", "blank")
         .when(text == F.col("header"), "repeated_header")
-        .when(text.contains('"') & ~text.rlike(_WELL_QUOTED_LINE), "bad_quotes")
+        .when(~is_well_quoted(text), "bad_quotes")
         .when(F.size("fields") != F.col("width"), "wrong_field_count")
         .otherwise(LOADED)
     )
@@ -104,8 +83,8 @@ def judge_lines(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     return (
         lookup(lines, layouts, ["file_name"], "inner")
         .where(F.col("line_id") != F.col("header_id"))
-        .withColumn("text", _without_carriage_return(F.col("line_text")))
-        .withColumn("fields", _split_fields(text))
+        .withColumn("text", without_carriage_return(F.col("line_text")))
+        .withColumn("fields", split_fields(text))
         .withColumn("outcome", outcome)
         .select(*lines.columns, "outcome", *map(value, columns))
     )

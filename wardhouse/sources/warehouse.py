@@ -13,12 +13,12 @@ between, and a job that dies leaves nothing to repair. One application at a time
 import json
 import threading
 import uuid
-from collections.abc import Collection, Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -36,7 +36,7 @@ _NO_MONTH = "none"
 
 @dataclass(frozen=True)
 class Table:
-    """The name of a table. With a `month_column`, its rows are stored in one folder per month of that column."""
+    """The name of a table. One with a `month_column` can be read and replaced month by month."""
 
     layer: str
     name: str
@@ -65,15 +65,24 @@ Tables = Mapping[Table, DataFrame]
 class _Stored:
     schema: dict
     folders: list[str]
-    stamp: str | None
+    stamp: str | None = None
 
 
 class PublishConflict(RuntimeError):
     """A draft was overtaken: one of its tables has been published by another job since the draft was taken."""
 
 
-def _month_folders(months: Iterable[date | None]) -> tuple[str, ...]:
-    return tuple(f"/{_MONTH}={month or _NO_MONTH}" for month in months)
+def _month_labels(months: Iterable[date | None]) -> list[str]:
+    return [str(month or _NO_MONTH) for month in months]
+
+
+def _month_of_row(table: Table) -> Column:
+    return F.coalesce(month_of(table.month_column).cast("string"), F.lit(_NO_MONTH))
+
+
+def _month_of_folder(folder: str) -> str | None:
+    """The label of the one month that a folder holds, or None for a folder of mixed months."""
+    return folder.partition(f"/{_MONTH}=")[2] or None
 
 
 class Snapshot(Mapping[Table, DataFrame]):
@@ -110,14 +119,18 @@ class Snapshot(Mapping[Table, DataFrame]):
         return self[table] if table in self else local_frame(self.spark, [], like.schema)
 
     def read_months(self, table: Table, months: Iterable[date | None]) -> DataFrame:
-        """Some months of a table that is stored by month. The files of other months are not opened."""
-        wanted = _month_folders(months)
-        return self._read(table, [folder for folder in self.folders(table) if folder.endswith(wanted)])
+        """Some months of a table. The folders of other months are not opened."""
+        wanted = _month_labels(months)
+        folders = [folder for folder in self.folders(table) if _month_of_folder(folder) in (None, *wanted)]
+        return self._read(table, folders).where(_month_of_row(table).isin(wanted))
 
-    def _read(self, table: Table, folders: list[str]) -> DataFrame:
+    def _schema(self, table: Table) -> StructType:
         if table not in self:
             raise KeyError(f"the warehouse at {self._root.path} has no table {table}")
-        schema = StructType.fromJson(self._stored[str(table)].schema)
+        return StructType.fromJson(self._stored[str(table)].schema)
+
+    def _read(self, table: Table, folders: list[str]) -> DataFrame:
+        schema = self._schema(table)
         if not folders:
             return local_frame(self.spark, [], schema)
         return self.spark.read.schema(schema).parquet(*[escape_glob(f"{self._root.path}/{f}") for f in folders])
@@ -132,17 +145,31 @@ class Draft(Snapshot):
 
     def replace(self, table: Table, rows: DataFrame, stamp: str | None = None) -> DataFrame:
         """Make `rows` the whole table, and return them as stored."""
-        self._stored[str(table)] = _Stored(rows.schema.jsonValue(), self._write(table, rows), stamp)
+        self._stored[str(table)] = _Stored(rows.schema.jsonValue(), [self._write(table, rows.write)], stamp)
         return self[table]
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows to a table, creating it if need be, and return the added rows as stored."""
-        return self._extend(table, self.folders(table), rows)
-
-    def replace_months(self, table: Table, months: Collection[date | None], rows: DataFrame) -> DataFrame:
-        """Put `rows` in place of some months and return them as stored. Other months keep their files."""
-        replaced = _month_folders(months)
-        return self._extend(table, [folder for folder in self.folders(table) if not folder.endswith(replaced)], rows)
+        self._require_same_columns(table, rows)
+        added = self._write(table, rows.write)
+        self._stored[str(table)] = _Stored(rows.schema.jsonValue(), [*self.folders(table), added])
+        return self._read(table, [added])
+
+    def replace_months(self, table: Table, months: Iterable[date | None], rows: DataFrame) -> None:
+        """Take some months out of a table and put `rows` in, creating it if need be. Other months keep their files.
+
+        A table that was written whole is laid out by month on this occasion, so full builds never pay for that.
+        """
+        self._require_same_columns(table, rows)
+        replaced = _month_labels(months)
+        kept = [folder for folder in self.folders(table) if _month_of_folder(folder) not in (None, *replaced)]
+        if mixed := [folder for folder in self.folders(table) if _month_of_folder(folder) is None]:
+            rows = rows.unionByName(self._read(table, mixed).where(~_month_of_row(table).isin(replaced)))
+        # Rebalancing gathers a small month into one file and spreads a large one over many tasks.
+        by_month = rows.withColumn(_MONTH, _month_of_row(table)).hint("rebalance", _MONTH)
+        parent = self._write(table, by_month.write.partitionBy(_MONTH))
+        added = [f"{parent}/{entry.name}" for entry in self._root.entries(parent) if entry.is_folder]
+        self._stored[str(table)] = _Stored(rows.schema.jsonValue(), kept + added)
 
     def drop(self, table: Table) -> None:
         """Take a table out of the warehouse, if it is there. Its files stay for readers of earlier snapshots."""
@@ -160,25 +187,14 @@ class Draft(Snapshot):
             merged[section] = {name: entry for name, entry in (latest | changed).items() if entry is not None}
         return merged
 
-    def _extend(self, table: Table, kept: list[str], rows: DataFrame) -> DataFrame:
-        if kept:
-            expected = StructType.fromJson(self._stored[str(table)].schema).simpleString()
-            if rows.schema.simpleString() != expected:
-                raise ValueError(f"{table} holds {expected}, which does not fit {rows.schema.simpleString()}")
-        added = self._write(table, rows)
-        self._stored[str(table)] = _Stored(rows.schema.jsonValue(), kept + added, None)
-        return self._read(table, added)
+    def _require_same_columns(self, table: Table, rows: DataFrame) -> None:
+        if table in self and self._schema(table).simpleString() != rows.schema.simpleString():
+            raise ValueError(f"{table} holds {self._schema(table).simpleString()}, not {rows.schema.simpleString()}")
 
-    def _write(self, table: Table, rows: DataFrame) -> list[str]:
+    def _write(self, table: Table, writer: DataFrameWriter) -> str:
         folder = f"{table.layer}/{table.name}/{uuid.uuid4().hex}"
-        path = f"{self._root.path}/{folder}"
-        if table.month_column is None:
-            rows.write.parquet(path)
-            return [folder]
-        month = F.coalesce(month_of(table.month_column).cast("string"), F.lit(_NO_MONTH))
-        # Rebalancing gathers small months into few files and spreads a large month over many tasks.
-        rows.withColumn(_MONTH, month).hint("rebalance", _MONTH).write.partitionBy(_MONTH).parquet(path)
-        return [f"{folder}/{entry.name}" for entry in self._root.entries(folder) if entry.is_folder]
+        writer.parquet(f"{self._root.path}/{folder}")
+        return folder
 
 
 class Warehouse:
@@ -236,6 +252,19 @@ class Warehouse:
         with self.change() as draft:
             return draft.replace(table, rows, stamp)
 
+    def unused_folders(self, keep_versions: int) -> list[str]:
+        """The data folders that none of the latest versions refers to: replaced tables and the remains of failed jobs.
+
+        The warehouse never deletes. These are safe to remove once no job or reader is running.
+        """
+        latest = self.version()
+        states = map(self._state, range(latest, max(latest - max(keep_versions, 1), 0), -1))
+        entries = [entry for state in states for entry in state["tables"].values()]
+        used = {folder.partition(f"/{_MONTH}=")[0] for entry in entries for folder in entry["folders"]}
+        tables = [f"{layer}/{entry.name}" for layer in LAYERS for entry in self._root.entries(layer)]
+        written = [f"{table}/{entry.name}" for table in tables for entry in self._root.entries(table)]
+        return [f"{self.location}/{folder}" for folder in written if folder not in used]
+
     def _state(self, version: int) -> dict:
         return json.loads(self._root.read_text(self._version_file(version))) if version else {"tables": {}, "marks": {}}
 

@@ -6,18 +6,17 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from wardhouse.functions.columns import all_present
 from wardhouse.models import tables as t
-from wardhouse.models.history import first_loads
-from wardhouse.models.silver import clean_appointments
+from wardhouse.models.silver import clean_appointments, clean_patients
 from wardhouse.operators.frames import union_all, union_labelled
 from wardhouse.operators.joins import lookup, mark_known
 from wardhouse.plans import merge
 from wardhouse.plans.incremental import merge_appointments, refresh_months
 from wardhouse.sources.csv_files import INGESTED_AT, SOURCE_FILE
+from wardhouse.sources.scratch import materialize
 from wardhouse.sources.warehouse import Draft, Table, Warehouse
 from wardhouse.streaming.sink import publish_batches
 
 PATIENT_ARRIVALS = Table("audit", "patient_arrivals")
-APPOINTMENT_OWNERS = Table("audit", "appointment_owners")
 APPOINTMENT_WAITS = Table("audit", "appointment_waits")
 FILE_DEFECTS = Table("audit", "appointment_file_defects")
 
@@ -44,36 +43,39 @@ def keep_monthly_kpis_current(appointments: DataFrame, warehouse: Warehouse) ->
     return publish_batches(appointments, warehouse, "monthly_kpis", apply)
 
 
-def _update_waits(draft: Draft, patients: DataFrame, appointments: DataFrame) -> None:
-    earliest = F.struct(F.min("patient_loaded_at").alias("patient_loaded_at"))
-    merge.upsert(draft, PATIENT_ARRIVALS, ["patient_id"], first_loads(patients), earliest)
-
-    key = ["appointment_id"]
-    owners = clean_appointments(appointments).select(*key, "patient_id", INGESTED_AT)
-    changes = merge.upsert(draft, APPOINTMENT_OWNERS, key, owners, merge.last_loaded_wins(owners.columns))
-
-    # A patient's arrival only ever moves earlier, so an unchanged appointment that did not wait never will.
-    changed = changes.select("after.*").withColumnRenamed(INGESTED_AT, "appointment_loaded_at")
-    waited = draft.read_or_empty(APPOINTMENT_WAITS, changed).select(*changed.columns)
-    candidates = union_all([changed, lookup(waited, changed.select(*key), key, "left_anti", match_nulls=True)])
+def _update_waits(draft: Draft, updated: DataFrame) -> None:
+    """Bring the list of waits up to date with the patients and appointments that one batch has touched."""
+    updated, is_patient = materialize(updated, draft.spark), F.col("entity") == t.PATIENTS.name
+    draft.append(PATIENT_ARRIVALS, updated.where(is_patient).select(F.col("id").alias("patient_id"), "first_load"))
+    arrivals = draft[PATIENT_ARRIVALS].groupBy("patient_id").agg(F.min("first_load").alias("patient_loaded_at"))
+    touched = updated.where(~is_patient).select(
+        F.col("id").alias("appointment_id"),
+        "winner.patient_id",
+        F.col("winner")[INGESTED_AT].alias("appointment_loaded_at"),
+    )
+    # A patient's arrival only ever moves earlier, so an untouched appointment that did not wait never will.
+    waited = draft.read_or_empty(APPOINTMENT_WAITS, touched).select(*touched.columns)
+    untouched = lookup(waited, touched.select("appointment_id"), ["appointment_id"], "left_anti", match_nulls=True)
     came_later = F.col("patient_loaded_at") > F.col("appointment_loaded_at")
     outcome = F.when(F.isnull("patient_loaded_at"), "orphan").when(came_later, "resolved_late")
-    waits = lookup(candidates, draft[PATIENT_ARRIVALS], ["patient_id"]).withColumn("outcome", outcome)
-    draft.replace(APPOINTMENT_WAITS, waits.where(F.isnotnull("outcome")))
+    waits = lookup(union_all([touched, untouched]), arrivals, ["patient_id"]).withColumn("outcome", outcome)
+    draft.replace(APPOINTMENT_WAITS, waits.where(F.isnotnull("outcome")).hint("rebalance"))
 
 
 def track_orphans(patients: DataFrame, appointments: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Match two streams, and maintain the list of appointments that were loaded before their patient was.
 
     An appointment is an `orphan` for as long as it waits, and `resolved_late` from the batch that brings its patient.
+    The state is one small row per patient and per appointment, so no patient ever holds a list of appointments.
     """
-
-    def apply(draft: Draft, batch: DataFrame) -> None:
-        is_patient = F.col("entity") == t.PATIENTS.name
-        _update_waits(draft, batch.where(is_patient), batch.where(~is_patient))
-
-    both = union_labelled("entity", {t.PATIENTS.name: patients, t.APPOINTMENTS.name: appointments})
-    return publish_batches(both, warehouse, APPOINTMENT_WAITS.name, apply)
+    sightings = {
+        t.PATIENTS.name: clean_patients(patients).select(F.col("patient_id").alias("id"), INGESTED_AT),
+        t.APPOINTMENTS.name: clean_appointments(appointments).withColumnRenamed("appointment_id", "id"),
+    }
+    winner = merge.last_loaded_wins(["patient_id", INGESTED_AT]).alias("winner")
+    first_load = F.min(INGESTED_AT).alias("first_load")
+    state = union_labelled("entity", sightings).groupBy("entity", "id").agg(winner, first_load)
+    return publish_batches(state, warehouse, APPOINTMENT_WAITS.name, _update_waits).outputMode("update")
 
 
 def count_defects(appointments: DataFrame, known_patients: DataFrame) -> DataFrame:
