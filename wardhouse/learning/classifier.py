@@ -13,12 +13,14 @@ from wardhouse.functions.dates import age_in_years
 from wardhouse.models import tables as t
 from wardhouse.models.terms import age_group
 from wardhouse.operators.joins import lookup
+from wardhouse.sources.scratch import materialize
 from wardhouse.sources.warehouse import Tables
 
 # The first day that predictions are made for, unless a job is given another.
 DEFAULT_CUTOFF = date(2025, 10, 1)
 
 _HASHED_FEATURES = 2**13
+_FEATURE_DIGITS = 2
 
 
 def with_patient_details(rows: DataFrame, tables: Tables, as_of: date) -> DataFrame:
@@ -32,12 +34,16 @@ def predict_probability(past: DataFrame, future: DataFrame, features: Sequence[s
     """Learn the boolean `label` from the `past` rows, and add its `probability` to the `future` ones.
 
     Text features are categories. They are hashed, so no list of them is gathered and unseen ones need no special
-    care. With nothing to learn from, the probability is one half.
+    care. Numeric features are rounded for learning and equal examples are merged into a weighted one, so the passes
+    of the fit read a table that stops growing with the data. With nothing to learn from, the probability is one half.
     """
-    if past.isEmpty():
+    types = dict(past.dtypes)
+    coarse = [name if types[name] == "string" else F.round(name, _FEATURE_DIGITS).alias(name) for name in features]
+    examples = materialize(past.groupBy(*coarse, F.col(label).cast("double").alias("label")).count())
+    if examples.isEmpty():
         return future.withColumn("probability", F.lit(0.5))
-    hasher = FeatureHasher(inputCols=list(features), outputCol="_features", numFeatures=_HASHED_FEATURES)
-    learner = LogisticRegression(featuresCol="_features", labelCol="_label", regParam=0.005, maxIter=50, tol=1e-4)
-    model = learner.fit(hasher.transform(past).withColumn("_label", F.col(label).cast("double")))
-    scored = model.transform(hasher.transform(future))
+
+    hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=_HASHED_FEATURES)
+    learner = LogisticRegression(weightCol="count", regParam=0.005, tol=1e-4)
+    scored = learner.fit(hasher.transform(examples)).transform(hasher.transform(future))
     return scored.select(*future.columns, vector_to_array(F.col("probability"))[1].alias("probability"))

@@ -15,6 +15,8 @@ from wardhouse.functions.numbers import whole_quotient
 from wardhouse.operators.joins import lookup
 from wardhouse.sources.scratch import materialize
 
+_GRAM_SIZES = {"letter_bits": 1, "pair_bits": 2}
+
 
 def _segment_signatures(texts: DataFrame, max_edits: int, places: Sequence[tuple[int, int, int]]) -> DataFrame:
     """A signature for each place: (segment number, how much shorter the partner is, how far the segment has moved)."""
@@ -58,14 +60,31 @@ def _deletion_variants(texts: DataFrame, max_edits: int) -> DataFrame:
     return variants.select(*texts.columns, F.xxhash64("variant").alias("signature"))
 
 
+def _gram_bits(size: int) -> Column:
+    """One of 64 bits for every run of `size` characters in the text. An edit clears at most `size` of them."""
+
+    def add(bits: Column, place: Column) -> Column:
+        gram = F.substring("text", place, size)
+        return bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), F.hash(gram)))
+
+    return F.aggregate(F.sequence(F.lit(1), F.length("text") + 1), F.lit(0).cast("long"), add)
+
+
 def _verified(left: DataFrame, right: DataFrame, keys: Sequence[str], max_edits: int) -> DataFrame:
-    candidates = lookup(left, right.withColumnRenamed("text", "other"), ["signature", *keys], "inner")
-    return candidates.select(
-        *keys,
-        F.least("text", "other").alias("text_a"),
-        F.greatest("text", "other").alias("text_b"),
-        F.when(F.col("text") != F.col("other"), F.levenshtein("text", "other", max_edits)).alias("edits"),
-    ).where(F.col("edits") > 0)
+    """The pairs that share a signature and really are close. Their bits rule most out before edits are counted."""
+
+    def few_lost(bits: str) -> Column:
+        mine, theirs = F.col(bits), F.col(f"other_{bits}")
+        lost = F.greatest(F.bit_count(mine), F.bit_count(theirs)) - F.bit_count(mine.bitwiseAND(theirs))
+        return lost <= _GRAM_SIZES[bits] * max_edits
+
+    # Spark's size estimates overlook that each text yields many signatures, so it must not consider a broadcast.
+    others = right.withColumnsRenamed({"text": "other"} | {bits: f"other_{bits}" for bits in _GRAM_SIZES}).hint("merge")
+    plausible = few_lost("pair_bits") & few_lost("letter_bits") & (F.col("text") != F.col("other"))
+    edits = F.when(plausible, F.levenshtein("text", "other", max_edits))
+    in_order = [F.least("text", "other").alias("text_a"), F.greatest("text", "other").alias("text_b")]
+    candidates = lookup(left, others, ["signature", *keys], "inner")
+    return candidates.select(*keys, *in_order, edits.alias("edits")).where(F.col("edits") > 0)
 
 
 def similar_texts(rows: DataFrame, keys: Sequence[str], column: str, max_edits: int) -> DataFrame:
@@ -73,16 +92,22 @@ def similar_texts(rows: DataFrame, keys: Sequence[str], column: str, max_edits:
 
     One row per pair: the keys, `text_a`, `text_b`, which sorts after it, and the `edits`.
     """
+
+    def spread(texts: DataFrame) -> DataFrame:
+        return texts.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys, "text")
+
     bucket = ["signature", *keys]
-    texts = materialize(rows.select(*keys, F.col(column).alias("text")).distinct())
+    distinct = rows.select(*keys, F.col(column).alias("text")).distinct()
+    texts = materialize(spread(distinct).withColumns({bits: _gram_bits(size) for bits, size in _GRAM_SIZES.items()}))
     own, wanted = _own_segments(texts, max_edits), _partner_segments(texts, max_edits)
 
     # A segment is crowded when comparing a text with all that share it would cost more than listing its variants.
     sizes = own.groupBy(*bucket).agg(F.count("*").alias("size"), F.max(F.length("text")).alias("length"))
-    crowded = materialize(sizes.where(F.col("size") > F.col("length") ** max_edits).select(*bucket))
+    crowded = materialize(sizes.where(F.col("size") > F.col("length") ** (max_edits + 0.5)).select(*bucket))
     if crowded.isEmpty():
         return _verified(wanted, own, keys, max_edits).distinct()
 
     by_segment = _verified(wanted, lookup(own, crowded, bucket, "left_anti"), keys, max_edits)
-    variants = _deletion_variants(lookup(wanted, crowded, bucket, "left_semi").drop("signature").distinct(), max_edits)
+    in_crowds = lookup(wanted, crowded, bucket, "left_semi").drop("signature").distinct()
+    variants = _deletion_variants(spread(in_crowds), max_edits)
     return by_segment.unionByName(_verified(variants, variants, keys, max_edits)).distinct()

@@ -14,6 +14,7 @@ from wardhouse.functions.dates import day_of
 from wardhouse.operators.frames import fill_zero, union_all
 from wardhouse.operators.joins import lookup
 from wardhouse.operators.sequences import by_clock, with_running
+from wardhouse.sources.scratch import materialize
 
 
 def asof_join(
@@ -81,7 +82,7 @@ def count_overlaps(intervals: DataFrame, keys: Sequence[str], start: str, end: s
         .agg(F.count_if("_opens").alias("_starts"), F.count_if(~F.col("_opens")).alias("_ends"))
     )
     moments = with_running(moments, by_clock(keys, "_time"), _started=(F.sum, "_starts"), _ended=(F.sum, "_ends"))
-    moments = fill_zero(moments, ["_started", "_ended"])
+    moments = materialize(fill_zero(moments, ["_started", "_ended"]))
     at_start = moments.select(*keys, F.col("_time").alias(start), (F.col("_ended") + F.col("_ends")).alias("_over"))
     at_end = moments.select(*keys, F.col("_time").alias(end), "_started")
     counted = lookup(lookup(intervals, at_start, [*keys, start]), at_end, [*keys, end])

@@ -47,7 +47,7 @@ def merge_appointments(draft: Draft, appointments: DataFrame) -> DataFrame:
     """
     cleaned = silver.clean_appointments(appointments)
     incoming = union_all([cleaned, _held_orphans(draft, cleaned)])
-    stored = draft.read_or_empty(t.STG_APPOINTMENTS, cleaned)
+    stored = draft.get(t.STG_APPOINTMENTS)
     resolved = merge.resolve(stored, incoming, _APPOINTMENT_KEY, merge.last_loaded_wins(cleaned.columns))
     winners = resolved.select("*", "after.patient_id")
     winners = materialize(mark_known(winners, draft[t.STG_PATIENTS], "patient_id", "known"))

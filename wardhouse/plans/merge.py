@@ -18,6 +18,8 @@ from wardhouse.sources.csv_files import INGESTED_AT
 from wardhouse.sources.scratch import materialize
 from wardhouse.sources.warehouse import Draft, Table
 
+_IS_INCOMING = "_is_incoming"
+
 
 def last_loaded_wins(columns: Iterable[str]) -> Column:
     """A merge rule under which neither a late batch nor a replayed one can overwrite newer data."""
@@ -26,7 +28,7 @@ def last_loaded_wins(columns: Iterable[str]) -> Column:
 
 def incoming_wins(columns: Iterable[str]) -> Column:
     """A merge rule for recomputed rows, of which there is one per key."""
-    return F.first(F.when(F.isnull("before"), F.struct(*columns)), ignorenulls=True)
+    return F.max_by(F.struct(*columns), _IS_INCOMING)
 
 
 def is_change() -> Column:
@@ -40,14 +42,24 @@ def change_kind() -> Column:
     return kind.alias("change_kind")
 
 
-def resolve(stored: DataFrame, incoming: DataFrame, keys: Sequence[str], rule: Column) -> DataFrame:
+def _as_inserts(rows: DataFrame, keys: Sequence[str], row: Column) -> DataFrame:
+    return rows.select(*keys, F.when(F.lit(False), row).alias("before"), row.alias("after"))
+
+
+def resolve(stored: DataFrame | None, incoming: DataFrame, keys: Sequence[str], rule: Column) -> DataFrame:
     """For each key of `incoming`: the stored row as `before`, and as `after` what `rule` makes of all its versions.
 
     `rule` is an aggregate that gives a struct with the columns that are not keys. Null is a key like any other.
     """
-    touched = lookup(stored, incoming.select(*keys).distinct(), keys, "left_semi", match_nulls=True)
-    versions = union_all([touched.withColumn("before", F.struct(*stored.columns)), incoming])
-    after = F.struct(*[name if name in keys else F.col("after")[name].alias(name) for name in stored.columns])
+    after = F.struct(*[name if name in keys else F.col("after")[name].alias(name) for name in incoming.columns])
+    offered = incoming.withColumn(_IS_INCOMING, F.lit(True))
+    if stored is None:
+        return _as_inserts(offered.groupBy(*keys).agg(rule.alias("after")), keys, after)
+
+    # With the keys written out, Spark knows their size. A small batch is then matched without shuffling the table.
+    incoming_keys = materialize(incoming.select(*keys).distinct())
+    touched = lookup(stored, incoming_keys, keys, "left_semi", match_nulls=True)
+    versions = union_all([touched.withColumn("before", F.struct(*incoming.columns)), offered])
     resolved = versions.groupBy(*keys).agg(F.first("before", ignorenulls=True).alias("before"), rule.alias("after"))
     return resolved.withColumn("after", after)
 
@@ -88,12 +100,11 @@ def apply_changes(draft: Draft, table: Table, keys: Sequence[str], changes: Data
 
 def upsert(draft: Draft, table: Table, keys: Sequence[str], incoming: DataFrame, rule: Column) -> DataFrame:
     """Merge rows into a table under a rule, and return the changes that this made."""
-    resolved = resolve(draft.read_or_empty(table, incoming), incoming, keys, rule)
+    resolved = resolve(draft.get(table), incoming, keys, rule)
     if table in draft:
         changes = materialize(resolved.where(is_change()))
         apply_changes(draft, table, keys, changes)
         return changes
     # A first load is by far the largest. Its changes are the table itself, so they are not written a second time.
     create(draft, table, resolved.select("after.*"))
-    row = F.struct(*incoming.columns)
-    return draft[table].select(*keys, F.when(F.lit(False), row).alias("before"), row.alias("after"))
+    return _as_inserts(draft[table], keys, F.struct(*incoming.columns))

@@ -95,12 +95,11 @@ def care_episodes(tables: Tables, gap: timedelta = timedelta(days=30)) -> DataFr
 def activity_sketches(tables: Tables) -> DataFrame:
     """Per state and month: the appointments, and a HyperLogLog sketch of their patients that can be merged later."""
     dated = tables[t.STG_APPOINTMENTS].where(F.isnotnull("scheduled_at"))
-    located = lookup(dated, tables[t.STG_PATIENTS].select("patient_id", "state"), ["patient_id"])
+    patient_months = dated.groupBy("patient_id", month_of("scheduled_at").alias("month")).count()
+    located = lookup(patient_months, tables[t.STG_PATIENTS].select("patient_id", "state"), ["patient_id"])
     # Ids are hashed first because the sketch would ignore an empty one.
     patients = F.hll_sketch_agg(F.xxhash64("patient_id"), _SKETCH_BITS)
-    return located.groupBy("state", month_of("scheduled_at").alias("month")).agg(
-        F.count("*").alias("appointments"), patients.alias("patients")
-    )
+    return located.groupBy("state", "month").agg(F.sum("count").alias("appointments"), patients.alias("patients"))
 
 
 def estimate_active_patients(sketches: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardhouse.functions.aggregates import money_sum, rate_pct
@@ -11,7 +11,6 @@ from wardhouse.functions.dates import day_of, month_of
 from wardhouse.functions.numbers import growth_pct, percent
 from wardhouse.models import tables as t
 from wardhouse.models import terms
-from wardhouse.operators.joins import lookup
 from wardhouse.operators.ranking import sample_per_group, with_rank
 from wardhouse.operators.sequences import previous_period
 from wardhouse.operators.temporal import asof_join, count_overlaps
@@ -37,46 +36,46 @@ def no_show_by_type_and_time(tables: Tables) -> DataFrame:
 def kpi_cube(tables: Tables) -> DataFrame:
     """Appointment figures for every combination of month, patient state and type, with all subtotals.
 
-    `rollup_level` adds 4, 2 and 1 for the month, state and type being summed over. A patient has one state, so exact
-    patient counts add up across states, and only month and type need to be expanded patient by patient.
+    `rollup_level` adds 4, 2 and 1 for the month, state and type being summed over.
+
+    Distinct patients do not add up, so a plain cube would shuffle every appointment eight times. Here each patient is
+    counted in only the first of their cells at each level. Those counts do add up, and only the small totals are cubed.
     """
-    by_patient = (
+
+    def first_cell(*within: str) -> Column:
+        cells = Window.partitionBy("patient_id", *within).orderBy("month", "appointment_type")
+        return (F.row_number().over(cells) == 1).cast("int")
+
+    patient_cells = (
         tables[t.STG_APPOINTMENTS]
-        .withColumn("month", month_of("scheduled_at"))
-        .groupingSets(
-            [("patient_id", *kept) for kept in (("month", "appointment_type"), ("month",), ("appointment_type",), ())],
-            "month",
-            "patient_id",
-            "appointment_type",
-        )
+        .groupBy("patient_id", month_of("scheduled_at").alias("month"), "appointment_type")
         .agg(
-            F.grouping_id().alias("level"),
             F.count("*").alias("appointments"),
             F.count_if(terms.is_completed()).alias("completed"),
             F.count_if(terms.is_no_show()).alias("no_shows"),
             terms.revenue().alias("revenue_usd"),
-            F.lit(1).alias("patients"),
         )
+        # A patient has at most one row per month and type by now, so even a shared account is small.
+        .join(tables[t.STG_PATIENTS].select("patient_id", "state"), "patient_id", "left")
+        .withColumns({"in_cell": F.lit(1), "in_month": first_cell("month")})
+        .withColumns({"in_all": first_cell(), "in_type": first_cell("appointment_type")})
+        .drop("patient_id")
     )
-    cell = ["level", "month", "appointment_type"]
-    measures = ["appointments", "completed", "no_shows", "revenue_usd", "patients"]
-    by_state = (
-        lookup(by_patient, tables[t.STG_PATIENTS].select("patient_id", "state"), ["patient_id"])
-        .groupBy(*cell, "state")
-        .agg(*[F.sum(measure).alias(measure) for measure in measures])
-    )
+    dimensions = ["month", "state", "appointment_type"]
+    measures = patient_cells.drop(*dimensions).columns
+    totals = patient_cells.groupBy(*dimensions).agg(*[F.sum(measure).alias(measure) for measure in measures])
+    patients_by_level = F.array(*map(F.sum, ["in_cell", "in_month", "in_type", "in_all"]))
     figures = {
         "total_appointments": F.sum("appointments"),
         "completed": F.sum("completed"),
         "no_show_rate_pct": percent(F.sum("no_shows"), F.sum("appointments")),
         "revenue_usd": money_sum("revenue_usd"),
-        "active_patients": F.sum("patients"),
+        "active_patients": patients_by_level[F.grouping("month") * 2 + F.grouping("appointment_type")],
     }
-    cube = by_state.groupingSets([(*cell, "state"), cell], *cell, "state").agg(
-        (F.col("level") + F.grouping("state") * 2).cast("int").alias("rollup_level"),
-        *[figure.alias(name) for name, figure in figures.items()],
+    cube = totals.cube(*dimensions).agg(
+        F.grouping_id().cast("int").alias("rollup_level"), *[figure.alias(name) for name, figure in figures.items()]
     )
-    return cube.select("rollup_level", "month", "state", "appointment_type", *figures)
+    return cube.select("rollup_level", *dimensions, *figures)
 
 
 def provider_monthly_scorecard(tables: Tables) -> DataFrame:

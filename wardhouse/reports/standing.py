@@ -39,8 +39,16 @@ def top_patients_by_state(tables: Tables, n: int = 3) -> DataFrame:
 def abnormal_by_test_and_age(tables: Tables) -> DataFrame:
     """The abnormal rate per test and age group. Results of unknown patients have no age and drop out."""
     ages = tables[t.DIM_PATIENTS].select("patient_id", "age_group")
-    results = lookup(tables[t.STG_LAB_RESULTS], ages, ["patient_id"], "inner")
-    rates = results.groupBy("test_name", "age_group").agg(F.count("*").alias("results"), terms.abnormal_rate())
+    by_patient = (
+        tables[t.STG_LAB_RESULTS]
+        .groupBy("patient_id", "test_name")
+        .agg(F.count("*").alias("results"), F.count_if(terms.is_abnormal()).alias("abnormal"))
+    )
+    rates = (
+        lookup(by_patient, ages, ["patient_id"], "inner")
+        .groupBy("test_name", "age_group")
+        .agg(F.sum("results").alias("results"), percent(F.sum("abnormal"), F.sum("results")).alias("abnormal_rate_pct"))
+    )
     return sort_report(rates, "test_name", "age_group")
 
 

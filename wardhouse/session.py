@@ -10,14 +10,22 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# No result depends on these settings. Adaptive execution is what splits the hot keys of joins.
+_STATE_STORES = "org.apache.spark.sql.execution.streaming.state"
+
+# No result depends on these settings; they make the jobs fast and keep them within memory.
 SETTINGS = {
+    # Adaptive execution splits the hot keys of joins. Beyond 2,000 partitions it sees them only with the last one.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Streams remember every appointment and every alert, which is too much for the heap.
+    "spark.sql.streaming.stateStore.providerClass": f"{_STATE_STORES}.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # One batch of a merge compiles more classes than the default cache holds, and the next batch needs them again.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.session.timeZone": "UTC",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
