@@ -14,6 +14,7 @@ from wardhouse.plans.analysis import answer_business_questions, run_analysis
 from wardhouse.plans.backfill import reflag_lab_results
 from wardhouse.plans.build import build_warehouse
 from wardhouse.plans.ingest import describe_bronze, load_bronze
+from wardhouse.plans.nightly import load_delivery
 from wardhouse.plans.publish import quarantine_and_publish, quarantine_table
 from wardhouse.sources.csv_files import read_export
 from wardhouse.sources.warehouse import Draft, Warehouse
@@ -75,7 +76,7 @@ def test_the_answers_are_delivered_in_order_and_the_warehouse_is_untouched(spark
 
 
 def test_the_analysis_returns_headlines_and_delivers_its_reports(spark, built, tmp_path):
-    assert tuples(run_analysis(built, f"{tmp_path}/out")) == [(436, "January 2024", 16.7)]
+    assert tuples(run_analysis(spark, built.snapshot(), f"{tmp_path}/out")) == [(436, "January 2024", 16.7)]
     removed = read_export(spark, f"{tmp_path}/out/cleaning_audit").select("table_name", "removed", "removed_pct")
     assert_rows(removed, [("patients", "1", "16.7"), ("appointments", "2", "25.0"), ("lab_results", "1", "16.7")])
     assert read_export(spark, f"{tmp_path}/out/tables").count() == 10
@@ -101,6 +102,8 @@ def test_models_are_not_built_from_a_stale_or_incomplete_bronze_table(built, tmp
     assert (report.status(t.PATIENTS), report.status(t.LAB_RANGES)) == ("failed", "ok")
     assert {report.status(model) for model in MODELS} == {"skipped"}
     assert built[t.PATIENTS].count() == 6
+    with pytest.raises(RuntimeError, match="build again"):
+        load_delivery(export, built, example.AS_OF)
 
 
 def test_a_folder_without_files_is_refused(warehouse, tmp_path):

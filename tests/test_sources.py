@@ -17,8 +17,10 @@ from tests.builders import load_time, settings
 from tests.comparison import assert_rows, tuples
 from tests.example import write_files
 from wardhouse.operators.frames import local_frame
+from wardhouse.plans.maintenance import compact, unused_folders
+from wardhouse.session import run_together
 from wardhouse.sources.csv_files import LINEAGE, UnreadableFiles, export_csv, read_export, read_raw_csv
-from wardhouse.sources.scratch import SHARED_FOLDER_SETTING, materialize, scratch_folder
+from wardhouse.sources.scratch import SHARED_FOLDER_SETTING, materialize, scratch_folder, scratch_scope
 from wardhouse.sources.views import register_views
 from wardhouse.sources.warehouse import PublishConflict, Table, Warehouse
 
@@ -97,6 +99,17 @@ def test_scratch_space_lies_in_the_shared_folder(spark):
     assert all(shared.removeprefix("file:") in file for file in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_scope_removes_its_own_scratch_folders_and_no_others(spark):
+    def create(purpose: str) -> Path:
+        return Path(scratch_folder(spark, purpose).removeprefix("file:"))
+
+    outside = create("outside")
+    with scratch_scope():
+        inside = run_together(spark, create, ["first", "second"])
+        assert all(folder.exists() for folder in inside)
+    assert [folder.exists() for folder in (outside, *inside)] == [True, False, False]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
@@ -123,7 +136,16 @@ def test_a_job_that_dies_changes_nothing_and_its_files_are_reported_as_unused(sp
     assert warehouse[NOTES].count() == 3
     written = {str(path) for path in Path(warehouse.location).glob("silver/notes/*")}
     (current,) = warehouse.snapshot().folders(NOTES)
-    assert set(warehouse.unused_folders(keep_versions=1)) == written - {f"{warehouse.location}/{current}"} != set()
+    assert set(unused_folders(warehouse, keep_versions=1)) == written - {f"{warehouse.location}/{current}"} != set()
+
+
+def test_compacting_keeps_the_rows_and_frees_the_appended_folders(spark, warehouse):
+    with warehouse.change() as draft:
+        for _ in range(3):
+            draft.append(NOTES, spark.range(2))
+    compact(warehouse, NOTES)
+    assert (warehouse[NOTES].count(), len(warehouse[NOTES].inputFiles())) == (6, 1)
+    assert [len(unused_folders(warehouse, keep_versions)) for keep_versions in (1, 2)] == [3, 0]
 
 
 def test_drafts_conflict_only_over_the_same_table(spark, warehouse):

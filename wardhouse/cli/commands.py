@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from wardhouse.cli.reports import REPORTS
-from wardhouse.plans import analysis
+from wardhouse.plans import analysis, maintenance
 from wardhouse.plans.backfill import reflag_lab_results
 from wardhouse.plans.build import build_warehouse, table_row_counts
 from wardhouse.plans.ingest import INBOX_QUARANTINE, inbox_summary
@@ -85,7 +85,7 @@ def questions(warehouse: Warehouse, args: Arguments) -> None:
 
 def analyze(warehouse: Warehouse, args: Arguments) -> None:
     """Deliver the standing analysis as CSV, and show its headline figures."""
-    _deliver(analysis.run_analysis(warehouse, args.reports_folder), args)
+    _deliver(analysis.run_analysis(warehouse.spark, warehouse.snapshot(), args.reports_folder), args)
 
 
 def report(warehouse: Warehouse, args: Arguments) -> None:
@@ -109,9 +109,14 @@ def show(warehouse: Warehouse, args: Arguments) -> None:
     _deliver(warehouse[args.table], args)
 
 
+def compact(warehouse: Warehouse, args: Arguments) -> None:
+    """Rewrite a table that has grown by many small appends."""
+    maintenance.compact(warehouse, args.table)
+
+
 def unused(warehouse: Warehouse, args: Arguments) -> None:
     """List the data folders that no recent version of the warehouse needs. Nothing is deleted."""
-    for folder in warehouse.unused_folders(args.keep_versions):
+    for folder in maintenance.unused_folders(warehouse, args.keep_versions):
         print(folder)
 
 
@@ -145,6 +150,7 @@ def _parser() -> argparse.ArgumentParser:
     command(sql, "query")
     command(tables)
     command(show).add_argument("table", type=Table.parse)
+    command(compact).add_argument("table", type=Table.parse)
     command(unused).add_argument("--keep-versions", type=int, default=20)
     return parser
 

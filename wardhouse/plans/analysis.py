@@ -1,6 +1,7 @@
 """The two sets of reports that are delivered after a build, as CSV exports. Neither changes the warehouse."""
 
 from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -45,8 +46,7 @@ def answer_business_questions(warehouse: Warehouse, output: str) -> DataFrame:
     return local_frame(spark, rows, "question_no int, report_name string, row_count long")
 
 
-def run_analysis(warehouse: Warehouse, output: str) -> DataFrame:
-    """Deliver the list of tables and the standing analysis under `output`, and return the headline figures."""
-    spark, snapshot = warehouse.spark, warehouse.snapshot()
-    _deliver(spark, snapshot, {"tables": lambda tables: table_row_counts(spark, tables), **STANDING_ANALYSIS}, output)
-    return standing.headlines(snapshot)
+def run_analysis(spark: SparkSession, stored: Tables, output: str) -> DataFrame:
+    """Deliver the list of stored tables and the standing analysis under `output`, and return the headline figures."""
+    _deliver(spark, stored, {"tables": partial(table_row_counts, spark), **STANDING_ANALYSIS}, output)
+    return standing.headlines(stored)

@@ -19,6 +19,9 @@ from wardhouse.sources.warehouse import Table, Tables, Warehouse
 
 log = logging.getLogger(__name__)
 
+# The warehouse mark that is set from the start of a build until every model has been written from its bronze.
+MODELS_BEHIND_BRONZE = "models_behind_bronze"
+
 
 def row_counts(tables: Tables) -> dict[Table, int]:
     """The number of rows of each table, counted in one query."""
@@ -104,6 +107,9 @@ def _build_remaining_models(
         for rule in quality.broken:
             log.error("Rule %s has %d failures", rule.name, quality.failures[rule])
             report.failed.update(rule.guarded)
+    if report.stored.keys() >= MODELS.keys():
+        with warehouse.change() as draft:
+            draft.marks.pop(MODELS_BEHIND_BRONZE, None)
     if not report.succeeded:
         log.error("The build failed: %s", ", ".join(f"{model.name} {report.status(model)}" for model in MODELS))
     return report
@@ -138,6 +144,8 @@ def build_warehouse(
     entities = find_entities(warehouse.spark, raw_folder)
     stamp = _fingerprint(warehouse.spark, raw_folder, as_of)
     earlier = warehouse.snapshot()
+    with warehouse.change() as draft:
+        draft.marks[MODELS_BEHIND_BRONZE] = 1
     kept = {table: earlier[table] for table in entities if resume and earlier.stamp(table) == stamp}
     load = load_entities({table: path for table, path in entities.items() if table not in kept}, warehouse, stamp)
     report = BuildReport(warehouse.spark, stored=kept | load.loaded, reused=set(kept), failed=set(load.failed))

@@ -3,7 +3,7 @@
 Batches may come late, out of order or twice. After each, the tables equal a full build over all rows so far.
 """
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass
 from datetime import date
 
@@ -82,18 +82,17 @@ def refresh_months(draft: Draft, appointment_changes: DataFrame) -> None:
         draft.replace_months(t.MONTHLY_APPOINTMENTS, months, recomputed)
 
 
-def refresh_patients(
-    draft: Draft, patient_changes: DataFrame, appointment_changes: DataFrame, as_of: date
-) -> DataFrame:
+def refresh_patients(draft: Draft, silver_changes: Iterable[DataFrame], as_of: date | None) -> DataFrame:
     """Recompute the gold rows of the patients whose details or appointments changed, and return the changes.
 
-    With a new year everybody's age changes, so then all patients are recomputed.
+    Without `as_of`, ages stay those of the stored year. With a new year they all change, so everyone is recomputed.
     """
+    stored_year = draft.marks.get(AGES_YEAR)
+    as_of = as_of or date(stored_year, 1, 1)
     patients, appointments = draft[t.STG_PATIENTS], draft[t.STG_APPOINTMENTS]
-    if t.DIM_PATIENTS in draft and draft.marks.get(AGES_YEAR) == as_of.year:
-        both_patients = F.explode(F.array("before.patient_id", "after.patient_id")).alias("patient_id")
-        affected = patient_changes.select("patient_id").union(appointment_changes.select(both_patients))
-        affected = materialize(affected.distinct())
+    if t.DIM_PATIENTS in draft and stored_year == as_of.year:
+        old_and_new = F.explode(F.array("before.patient_id", "after.patient_id")).alias("patient_id")
+        affected = materialize(union_all(changes.select(old_and_new) for changes in silver_changes).distinct())
         patients = lookup(patients, affected, _PATIENT_KEY, "left_semi", match_nulls=True)
         appointments = lookup(appointments, affected, _PATIENT_KEY, "left_semi")
     draft.marks[AGES_YEAR] = as_of.year
@@ -101,6 +100,21 @@ def refresh_patients(
     return merge.upsert(draft, t.DIM_PATIENTS, _PATIENT_KEY, recomputed, merge.incoming_wins(recomputed.columns))
 
 
+def refresh_gold(
+    draft: Draft, silver_changes: Tables, as_of: date | None = None, create: Collection[Table] = ()
+) -> dict[Table, DataFrame]:
+    """Carry changes in silver over to the patient and monthly tables. Returns the changes to the patient table.
+
+    A gold table that exists is always refreshed. One that does not is built only if it is named in `create`.
+    """
+    due = {*draft, *create}
+    if t.MONTHLY_APPOINTMENTS in due:
+        refresh_months(draft, silver_changes[t.STG_APPOINTMENTS])
+    if t.DIM_PATIENTS in due:
+        return {t.DIM_PATIENTS: refresh_patients(draft, silver_changes.values(), as_of)}
+    return {}
+
+
 def merge_batch(
     draft: Draft,
     patients: DataFrame,
@@ -108,19 +122,10 @@ def merge_batch(
     as_of: date,
     create: Collection[Table] = (t.DIM_PATIENTS, t.MONTHLY_APPOINTMENTS),
 ) -> dict[Table, DataFrame]:
-    """Merge raw patients and appointments into silver and refresh gold. Returns the changes of each keyed table.
-
-    A gold table that exists is always refreshed. One that does not is built only if it is named in `create`.
-    """
-    patient_changes = merge_patients(draft, patients)
-    appointment_changes = merge_appointments(draft, appointments)
-    changes = {t.STG_PATIENTS: patient_changes, t.STG_APPOINTMENTS: appointment_changes}
-    kept_current = {*draft, *create}
-    if t.MONTHLY_APPOINTMENTS in kept_current:
-        refresh_months(draft, appointment_changes)
-    if t.DIM_PATIENTS in kept_current:
-        changes[t.DIM_PATIENTS] = refresh_patients(draft, patient_changes, appointment_changes, as_of)
-    return changes
+    """Merge raw patients and appointments into silver, then `refresh_gold`. Returns the changes by table."""
+    changes = {t.STG_PATIENTS: merge_patients(draft, patients)}
+    changes[t.STG_APPOINTMENTS] = merge_appointments(draft, appointments)
+    return changes | refresh_gold(draft, changes, as_of, create)
 
 
 def compare_months(before: DataFrame, after: DataFrame) -> DataFrame:

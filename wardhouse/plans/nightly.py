@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from wardhouse.models import tables as t
 from wardhouse.operators.frames import union_all
 from wardhouse.operators.joins import lookup
+from wardhouse.plans.build import MODELS_BEHIND_BRONZE
 from wardhouse.plans.incremental import append_lab_files, merge_batch
 from wardhouse.plans.ingest import find_entities
 from wardhouse.session import run_together
@@ -30,6 +31,8 @@ def load_delivery(delivery_folder: str, warehouse: Warehouse, as_of: date) -> di
         log.warning("%s is not loaded nightly, so its files are ignored", table.name)
 
     with warehouse.change() as draft:
+        if MODELS_BEHIND_BRONZE in draft.marks:
+            raise RuntimeError("the last build did not write every model; build again before loading a delivery")
 
         def new_rows(table: Table) -> DataFrame:
             bronze = draft[table]

@@ -12,7 +12,7 @@ from wardhouse.models import tables as t
 from wardhouse.models.catalog import MODELS, ClinicTables
 from wardhouse.operators.frames import local_frame
 from wardhouse.operators.joins import mark_known
-from wardhouse.plans.build import row_counts
+from wardhouse.plans.build import MODELS_BEHIND_BRONZE, row_counts
 from wardhouse.quality.checks import check_unique
 from wardhouse.quality.rules import CLINIC_RULES, QualityReport, Rule, evaluate_rules
 from wardhouse.session import run_together
@@ -90,6 +90,7 @@ def quarantine_and_publish(
     clinic.write_all(candidate)
     quality = evaluate_rules(clinic, rules)
     if quality.passed:
+        candidate.marks.pop(MODELS_BEHIND_BRONZE, None)
         warehouse.publish(candidate)
     else:
         log.error("Nothing was published because of %s", ", ".join(rule.name for rule in quality.broken))

@@ -6,18 +6,16 @@ from wardhouse.models import tables as t
 from wardhouse.models.catalog import open_bronze, store_models
 from wardhouse.models.terms import REPORTING_DATE
 from wardhouse.plans import analysis, backfill, build, ingest, publish
-from wardhouse.session import run_together
 from wardhouse.sources.csv_files import export_csv, read_export
 from wardhouse.sources.lines import header_drift
 from wardhouse.sources.scratch import scratch_folder
-from wardhouse.sources.warehouse import Warehouse
+from wardhouse.sources.warehouse import Tables, Warehouse
 
 
-def _all_layers(spark: SparkSession, folder: str) -> Warehouse:
+def _all_layers(spark: SparkSession, folder: str) -> Tables:
+    """Bronze where it lies, and silver and gold as stored from it."""
     clinic = open_bronze(spark, folder)
-    warehouse = store_models(spark, clinic)
-    run_together(spark, lambda table: warehouse.replace(table, clinic[table]), t.SOURCE_COLUMNS)
-    return warehouse
+    return {**{table: clinic[table] for table in t.SOURCE_COLUMNS}, **store_models(spark, clinic).snapshot()}
 
 
 def build_and_test_models(spark: SparkSession, folder: str) -> DataFrame:
@@ -34,8 +32,8 @@ def quarantine_and_publish(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def table_row_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Store all three layers, and list their tables with their numbers of rows."""
-    return build.table_row_counts(spark, _all_layers(spark, folder).snapshot())
+    """Store silver and gold, and list the tables of all layers with their numbers of rows."""
+    return build.table_row_counts(spark, _all_layers(spark, folder))
 
 
 def business_questions_run(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,8 +43,8 @@ def business_questions_run(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def analysis_headlines(spark: SparkSession, folder: str) -> DataFrame:
-    """Store all three layers, run the standing analysis on them, and return its headline figures."""
-    return analysis.run_analysis(_all_layers(spark, folder), scratch_folder(spark, "analysis"))
+    """Store silver and gold, run the standing analysis on them, and return its headline figures."""
+    return analysis.run_analysis(spark, _all_layers(spark, folder), scratch_folder(spark, "analysis"))
 
 
 def lab_reflag_backfill(spark: SparkSession, folder: str) -> DataFrame:

@@ -76,10 +76,17 @@ class Folder:
         if not self._fs.rename(self._resolve(source), destination):
             raise OSError(f"could not move {source} to {target} in {self.path}")
 
-    def create_temporary(self, prefix: str) -> str:
-        """Create a subfolder under a new name and return its path. It is removed when the application ends."""
-        name = f"{prefix}-{uuid.uuid4().hex}"
-        created = self._resolve(name)
-        self._fs.mkdirs(created)
-        self._fs.deleteOnExit(created)
-        return f"{self.path}/{name}"
+
+class TemporaryFolder(Folder):
+    """A folder that this object creates under a fresh name. It is removed when the application ends, if not before."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
+        super().__init__(spark, f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}")
+        self._created = self._resolve("")
+        self._fs.mkdirs(self._created)
+        self._fs.deleteOnExit(self._created)
+
+    def remove(self) -> None:
+        """Remove the folder and all that was written to it."""
+        self._fs.delete(self._created, True)
+        self._fs.cancelDeleteOnExit(self._created)

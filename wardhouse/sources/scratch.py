@@ -1,13 +1,18 @@
 """Scratch space on shared storage, where intermediate results outlive the loss of an executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardhouse.sources.files import Folder, escape_glob
+from wardhouse.sources.files import TemporaryFolder, escape_glob
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def _shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
@@ -18,9 +23,20 @@ def _shared_folder(spark: SparkSession) -> str:
     raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made inside a `with` block at its end, or an endless job would pile them up."""
+    with ExitStack() as cleanups:
+        cleanups.callback(_scope.reset, _scope.set(cleanups))
+        yield
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, empty folder inside the session's checkpoint folder, removed when the application ends."""
-    return Folder(spark, _shared_folder(spark)).create_temporary(f"wardhouse-{purpose}")
+    """A new, empty folder inside the session's checkpoint folder. It lasts as long as the scope or the application."""
+    folder = TemporaryFolder(spark, _shared_folder(spark), f"wardhouse-{purpose}")
+    if scope := _scope.get():
+        scope.callback(folder.remove)
+    return folder.path
 
 
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:

@@ -225,9 +225,9 @@ class Warehouse:
         self._known_version = version
         return version
 
-    def snapshot(self) -> Snapshot:
-        """The tables as they are now, unaffected by whatever is published later."""
-        return Snapshot(self.spark, self._root, self._state(self.version()))
+    def snapshot(self, version: int | None = None) -> Snapshot:
+        """The tables as they are now or were at a version, unaffected by whatever is published later."""
+        return Snapshot(self.spark, self._root, self._state(self.version() if version is None else version))
 
     def draft(self) -> Draft:
         """Start a change."""
@@ -252,19 +252,6 @@ class Warehouse:
         with self.change() as draft:
             return draft.replace(table, rows, stamp)
 
-    def unused_folders(self, keep_versions: int) -> list[str]:
-        """The data folders that none of the latest versions refers to: replaced tables and the remains of failed jobs.
-
-        The warehouse never deletes. These are safe to remove once no job or reader is running.
-        """
-        latest = self.version()
-        states = map(self._state, range(latest, max(latest - max(keep_versions, 1), 0), -1))
-        entries = [entry for state in states for entry in state["tables"].values()]
-        used = {folder.partition(f"/{_MONTH}=")[0] for entry in entries for folder in entry["folders"]}
-        tables = [f"{layer}/{entry.name}" for layer in LAYERS for entry in self._root.entries(layer)]
-        written = [f"{table}/{entry.name}" for table in tables for entry in self._root.entries(table)]
-        return [f"{self.location}/{folder}" for folder in written if folder not in used]
-
     def _state(self, version: int) -> dict:
         return json.loads(self._root.read_text(self._version_file(version))) if version else {"tables": {}, "marks": {}}
 

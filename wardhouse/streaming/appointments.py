@@ -10,11 +10,10 @@ from wardhouse.models.silver import clean_appointments, clean_patients
 from wardhouse.operators.frames import union_all, union_labelled
 from wardhouse.operators.joins import lookup, mark_known
 from wardhouse.plans import merge
-from wardhouse.plans.incremental import merge_appointments, refresh_months
+from wardhouse.plans.incremental import merge_appointments, refresh_gold
 from wardhouse.sources.csv_files import INGESTED_AT, SOURCE_FILE
-from wardhouse.sources.scratch import materialize
 from wardhouse.sources.warehouse import Draft, Table, Warehouse
-from wardhouse.streaming.sink import publish_batches
+from wardhouse.streaming.sink import publish_batches, publish_state_updates
 
 PATIENT_ARRIVALS = Table("audit", "patient_arrivals")
 APPOINTMENT_WAITS = Table("audit", "appointment_waits")
@@ -38,14 +37,14 @@ def keep_monthly_kpis_current(appointments: DataFrame, warehouse: Warehouse) ->
     """
 
     def apply(draft: Draft, batch: DataFrame) -> None:
-        refresh_months(draft, merge_appointments(draft, batch))
+        refresh_gold(draft, {t.STG_APPOINTMENTS: merge_appointments(draft, batch)}, create=[t.MONTHLY_APPOINTMENTS])
 
     return publish_batches(appointments, warehouse, "monthly_kpis", apply)
 
 
 def _update_waits(draft: Draft, updated: DataFrame) -> None:
     """Bring the list of waits up to date with the patients and appointments that one batch has touched."""
-    updated, is_patient = materialize(updated, draft.spark), F.col("entity") == t.PATIENTS.name
+    is_patient = F.col("entity") == t.PATIENTS.name
     draft.append(PATIENT_ARRIVALS, updated.where(is_patient).select(F.col("id").alias("patient_id"), "first_load"))
     arrivals = draft[PATIENT_ARRIVALS].groupBy("patient_id").agg(F.min("first_load").alias("patient_loaded_at"))
     touched = updated.where(~is_patient).select(
@@ -75,7 +74,7 @@ def track_orphans(patients: DataFrame, appointments: DataFrame, warehouse: Wareh
     winner = merge.last_loaded_wins(["patient_id", INGESTED_AT]).alias("winner")
     first_load = F.min(INGESTED_AT).alias("first_load")
     state = union_labelled("entity", sightings).groupBy("entity", "id").agg(winner, first_load)
-    return publish_batches(state, warehouse, APPOINTMENT_WAITS.name, _update_waits).outputMode("update")
+    return publish_state_updates(state, warehouse, APPOINTMENT_WAITS.name, _update_waits)
 
 
 def count_defects(appointments: DataFrame, known_patients: DataFrame) -> DataFrame:

@@ -11,9 +11,8 @@ from wardhouse.models.silver import stg_lab_results
 from wardhouse.models.terms import is_abnormal
 from wardhouse.operators.joins import lookup
 from wardhouse.sources.csv_files import INGESTED_AT
-from wardhouse.sources.scratch import materialize
 from wardhouse.sources.warehouse import Draft, Table, Warehouse
-from wardhouse.streaming.sink import publish_aggregate, publish_batches
+from wardhouse.streaming.sink import publish_aggregate, publish_state_updates
 
 LAB_ALERTS = Table("gold", "lab_alerts")
 WEEKLY_LAB_RESULTS = Table("gold", "weekly_lab_results")
@@ -37,10 +36,10 @@ def raise_alerts(lab_results: DataFrame, ranges: DataFrame, warehouse: Warehouse
 
     def apply(draft: Draft, alerts: DataFrame) -> None:
         contacts = draft[t.STG_PATIENTS].select("patient_id", F.lit(True).alias("patient_known"), "email")
-        addressed = lookup(materialize(alerts, draft.spark), contacts, ["patient_id"])
+        addressed = lookup(alerts, contacts, ["patient_id"])
         draft.append(LAB_ALERTS, addressed.fillna({"patient_known": False}))
 
-    return publish_batches(first_seen, warehouse, LAB_ALERTS.name, apply)
+    return publish_state_updates(first_seen, warehouse, LAB_ALERTS.name, apply)
 
 
 def weekly_figures(lab_results: DataFrame, ranges: DataFrame, late_after_days: int = 21) -> DataFrame:

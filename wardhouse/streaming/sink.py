@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from wardhouse.plans.merge import incoming_wins, upsert
-from wardhouse.sources.scratch import materialize
+from wardhouse.sources.scratch import materialize, scratch_scope
 from wardhouse.sources.warehouse import Draft, Table, Warehouse
 
 
@@ -31,17 +31,32 @@ def publish_batches(
             # The batch is still run, or the state of any stateful step before this one would not advance.
             batch.write.format("noop").mode("overwrite").save()
             return
-        with warehouse.change() as draft:
+        with scratch_scope(), warehouse.change() as draft:
             apply(draft, batch)
             draft.marks[mark] = number
 
     return stream.writeStream.option("checkpointLocation", f"{warehouse.location}/_streams/{job}").foreachBatch(handle)
 
 
+def publish_state_updates(
+    stream: DataFrame, warehouse: Warehouse, job: str, apply: Callable[[Draft, DataFrame], object]
+) -> DataStreamWriter:
+    """Like `publish_batches`, for the rows that a stateful step has added or updated.
+
+    Each batch is written out first. The state is then updated once however often `apply` reads the batch, and `apply`
+    gets adaptive execution back, which Spark turns off inside stateful queries.
+    """
+
+    def apply_written(draft: Draft, batch: DataFrame) -> None:
+        apply(draft, materialize(batch, warehouse.spark))
+
+    return publish_batches(stream, warehouse, job, apply_written).outputMode("update")
+
+
 def publish_aggregate(aggregate: DataFrame, warehouse: Warehouse, table: Table, keys: list[str]) -> DataStreamWriter:
     """Keep a table equal to a streaming aggregate, by merging in the groups that each batch updates."""
 
     def apply(draft: Draft, updated: DataFrame) -> None:
-        upsert(draft, table, keys, materialize(updated, draft.spark), incoming_wins(updated.columns))
+        upsert(draft, table, keys, updated, incoming_wins(updated.columns))
 
-    return publish_batches(aggregate, warehouse, table.name, apply).outputMode("update")
+    return publish_state_updates(aggregate, warehouse, table.name, apply)
