@@ -5,12 +5,13 @@ import random
 import statistics
 from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
+from functools import partial
 from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import load_time
+from tests.builders import load_time, settings
 from tests.comparison import assert_rows, tuples
 from wardhouse.operators import dedup, frames, joins, ranking, sequences, temporal
 from wardhouse.operators.frames import local_frame
@@ -54,13 +55,16 @@ def test_the_latest_load_wins_and_ties_go_to_the_first_row_with_nulls_last(spark
     assert_rows(dedup.dedup_first(frame, ["key"]), [rows[0], rows[5]])
 
 
-def test_null_keys_match_only_on_request(spark):
-    children = local_frame(spark, [(1, "a"), (2, None), (3, ""), (4, "x")], "id int, key string")
+@pytest.mark.parametrize("salt", [None, joins.Salt("id")], ids=["plain", "salted"])
+def test_null_keys_match_only_on_request(spark, salt):
+    children = local_frame(spark, [(1, "a"), (2, None), (3, ""), (None, "x")], "id int, key string")
     parents = local_frame(spark, [("a", 10), (None, 20)], "key string, size int")
-    assert_rows(joins.lookup(children, parents, ["key"], "inner"), [(1, "a", 10)])
-    assert_rows(joins.lookup(children, parents, ["key"], "inner", match_nulls=True), [(1, "a", 10), (2, None, 20)])
-    assert_rows(joins.drop_orphans(children, parents.union(parents), "key"), [(1, "a")])
-    assert_rows(joins.find_orphans(children, parents, "key"), [(2, None), (3, ""), (4, "x")])
+    inner_join = partial(joins.lookup, children, parents, ["key"], "inner", salt=salt)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        assert_rows(inner_join(), [(1, "a", 10)])
+        assert_rows(inner_join(match_nulls=True), [(1, "a", 10), (2, None, 20)])
+        assert_rows(joins.drop_orphans(children, parents.union(parents), "key", salt), [(1, "a")])
+        assert_rows(joins.find_orphans(children, parents, "key", salt), [(2, None), (3, ""), (None, "x")])
 
 
 def test_reports_put_nulls_last_in_both_directions(spark):

@@ -4,12 +4,19 @@ import re
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tests.builders import settings
+from tests.builders import clinic, settings
+from tests.comparison import assert_matches_sql, tuples
 from wardhouse.models import history
+from wardhouse.models import queries as models
 from wardhouse.models import tables as t
 from wardhouse.models.catalog import open_bronze
+from wardhouse.operators.joins import lookup
+from wardhouse.plain_sql import statement
+from wardhouse.quality import queries as quality
 from wardhouse.reports import engagement, labs, revenue, scheduling, standing
+from wardhouse.reports import queries as reports
 
 NOTHING_FITS_IN_MEMORY = {"spark.sql.autoBroadcastJoinThreshold": -1}
 EVERY_HOT_KEY_COUNTS = {
@@ -24,12 +31,39 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("model", [t.DIM_PATIENTS, t.MONTHLY_APPOINTMENTS], ids=str)
-def test_a_shared_account_is_split_although_the_next_step_groups_by_patient(spark, awkward_folder, model):
+def test_spark_may_split_a_hot_key_although_both_neighbours_of_the_join_group_by_it(spark):
+    rows = spark.range(3000, numPartitions=8).select(F.least("id", F.lit(2000)).alias("key"))
     with settings(spark, NOTHING_FITS_IN_MEMORY | EVERY_HOT_KEY_COUNTS):
-        rows = open_bronze(spark, awkward_folder)[model]
-        rows.collect()
-        assert re.search(r"skew=true.*LeftSemi", plan_of(rows))
+        totals = lookup(rows, rows.groupBy("key").count(), ["key"]).groupBy("key").sum("count")
+        totals.collect()
+        assert "skew=true" in plan_of(totals)
+
+
+def test_a_shared_account_is_spread_over_all_tasks(spark):
+    bookings = [{"appointment_id": f"A{n}", "patient_id": f"P{min(n, 1000)}"} for n in range(2000)]
+    with settings(spark, NOTHING_FITS_IN_MEMORY | {"spark.sql.adaptive.enabled": False}):
+        tables = clinic(spark, patients=[{"patient_id": f"P{n}"} for n in range(1001)], appointments=bookings)
+        per_task = [count for _, count in tuples(tables[t.STG_APPOINTMENTS].groupBy(F.spark_partition_id()).count())]
+    assert sum(per_task) == 2000
+    assert max(per_task) < 2000 / 8 * 1.5
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        models.appointment_change_feed,
+        quality.check_relationship,
+        quality.removed_rows_ledger,
+        reports.lab_value_percentiles,
+        reports.monthly_restatement,
+        reports.revenue_by_state_at_visit,
+        reports.signup_funnel,
+    ],
+    ids=lambda query: query.__name__,
+)
+def test_results_are_the_same_when_joins_are_salted(spark, awkward_folder, query):
+    with settings(spark, NOTHING_FITS_IN_MEMORY):
+        assert_matches_sql(query(spark, awkward_folder), statement(query.__name__), awkward_folder)
 
 
 @pytest.mark.parametrize(

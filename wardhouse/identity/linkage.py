@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardhouse.functions.columns import all_present
-from wardhouse.identity.matching import identity_records, with_person, without_placeholder_emails
+from wardhouse.identity.matching import identity_records, with_bearers, with_person, without_placeholder_emails
 from wardhouse.operators.frames import union_all
 from wardhouse.operators.graph import link_by_shared_values
 from wardhouse.operators.joins import lookup
@@ -31,13 +31,19 @@ EQUAL, EQUAL_BUT_COMMON, NEAR, DIFFERENT, MISSING = range(5)
 _COMMON_SHARE = 0.005
 _COMMON_HOLDERS = 10
 
-# Records that agree on one of these are worth comparing. Between them they allow for a change in any one field.
+# Records that agree on all columns of one of these blocks are worth comparing. Between them, the blocks allow for a
+# new name, a move, and a birth date that is missing or has one part wrong.
 _BLOCKS = (
-    ["email"],
-    ["full_name", "date_of_birth"],
-    ["first_name", "date_of_birth", "state"],
-    ["last_name", "date_of_birth", "state"],
-    ["full_name", "state"],
+    ("email", "first_name"),
+    ("email", "last_name"),
+    ("email", "date_of_birth"),
+    ("full_name", "date_of_birth"),
+    ("full_name", "birth_year", "birth_month"),
+    ("full_name", "birth_year", "birth_day"),
+    ("full_name", "birth_month", "birth_day"),
+    ("full_name", "state"),
+    ("first_name", "date_of_birth", "state"),
+    ("last_name", "date_of_birth", "state"),
 )
 
 # A weak prior on the first four outcomes within one person, as counts of imagined pairs.
@@ -73,17 +79,25 @@ def _outcomes(common: Mapping[str, list[str]]) -> list[Column]:
     return [outcome(name).alias(name) for name in FIELDS]
 
 
-def _candidates(records: DataFrame) -> DataFrame:
-    """The pairs `a`, `b` worth comparing, with both records. A block's first record stands in for the whole block."""
-    block = ["date_of_birth", "full_name"]
-    spellings = records.where(all_present(*block)).groupBy(*block).agg(F.min("patient_id").alias("first"))
-    misspelt = similar_texts(spellings, ["date_of_birth"], "full_name", max_edits=2)
-    for side in ("a", "b"):
-        firsts = spellings.withColumnsRenamed({"first": side, "full_name": f"text_{side}"})
-        misspelt = lookup(misspelt, firsts, ["date_of_birth", f"text_{side}"], "inner")
+def _sharing_a_block(records: DataFrame) -> DataFrame:
+    """Each record with the first of every block it is in. Matches are merged by chains, so one link each is enough."""
+    born = F.col("date_of_birth").cast("date")
+    dated = records.withColumns({"birth_year": F.year(born), "birth_month": F.month(born), "birth_day": F.day(born)})
+    blocks = [F.when(all_present(*block), F.xxhash64(F.lit(number), *block)) for number, block in enumerate(_BLOCKS)]
+    memberships = dated.select("patient_id", F.explode(F.array(*blocks)).alias("block"))
+    return link_by_shared_values(memberships, "patient_id", ["block"])
+
 
-    blocked = [link_by_shared_values(records, "patient_id", columns) for columns in _BLOCKS]
-    pairs = union_all([misspelt.select("a", "b"), *blocked]).distinct()
+def _misspelt(records: DataFrame) -> DataFrame:
+    """The first bearers of any two full names that are nearly the same and share a birth date."""
+    spelling = ["date_of_birth", "full_name"]
+    firsts = records.where(all_present(*spelling)).groupBy(*spelling).agg(F.min("patient_id").alias("patient_id"))
+    return with_bearers(similar_texts(firsts, ["date_of_birth"], "full_name", max_edits=2), firsts).select("a", "b")
+
+
+def _candidates(records: DataFrame) -> DataFrame:
+    """The pairs `a`, `b` worth comparing, with both records."""
+    pairs = union_all([_sharing_a_block(records), _misspelt(records)]).distinct()
     for side in ("a", "b"):
         details = records.select(F.col("patient_id").alias(side), F.struct(*FIELDS).alias(f"record_{side}"))
         pairs = lookup(pairs, details, [side], "inner")

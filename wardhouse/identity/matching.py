@@ -44,6 +44,14 @@ def with_person(records: DataFrame, links: DataFrame) -> DataFrame:
     )
 
 
+def with_bearers(name_pairs: DataFrame, patients: DataFrame) -> DataFrame:
+    """Expand full names `text_a`, `text_b` of one birth date to the ids `a`, `b` of the patients who bear them."""
+    for side in ("a", "b"):
+        bearers = patients.withColumnsRenamed({"patient_id": side, "full_name": f"text_{side}"})
+        name_pairs = lookup(name_pairs, bearers, ["date_of_birth", f"text_{side}"], "inner")
+    return name_pairs
+
+
 def duplicate_patient_candidates(tables: Tables, max_edits: int = 2) -> DataFrame:
     """The pairs of patients with the same birth date whose full names are at most `max_edits` apart.
 
@@ -58,10 +66,8 @@ def duplicate_patient_candidates(tables: Tables, max_edits: int = 2) -> DataFram
         .select("date_of_birth", F.col("full_name").alias("text_a"), F.col("full_name").alias("text_b"))
         .withColumn("edits", F.lit(0))
     )
-    pairs = union_all([namesakes, similar_texts(patients, ["date_of_birth"], "full_name", max_edits)])
-    for side in ("a", "b"):
-        bearers = patients.withColumnsRenamed({"patient_id": side, "full_name": f"text_{side}"})
-        pairs = lookup(pairs, bearers, ["date_of_birth", f"text_{side}"], "inner")
+    names = union_all([namesakes, similar_texts(patients, ["date_of_birth"], "full_name", max_edits)])
+    pairs = with_bearers(names, patients)
     return pairs.where((F.col("edits") > 0) | (F.col("a") < F.col("b"))).select(
         F.least("a", "b").alias("patient_id_a"), F.greatest("a", "b").alias("patient_id_b"), "date_of_birth", "edits"
     )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from wardhouse.functions.dates import age_in_years
 from wardhouse.models import tables as t
 from wardhouse.models.terms import age_group
-from wardhouse.operators.joins import lookup
+from wardhouse.operators.joins import Salt, lookup
 from wardhouse.sources.scratch import materialize
 from wardhouse.sources.warehouse import Tables
 
@@ -23,11 +23,11 @@ _HASHED_FEATURES = 2**13
 _FEATURE_DIGITS = 2
 
 
-def with_patient_details(rows: DataFrame, tables: Tables, as_of: date) -> DataFrame:
+def with_patient_details(rows: DataFrame, tables: Tables, as_of: date, salt: Salt) -> DataFrame:
     """The rows of known patients, with their `gender` and their `age_group`, which is null without a birth date."""
     known_age_group = F.when(F.isnotnull("date_of_birth"), age_group(age_in_years("date_of_birth", as_of)))
     details = tables[t.STG_PATIENTS].select("patient_id", "gender", known_age_group.alias("age_group"))
-    return lookup(rows, details, ["patient_id"], "inner")
+    return lookup(rows, details, ["patient_id"], "inner", salt=salt)
 
 
 def predict_probability(past: DataFrame, future: DataFrame, features: Sequence[str], label: str) -> DataFrame:

@@ -10,7 +10,7 @@ from wardhouse.functions.dates import day_of
 from wardhouse.learning.classifier import DEFAULT_CUTOFF, with_patient_details
 from wardhouse.models import tables as t
 from wardhouse.models.terms import is_completed
-from wardhouse.operators.joins import lookup
+from wardhouse.operators.joins import Salt, lookup
 from wardhouse.sources.scratch import materialize
 from wardhouse.sources.warehouse import Tables
 
@@ -28,7 +28,8 @@ def impute_durations(tables: Tables, cutoff: date = DEFAULT_CUTOFF) -> DataFrame
     The prediction is the typical length times one factor each for the type, the patient's age group and the
     provider's pace. Each factor is a grouped mean of what the earlier ones left unexplained before `cutoff`.
     """
-    completed = with_patient_details(tables[t.STG_APPOINTMENTS].where(is_completed()), tables, cutoff)
+    completed = tables[t.STG_APPOINTMENTS].where(is_completed())
+    completed = with_patient_details(completed, tables, cutoff, Salt("appointment_id"))
     observed = F.when(day_of("scheduled_at") < cutoff, F.log("duration_minutes"))
     visits = materialize(completed.select("appointment_id", "duration_minutes", *_FACTORS, observed.alias("observed")))
 
@@ -39,7 +40,7 @@ def impute_durations(tables: Tables, cutoff: date = DEFAULT_CUTOFF) -> DataFrame
     for factor, shrinkage in _FACTORS.items():
         effect = F.sum(unexplained) / (F.count("*") + shrinkage)
         effects = materialize(visits.where(F.isnotnull("observed")).groupBy(factor).agg(effect.alias("effect")))
-        visits = lookup(visits, effects, [factor], match_nulls=True)
+        visits = lookup(visits, effects, [factor], match_nulls=True, salt=Salt("appointment_id"))
         visits = visits.withColumn("expected", F.col("expected") + F.zeroifnull("effect")).drop("effect")
 
     return visits.select(

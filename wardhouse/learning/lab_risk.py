@@ -9,6 +9,7 @@ from wardhouse.functions.dates import day_of
 from wardhouse.learning.classifier import DEFAULT_CUTOFF, predict_probability, with_patient_details
 from wardhouse.models import tables as t
 from wardhouse.models.terms import is_abnormal
+from wardhouse.operators.joins import Salt
 from wardhouse.operators.sequences import by_clock, with_running
 from wardhouse.sources.scratch import materialize
 from wardhouse.sources.warehouse import Tables
@@ -63,7 +64,8 @@ def predict_abnormal_results(tables: Tables, cutoff: date = DEFAULT_CUTOFF) -> D
     earlier values of the test lay.
     """
     by_test = {f"test_and_{detail}": F.concat_ws("|", "test_name", detail) for detail in ("gender", "age_group")}
-    rows = materialize(with_patient_details(_readings_with_history(tables), tables, cutoff)).withColumns(by_test)
+    salt = Salt("collected_at", keys_like=tables[t.STG_LAB_RESULTS])
+    rows = materialize(with_patient_details(_readings_with_history(tables), tables, cutoff, salt)).withColumns(by_test)
     is_past = day_of("collected_at") < cutoff
     features = ["test_name", *by_test, "history_weight", "flagged_share", "mean_excess", "last_excess"]
     scored = predict_probability(rows.where(is_past), rows.where(~is_past), features, "abnormal")

@@ -10,7 +10,7 @@ from wardhouse.functions.dates import day_of
 from wardhouse.learning.classifier import DEFAULT_CUTOFF, predict_probability, with_patient_details
 from wardhouse.models import tables as t
 from wardhouse.models.terms import is_no_show
-from wardhouse.operators.joins import lookup
+from wardhouse.operators.joins import Salt, lookup
 from wardhouse.sources.scratch import materialize
 from wardhouse.sources.warehouse import Tables
 
@@ -28,7 +28,8 @@ def _with_track_record(rows: DataFrame, past: DataFrame, key: str, usual_rate: f
     own_share = F.col("is_past").cast("int")
     others = F.col("_surprises") - own_share * surprise
     record = F.zeroifnull(others / (F.col("_seen") - own_share + _RECORD_WEIGHTS[key]))
-    return lookup(rows, records, [key]).select(*rows.columns, record.alias(f"{key}_record"))
+    informed = lookup(rows, records, [key], salt=Salt("appointment_id", keys_like=past))
+    return informed.select(*rows.columns, record.alias(f"{key}_record"))
 
 
 def predict_no_shows(tables: Tables, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
@@ -47,7 +48,7 @@ def predict_no_shows(tables: Tables, cutoff: date = DEFAULT_CUTOFF) -> DataFrame
         is_no_show().alias("no_show"),
         (day_of("scheduled_at") < cutoff).alias("is_past"),
     )
-    rows = materialize(with_patient_details(described, tables, cutoff))
+    rows = materialize(with_patient_details(described, tables, cutoff, Salt("appointment_id")))
     past = rows.where("is_past")
     usual_rate = past.agg(F.avg(F.col("no_show").cast("double"))).first()[0] or 0.0
     for key in _RECORD_WEIGHTS:

@@ -9,7 +9,7 @@ from wardhouse.functions.aggregates import MONEY_TOTAL
 from wardhouse.functions.text import trim_spaces
 from wardhouse.models.silver import clean_appointments, clean_patients
 from wardhouse.operators.dedup import dedup_first
-from wardhouse.operators.joins import lookup
+from wardhouse.operators.joins import Salt, lookup
 from wardhouse.operators.sequences import by_instant, with_previous, with_running
 from wardhouse.sources.csv_files import INGESTED_AT
 
@@ -69,7 +69,7 @@ def appointment_changes(appointments: DataFrame) -> DataFrame:
     # Few appointments are ever loaded again. Finding those by two narrow columns spares the rest all further work.
     keyed = appointments.withColumn("key", trim_spaces("appointment_id"))
     spans = keyed.groupBy("key").agg((F.min(INGESTED_AT) < F.max(INGESTED_AT)).alias("reloaded"))
-    reloaded = lookup(keyed, spans.where("reloaded"), ["key"], "left_semi")
+    reloaded = lookup(keyed, spans.where("reloaded"), ["key"], "left_semi", salt=Salt(INGESTED_AT))
     corrections = _versions(clean_appointments(reloaded), "appointment_id").where(F.isnotnull("previous"))
     revenue_change = earned("status", "price_usd") - earned("previous.status", "previous.price_usd")
     return corrections.select(

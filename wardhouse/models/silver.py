@@ -17,7 +17,7 @@ from wardhouse.functions.text import capitalize_name, normalize_code, normalize_
 from wardhouse.models.terms import BIRTH_DATE_LAYOUTS, standardize_gender, standardize_status
 from wardhouse.operators.dedup import dedup_latest
 from wardhouse.operators.frames import trim_columns
-from wardhouse.operators.joins import drop_orphans, lookup
+from wardhouse.operators.joins import Salt, drop_orphans, lookup
 from wardhouse.sources.csv_files import INGESTED_AT
 
 
@@ -93,8 +93,9 @@ def stg_appointments(appointments: DataFrame, known_patients: DataFrame) -> Data
 
     The latest version is chosen before orphans are dropped, so an older version never stands in for a dropped one.
     """
-    latest = dedup_latest(clean_appointments(appointments), ["appointment_id"], INGESTED_AT)
-    return drop_orphans(latest, known_patients, "patient_id")
+    cleaned = clean_appointments(appointments)
+    latest = dedup_latest(cleaned, ["appointment_id"], INGESTED_AT)
+    return drop_orphans(latest, known_patients, "patient_id", Salt("appointment_id", keys_like=cleaned))
 
 
 def stg_lab_results(lab_results: DataFrame, ranges: DataFrame, *carry: ColumnOrName) -> DataFrame:

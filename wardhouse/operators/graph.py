@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardhouse.functions.columns import all_present
-from wardhouse.operators.joins import lookup
+from wardhouse.operators.joins import Salt, lookup
 from wardhouse.sources.scratch import materialize
 
 
@@ -17,7 +17,7 @@ def link_by_shared_values(rows: DataFrame, node: str, columns: Sequence[str]) ->
     """
     complete = rows.where(all_present(*columns))
     firsts = complete.groupBy(*columns).agg(F.min(node).alias("a"), F.count("*").alias("_members"))
-    linked = lookup(complete, firsts.where(F.col("_members") > 1), columns, "inner")
+    linked = lookup(complete, firsts.where(F.col("_members") > 1), columns, "inner", salt=Salt(node))
     return linked.select("a", F.col(node).alias("b")).where(F.col("a") != F.col("b"))
 
 

@@ -1,26 +1,73 @@
 """Equi-joins whose left side may have hot keys.
 
-Nothing here forces a broadcast. Spark broadcasts the right side when its measured size is below the session's
-threshold. Otherwise it shuffles, and adaptive execution splits the partitions of hot keys over many tasks.
+Nothing here forces a broadcast: Spark broadcasts the right side when its size is below the session's threshold.
+Beyond that the join shuffles. Adaptive execution then splits the largest partitions, and joins on a key that is
+expected to be hot also salt it.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardhouse.functions.columns import all_present
 
+_KEY_BUCKETS = 2**16
+_HOT_SHARE = 0.005
+_SALTS = 512
+
+
+@dataclass(frozen=True)
+class Salt:
+    """How to spread the rows of hot keys: by a hash of `column`, which should differ from row to row.
+
+    Hot keys are found by counting the left side's. If that is costly to compute, `keys_like` names a cheaper frame in
+    which the keys have about the same shares.
+    """
+
+    column: str
+    keys_like: DataFrame | None = None
+
+
+def _fits_broadcast(table: DataFrame) -> bool:
+    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
+
+
+def _salted(rows: DataFrame, table: DataFrame, keys: Sequence[str], salt: Salt) -> tuple[DataFrame, DataFrame]:
+    """Give the rows of hot keys one of many values of `_salt`, and their matches all of them. Other keys get zero.
+
+    Keys are counted by hash bucket, so the count is small and exact, and comes out the same after a task is retried.
+    """
+    bucket = F.pmod(F.xxhash64(*keys), _KEY_BUCKETS)
+    counts = (rows if salt.keys_like is None else salt.keys_like).groupBy(bucket.alias("bucket")).count()
+    shares = counts.select("bucket", (F.col("count") / F.sum("count").over(Window.partitionBy())).alias("share"))
+    is_hot = F.array_contains(shares.where(F.col("share") >= _HOT_SHARE).agg(F.collect_list("bucket")).scalar(), bucket)
+    salts = F.when(is_hot, _SALTS).otherwise(1)
+    return (
+        rows.withColumn("_salt", F.pmod(F.hash(salt.column), salts)),
+        table.withColumn("_salt", salts).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salt") - 1))),
+    )
+
 
 def lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", *, match_nulls: bool = False
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    *,
+    match_nulls: bool = False,
+    salt: Salt | None = None,
 ) -> DataFrame:
     """Join `rows` to `table` on `keys`, keeping the column order of `rows`. Null keys match only if asked to.
 
-    Spark splits a hot key only when both sides come straight from a shuffle and no later step relies on the join's
+    Spark splits a partition only when both sides come straight from a shuffle and no later step relies on the join's
     partitioning. A null-safe comparison is partitioned by derived expressions that no neighbouring step shares, so
     it always meets both conditions. That is why it is used even where nulls must not match.
     """
+    if salt and not _fits_broadcast(table):
+        return lookup(*_salted(rows, table, keys, salt), [*keys, "_salt"], how, match_nulls=match_nulls).drop("_salt")
     if not match_nulls:
         table = table.where(all_present(*keys))
     renamed = {key: f"_lookup_{key}" for key in keys}
@@ -28,16 +75,16 @@ def lookup(
     return rows.join(table.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
-def drop_orphans(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
+def drop_orphans(children: DataFrame, parents: DataFrame, key: str, salt: Salt | None = None) -> DataFrame:
     """The children whose key is among the parents'. A null key has no parent."""
-    return lookup(children, parents.select(key), [key], "left_semi")
+    return lookup(children, parents.select(key), [key], "left_semi", salt=salt)
 
 
-def find_orphans(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
+def find_orphans(children: DataFrame, parents: DataFrame, key: str, salt: Salt | None = None) -> DataFrame:
     """The children that `drop_orphans` drops."""
-    return lookup(children, parents.select(key), [key], "left_anti")
+    return lookup(children, parents.select(key), [key], "left_anti", salt=salt)
 
 
-def mark_known(children: DataFrame, parents: DataFrame, key: str, flag: str) -> DataFrame:
+def mark_known(children: DataFrame, parents: DataFrame, key: str, flag: str, salt: Salt | None = None) -> DataFrame:
     """Add a boolean `flag` that tells whether a child has a parent. `parents` has one row per key."""
-    return lookup(children, parents.select(key, F.lit(True).alias(flag)), [key]).fillna({flag: False})
+    return lookup(children, parents.select(key, F.lit(True).alias(flag)), [key], salt=salt).fillna({flag: False})

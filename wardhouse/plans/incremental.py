@@ -14,7 +14,7 @@ from wardhouse.models import gold, silver, terms
 from wardhouse.models import tables as t
 from wardhouse.models.catalog import AGES_YEAR
 from wardhouse.operators.frames import union_all, union_labelled
-from wardhouse.operators.joins import lookup, mark_known
+from wardhouse.operators.joins import Salt, lookup, mark_known
 from wardhouse.plans import merge
 from wardhouse.sources.csv_files import SOURCE_FILE
 from wardhouse.sources.scratch import materialize
@@ -49,8 +49,8 @@ def merge_appointments(draft: Draft, appointments: DataFrame) -> DataFrame:
     incoming = union_all([cleaned, _held_orphans(draft, cleaned)])
     stored = draft.get(t.STG_APPOINTMENTS)
     resolved = merge.resolve(stored, incoming, _APPOINTMENT_KEY, merge.last_loaded_wins(cleaned.columns))
-    winners = resolved.select("*", "after.patient_id")
-    winners = materialize(mark_known(winners, draft[t.STG_PATIENTS], "patient_id", "known"))
+    winners, salt = resolved.select("*", "after.patient_id"), Salt("appointment_id", keys_like=incoming)
+    winners = materialize(mark_known(winners, draft[t.STG_PATIENTS], "patient_id", "known", salt))
 
     draft.replace(t.HELD_APPOINTMENTS, winners.where(~F.col("known")).select("after.*"))
     accepted = F.when(F.col("known"), F.col("after")).alias("after")

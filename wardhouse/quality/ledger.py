@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardhouse.functions.parsing import parse_double
@@ -11,7 +11,7 @@ from wardhouse.models import tables as t
 from wardhouse.models.silver import clean_appointments, clean_patients
 from wardhouse.operators.dedup import dedup_latest
 from wardhouse.operators.frames import union_labelled
-from wardhouse.operators.joins import lookup, mark_known
+from wardhouse.operators.joins import Salt, lookup, mark_known
 from wardhouse.session import run_together
 from wardhouse.sources.csv_files import INGESTED_AT
 from wardhouse.sources.scratch import materialize
@@ -19,38 +19,35 @@ from wardhouse.sources.warehouse import Table, Tables, Warehouse
 
 
 def _removed_versions(
-    raw: DataFrame, key: str, clean: Callable[..., DataFrame], parents: DataFrame | None = None
+    raw: DataFrame, key: str, clean: Callable[..., DataFrame], patients: DataFrame | None = None
 ) -> DataFrame:
-    """The raw rows that lose to another version of their id and, given `parents`, the winners without a patient.
+    """The raw rows that lose to another version of their id and, given `patients`, the winners without a patient.
 
     Most ids have a single sound row. A narrow pass finds the others, and only their rows are numbered and stored,
     which tells exact copies apart without bringing them together.
     """
 
     def with_known(rows: DataFrame) -> DataFrame:
-        if parents is None:
+        if patients is None:
             return rows.withColumn("known", F.lit(True))
-        return mark_known(rows, parents, "patient_id", "known")
+        return mark_known(rows, patients, "patient_id", "known", Salt("row_key"))
 
     row_key = F.col(key).alias("row_key")
     ids = clean(raw).groupBy(row_key).agg(F.count("*").alias("versions"), F.min("patient_id").alias("patient_id"))
-    suspect_ids = with_known(ids).where((F.col("versions") > 1) | ~F.col("known")).select("row_key")
+    suspect_ids = materialize(with_known(ids).where((F.col("versions") > 1) | ~F.col("known")).select("row_key"))
     keyed = raw.withColumn("row_key", trim_spaces(key))
-    suspects = lookup(keyed, suspect_ids, ["row_key"], "left_semi", match_nulls=True)
+    suspects = lookup(keyed, suspect_ids, ["row_key"], "left_semi", match_nulls=True, salt=Salt(INGESTED_AT))
     suspects = materialize(suspects.withColumn("row_no", F.monotonically_increasing_id()))
 
-    winners = with_known(dedup_latest(clean(suspects, "row_no"), [key], INGESTED_AT))
-    winners = winners.select(row_key, F.struct(INGESTED_AT, "row_no", "known").alias("winner"))
-    judged = lookup(suspects, winners, ["row_key"], match_nulls=True).select(*keyed.columns, _reason().alias("reason"))
-    return judged.where(F.isnotnull("reason"))
-
-
-def _reason() -> Column:
-    return (
+    winners = with_known(dedup_latest(clean(suspects, "row_no"), [key], INGESTED_AT).select("*", row_key))
+    winners = winners.select("row_key", F.struct(INGESTED_AT, "row_no", "known").alias("winner"))
+    reason = (
         F.when(F.col(INGESTED_AT) < F.col("winner")[INGESTED_AT], "superseded")
         .when(F.col("row_no") != F.col("winner.row_no"), "duplicate")
         .when(~F.col("winner.known"), "orphan")
     )
+    judged = lookup(suspects, winners, ["row_key"], match_nulls=True, salt=Salt("row_no"))
+    return judged.select(*keyed.columns, reason.alias("reason")).where(F.isnotnull("reason"))
 
 
 def removed_patients(tables: Tables) -> DataFrame:

@@ -93,7 +93,8 @@ class Relationship(ColumnRule):
     parent_column: str
 
     def violations(self, tables: Tables) -> DataFrame:
-        return checks.check_relationship(tables[self.table], self.column, tables[self.parent], self.parent_column)
+        children, parents = tables[self.table], tables[self.parent]
+        return checks.check_relationship(children, self.column, parents, self.parent_column, t.ROW_KEYS.get(self.table))
 
 
 @dataclass(frozen=True)

@@ -13,7 +13,7 @@ from wardhouse.models import terms
 from wardhouse.models.silver import clean_appointments
 from wardhouse.operators.frames import union_all, union_labelled
 from wardhouse.quality import checks
-from wardhouse.quality.rules import CLINIC_RULES, RATES_ARE_PERCENTAGES, AcceptedValues, NotNull
+from wardhouse.quality.rules import CLINIC_RULES, RATES_ARE_PERCENTAGES, AcceptedValues, NotNull, Relationship
 from wardhouse.sources.warehouse import Table, Tables
 
 
@@ -60,7 +60,8 @@ def unknown_patients(tables: Tables) -> DataFrame:
 
     def orphans(table: Table) -> DataFrame:
         rows = clean_appointments(tables[table]) if table == t.APPOINTMENTS else tables[table]
-        offenders = checks.check_relationship(rows, "patient_id", tables[t.STG_PATIENTS], "patient_id")
+        rule = Relationship(table, "patient_id", t.STG_PATIENTS, "patient_id")
+        offenders = rule.violations({table: rows, t.STG_PATIENTS: tables[t.STG_PATIENTS]})
         return offenders.select(_row_key(table), "patient_id")
 
     children = (t.APPOINTMENTS, t.STG_APPOINTMENTS, t.STG_LAB_RESULTS)

@@ -11,7 +11,7 @@ from wardhouse.functions.dates import day_of, days_between, month_of
 from wardhouse.functions.numbers import percent
 from wardhouse.models import tables as t
 from wardhouse.models import terms
-from wardhouse.operators.joins import lookup
+from wardhouse.operators.joins import Salt, lookup
 from wardhouse.operators.temporal import number_sessions, rolling_distinct
 from wardhouse.sources.warehouse import Table, Tables
 
@@ -57,7 +57,7 @@ def signup_funnel(tables: Tables) -> DataFrame:
     visit_day = F.when(terms.is_completed(), day_of("scheduled_at"))
     signup_month = month_of("signup_at").alias("signup_month")
     progress = (
-        lookup(tables[t.STG_APPOINTMENTS], signups, ["patient_id"], "inner")
+        lookup(tables[t.STG_APPOINTMENTS], signups, ["patient_id"], "inner", salt=Salt("appointment_id"))
         .where(F.col("scheduled_at") >= F.col("signup_at"))
         .groupBy("patient_id", "signup_at")
         .agg(F.min(visit_day).alias("first_visit"), F.max(visit_day).alias("last_visit"))

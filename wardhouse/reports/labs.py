@@ -12,7 +12,7 @@ from wardhouse.models import tables as t
 from wardhouse.models import terms
 from wardhouse.operators.dedup import dedup_first
 from wardhouse.operators.frames import fill_zero
-from wardhouse.operators.joins import lookup
+from wardhouse.operators.joins import Salt, lookup
 from wardhouse.operators.outliers import trim_outliers
 from wardhouse.operators.sequences import by_clock, with_previous
 from wardhouse.operators.statistics import distribution, exact_percentile
@@ -115,7 +115,7 @@ def lab_value_changes(tables: Tables) -> DataFrame:
 def lab_value_percentiles(tables: Tables) -> DataFrame:
     """The exact median and central 95 percent of each test's values, by gender and age group."""
     patients = tables[t.DIM_PATIENTS].select("patient_id", "gender", "age_group")
-    results = lookup(_finite_results(tables), patients, ["patient_id"], "inner")
+    results = lookup(_finite_results(tables), patients, ["patient_id"], "inner", salt=Salt("result_id"))
     groups = ["test_name", "unit", "gender", "age_group"]
     shares = {"p025": 0.025, "p500": 0.5, "p975": 0.975}
     percentiles = [exact_percentile("result_value", share).alias(name) for name, share in shares.items()]

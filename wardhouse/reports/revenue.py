@@ -10,7 +10,7 @@ from wardhouse.models import terms
 from wardhouse.models.history import first_loads
 from wardhouse.models.silver import clean_appointments, clean_patients
 from wardhouse.operators.dedup import dedup_first, dedup_latest
-from wardhouse.operators.joins import lookup
+from wardhouse.operators.joins import Salt, lookup
 from wardhouse.operators.ranking import split_into_tiers
 from wardhouse.operators.temporal import asof_join
 from wardhouse.sources.csv_files import INGESTED_AT
@@ -45,7 +45,7 @@ def revenue_by_state_at_visit(tables: Tables) -> DataFrame:
     visits = tables[t.STG_APPOINTMENTS].where(terms.is_dated_visit())
     located = asof_join(visits, records, ["patient_id"], "scheduled_at", "recorded_at")
     return (
-        lookup(located, extremes, ["patient_id"])
+        lookup(located, extremes, ["patient_id"], salt=Salt("scheduled_at", keys_like=visits))
         .withColumn("state", F.nvl2("recorded_at", "state", "first_state"))
         .groupBy("state", month_of("scheduled_at").alias("month"))
         .agg(
@@ -71,12 +71,13 @@ def monthly_restatement(tables: Tables, closing_day: int = 6) -> DataFrame:
     versions = dedup_latest(cleaned, ["appointment_id", "current_from"], INGESTED_AT).withColumn(
         "replaced_from", F.lead("current_from").over(Window.partitionBy("appointment_id").orderBy("current_from"))
     )
+    arrivals = first_loads(tables[t.PATIENTS])
     month = month_of("scheduled_at")
     final = F.isnull("replaced_from")
     known_at_close = F.greatest("current_from", first_close("patient_loaded_at")) <= month
     at_close = known_at_close & (final | (month < F.col("replaced_from")))
     return (
-        lookup(versions, first_loads(tables[t.PATIENTS]), ["patient_id"], "inner")
+        lookup(versions, arrivals, ["patient_id"], "inner", salt=Salt("appointment_id", keys_like=cleaned))
         .where(F.isnotnull("scheduled_at") & (final | at_close))
         .groupBy(month.alias("month"))
         .agg(

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from wardhouse.functions.csv_text import is_well_quoted, split_fields, without_byte_order_mark, without_carriage_return
 from wardhouse.functions.text import empty_to_null, trim_spaces
-from wardhouse.operators.joins import lookup
+from wardhouse.operators.joins import Salt, lookup
 from wardhouse.sources.files import scanned_file_name
 
 LOADED = "loaded"
@@ -81,7 +81,7 @@ def judge_lines(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
         return F.when(F.col("outcome") == LOADED, empty_to_null(field)).alias(name)
 
     return (
-        lookup(lines, layouts, ["file_name"], "inner")
+        lookup(lines, layouts, ["file_name"], "inner", salt=Salt("line_id"))
         .where(F.col("line_id") != F.col("header_id"))
         .withColumn("text", without_carriage_return(F.col("line_text")))
         .withColumn("fields", split_fields(text))

@@ -8,7 +8,7 @@ from wardhouse.functions.columns import all_present
 from wardhouse.models import tables as t
 from wardhouse.models.silver import clean_appointments, clean_patients
 from wardhouse.operators.frames import union_all, union_labelled
-from wardhouse.operators.joins import lookup, mark_known
+from wardhouse.operators.joins import Salt, lookup, mark_known
 from wardhouse.plans import merge
 from wardhouse.plans.incremental import merge_appointments, refresh_gold
 from wardhouse.sources.csv_files import INGESTED_AT, SOURCE_FILE
@@ -79,7 +79,8 @@ def track_orphans(patients: DataFrame, appointments: DataFrame, warehouse: Wareh
 
 def count_defects(appointments: DataFrame, known_patients: DataFrame) -> DataFrame:
     """For each source file: its raw rows, those with each kind of defect, and those with none."""
-    rows = mark_known(clean_appointments(appointments, SOURCE_FILE), known_patients, "patient_id", "known")
+    cleaned = clean_appointments(appointments, SOURCE_FILE)
+    rows = mark_known(cleaned, known_patients, "patient_id", "known", Salt("appointment_id"))
     return rows.groupBy(SOURCE_FILE).agg(
         F.count("*").alias("row_count"),
         *[F.count_if(F.isnull(column)).alias(defect) for defect, column in _DEFECTS.items()],
@@ -91,8 +92,8 @@ def count_defects(appointments: DataFrame, known_patients: DataFrame) -> DataFra
 def monitor_quality(appointments: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Keep running `count_defects` per source file, against the patients in the warehouse at the time of each batch.
 
-    The batches are counted one by one and added up. Within a stateful query the join to the patients would run
-    without adaptive execution, and a shared account's rows would all go to one task.
+    The batches are counted one by one and added up. Inside a stateful query, the join to the patients could be neither
+    salted nor adaptive, and a shared account's rows would all go to one task.
     """
 
     def apply(draft: Draft, batch: DataFrame) -> None:

@@ -9,7 +9,7 @@ from wardhouse.functions.numbers import percent
 from wardhouse.models import tables as t
 from wardhouse.models.silver import stg_lab_results
 from wardhouse.models.terms import is_abnormal
-from wardhouse.operators.joins import lookup
+from wardhouse.operators.joins import Salt, lookup
 from wardhouse.sources.csv_files import INGESTED_AT
 from wardhouse.sources.warehouse import Draft, Table, Warehouse
 from wardhouse.streaming.sink import publish_aggregate, publish_state_updates
@@ -36,7 +36,7 @@ def raise_alerts(lab_results: DataFrame, ranges: DataFrame, warehouse: Warehouse
 
     def apply(draft: Draft, alerts: DataFrame) -> None:
         contacts = draft[t.STG_PATIENTS].select("patient_id", F.lit(True).alias("patient_known"), "email")
-        addressed = lookup(alerts, contacts, ["patient_id"])
+        addressed = lookup(alerts, contacts, ["patient_id"], salt=Salt("result_id"))
         draft.append(LAB_ALERTS, addressed.fillna({"patient_known": False}))
 
     return publish_state_updates(first_seen, warehouse, LAB_ALERTS.name, apply)
