@@ -10,7 +10,8 @@ from tests.builders import raw
 from tests.comparison import assert_rows, tuples
 from wardhouse.models import tables as t
 from wardhouse.models.catalog import MODELS, ClinicTables, open_bronze
-from wardhouse.plans.incremental import append_lab_files, merge_batch, summarize_appointment_merge
+from wardhouse.plans.incremental import merge_batch, summarize_appointment_merge
+from wardhouse.plans.lab_files import append_lab_files
 from wardhouse.plans.merge import change_kind
 from wardhouse.plans.nightly import load_delivery
 

@@ -32,9 +32,10 @@ def plan_of(rows: DataFrame) -> str:
 
 
 def test_spark_may_split_a_hot_key_although_both_neighbours_of_the_join_group_by_it(spark):
-    rows = spark.range(3000, numPartitions=8).select(F.least("id", F.lit(2000)).alias("key"))
+    # Spark judges partitions by their compressed size, so the rows carry something that does not compress.
+    rows = spark.range(3000, numPartitions=8).select(F.least("id", F.lit(2000)), F.xxhash64("id")).toDF("key", "noise")
     with settings(spark, NOTHING_FITS_IN_MEMORY | EVERY_HOT_KEY_COUNTS):
-        totals = lookup(rows, rows.groupBy("key").count(), ["key"]).groupBy("key").sum("count")
+        totals = lookup(rows, rows.groupBy("key").count(), ["key"]).groupBy("key").max("count", "noise")
         totals.collect()
         assert "skew=true" in plan_of(totals)
 

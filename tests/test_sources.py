@@ -18,7 +18,7 @@ from tests.comparison import assert_rows, tuples
 from tests.example import write_files
 from wardhouse.operators.frames import local_frame
 from wardhouse.plans.maintenance import compact, unused_folders
-from wardhouse.session import run_together
+from wardhouse.session import run_for_each
 from wardhouse.sources.csv_files import LINEAGE, UnreadableFiles, export_csv, read_export, read_raw_csv
 from wardhouse.sources.scratch import SHARED_FOLDER_SETTING, materialize, scratch_folder, scratch_scope
 from wardhouse.sources.views import register_views
@@ -53,8 +53,8 @@ def test_columns_are_matched_by_each_files_own_header(spark, tmp_path, split_abo
 
 @WAYS_TO_READ
 def test_quoted_line_breaks_survive_wherever_a_file_is_cut(spark, tmp_path, split_above):
-    chance = random.Random(1)
-    rows = [(str(number), *chance.choices([*TRICKY, "line\n" * 300], k=2)) for number in range(1500)]
+    chance, values = random.Random(1), [*TRICKY, "line\n" * 300, "windows\r\nbreak", "old\rbreak"]
+    rows = [(str(number), *chance.choices(values, k=2)) for number in range(1500)]
     text = io.StringIO()
     csv.writer(text, lineterminator="\n").writerows([("id", "a", "b"), *rows])
     folder = write_files(tmp_path, {"large.csv": text.getvalue()})
@@ -70,7 +70,7 @@ def test_a_record_of_the_wrong_width_fails_the_read(spark, tmp_path, split_above
         read_raw_csv(spark, folder, split_above=split_above).collect()
 
 
-@pytest.mark.parametrize("text", ["\n", "a,A\n1,2\n", "a,_source_file\n1,2\n"])
+@pytest.mark.parametrize("text", ["", "\n", "a,A\n1,2\n", "a,_source_file\n1,2\n"])
 def test_a_missing_or_ambiguous_header_is_refused(spark, tmp_path, text):
     with pytest.raises(UnreadableFiles):
         read_raw_csv(spark, write_files(tmp_path, {"bad.csv": text}))
@@ -105,7 +105,7 @@ def test_a_scope_removes_its_own_scratch_folders_and_no_others(spark):
 
     outside = create("outside")
     with scratch_scope():
-        inside = run_together(spark, create, ["first", "second"])
+        inside = run_for_each(spark, create, ["first", "second"]).values()
         assert all(folder.exists() for folder in inside)
     assert [folder.exists() for folder in (outside, *inside)] == [True, False, False]
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wardhouse.models import gold, silver
 from wardhouse.models import tables as t
 from wardhouse.models.terms import REPORTING_DATE
-from wardhouse.session import run_together
+from wardhouse.session import run_for_each
 from wardhouse.sources.csv_files import INGESTED_AT
 from wardhouse.sources.warehouse import Draft, Table, Warehouse
 
@@ -78,7 +78,7 @@ class ClinicTables(dict[Table, DataFrame]):
     def write_all(self, draft: Draft, models: Collection[Table] = MODELS.keys()) -> None:
         """Write several models, each after those that it reads, without testing them."""
         for step in BUILD_STEPS:
-            run_together(draft.spark, partial(self.write, draft), [table for table in step if table in models])
+            run_for_each(draft.spark, partial(self.write, draft), [table for table in step if table in models])
 
 
 def open_bronze(spark: SparkSession, folder: str, as_of: date = REPORTING_DATE) -> ClinicTables:

@@ -9,7 +9,7 @@ from wardhouse.operators.frames import count_rows, local_frame
 from wardhouse.plans.build import table_row_counts
 from wardhouse.quality.audits import cleaning_audit
 from wardhouse.reports import standing
-from wardhouse.session import run_together
+from wardhouse.session import run_for_each
 from wardhouse.sources.csv_files import export_csv, read_export
 from wardhouse.sources.warehouse import Tables, Warehouse
 
@@ -33,7 +33,7 @@ STANDING_ANALYSIS: dict[str, Report] = {
 
 
 def _deliver(spark: SparkSession, tables: Tables, reports: Mapping[str, Report], output: str) -> None:
-    run_together(spark, lambda name: export_csv(reports[name](tables), f"{output}/{name}"), reports)
+    run_for_each(spark, lambda name: export_csv(reports[name](tables), f"{output}/{name}"), reports)
 
 
 def answer_business_questions(warehouse: Warehouse, output: str) -> DataFrame:

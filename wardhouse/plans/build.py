@@ -13,7 +13,7 @@ from wardhouse.models.tables import SOURCE_COLUMNS
 from wardhouse.operators.frames import count_rows, local_frame
 from wardhouse.plans.ingest import find_entities, load_entities
 from wardhouse.quality.rules import CLINIC_RULES, Rule, evaluate_rules, rule_status
-from wardhouse.session import run_together
+from wardhouse.session import run_for_each
 from wardhouse.sources.files import escape_glob
 from wardhouse.sources.warehouse import Table, Tables, Warehouse
 
@@ -100,7 +100,7 @@ def _build_remaining_models(
         report.stored[model] = clinic[model]
 
     for step in BUILD_STEPS:
-        run_together(warehouse.spark, build, [m for m in step if all(map(report.can_be_read, MODELS[m].inputs))])
+        run_for_each(warehouse.spark, build, [m for m in step if all(map(report.can_be_read, MODELS[m].inputs))])
         due = [rule for rule in rules if rule not in report.failures and report.stored.keys() >= set(rule.guarded)]
         quality = evaluate_rules(report.stored, due)
         report.failures |= quality.failures

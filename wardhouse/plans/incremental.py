@@ -1,10 +1,9 @@
-"""Bringing silver and gold up to date with a batch of raw rows, without rebuilding them.
+"""Bringing silver and gold up to date with a batch of raw patients and appointments, without rebuilding them.
 
 Batches may come late, out of order or twice. After each, the tables equal a full build over all rows so far.
 """
 
 from collections.abc import Collection, Iterable
-from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -16,7 +15,7 @@ from wardhouse.models.catalog import AGES_YEAR
 from wardhouse.operators.frames import union_all, union_labelled
 from wardhouse.operators.joins import Salt, lookup, mark_known
 from wardhouse.plans import merge
-from wardhouse.sources.csv_files import SOURCE_FILE
+from wardhouse.session import run_together
 from wardhouse.sources.scratch import materialize
 from wardhouse.sources.warehouse import Draft, Table, Tables
 
@@ -39,10 +38,10 @@ def _held_orphans(draft: Draft, like: DataFrame) -> DataFrame:
     return draft.read_or_empty(t.HELD_APPOINTMENTS, like)
 
 
-def merge_appointments(draft: Draft, appointments: DataFrame) -> DataFrame:
+def merge_appointments(draft: Draft, appointments: DataFrame, known_patients: DataFrame) -> DataFrame:
     """Merge raw appointment rows into silver, and return the changes.
 
-    An appointment whose patient is not in silver is held back, and tried again with every later batch. One that is
+    An appointment whose patient is not yet known is held back, and tried again with every later batch. One that is
     corrected to an unknown patient leaves silver and is held in the same way.
     """
     cleaned = silver.clean_appointments(appointments)
@@ -50,12 +49,16 @@ def merge_appointments(draft: Draft, appointments: DataFrame) -> DataFrame:
     stored = draft.get(t.STG_APPOINTMENTS)
     resolved = merge.resolve(stored, incoming, _APPOINTMENT_KEY, merge.last_loaded_wins(cleaned.columns))
     winners, salt = resolved.select("*", "after.patient_id"), Salt("appointment_id", keys_like=incoming)
-    winners = materialize(mark_known(winners, draft[t.STG_PATIENTS], "patient_id", "known", salt))
+    winners = materialize(mark_known(winners, known_patients, "patient_id", "known", salt))
 
-    draft.replace(t.HELD_APPOINTMENTS, winners.where(~F.col("known")).select("after.*"))
+    held = winners.where(~F.col("known")).select("after.*")
     accepted = F.when(F.col("known"), F.col("after")).alias("after")
     changes = winners.select(*_APPOINTMENT_KEY, "before", accepted).where(merge.is_change())
-    merge.apply_changes(draft, t.STG_APPOINTMENTS, _APPOINTMENT_KEY, changes)
+    run_together(
+        draft.spark,
+        lambda: draft.replace(t.HELD_APPOINTMENTS, held),
+        lambda: merge.apply_changes(draft, t.STG_APPOINTMENTS, _APPOINTMENT_KEY, changes),
+    )
     return changes
 
 
@@ -88,7 +91,7 @@ def refresh_patients(draft: Draft, silver_changes: Iterable[DataFrame], as_of: d
     Without `as_of`, ages stay those of the stored year. With a new year they all change, so everyone is recomputed.
     """
     stored_year = draft.marks.get(AGES_YEAR)
-    as_of = as_of or date(stored_year, 1, 1)
+    as_of = as_of or date(stored_year or date.today().year, 1, 1)
     patients, appointments = draft[t.STG_PATIENTS], draft[t.STG_APPOINTMENTS]
     if t.DIM_PATIENTS in draft and stored_year == as_of.year:
         old_and_new = F.explode(F.array("before.patient_id", "after.patient_id")).alias("patient_id")
@@ -123,8 +126,12 @@ def merge_batch(
     create: Collection[Table] = (t.DIM_PATIENTS, t.MONTHLY_APPOINTMENTS),
 ) -> dict[Table, DataFrame]:
     """Merge raw patients and appointments into silver, then `refresh_gold`. Returns the changes by table."""
-    changes = {t.STG_PATIENTS: merge_patients(draft, patients)}
-    changes[t.STG_APPOINTMENTS] = merge_appointments(draft, appointments)
+    cleaned = silver.clean_patients(patients)
+    known = union_all([cleaned, draft.read_or_empty(t.STG_PATIENTS, cleaned)]).select(*_PATIENT_KEY).distinct()
+    patient_changes, appointment_changes = run_together(
+        draft.spark, lambda: merge_patients(draft, patients), lambda: merge_appointments(draft, appointments, known)
+    )
+    changes = {t.STG_PATIENTS: patient_changes, t.STG_APPOINTMENTS: appointment_changes}
     return changes | refresh_gold(draft, changes, as_of, create)
 
 
@@ -134,40 +141,3 @@ def compare_months(before: DataFrame, after: DataFrame) -> DataFrame:
     same = F.col("earlier") == F.struct(*after.columns)
     kind = F.when(F.isnull("earlier"), "new").when(same, "unchanged").otherwise("changed")
     return lookup(after, earlier, ["month"], match_nulls=True).select(*after.columns, kind.alias("change_kind"))
-
-
-@dataclass(frozen=True)
-class LabAppend:
-    """The `files` that one run took, and the silver `rows` that it added."""
-
-    files: DataFrame
-    rows: DataFrame
-
-    def summary(self, tables: Tables) -> DataFrame:
-        """One row: what the run added, and the rows and abnormal rows that silver now holds."""
-        parts = {"files_taken": self.files, "rows_added": self.rows.select(), "total_rows": tables[t.STG_LAB_RESULTS]}
-        return union_labelled("part", parts).agg(
-            *[F.count_if(F.col("part") == part).alias(part) for part in parts],
-            F.count_if(terms.is_abnormal()).alias("abnormal_rows"),
-        )
-
-
-def append_lab_files(draft: Draft, lab_results: DataFrame, ranges: DataFrame) -> LabAppend:
-    """Add the results of those files among the raw `lab_results` that no earlier run has taken.
-
-    Results have no reliable key, so it is files that are counted once. Their list is published with their rows. If
-    the gold table exists, the months that get new results are recomputed.
-    """
-    if t.LAB_FILES_TAKEN not in draft and t.LAB_RESULTS in draft and t.STG_LAB_RESULTS in draft:
-        # A full build has taken all that is in bronze.
-        draft.replace(t.LAB_FILES_TAKEN, draft[t.LAB_RESULTS].select(SOURCE_FILE).distinct())
-    offered = lab_results.select(SOURCE_FILE).distinct()
-    untaken = offered.join(draft.read_or_empty(t.LAB_FILES_TAKEN, offered), SOURCE_FILE, "left_anti")
-    files = draft.append(t.LAB_FILES_TAKEN, untaken)
-    fresh = lookup(lab_results, files, [SOURCE_FILE], "left_semi")
-    rows = draft.append(t.STG_LAB_RESULTS, silver.stg_lab_results(fresh, ranges))
-    if t.MONTHLY_LAB_RESULTS in draft:
-        months = merge.months_in(rows, "collected_at")
-        recomputed = gold.agg_lab_results_by_test(draft.read_months(t.STG_LAB_RESULTS, months))
-        draft.replace_months(t.MONTHLY_LAB_RESULTS, months, recomputed)
-    return LabAppend(files, rows)

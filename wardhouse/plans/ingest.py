@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from wardhouse.functions.columns import quote_name
 from wardhouse.models import tables as t
 from wardhouse.operators.frames import local_frame, union_all, union_labelled
-from wardhouse.session import run_together
+from wardhouse.session import run_for_each
 from wardhouse.sources.csv_files import INGESTED_AT, SOURCE_FILE, UnreadableFiles, read_raw_csv, source_columns
 from wardhouse.sources.files import Folder
 from wardhouse.sources.lines import DAMAGED, LOADED, judge_lines
@@ -60,7 +60,7 @@ def load_entities(entities: dict[Table, str], warehouse: Warehouse, stamp: str |
                 raise
             outcome.failed[table] = f"a record in {entities[table]} has more or fewer fields than its header"
 
-    run_together(warehouse.spark, load, entities)
+    run_for_each(warehouse.spark, load, entities)
     for table, reason in outcome.failed.items():
         log.error("%s was not loaded: %s", table, reason)
     return outcome
@@ -114,7 +114,7 @@ def append_inbox_lines(draft: Draft, lines: DataFrame) -> DataFrame:
             "line_id", "line_text", outcome.alias("reason"), *lineage
         ),
     }
-    run_together(draft.spark, lambda table: draft.append(table, additions[table]), additions)
+    run_for_each(draft.spark, lambda table: draft.append(table, additions[table]), additions)
     return judged.select("line_id", "file_name", "outcome", *columns)
 
 

@@ -9,9 +9,10 @@ from wardhouse.models import tables as t
 from wardhouse.operators.frames import union_all
 from wardhouse.operators.joins import lookup
 from wardhouse.plans.build import MODELS_BEHIND_BRONZE
-from wardhouse.plans.incremental import append_lab_files, merge_batch
+from wardhouse.plans.incremental import merge_batch
 from wardhouse.plans.ingest import find_entities
-from wardhouse.session import run_together
+from wardhouse.plans.lab_files import append_lab_files
+from wardhouse.session import run_for_each
 from wardhouse.sources.csv_files import SOURCE_FILE, read_raw_csv
 from wardhouse.sources.scratch import materialize
 from wardhouse.sources.warehouse import Table, Warehouse
@@ -41,9 +42,9 @@ def load_delivery(delivery_folder: str, warehouse: Warehouse, as_of: date) -> di
             delivered = union_all([bronze.limit(0), read_raw_csv(spark, entities[table])])
             return materialize(lookup(delivered, bronze.select(SOURCE_FILE).distinct(), [SOURCE_FILE], "left_anti"))
 
-        added = dict(zip(t.LOADED_NIGHTLY, run_together(spark, new_rows, t.LOADED_NIGHTLY), strict=True))
+        added = run_for_each(spark, new_rows, t.LOADED_NIGHTLY)
         merge_batch(draft, added[t.PATIENTS], added[t.APPOINTMENTS], as_of)
         append_lab_files(draft, added[t.LAB_RESULTS], draft[t.LAB_RANGES])
         # Bronze comes last: after a full build, the merges take all that it holds as already applied.
-        run_together(spark, lambda table: draft.append(table, added[table]), added)
+        run_for_each(spark, lambda table: draft.append(table, added[table]), added)
     return added

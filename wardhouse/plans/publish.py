@@ -15,7 +15,7 @@ from wardhouse.operators.joins import mark_known
 from wardhouse.plans.build import MODELS_BEHIND_BRONZE, row_counts
 from wardhouse.quality.checks import check_unique
 from wardhouse.quality.rules import CLINIC_RULES, QualityReport, Rule, evaluate_rules
-from wardhouse.session import run_together
+from wardhouse.session import run_for_each
 from wardhouse.sources.scratch import materialize
 from wardhouse.sources.warehouse import Draft, Table, Tables, Warehouse
 
@@ -83,7 +83,7 @@ def quarantine_and_publish(
         quarantines.replace(quarantine_table(model), rows.where(F.col("reasons") != ""))
         clinic[model] = rows.where(F.col("reasons") == "").drop("reasons")
 
-    run_together(spark, separate, judged)
+    run_for_each(spark, separate, judged)
     warehouse.publish(quarantines)
 
     candidate = warehouse.draft()

@@ -12,7 +12,7 @@ from wardhouse.models.silver import clean_appointments, clean_patients
 from wardhouse.operators.dedup import dedup_latest
 from wardhouse.operators.frames import union_labelled
 from wardhouse.operators.joins import Salt, lookup, mark_known
-from wardhouse.session import run_together
+from wardhouse.session import run_for_each
 from wardhouse.sources.csv_files import INGESTED_AT
 from wardhouse.sources.scratch import materialize
 from wardhouse.sources.warehouse import Table, Tables, Warehouse
@@ -76,12 +76,11 @@ def ledger_table(source: Table) -> Table:
 
 def write_ledger(tables: Tables, warehouse: Warehouse) -> DataFrame:
     """Store the removed rows of all three sources, and return the key, load time and reason of each."""
-    draft = warehouse.draft()
+    with warehouse.change() as draft:
 
-    def write(source: Table) -> tuple[str, DataFrame]:
-        stored = draft.replace(ledger_table(source), _REMOVED_FROM[source](tables))
-        return source.name, stored.select("row_key", INGESTED_AT, "reason")
+        def write(source: Table) -> DataFrame:
+            return draft.replace(ledger_table(source), _REMOVED_FROM[source](tables))
 
-    entries = dict(run_together(warehouse.spark, write, _REMOVED_FROM))
-    warehouse.publish(draft)
+        stored = run_for_each(warehouse.spark, write, _REMOVED_FROM)
+    entries = {source.name: rows.select("row_key", INGESTED_AT, "reason") for source, rows in stored.items()}
     return union_labelled("table_name", entries)

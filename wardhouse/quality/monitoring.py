@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardhouse.functions.columns import quote_name
 from wardhouse.functions.dates import day_of, days_between, month_of, utc_clock
 from wardhouse.functions.parsing import parse_timestamp
 from wardhouse.functions.text import trim_spaces
@@ -30,7 +31,8 @@ def profile_text_columns(rows: DataFrame) -> DataFrame:
     Equal values are counted first, so every figure comes from one scan and one large shuffle.
     """
     columns = source_columns(rows)
-    counts = rows.unpivot([], columns, "column_name", "value").groupBy("column_name", "value").count()
+    cells = rows.unpivot([], list(map(quote_name, columns)), "column_name", "value")
+    counts = cells.groupBy("column_name", "value").count()
     every_column = local_frame(rows.sparkSession, [(name, 0) for name in columns], "column_name string, count long")
     value, trimmed = F.col("value"), trim_spaces("value")
     commonest = F.min(F.when(value.isNotNull(), F.struct((-F.col("count")).alias("rarity"), "value")))

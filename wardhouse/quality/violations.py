@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardhouse.functions.aggregates import MONEY_TOTAL
+from wardhouse.functions.columns import all_present
 from wardhouse.functions.dates import month_of
 from wardhouse.models import tables as t
 from wardhouse.models import terms
@@ -31,10 +32,16 @@ def repeated_keys(tables: Tables) -> DataFrame:
 
 
 def missing_values(tables: Tables) -> DataFrame:
-    """The key of every row that breaks a not-null rule, once per rule that it breaks."""
+    """The key of every row that breaks a not-null rule, once per rule that it breaks. Each table is read once."""
     rules = [rule for rule in CLINIC_RULES if isinstance(rule, NotNull)]
-    offenders = {rule.name: rule.violations(tables).select(_row_key(rule.table)) for rule in rules}
-    return union_labelled("rule_name", offenders)
+
+    def offenders(table: Table) -> DataFrame:
+        own = [rule for rule in rules if rule.table == table]
+        broken = F.array_compact(F.array(*[F.when(F.isnull(rule.column), rule.name) for rule in own]))
+        incomplete = tables[table].where(~all_present(*[rule.column for rule in own]))
+        return incomplete.select(F.explode(broken).alias("rule_name"), _row_key(table))
+
+    return union_all(map(offenders, dict.fromkeys(rule.table for rule in rules)))
 
 
 def unaccepted_values(tables: Tables) -> DataFrame:

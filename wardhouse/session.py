@@ -1,8 +1,9 @@
 """The Spark session for the command line, and a way to keep the cluster busy with several jobs at once."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
+from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -40,8 +41,13 @@ def create_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def run_together(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
-    """Run independent Spark jobs, one per item, side by side. A failure is raised once all of them have ended."""
+def run_together(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
+    """Run independent Spark jobs side by side and return their results. A failure is raised once all have ended."""
     with ThreadPoolExecutor(_CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item) for item in items]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs]
     return [future.result() for future in futures]
+
+
+def run_for_each(spark: SparkSession, job: Callable[[Item], Result], items: Collection[Item]) -> dict[Item, Result]:
+    """Run one job for several items side by side, and return its result for each."""
+    return dict(zip(items, run_together(spark, *[partial(job, item) for item in items]), strict=True))

@@ -37,7 +37,8 @@ def keep_monthly_kpis_current(appointments: DataFrame, warehouse: Warehouse) ->
     """
 
     def apply(draft: Draft, batch: DataFrame) -> None:
-        refresh_gold(draft, {t.STG_APPOINTMENTS: merge_appointments(draft, batch)}, create=[t.MONTHLY_APPOINTMENTS])
+        changes = merge_appointments(draft, batch, draft[t.STG_PATIENTS])
+        refresh_gold(draft, {t.STG_APPOINTMENTS: changes}, create=[t.MONTHLY_APPOINTMENTS])
 
     return publish_batches(appointments, warehouse, "monthly_kpis", apply)
 
