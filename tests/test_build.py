@@ -14,7 +14,7 @@ from wardhouse.plans.analysis import answer_business_questions, run_analysis
 from wardhouse.plans.backfill import reflag_lab_results
 from wardhouse.plans.build import build_warehouse
 from wardhouse.plans.ingest import describe_bronze, load_bronze
-from wardhouse.plans.nightly import load_delivery
+from wardhouse.plans.nightly import UnfinishedBuild, load_delivery
 from wardhouse.plans.publish import quarantine_and_publish, quarantine_table
 from wardhouse.sources.csv_files import read_export
 from wardhouse.sources.warehouse import Draft, Warehouse
@@ -102,7 +102,7 @@ def test_models_are_not_built_from_a_stale_or_incomplete_bronze_table(built, tmp
     assert (report.status(t.PATIENTS), report.status(t.LAB_RANGES)) == ("failed", "ok")
     assert {report.status(model) for model in MODELS} == {"skipped"}
     assert built[t.PATIENTS].count() == 6
-    with pytest.raises(RuntimeError, match="build again"):
+    with pytest.raises(UnfinishedBuild):
         load_delivery(export, built, example.AS_OF)
 
 
@@ -176,6 +176,7 @@ def test_the_command_line_reports_failure_by_its_exit_status(built, tmp_path):
     export = example.write_export(tmp_path / "raw", patients="P6,Flo,Hart,f,31/02/1980,CA,,2024-01-06\n")
     assert main(["build", built.location, export, "--as-of", "2026-01-01"]) == 1
     assert main(["check", built.location]) == 1
+    assert main(["show", built.location, "gold.nothing"]) == 1
 
 
 def test_the_command_line_runs_sql_and_exports_reports(spark, built, tmp_path, capsys):

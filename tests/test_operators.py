@@ -55,7 +55,7 @@ def test_the_latest_load_wins_and_ties_go_to_the_first_row_with_nulls_last(spark
     assert_rows(dedup.dedup_first(frame, ["key"]), [rows[0], rows[5]])
 
 
-@pytest.mark.parametrize("salt", [None, joins.Salt("id")], ids=["plain", "salted"])
+@pytest.mark.parametrize("salt", [None, joins.Salt("id"), joins.Salt()], ids=["plain", "by column", "by task"])
 def test_null_keys_match_only_on_request(spark, salt):
     children = local_frame(spark, [(1, "a"), (2, None), (3, ""), (None, "x")], "id int, key string")
     parents = local_frame(spark, [("a", 10), (None, 20)], "key string, size int")

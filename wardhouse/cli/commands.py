@@ -12,16 +12,18 @@ from wardhouse.plans import analysis, maintenance
 from wardhouse.plans.backfill import reflag_lab_results
 from wardhouse.plans.build import build_warehouse, table_row_counts
 from wardhouse.plans.ingest import INBOX_QUARANTINE, inbox_summary
-from wardhouse.plans.nightly import load_delivery
+from wardhouse.plans.nightly import UnfinishedBuild, load_delivery
 from wardhouse.plans.publish import quarantine_and_publish
 from wardhouse.quality.ledger import write_ledger
 from wardhouse.quality.rules import evaluate_rules
 from wardhouse.session import create_session
-from wardhouse.sources.csv_files import export_csv, read_raw_csv
+from wardhouse.sources.csv_files import UnreadableFiles, export_csv, read_raw_csv
 from wardhouse.sources.views import register_views
-from wardhouse.sources.warehouse import Table, Warehouse
+from wardhouse.sources.warehouse import MissingTable, Table, Warehouse
 from wardhouse.streaming.inbox import ingest_inbox_files
 
+log = logging.getLogger(__name__)
+
 Arguments = argparse.Namespace
 
 _ROWS_ON_SCREEN = 100
@@ -160,4 +162,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("wardhouse").setLevel(logging.INFO)
-    return 1 if args.run(Warehouse(create_session(), args.warehouse), args) is False else 0
+    try:
+        outcome = args.run(Warehouse(create_session(), args.warehouse), args)
+    except (FileNotFoundError, MissingTable, UnfinishedBuild, UnreadableFiles) as error:
+        log.error("%s", error.args[0])
+        return 1
+    return 1 if outcome is False else 0

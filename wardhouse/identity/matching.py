@@ -8,7 +8,7 @@ from wardhouse.functions.text import empty_to_null
 from wardhouse.models import tables as t
 from wardhouse.operators.frames import union_all
 from wardhouse.operators.graph import connected_components, link_by_shared_values
-from wardhouse.operators.joins import lookup, mark_known
+from wardhouse.operators.joins import Salt, lookup, mark_known
 from wardhouse.operators.similarity import similar_texts
 from wardhouse.sources.scratch import materialize
 from wardhouse.sources.warehouse import Tables
@@ -30,7 +30,7 @@ def identity_records(tables: Tables) -> DataFrame:
 def without_placeholder_emails(records: DataFrame) -> DataFrame:
     """The records with null in place of addresses that too many of them share."""
     placeholders = records.groupBy("email").count().where(F.col("count") > MOST_HOLDERS_OF_AN_EMAIL)
-    marked = mark_known(records, placeholders, "email", "placeholder")
+    marked = mark_known(records, placeholders, "email", "placeholder", Salt("patient_id"))
     return marked.withColumn("email", F.when(~F.col("placeholder"), F.col("email"))).drop("placeholder")
 
 

@@ -69,7 +69,7 @@ def appointment_changes(appointments: DataFrame) -> DataFrame:
     # Few appointments are ever loaded again. Finding those by two narrow columns spares the rest all further work.
     keyed = appointments.withColumn("key", trim_spaces("appointment_id"))
     spans = keyed.groupBy("key").agg((F.min(INGESTED_AT) < F.max(INGESTED_AT)).alias("reloaded"))
-    reloaded = lookup(keyed, spans.where("reloaded"), ["key"], "left_semi", salt=Salt(INGESTED_AT))
+    reloaded = lookup(keyed, spans.where("reloaded"), ["key"], "left_semi", salt=Salt())
     corrections = _versions(clean_appointments(reloaded), "appointment_id").where(F.isnotnull("previous"))
     revenue_change = earned("status", "price_usd") - earned("previous.status", "previous.price_usd")
     return corrections.select(

@@ -8,7 +8,7 @@ expected to be hot also salt it.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardhouse.functions.columns import all_present
@@ -20,13 +20,16 @@ _SALTS = 512
 
 @dataclass(frozen=True)
 class Salt:
-    """How to spread the rows of hot keys: by a hash of `column`, which should differ from row to row.
+    """How to spread the rows of hot keys.
+
+    They are told apart by `column`. Rows that may be exact copies have no such column, and are spread by the task
+    that they come from.
 
     Hot keys are found by counting the left side's. If that is costly to compute, `keys_like` names a cheaper frame in
     which the keys have about the same shares.
     """
 
-    column: str
+    column: str | None = None
     keys_like: DataFrame | None = None
 
 
@@ -39,14 +42,14 @@ def _salted(rows: DataFrame, table: DataFrame, keys: Sequence[str], salt: Salt)
     """Give the rows of hot keys one of many values of `_salt`, and their matches all of them. Other keys get zero.
 
     Keys are counted by hash bucket, so the count is small and exact, and comes out the same after a task is retried.
+    At most 200 buckets can be hot.
     """
     bucket = F.pmod(F.xxhash64(*keys), _KEY_BUCKETS)
     counts = (rows if salt.keys_like is None else salt.keys_like).groupBy(bucket.alias("bucket")).count()
-    shares = counts.select("bucket", (F.col("count") / F.sum("count").over(Window.partitionBy())).alias("share"))
-    is_hot = F.array_contains(shares.where(F.col("share") >= _HOT_SHARE).agg(F.collect_list("bucket")).scalar(), bucket)
-    salts = F.when(is_hot, _SALTS).otherwise(1)
+    hot = counts.where(F.col("count") >= counts.agg(F.sum("count") * _HOT_SHARE).scalar())
+    salts = F.when(F.array_contains(hot.agg(F.collect_list("bucket")).scalar(), bucket), _SALTS).otherwise(1)
     return (
-        rows.withColumn("_salt", F.pmod(F.hash(salt.column), salts)),
+        rows.withColumn("_salt", F.pmod(F.hash(salt.column or F.spark_partition_id()), salts)),
         table.withColumn("_salt", salts).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salt") - 1))),
     )
 

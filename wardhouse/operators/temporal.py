@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from wardhouse.functions.columns import all_present
 from wardhouse.functions.dates import day_of
 from wardhouse.operators.frames import fill_zero, union_all
-from wardhouse.operators.joins import lookup
+from wardhouse.operators.joins import Salt, lookup
 from wardhouse.operators.sequences import by_clock, with_running
 from wardhouse.sources.scratch import materialize
 
@@ -26,13 +26,15 @@ def asof_join(
     *,
     forward: bool = False,
     strict: bool = False,
+    salt: Salt | None = None,
 ) -> DataFrame:
     """Add to each row the columns of its key's latest event at or before its time, or nulls if there is none.
 
     With `forward` it is the earliest event at or after that time, and with `strict` the same time does not count.
     Events of one key and time should be equal; see `dedup_first`. Null keys and times match nothing.
 
-    The search runs on a timeline of distinct moments, so any number of rows may share a key and a time.
+    The search runs on a timeline of distinct moments, so any number of rows may share a key and a time. If that is
+    to be expected, `salt` spreads them in the join that hands them their result.
     """
     carried = [column for column in events.columns if column not in (*keys, event_time)]
     moments = rows.select(*keys, row_time)
@@ -47,7 +49,7 @@ def asof_join(
     timeline = with_running(timeline, by_clock(keys, row_time, descending=forward), _passed=(nearest, "_here"))
     match = F.col("_passed") if strict else F.coalesce("_here", "_passed")
     matches = timeline.where(match.isNotNull()).select(*keys, row_time, match.alias("_match"))
-    return lookup(rows, matches.select(*keys, row_time, "_match.*"), [*keys, row_time])
+    return lookup(rows, matches.select(*keys, row_time, "_match.*"), [*keys, row_time], salt=salt)
 
 
 def number_sessions(events: DataFrame, keys: Sequence[str], time: str, gap: timedelta, name: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wardhouse.models import gold, silver, terms
 from wardhouse.models import tables as t
 from wardhouse.operators.frames import union_labelled
-from wardhouse.operators.joins import lookup
+from wardhouse.operators.joins import Salt, lookup
 from wardhouse.plans import merge
 from wardhouse.sources.csv_files import SOURCE_FILE
 from wardhouse.sources.warehouse import Draft, Tables
@@ -42,7 +42,7 @@ def append_lab_files(draft: Draft, lab_results: DataFrame, ranges: DataFrame) ->
     offered = lab_results.select(SOURCE_FILE).distinct()
     untaken = offered.join(draft.read_or_empty(t.LAB_FILES_TAKEN, offered), SOURCE_FILE, "left_anti")
     files = draft.append(t.LAB_FILES_TAKEN, untaken)
-    fresh = lookup(lab_results, files, [SOURCE_FILE], "left_semi")
+    fresh = lookup(lab_results, files, [SOURCE_FILE], "left_semi", salt=Salt())
     rows = draft.append(t.STG_LAB_RESULTS, silver.stg_lab_results(fresh, ranges))
     if t.MONTHLY_LAB_RESULTS in draft:
         months = merge.months_in(rows, "collected_at")

@@ -20,6 +20,10 @@ from wardhouse.sources.warehouse import Table, Warehouse
 log = logging.getLogger(__name__)
 
 
+class UnfinishedBuild(RuntimeError):
+    """Silver and gold do not hold all of bronze, so there is nothing sound to merge a delivery into."""
+
+
 def load_delivery(delivery_folder: str, warehouse: Warehouse, as_of: date) -> dict[Table, DataFrame]:
     """Append new patient, appointment and lab files to bronze, and merge them into silver and gold, all at once.
 
@@ -33,7 +37,7 @@ def load_delivery(delivery_folder: str, warehouse: Warehouse, as_of: date) -> di
 
     with warehouse.change() as draft:
         if MODELS_BEHIND_BRONZE in draft.marks:
-            raise RuntimeError("the last build did not write every model; build again before loading a delivery")
+            raise UnfinishedBuild("the last build did not write every model; build again before loading a delivery")
 
         def new_rows(table: Table) -> DataFrame:
             bronze = draft[table]

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from wardhouse.models import tables as t
 from wardhouse.models.catalog import MODELS, ClinicTables
 from wardhouse.operators.frames import local_frame
-from wardhouse.operators.joins import mark_known
+from wardhouse.operators.joins import Salt, mark_known
 from wardhouse.plans.build import MODELS_BEHIND_BRONZE, row_counts
 from wardhouse.quality.checks import check_unique
 from wardhouse.quality.rules import CLINIC_RULES, QualityReport, Rule, evaluate_rules
@@ -60,7 +60,7 @@ def _judge_silver(silver: Tables) -> dict[Table, DataFrame]:
             *appointments.columns,
             _reasons(["appointment_id", "status", "scheduled_at"], {"quarantined_patient": F.col("_hit")}),
         ),
-        t.STG_LAB_RESULTS: mark_known(results, repeated, "result_id", "_hit").select(
+        t.STG_LAB_RESULTS: mark_known(results, repeated, "result_id", "_hit", Salt()).select(
             *results.columns, _reasons(["result_id"], {"repeated_result_id": F.col("_hit")})
         ),
     }

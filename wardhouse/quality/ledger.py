@@ -36,7 +36,7 @@ def _removed_versions(
     ids = clean(raw).groupBy(row_key).agg(F.count("*").alias("versions"), F.min("patient_id").alias("patient_id"))
     suspect_ids = materialize(with_known(ids).where((F.col("versions") > 1) | ~F.col("known")).select("row_key"))
     keyed = raw.withColumn("row_key", trim_spaces(key))
-    suspects = lookup(keyed, suspect_ids, ["row_key"], "left_semi", match_nulls=True, salt=Salt(INGESTED_AT))
+    suspects = lookup(keyed, suspect_ids, ["row_key"], "left_semi", match_nulls=True, salt=Salt())
     suspects = materialize(suspects.withColumn("row_no", F.monotonically_increasing_id()))
 
     winners = with_known(dedup_latest(clean(suspects, "row_no"), [key], INGESTED_AT).select("*", row_key))

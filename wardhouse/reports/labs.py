@@ -73,7 +73,9 @@ def abnormal_lab_follow_up(tables: Tables, within: timedelta = timedelta(days=30
         .withColumnsRenamed({"appointment_id": "next_appointment_id", "scheduled_at": "next_visit_at"})
     )
     visits = dedup_first(visits, ["patient_id", "next_visit_at"])
-    followed = asof_join(findings, visits, ["patient_id"], "collected_at", "next_visit_at", forward=True, strict=True)
+    followed = asof_join(
+        findings, visits, ["patient_id"], "collected_at", "next_visit_at", forward=True, strict=True, salt=Salt()
+    )
     in_time = F.coalesce(F.col("next_visit_at") - F.col("collected_at") <= F.lit(within), F.lit(False))
     return followed.select(*findings.columns, "next_appointment_id", "next_visit_at", in_time.alias("followed_up"))
 
@@ -115,7 +117,7 @@ def lab_value_changes(tables: Tables) -> DataFrame:
 def lab_value_percentiles(tables: Tables) -> DataFrame:
     """The exact median and central 95 percent of each test's values, by gender and age group."""
     patients = tables[t.DIM_PATIENTS].select("patient_id", "gender", "age_group")
-    results = lookup(_finite_results(tables), patients, ["patient_id"], "inner", salt=Salt("result_id"))
+    results = lookup(_finite_results(tables), patients, ["patient_id"], "inner", salt=Salt())
     groups = ["test_name", "unit", "gender", "age_group"]
     shares = {"p025": 0.025, "p500": 0.5, "p975": 0.975}
     percentiles = [exact_percentile("result_value", share).alias(name) for name, share in shares.items()]

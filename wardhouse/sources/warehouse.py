@@ -68,6 +68,10 @@ class _Stored:
     stamp: str | None = None
 
 
+class MissingTable(KeyError):
+    """The warehouse has no table of that name."""
+
+
 class PublishConflict(RuntimeError):
     """A draft was overtaken: one of its tables has been published by another job since the draft was taken."""
 
@@ -126,7 +130,7 @@ class Snapshot(Mapping[Table, DataFrame]):
 
     def _schema(self, table: Table) -> StructType:
         if table not in self:
-            raise KeyError(f"the warehouse at {self._root.path} has no table {table}")
+            raise MissingTable(f"the warehouse at {self._root.path} has no table {table}")
         return StructType.fromJson(self._stored[str(table)].schema)
 
     def _read(self, table: Table, folders: list[str]) -> DataFrame:

@@ -58,8 +58,9 @@ def _update_waits(draft: Draft, updated: DataFrame) -> None:
     untouched = lookup(waited, touched.select("appointment_id"), ["appointment_id"], "left_anti", match_nulls=True)
     came_later = F.col("patient_loaded_at") > F.col("appointment_loaded_at")
     outcome = F.when(F.isnull("patient_loaded_at"), "orphan").when(came_later, "resolved_late")
-    waits = lookup(union_all([touched, untouched]), arrivals, ["patient_id"]).withColumn("outcome", outcome)
-    draft.replace(APPOINTMENT_WAITS, waits.where(F.isnotnull("outcome")).hint("rebalance"))
+    matched = lookup(union_all([touched, untouched]), arrivals, ["patient_id"], salt=Salt("appointment_id"))
+    waits = matched.withColumn("outcome", outcome).where(F.isnotnull("outcome"))
+    draft.replace(APPOINTMENT_WAITS, waits.hint("rebalance"))
 
 
 def track_orphans(patients: DataFrame, appointments: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
@@ -80,21 +81,29 @@ def track_orphans(patients: DataFrame, appointments: DataFrame, warehouse: Wareh
 
 def count_defects(appointments: DataFrame, known_patients: DataFrame) -> DataFrame:
     """For each source file: its raw rows, those with each kind of defect, and those with none."""
-    cleaned = clean_appointments(appointments, SOURCE_FILE)
-    rows = mark_known(cleaned, known_patients, "patient_id", "known", Salt("appointment_id"))
-    return rows.groupBy(SOURCE_FILE).agg(
-        F.count("*").alias("row_count"),
-        *[F.count_if(F.isnull(column)).alias(defect) for defect, column in _DEFECTS.items()],
-        F.count_if(~F.col("known")).alias("orphans"),
-        F.count_if(F.col("known") & all_present(*_DEFECTS.values())).alias("clean_rows"),
+    by_patient = (
+        clean_appointments(appointments, SOURCE_FILE)
+        .groupBy(SOURCE_FILE, "patient_id")
+        .agg(
+            F.count("*").alias("row_count"),
+            *[F.count_if(F.isnull(column)).alias(defect) for defect, column in _DEFECTS.items()],
+            F.count_if(all_present(*_DEFECTS.values())).alias("complete_rows"),
+        )
+    )
+    known = F.col("known").cast("int")
+    by_file = mark_known(by_patient, known_patients, "patient_id", "known").groupBy(SOURCE_FILE)
+    return by_file.agg(
+        *[F.sum(count).alias(count) for count in ("row_count", *_DEFECTS)],
+        F.sum(F.col("row_count") * (1 - known)).alias("orphans"),
+        F.sum(F.col("complete_rows") * known).alias("clean_rows"),
     )
 
 
 def monitor_quality(appointments: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Keep running `count_defects` per source file, against the patients in the warehouse at the time of each batch.
 
-    The batches are counted one by one and added up. Inside a stateful query, the join to the patients could be neither
-    salted nor adaptive, and a shared account's rows would all go to one task.
+    The batches are counted one by one and added up. A stateful query could not sum up each patient's rows ahead of
+    the join, and a shared account's would all go to one task.
     """
 
     def apply(draft: Draft, batch: DataFrame) -> None:

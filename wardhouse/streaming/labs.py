@@ -23,15 +23,17 @@ _ALERT_KEY = ["result_id", "patient_id", "test_name", "result_value", "collected
 def raise_alerts(lab_results: DataFrame, ranges: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Append one alert per abnormal result, with the email that the warehouse has for the patient at that time.
 
-    A repeated result raises no second alert however late it comes, but an amended value does.
+    A repeated result raises no second alert however late it comes, but an amended value does. Repeats are recognised
+    by an aggregate because, unlike `dropDuplicates`, that folds a flood of copies together before the shuffle.
     """
     first_seen = (
         stg_lab_results(lab_results, ranges)
         .where(is_abnormal())
-        # The state store compares bytes. Adding zero turns -0.0 into 0.0, so that the two count as one value.
-        .withColumn("result_value", F.col("result_value") + 0.0)
-        .select(*_ALERT_KEY, "result_flag")
-        .dropDuplicates(_ALERT_KEY)
+        .withColumn("batch_time", F.current_timestamp())
+        .groupBy(*_ALERT_KEY, "result_flag")
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        .where("is_new")
+        .drop("is_new")
     )
 
     def apply(draft: Draft, alerts: DataFrame) -> None:
