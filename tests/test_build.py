@@ -80,6 +80,8 @@ def test_the_analysis_returns_headlines_and_delivers_its_reports(spark, built, t
     removed = read_export(spark, f"{tmp_path}/out/cleaning_audit").select("table_name", "removed", "removed_pct")
     assert_rows(removed, [("patients", "1", "16.7"), ("appointments", "2", "25.0"), ("lab_results", "1", "16.7")])
     assert read_export(spark, f"{tmp_path}/out/tables").count() == 10
+    by_rate = read_export(spark, f"{tmp_path}/out/abnormal_by_test")
+    assert tuples(by_rate) == [("Sugar", "2", "50.0"), ("Vitamin", "2", "50.0"), ("Iron", "1", "0.0")]
 
 
 def test_a_broken_rule_skips_only_what_lies_downstream(built, tmp_path):

@@ -87,8 +87,8 @@ def open_bronze(spark: SparkSession, folder: str, as_of: date = REPORTING_DATE)
     def read(table: Table) -> DataFrame:
         rows = spark.read.parquet(f"{folder}/{table.name}.parquet")
         cores = spark.sparkContext.defaultParallelism
-        # Cleaning costs far more than reading, so a table too compact to occupy half the cores is spread out first.
-        if table in t.LOADED_NIGHTLY and rows.rdd.getNumPartitions() * 2 < cores:
+        # Cleaning costs far more than reading, so a table so compact that one or two tasks read it is spread out first.
+        if table in t.LOADED_NIGHTLY and rows.rdd.getNumPartitions() <= 2 < cores:
             return rows.repartition(cores, INGESTED_AT)
         return rows
 

@@ -62,7 +62,7 @@ def _files_by_layout(spark: SparkSession, path: str, split_above: int) -> dict[_
 
 
 def read_raw_csv(
-    spark: SparkSession, path: str, *, ingested_at: datetime | None = None, split_above: int = 2**30
+    spark: SparkSession, path: str, *, ingested_at: datetime | None = None, split_above: int = 2**32
 ) -> DataFrame:
     """Read a CSV file, or all files under a folder, as text, with the two lineage columns at the end.
 

@@ -22,13 +22,13 @@ def read_records(spark: SparkSession, files: Sequence[str]) -> DataFrame:
     line = F.col("value")
     lines = spark.read.text(list(files), lineSep="\n").select(
         "value",
-        "_metadata.file_path",
+        F.xxhash64("_metadata.file_path").alias("file_id"),
         scanned_file_name().alias("file_name"),
         F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
         count_quotes(line).alias("quotes"),
         (~line.isin("", "\r")).alias("has_text"),
     )
-    in_file = Ordering(["file_path"], "place", F.col("place.file_block_start"))
+    in_file = Ordering(["file_id"], "place", F.col("place.file_block_start"))
     lines = with_running(lines, in_file, quotes_before=(F.sum, "quotes"), below_header=(F.max, "has_text"))
     continues = F.zeroifnull("quotes_before") % 2 == 1
     is_fragment = continues | (F.col("quotes") % 2 == 1)
@@ -38,7 +38,7 @@ def read_records(spark: SparkSession, files: Sequence[str]) -> DataFrame:
     fragments = lines.where(is_fragment).withColumn("opens_at", opens_at)
     joined = (
         with_running(fragments, in_file, opened_at=(F.max, "opens_at"))
-        .groupBy("file_path", "file_name", F.coalesce("opens_at", "opened_at"))
+        .groupBy("file_id", "file_name", F.coalesce("opens_at", "opened_at"))
         .agg(F.array_join(F.array_sort(F.collect_list(F.struct("place", "value")))["value"], "\n").alias("value"))
     )
     single = lines.where(~is_fragment & F.col("has_text") & F.col("below_header"))

@@ -10,8 +10,8 @@ def register_views(warehouse: Warehouse) -> None:
     spark, snapshot = warehouse.spark, warehouse.snapshot()
     for table in snapshot:
         if folders := snapshot.folders(table):
-            pattern = f"{escape_glob(warehouse.location)}/{{{','.join(map(escape_glob, folders))}}}"
-            rows = f"SELECT * FROM parquet.{quote_name(pattern)}"
+            paths = [escape_glob(f"{warehouse.location}/{folder}") for folder in folders]
+            rows = " UNION ALL ".join(f"SELECT * FROM parquet.{quote_name(path)}" for path in paths)
         else:
             rows = f"SELECT inline(CAST(array() AS ARRAY<STRUCT<{snapshot[table].schema.toDDL()}>>))"
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {table.layer}")
