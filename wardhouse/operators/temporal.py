@@ -78,6 +78,7 @@ def count_overlaps(intervals: DataFrame, keys: Sequence[str], start: str, end: s
     def boundary(time: str, opens: bool) -> Column:
         return F.struct(F.col(time).alias("_time"), F.lit(opens).alias("_opens"))
 
+    intervals = materialize(intervals)
     moments = (
         intervals.select(*keys, F.inline(F.array(boundary(start, True), boundary(end, False))))
         .groupBy(*keys, "_time")

@@ -14,6 +14,7 @@ from wardhouse.operators.joins import Salt, lookup
 from wardhouse.operators.ranking import split_into_tiers
 from wardhouse.operators.temporal import asof_join
 from wardhouse.sources.csv_files import INGESTED_AT
+from wardhouse.sources.scratch import materialize
 from wardhouse.sources.warehouse import Tables
 
 
@@ -38,7 +39,7 @@ def revenue_deciles(tables: Tables) -> DataFrame:
 def revenue_by_state_at_visit(tables: Tables) -> DataFrame:
     """Monthly revenue by the state on record at the time of the visit. Visits before any record take the first."""
     loads = dedup_first(clean_patients(tables[t.PATIENTS]), ["patient_id", INGESTED_AT])
-    records = loads.select("patient_id", utc_clock(INGESTED_AT).alias("recorded_at"), "state")
+    records = materialize(loads.select("patient_id", utc_clock(INGESTED_AT).alias("recorded_at"), "state"))
     extremes = records.groupBy("patient_id").agg(
         F.min_by("state", "recorded_at").alias("first_state"), F.max_by("state", "recorded_at").alias("current_state")
     )
