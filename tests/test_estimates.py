@@ -2,8 +2,8 @@
 
 import pytest
 
+from tests.brute_force import trimmed_by_hand
 from tests.comparison import assert_rows, run_sql, tuples
-from tests.test_operators import trimmed_by_hand
 from wardhouse.plain_sql import statement
 from wardhouse.quality.monitoring import WATCHED_KEYS
 from wardhouse.quality.queries import approx_heavy_keys

@@ -2,7 +2,6 @@
 
 import math
 import random
-import statistics
 from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
 from functools import partial
@@ -11,6 +10,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
+from tests.brute_force import edit_distance, trimmed_by_hand
 from tests.builders import load_time, settings
 from tests.comparison import assert_rows, tuples
 from wardhouse.operators import dedup, frames, joins, ranking, sequences, temporal
@@ -193,17 +193,6 @@ def test_frequent_values_are_found_among_more_values_than_the_sketch_holds(spark
     assert frequent_values(rows.limit(0), "value", 0.0075).isEmpty()
 
 
-def trimmed_by_hand(values: list[float]) -> tuple:
-    kept, passes = values, 0
-    while len(kept) > 1:
-        mean, sd = statistics.mean(kept), statistics.stdev(kept)
-        inside = [value for value in kept if abs(value - mean) <= 3 * sd]
-        if inside == kept:
-            return len(values), len(kept), passes, mean, sd
-        kept, passes = inside, passes + 1
-    return 1, 1, 0, kept[0], None
-
-
 @pytest.mark.parametrize("most_values_per_task", [0, 30, 100_000])
 def test_outliers_are_trimmed_alike_within_and_across_tasks(spark, chance, most_values_per_task):
     groups = {
@@ -217,15 +206,6 @@ def test_outliers_are_trimmed_alike_within_and_across_tasks(spark, chance, most_
     assert_rows(trimmed, [(key, *trimmed_by_hand(values)) for key, values in groups.items()])
 
 
-def edit_distance(left: str, right: str) -> int:
-    row = list(range(len(right) + 1))
-    for i, a in enumerate(left, start=1):
-        above, row = row, [i]
-        for j, b in enumerate(right, start=1):
-            row.append(min(above[j] + 1, row[-1] + 1, above[j - 1] + (a != b)))
-    return row[-1]
-
-
 @pytest.mark.parametrize("max_edits", [1, 2, 3])
 @pytest.mark.parametrize("crowded", [False, True])
 def test_similar_texts_finds_exactly_the_close_pairs(spark, chance, max_edits, crowded):

@@ -1,5 +1,7 @@
 SELECT
-    * REPLACE (if(isfinite(avg_value), sign(avg_value) * floor(abs(avg_value) * 100 + 0.5000001) / 100, avg_value) AS avg_value),
+    * REPLACE (
+        if(isfinite(avg_value), sign(avg_value) * floor(abs(avg_value) * 100 + 0.5000001) / 100, avg_value) AS avg_value
+    ),
     round(1000 * (low_results + high_results) / total_results) / 10 AS abnormal_rate_pct
 FROM (
     SELECT

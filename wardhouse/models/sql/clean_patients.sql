@@ -2,7 +2,8 @@
 SELECT
     *,
     row_number() OVER (
-        PARTITION BY patient_id, _ingested_at ORDER BY first_name, last_name, gender, date_of_birth, state, email, signup_at
+        PARTITION BY patient_id, _ingested_at
+        ORDER BY first_name, last_name, gender, date_of_birth, state, email, signup_at
     ) AS choice
 FROM (
     SELECT

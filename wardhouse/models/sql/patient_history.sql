@@ -3,7 +3,8 @@ WITH loads AS (
     FROM clean_patients
     WHERE choice = 1 AND patient_id IS NOT NULL
 ), versions AS (
-    SELECT * FROM loads QUALIFY details IS DISTINCT FROM lag(details) OVER (PARTITION BY patient_id ORDER BY _ingested_at)
+    SELECT * FROM loads
+    QUALIFY details IS DISTINCT FROM lag(details) OVER (PARTITION BY patient_id ORDER BY _ingested_at)
 )
 SELECT
     patient_id,

@@ -1,5 +1,7 @@
 -- Every raw spelling of an event time that can be read, with its value.
-SELECT written, try_cast(replace(regexp_extract(written, '\d+[-/]\d+[-/]\d+([ T][\d:.]+)?'), '/', '-') AS TIMESTAMP) AS reading
+SELECT
+    written,
+    try_cast(replace(regexp_extract(written, '\d+[-/]\d+[-/]\d+([ T][\d:.]+)?'), '/', '-') AS TIMESTAMP) AS reading
 FROM (
     SELECT signup_at AS written FROM patients
     UNION SELECT scheduled_at FROM appointments

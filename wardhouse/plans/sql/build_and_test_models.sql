@@ -4,6 +4,7 @@ FROM (
     UNION ALL
     SELECT rule_name, 'rule', status, failures, bool_and(built)
     FROM quality_report
-    JOIN model_outcomes ON starts_with(rule_name, model) OR (starts_with(rule_name, 'rates') AND starts_with(model, 'agg'))
+    JOIN model_outcomes
+        ON starts_with(rule_name, model) OR (starts_with(rule_name, 'rates') AND starts_with(model, 'agg'))
     GROUP BY ALL
 ) nodes (node, kind, outcome, amount, reached)

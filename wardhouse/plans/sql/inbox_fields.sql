@@ -1,6 +1,9 @@
 -- Every inbox line split into fields, beside the text and the names of its file's header.
 WITH stripped AS (
-    SELECT *, regexp_replace(line_text, '\r$', '') AS line, line_id = min(line_id) OVER (PARTITION BY file_name) AS is_header
+    SELECT
+        *,
+        regexp_replace(line_text, '\r$', '') AS line,
+        line_id = min(line_id) OVER (PARTITION BY file_name) AS is_header
     FROM inbox_lines
 ), separated AS (
     SELECT *, [

@@ -9,6 +9,7 @@ FROM (
     SELECT 'date_of_birth', raw.date_of_birth, date_of_birth::TIMESTAMP FROM clean_patients
     UNION ALL SELECT 'signup_at', raw.signup_at, signup_at FROM clean_patients
     UNION ALL SELECT 'scheduled_at', raw.scheduled_at, scheduled_at FROM clean_appointments
-    UNION ALL SELECT 'collected_at', collected_at, reading FROM lab_results LEFT JOIN readable_times ON written = collected_at
+    UNION ALL SELECT 'collected_at', collected_at, reading
+    FROM lab_results LEFT JOIN readable_times ON written = collected_at
 ) times (column_name, written, reading)
 GROUP BY column_name

@@ -1,5 +1,8 @@
 WITH paused AS (
-    SELECT *, scheduled_at > lag(scheduled_at) OVER (PARTITION BY patient_id ORDER BY scheduled_at) + INTERVAL 720 HOUR AS resumes
+    SELECT
+        *,
+        scheduled_at > lag(scheduled_at) OVER (PARTITION BY patient_id ORDER BY scheduled_at) + INTERVAL 720 HOUR
+            AS resumes
     FROM dated_visits
 ), numbered AS (
     SELECT *, 1 + count(*) FILTER (resumes) OVER (PARTITION BY patient_id ORDER BY scheduled_at) AS episode FROM paused

@@ -1,5 +1,7 @@
 WITH closes AS (
-    SELECT DISTINCT date_trunc('month', scheduled_at)::DATE AS month, epoch_us(month + INTERVAL '1 month 5 days') AS closed
+    SELECT DISTINCT
+        date_trunc('month', scheduled_at)::DATE AS month,
+        epoch_us(month + INTERVAL '1 month 5 days') AS closed
     FROM clean_appointments
 ), known_then AS (
     SELECT DISTINCT ON (month, appointment_id) *
