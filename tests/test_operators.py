@@ -53,6 +53,8 @@ def test_the_latest_load_wins_and_ties_go_to_the_first_row_with_nulls_last(spark
     frame = local_frame(spark, rows * 2, "key string, name string, size int, loaded timestamp").repartition(3)
     assert_rows(dedup.dedup_latest(frame, ["key"], "loaded"), [rows[3], rows[5]])
     assert_rows(dedup.dedup_first(frame, ["key"]), [rows[0], rows[5]])
+    aggregated = frame.groupBy("key").agg(dedup.latest_row(["name", "size"], "loaded").alias("row"))
+    assert_rows(aggregated.select("key", "row.name", "row.size"), [rows[3][:3], rows[5][:3]])
 
 
 @pytest.mark.parametrize("salt", [None, joins.Salt("id"), joins.Salt()], ids=["plain", "by column", "by task"])

@@ -40,6 +40,11 @@ def test_spark_may_split_a_hot_key_although_both_neighbours_of_the_join_group_by
         assert "skew=true" in plan_of(totals)
 
 
+def test_copies_of_an_appointment_are_reduced_before_the_shuffle(spark, awkward_folder):
+    appointments = open_bronze(spark, awkward_folder)[t.STG_APPOINTMENTS].where("status = 'completed'")
+    assert re.search(r"hashpartitioning\(appointment_id.*\n.*WindowGroupLimit.*Partial", plan_of(appointments))
+
+
 def test_a_shared_account_is_spread_over_all_tasks(spark):
     bookings = [{"appointment_id": f"A{n}", "patient_id": f"P{min(n, 1000)}"} for n in range(2000)]
     with settings(spark, NOTHING_FITS_IN_MEMORY | {"spark.sql.adaptive.enabled": False}):

@@ -15,7 +15,7 @@ from wardhouse.functions.numbers import flag_range
 from wardhouse.functions.parsing import parse_date, parse_double, parse_money, parse_positive_int, parse_timestamp
 from wardhouse.functions.text import capitalize_name, normalize_code, normalize_email, trim_spaces
 from wardhouse.models.terms import BIRTH_DATE_LAYOUTS, standardize_gender, standardize_status
-from wardhouse.operators.dedup import dedup_latest
+from wardhouse.operators.dedup import dedup_latest, latest_row
 from wardhouse.operators.frames import trim_columns
 from wardhouse.operators.joins import Salt, drop_orphans, lookup
 from wardhouse.sources.csv_files import INGESTED_AT
@@ -84,8 +84,14 @@ def flag_results(results: DataFrame, ranges: DataFrame) -> DataFrame:
 
 
 def stg_patients(patients: DataFrame) -> DataFrame:
-    """One clean row per patient: the one that was loaded last."""
-    return dedup_latest(clean_patients(patients), ["patient_id"], INGESTED_AT)
+    """One clean row per patient: the one that was loaded last.
+
+    It is chosen by an aggregate so that the many queries which need only the ids do not clean the other columns.
+    """
+    cleaned = clean_patients(patients)
+    details = cleaned.drop("patient_id").columns
+    latest = cleaned.groupBy("patient_id").agg(latest_row(details, INGESTED_AT).alias("latest"))
+    return latest.select("patient_id", *[f"latest.{column}" for column in details])
 
 
 def stg_appointments(appointments: DataFrame, known_patients: DataFrame) -> DataFrame:

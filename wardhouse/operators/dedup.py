@@ -1,42 +1,35 @@
 """Choosing one row among several, the same one in every run.
 
-The choice is an aggregate, not a window. Every task reduces the copies it holds before the shuffle, so a key that
-fills a third of the table costs no more than any other, and a query that reads only the keys skips the choice.
+Spark turns a filter on the first row of a window into a limit per key that every task applies before the shuffle.
+So a key that fills a third of the table sends one row per task, and costs no more than any other.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _nulls_last(columns: Sequence[str]) -> Iterator[Column | str]:
-    for column in columns:
-        yield F.isnull(column).alias(f"_lacks_{column}")
-        yield column
+def _first_per_key(rows: DataFrame, keys: Sequence[str], *foremost: Column) -> DataFrame:
+    tie_breakers = [F.asc_nulls_last(column) for column in rows.columns if column not in keys]
+    choice = F.row_number().over(Window.partitionBy(*keys).orderBy(*foremost, *tie_breakers))
+    return rows.withColumn("_choice", choice).where(F.col("_choice") == 1).drop("_choice")
 
 
-def first_row(columns: Sequence[str]) -> Column:
-    """Aggregate to a struct with the `columns` of the row that sorts first on them, nulls last."""
-    return F.min(F.struct(*_nulls_last(columns)))
-
-
-def latest_row(columns: Sequence[str], loaded_at: str) -> Column:
-    """Aggregate to a struct with the `columns` of the row loaded last. Ties are settled as in `first_row`."""
-    return F.min(F.struct((-F.unix_micros(loaded_at)).alias("_staleness"), *_nulls_last(columns)))
-
+def dedup_first(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keep the row of each key that sorts first on the other columns, left to right and nulls last. Null is a key."""
+    return _first_per_key(rows, keys)
 
-def _one_row_per_key(rows: DataFrame, keys: Sequence[str], chosen: Column) -> DataFrame:
-    winners = rows.groupBy(*keys).agg(chosen.alias("_chosen"))
-    return winners.select(*[column if column in keys else f"_chosen.{column}" for column in rows.columns])
 
+def dedup_latest(rows: DataFrame, keys: Sequence[str], loaded_at: str) -> DataFrame:
+    """Keep the row of each key with the latest `loaded_at`, settling ties as `dedup_first` does."""
+    return _first_per_key(rows, keys, F.desc(loaded_at))
 
-def dedup_first(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keep the row of each key that sorts first on the other columns, from left to right. Null is a key."""
-    return _one_row_per_key(rows, keys, first_row([column for column in rows.columns if column not in keys]))
 
+def latest_row(columns: Sequence[str], loaded_at: str) -> Column:
+    """The choice of `dedup_latest` as an aggregate, which gives a struct with the `columns` of the chosen row.
 
-def dedup_latest(rows: DataFrame, keys: Sequence[str], loaded_at: str) -> DataFrame:
-    """Keep the row of each key with the latest `loaded_at` instant, settling ties as `dedup_first` does."""
-    others = [column for column in rows.columns if column not in keys]
-    return _one_row_per_key(rows, keys, latest_row(others, loaded_at))
+    It is a little slower, but it works in streams and beside other aggregates, and Spark skips it if nobody reads it.
+    """
+    nulls_last = [part for column in columns for part in (F.isnull(column).alias(f"_lacks_{column}"), column)]
+    return F.min(F.struct((-F.unix_micros(loaded_at)).alias("_staleness"), *nulls_last))

@@ -1,8 +1,7 @@
 WITH versions (table_name, row_key, _ingested_at, choice, known) AS (
     SELECT 'patients', patient_id, _ingested_at, choice, true FROM clean_patients
-    UNION ALL SELECT 'appointments', appointment_id, _ingested_at, choice, patient_id IN (
-        SELECT patient_id FROM stg_patients
-    )
+    UNION ALL
+    SELECT 'appointments', appointment_id, _ingested_at, choice, patient_id IN (SELECT patient_id FROM stg_patients)
     FROM clean_appointments
 )
 SELECT
