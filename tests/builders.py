@@ -1,7 +1,6 @@
 """Building small inputs, and changing session settings for the length of a test."""
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -50,16 +49,3 @@ def evaluate(spark: SparkSession, function: Callable[..., Column], inputs: Itera
     # After a shuffle the function runs as generated code, as it does in jobs, and is not folded while planning.
     results = frame.repartition(1).select("number", function(*map(F.col, frame.columns[1:])))
     return [result for _, result in sorted(tuples(results), key=lambda row: row[0])]
-
-
-@contextmanager
-def settings(spark: SparkSession, changed: dict[str, object]) -> Iterator[None]:
-    """Session settings that hold inside a `with` block."""
-    earlier = {key: spark.conf.get(key) for key in changed}
-    for key, value in changed.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in earlier.items():
-            spark.conf.set(key, value)

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.brute_force import edit_distance, trimmed_by_hand
-from tests.builders import load_time, settings
+from tests.builders import load_time
 from tests.comparison import assert_rows, tuples
 from wardhouse.operators import dedup, frames, joins, ranking, sequences, temporal
 from wardhouse.operators.frames import local_frame
@@ -19,6 +19,7 @@ from wardhouse.operators.graph import connected_components
 from wardhouse.operators.outliers import trim_outliers
 from wardhouse.operators.similarity import similar_texts
 from wardhouse.operators.statistics import distribution, exact_percentile, frequent_values
+from wardhouse.session import settings
 
 KEYS = ["hot"] * 6 + ["a", "b", "", None]
 

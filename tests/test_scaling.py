@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.builders import clinic, settings
+from tests.builders import clinic
 from tests.comparison import assert_matches_sql, tuples
 from wardhouse.models import history
 from wardhouse.models import queries as models
@@ -17,6 +17,7 @@ from wardhouse.plain_sql import statement
 from wardhouse.quality import queries as quality
 from wardhouse.reports import engagement, labs, revenue, scheduling, standing
 from wardhouse.reports import queries as reports
+from wardhouse.session import settings
 
 NOTHING_FITS_IN_MEMORY = {"spark.sql.autoBroadcastJoinThreshold": -1}
 EVERY_HOT_KEY_COUNTS = {

@@ -13,12 +13,12 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.builders import load_time, settings
+from tests.builders import load_time
 from tests.comparison import assert_rows, tuples
 from tests.example import write_files
 from wardhouse.operators.frames import local_frame
 from wardhouse.plans.maintenance import compact, unused_folders
-from wardhouse.session import run_for_each
+from wardhouse.session import run_for_each, settings
 from wardhouse.sources.csv_files import LINEAGE, UnreadableFiles, export_csv, read_export, read_raw_csv
 from wardhouse.sources.scratch import SHARED_FOLDER_SETTING, materialize, scratch_folder, scratch_scope
 from wardhouse.sources.views import register_views

@@ -1,7 +1,7 @@
 """Helpers for naming and combining columns."""
 
 import operator
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import reduce
 
 from pyspark.sql import Column
@@ -29,3 +29,8 @@ def first_match(cases: Iterable[tuple[Column, object]], default: object = None)
     """The value paired with the first condition that holds, or `default` if none does."""
     (condition, value), *others = cases
     return reduce(lambda chain, case: chain.when(*case), others, F.when(condition, value)).otherwise(default)
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body(value)` with `value` computed once per row. Spark would compute it anew for each element of an array."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -8,7 +8,7 @@ expected to be hot also salt it.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardhouse.functions.columns import all_present
@@ -78,6 +78,21 @@ def lookup(
     return rows.join(table.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
+def attach_totals(
+    rows: DataFrame, keys: Sequence[str], *totals: Column, spread_by: str, having: Column | None = None
+) -> DataFrame:
+    """Add to each row the aggregates `totals` of its group, as a window would, but without a task per group.
+
+    The rows of a group are spread by their values of `spread_by`. The aggregate notes where they went, and its
+    result follows them to just those places. Null is a key. Groups for which `having` does not hold are left out.
+    """
+    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), _SALTS).cast("short"))
+    groups = salted.groupBy(*keys).agg(*totals, F.collect_set("_salt").alias("_salt"))
+    groups = groups if having is None else groups.where(having)
+    followers = groups.withColumn("_salt", F.explode("_salt"))
+    return lookup(salted, followers, [*keys, "_salt"], "inner", match_nulls=True).drop("_salt")
+
+
 def drop_orphans(children: DataFrame, parents: DataFrame, key: str, salt: Salt | None = None) -> DataFrame:
     """The children whose key is among the parents'. A null key has no parent."""
     return lookup(children, parents.select(key), [key], "left_semi", salt=salt)

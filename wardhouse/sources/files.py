@@ -37,6 +37,10 @@ class Folder:
     def _resolve(self, relative: str):
         return self._path_class(f"{self.path}/{relative}")
 
+    def uri(self) -> str:
+        """The folder's full address, with the scheme of its file system."""
+        return self._fs.makeQualified(self._resolve("")).toUri().toASCIIString()
+
     def exists(self, relative: str = "") -> bool:
         """Whether there is a file or folder at the path."""
         return self._fs.exists(self._resolve(relative))
