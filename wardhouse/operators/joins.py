@@ -5,6 +5,7 @@ Beyond that the join shuffles. Adaptive execution then splits the largest partit
 expected to be hot also salt it.
 """
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -33,9 +34,17 @@ class Salt:
     keys_like: DataFrame | None = None
 
 
+def _bytes_in(size: str) -> float:
+    """The number of bytes in a size as Spark writes it, such as `256k` or `1.5 MiB`."""
+    number, unit = re.match(r"(-?[\d.]+(?:e\+\d+)?) ?([kmgtpe]?)", size.lower()).groups()
+    return float(number) * 1024 ** " kmgtpe".index(unit or " ")
+
+
 def _fits_broadcast(table: DataFrame) -> bool:
-    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
+    spark = table.sparkSession
+    plan = spark.sql("EXPLAIN COST SELECT * FROM {table}", table=table).first()[0]
+    estimate = plan.partition("sizeInBytes=")[2][:40]
+    return _bytes_in(estimate) <= _bytes_in(spark.conf.get("spark.sql.autoBroadcastJoinThreshold"))
 
 
 def _salted(rows: DataFrame, table: DataFrame, keys: Sequence[str], salt: Salt) -> tuple[DataFrame, DataFrame]:
