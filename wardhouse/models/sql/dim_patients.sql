@@ -1,17 +1,17 @@
 SELECT
-    person.*,
+    patient_id,
+    first_name,
+    last_name,
+    gender,
+    state,
+    2026 - year(date_of_birth) AS age,
+    CASE WHEN age < 30 THEN '18-29' WHEN age < 45 THEN '30-44' WHEN age < 60 THEN '45-59' ELSE '60+' END AS age_group,
+    signup_at,
     count(booking.patient_id) AS total_appointments,
-    count(nullif(booking.status = 'completed', false)) AS completed_appointments,
-    min(booking.scheduled_at) AS first_appointment_at,
-    max(booking.scheduled_at) AS last_appointment_at,
-    sum(coalesce(booking.earned, 0)) AS lifetime_revenue_usd
-FROM (
-    SELECT
-        * EXCLUDE (date_of_birth, email, signup_at, _ingested_at),
-        2026 - year(date_of_birth) AS age,
-        if(age < 30, '18-29', if(age < 45, '30-44', if(age < 60, '45-59', '60+'))) AS age_group,
-        signup_at
-    FROM stg_patients
-) person
-LEFT JOIN appointment_facts booking ON booking.patient_id = person.patient_id
-GROUP BY ALL
+    count(*) FILTER (WHERE status = 'completed') AS completed_appointments,
+    min(scheduled_at) AS first_appointment_at,
+    max(scheduled_at) AS last_appointment_at,
+    coalesce(sum(earned), 0) AS lifetime_revenue_usd
+FROM stg_patients
+LEFT JOIN appointment_facts booking USING (patient_id)
+GROUP BY patient_id, first_name, last_name, gender, state, date_of_birth, signup_at

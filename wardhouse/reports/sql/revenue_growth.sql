@@ -1,10 +1,7 @@
-WITH numbered AS (
-    SELECT month, revenue_usd, row_number() OVER (ORDER BY month NULLS LAST) AS place FROM agg_monthly_appointments
-)
 SELECT
-    later.month,
-    later.revenue_usd,
-    earlier.revenue_usd AS prev_month_revenue,
-    round((later.revenue_usd - earlier.revenue_usd) * 100000 / nullif(earlier.revenue_usd * 100, 0)) / 10 AS growth_pct
-FROM numbered later
-LEFT JOIN numbered earlier ON earlier.place = later.place - 1
+    month,
+    revenue_usd,
+    lag(revenue_usd) OVER (ORDER BY month NULLS LAST) AS prev_month_revenue,
+    -- In whole cents and scaled before the division, a true half is exact and rounds away from zero.
+    round((revenue_usd - prev_month_revenue) * 100000 / nullif(prev_month_revenue * 100, 0)) / 10 AS growth_pct
+FROM agg_monthly_appointments
