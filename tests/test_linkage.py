@@ -28,11 +28,13 @@ def invent_registrations(people: int) -> list[dict]:
         }
         if number % 5 and number % 3 == 0:
             person["date_of_birth"] = "1900-01-01"
+        year, month, day = person["date_of_birth"].split("-")
         changes = [
             {"first_name": person["first_name"][:-1]},
             {"last_name": chance.choice(last_names)},
             {"last_name": "x" + person["last_name"], "email": None},
             {"date_of_birth": None},
+            {"date_of_birth": f"{year}-{day}-{month}", "email": person["email"][1:]},
             {"state": "ZZ", "email": f"{word()}@example.test"},
         ]
         versions = [{}, *chance.sample(changes, 2)] if number % 5 == 0 else [{}]
@@ -52,6 +54,16 @@ def test_registrations_of_one_person_are_found_and_merged(spark):
         typo | {"patient_id": "typo-1", "state": "BB", "load": 2},
         typo | {"patient_id": "typo-2", "state": None, "email": None, "load": 3},
     ]
+    # The first of these namesakes is a stranger to the other two, who share no block that it is not in.
+    namesake = {"first_name": "Odile", "last_name": "Vasterling", "state": "CC"}
+    swapped = {"first_name": "Bram", "last_name": "Okonedo"}
+    rows += [
+        namesake | {"patient_id": "another-0", "date_of_birth": "1951-11-23", "email": "someone@else.test"},
+        namesake | {"patient_id": "pair-0", "date_of_birth": "1984-02-17", "email": "odile.v@example.test"},
+        namesake | {"patient_id": "pair-1", "date_of_birth": None, "email": "odilev@example.test"},
+        swapped | {"patient_id": "swap-0", "date_of_birth": "1980-03-04", "email": "bram.o@example.test"},
+        swapped | {"patient_id": "swap-1", "date_of_birth": "1980-04-03", "email": "bramo@example.test", "state": "AA"},
+    ]
     linked = {row.patient_id: row for row in patient_record_linkage(clinic(spark, patients=rows)).collect()}
     assert len(linked) == len(rows)
 
@@ -60,6 +72,7 @@ def test_registrations_of_one_person_are_found_and_merged(spark):
     assert right / pairs_within(row.person_id for row in linked.values()) >= 0.98
     assert right / pairs_within(truth.values()) >= 0.9
 
+    assert [linked[own].person_id for own in ("another-0", "pair-1", "swap-1")] == ["another-0", "pair-0", "swap-0"]
     best = linked["typo-2"]
     assert (best.person_id, best.person_size) == ("typo-0", 3)
     assert (best.first_name, best.email, best.state) == ("Adelheid", "aq@example.test", "BB")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import clinic
 from tests.comparison import assert_matches_sql, tuples
+from wardhouse.identity.matching import duplicate_patient_candidates
 from wardhouse.models import history
 from wardhouse.models import queries as models
 from wardhouse.models import tables as t
@@ -102,3 +103,12 @@ def test_a_report_reads_only_the_tables_and_columns_that_it_needs(spark, awkward
     tables = open_bronze(spark, awkward_folder)
     assert "first_name" not in plan_of(standing.provider_no_show_rate(tables))
     assert "appointment_id" not in plan_of(standing.abnormal_by_test_and_age(tables))
+
+
+def test_the_pairs_of_thousands_of_namesakes_come_once_each_and_from_all_tasks(spark):
+    pairs = duplicate_patient_candidates(clinic(spark, patients=[{"patient_id": f"{n:04}"} for n in range(3000)]))
+    per_task = [count for _, count in tuples(pairs.groupBy(F.spark_partition_id()).count())]
+    assert sum(per_task) == 3000 * 2999 // 2
+    assert len(per_task) == 8 and max(per_task) < sum(per_task) / 4
+    ordered = pairs.where("patient_id_a < patient_id_b").select(F.concat("patient_id_a", "patient_id_b").cast("int"))
+    assert ordered.distinct().count() == sum(per_task)

@@ -15,16 +15,17 @@ from pyspark.sql import functions as F
 from wardhouse.functions.columns import all_present
 from wardhouse.identity.matching import identity_records, with_bearers, with_person, without_placeholder_emails
 from wardhouse.operators.frames import union_all
-from wardhouse.operators.graph import link_by_shared_values
-from wardhouse.operators.joins import lookup
+from wardhouse.operators.joins import Salt, attach_totals, lookup
+from wardhouse.operators.pairs import expand_pairs
 from wardhouse.operators.similarity import similar_texts
 from wardhouse.sources.csv_files import INGESTED_AT
 from wardhouse.sources.scratch import materialize
 from wardhouse.sources.warehouse import Tables
 
-# The fields that are compared, each with the most edits at which two values count as near.
-NEAR_WITHIN = {"first_name": 2, "last_name": 2, "date_of_birth": 1, "email": 2, "state": 0}
-FIELDS = list(NEAR_WITHIN)
+FIELDS = ["first_name", "last_name", "date_of_birth", "email", "state"]
+
+# The most edits at which two texts count as near.
+_NEAR_WITHIN = {"first_name": 2, "last_name": 2, "email": 2, "state": 0}
 
 # Agreeing on a common value, such as a placeholder birth date, says far less than agreeing on any other.
 EQUAL, EQUAL_BUT_COMMON, NEAR, DIFFERENT, MISSING = range(5)
@@ -32,18 +33,19 @@ _COMMON_SHARE = 0.005
 _COMMON_HOLDERS = 10
 
 # Records that agree on all columns of one of these blocks are worth comparing. Between them, the blocks allow for a
-# new name, a move, and a birth date that is missing or has one part wrong.
+# new name, a move, and a birth date that is missing or has one part wrong. `birth` is the date with its day and month
+# in rising order, so it also allows for swapping those.
 _BLOCKS = (
     ("email", "first_name"),
     ("email", "last_name"),
-    ("email", "date_of_birth"),
-    ("full_name", "date_of_birth"),
+    ("email", "birth"),
+    ("full_name", "birth"),
     ("full_name", "birth_year", "birth_month"),
     ("full_name", "birth_year", "birth_day"),
     ("full_name", "birth_month", "birth_day"),
     ("full_name", "state"),
-    ("first_name", "date_of_birth", "state"),
-    ("last_name", "date_of_birth", "state"),
+    ("first_name", "birth", "state"),
+    ("last_name", "birth", "state"),
 )
 
 # A weak prior on the first four outcomes within one person, as counts of imagined pairs.
@@ -64,44 +66,78 @@ class LinkageModel:
         return 1 / (1 + F.exp(-sum(evidence, F.lit(self.prior))))
 
 
+def _date_parts(text: Column) -> list[Column]:
+    return [part(text.cast("date")) for part in (F.year, F.month, F.day)]
+
+
+def _either_way_round(text: Column) -> Column:
+    year, month, day = _date_parts(text)
+    return year * 10_000 + F.least(month, day) * 100 + F.greatest(month, day)
+
+
+def _are_near(name: str, a: Column, b: Column) -> Column:
+    """Whether two unequal values are near. Dates are if one part differs, or if day and month are swapped."""
+    if name in _NEAR_WITHIN:
+        return F.levenshtein(a, b, _NEAR_WITHIN[name]) > 0
+    equal_parts = sum((own == other).cast("int") for own, other in zip(_date_parts(a), _date_parts(b), strict=True))
+    return (equal_parts == 2) | (_either_way_round(a) == _either_way_round(b))
+
+
 def _outcomes(common: Mapping[str, list[str]]) -> list[Column]:
-    """How each field compares between the structs `record_a` and `record_b`."""
+    """How each field compares between the records `a` and `b`."""
 
     def outcome(name: str) -> Column:
-        a, b = F.col("record_a")[name], F.col("record_b")[name]
+        a, b = F.col("a")[name], F.col("b")[name]
         return (
             F.when(~all_present(a, b), MISSING)
             .when(a == b, F.when(a.isin(common[name]), EQUAL_BUT_COMMON).otherwise(EQUAL))
-            .when(F.levenshtein(a, b, NEAR_WITHIN[name]) > 0, NEAR)
+            .when(_are_near(name, a, b), NEAR)
             .otherwise(DIFFERENT)
         )
 
     return [outcome(name).alias(name) for name in FIELDS]
 
 
-def _sharing_a_block(records: DataFrame) -> DataFrame:
-    """Each record with the first of every block it is in. Matches are merged by chains, so one link each is enough."""
-    born = F.col("date_of_birth").cast("date")
-    dated = records.withColumns({"birth_year": F.year(born), "birth_month": F.month(born), "birth_day": F.day(born)})
+def _with_blocks(records: DataFrame) -> DataFrame:
+    """Add each record's `birth`, its key in each of the `blocks`, and the id of the `first_equal` record."""
+    born = F.col("date_of_birth")
+    parts = dict(zip(["birth_year", "birth_month", "birth_day"], _date_parts(born), strict=True))
     blocks = [F.when(all_present(*block), F.xxhash64(F.lit(number), *block)) for number, block in enumerate(_BLOCKS)]
-    memberships = dated.select("patient_id", F.explode(F.array(*blocks)).alias("block"))
-    return link_by_shared_values(memberships, "patient_id", ["block"])
-
+    compared = records.select("patient_id", "full_name", *FIELDS)
+    return (
+        attach_totals(compared, FIELDS, F.min("patient_id").alias("first_equal"), spread_by="patient_id")
+        .withColumns(parts | {"birth": _either_way_round(born)})
+        .withColumn("blocks", F.array(*blocks))
+    )
 
-def _misspelt(records: DataFrame) -> DataFrame:
-    """The first bearers of any two full names that are nearly the same and share a birth date."""
-    spelling = ["date_of_birth", "full_name"]
-    firsts = records.where(all_present(*spelling)).groupBy(*spelling).agg(F.min("patient_id").alias("patient_id"))
-    return with_bearers(similar_texts(firsts, ["date_of_birth"], "full_name", max_edits=2), firsts).select("a", "b")
 
+def _candidates(blocked: DataFrame) -> DataFrame:
+    """The pairs of records `a`, `b` worth comparing, each once.
 
-def _candidates(records: DataFrame) -> DataFrame:
-    """The pairs `a`, `b` worth comparing, with both records."""
-    pairs = union_all([_sharing_a_block(records), _misspelt(records)]).distinct()
-    for side in ("a", "b"):
-        details = records.select(F.col("patient_id").alias(side), F.struct(*FIELDS).alias(f"record_{side}"))
-        pairs = lookup(pairs, details, [side], "inner")
-    return pairs
+    These are all pairs of distinct records that share a block, however large it is, or that share a birth date and
+    have nearly the same name. A record that equals an earlier one in every field is compared with that one only.
+    """
+    record = F.struct("patient_id", "blocks", *FIELDS)
+    is_first = F.col("patient_id") == F.col("first_equal")
+    distinct = blocked.where(is_first)
+    in_both = [(F.col("a.blocks")[place], F.col("b.blocks")[place]) for place in range(len(_BLOCKS))]
+    first_shared_block = F.coalesce(*[F.when(own == other, own) for own, other in in_both])
+
+    members = distinct.select(F.explode(F.array_compact("blocks")).alias("group"), record.alias("member"))
+    shared = materialize(members.groupBy("group").count().where("count > 1").select("group"))
+    members = materialize(lookup(members, shared, ["group"], "left_semi", salt=Salt("member")))
+    in_blocks = expand_pairs(shared.select("group", "group").toDF("group_a", "group_b"), members)
+
+    named = distinct.where(all_present("birth", "full_name"))
+    misspelt = with_bearers(similar_texts(named, ["birth"], "full_name", max_edits=2), named, "birth", record)
+    repeated = blocked.where(~is_first & F.exists("blocks", lambda block: block.isNotNull()))
+    return union_all(
+        [
+            in_blocks.where(first_shared_block == F.col("group_a")).select("a", "b"),
+            misspelt.where(first_shared_block.isNull()).select("a", "b"),
+            repeated.select(record.withField("patient_id", F.col("first_equal")).alias("a"), record.alias("b")),
+        ]
+    )
 
 
 def _value_frequencies(records: DataFrame, record_count: int) -> tuple[dict[str, list[str]], np.ndarray]:
@@ -127,7 +163,7 @@ def _chance_to_be_near(records: DataFrame, record_count: int, outcomes: list[Col
     """For each field, how often two unequal values are near, measured on randomly drawn pairs of records."""
     draw, record = F.xxhash64(F.lit("draw"), "patient_id"), F.struct(*FIELDS)
     strangers = records.groupBy(F.pmod(F.xxhash64("patient_id"), record_count // 3 + 1)).agg(
-        F.min_by(record, draw).alias("record_a"), F.max_by(record, draw).alias("record_b")
+        F.min_by(record, draw).alias("a"), F.max_by(record, draw).alias("b")
     )
 
     def near_if_unequal(name: str) -> Column:
@@ -158,7 +194,8 @@ def score_candidates(records: DataFrame) -> DataFrame:
     unequal, near = 1 - equal.sum(axis=1), _chance_to_be_near(records, size, outcomes)
     by_chance = np.column_stack([equal, unequal * near, unequal * (1 - near)])
 
-    candidates = materialize(_candidates(records).select("a", "b", *outcomes))
+    ids = [F.col(side)["patient_id"].alias(side) for side in ("a", "b")]
+    candidates = materialize(_candidates(materialize(_with_blocks(records))).select(*ids, *outcomes))
     patterns = {tuple(pattern): count for *pattern, count in candidates.groupBy(*FIELDS).count().collect()}
     model = fit_linkage_model(patterns, by_chance, size * (size - 1) // 2)
     return candidates.select("a", "b", model.probability().alias("match_probability"))

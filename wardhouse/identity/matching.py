@@ -1,6 +1,6 @@
 """Matching patient records by fixed rules."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardhouse.functions.columns import all_present
@@ -8,7 +8,8 @@ from wardhouse.functions.text import empty_to_null
 from wardhouse.models import tables as t
 from wardhouse.operators.frames import union_all
 from wardhouse.operators.graph import connected_components, link_by_shared_values
-from wardhouse.operators.joins import Salt, lookup, mark_known
+from wardhouse.operators.joins import Salt, mark_known
+from wardhouse.operators.pairs import expand_pairs
 from wardhouse.operators.similarity import similar_texts
 from wardhouse.sources.scratch import materialize
 from wardhouse.sources.warehouse import Tables
@@ -44,18 +45,21 @@ def with_person(records: DataFrame, links: DataFrame) -> DataFrame:
     )
 
 
-def with_bearers(name_pairs: DataFrame, patients: DataFrame) -> DataFrame:
-    """Expand full names `text_a`, `text_b` of one birth date to the ids `a`, `b` of the patients who bear them."""
-    for side in ("a", "b"):
-        bearers = patients.withColumnsRenamed({"patient_id": side, "full_name": f"text_{side}"})
-        name_pairs = lookup(name_pairs, bearers, ["date_of_birth", f"text_{side}"], "inner")
-    return name_pairs
+def with_bearers(name_pairs: DataFrame, patients: DataFrame, birth: str, member: Column) -> DataFrame:
+    """Expand full names `text_a`, `text_b` of one `birth` to the `member` columns `a`, `b` of those who bear them."""
+
+    def spelling(name: str) -> Column:
+        return F.struct(birth, F.col(name).alias("name"))
+
+    links = name_pairs.withColumns({"group_a": spelling("text_a"), "group_b": spelling("text_b")})
+    return expand_pairs(links, patients.select(spelling("full_name").alias("group"), member.alias("member")))
 
 
 def duplicate_patient_candidates(tables: Tables, max_edits: int = 2) -> DataFrame:
     """The pairs of patients with the same birth date whose full names are at most `max_edits` apart.
 
-    Names are matched once per distinct spelling. Only then are the matches expanded to the patients who bear them.
+    Names are matched once per distinct spelling. Only then are the matches expanded to the patients who bear them, in
+    tiles, so that the pairs of thousands of namesakes are shared by all tasks.
     """
     block = ["date_of_birth", "full_name"]
     patients = materialize(identity_records(tables).where(all_present(*block)).select("patient_id", *block))
@@ -67,8 +71,7 @@ def duplicate_patient_candidates(tables: Tables, max_edits: int = 2) -> DataFram
         .withColumn("edits", F.lit(0))
     )
     names = union_all([namesakes, similar_texts(patients, ["date_of_birth"], "full_name", max_edits)])
-    pairs = with_bearers(names, patients)
-    return pairs.where((F.col("edits") > 0) | (F.col("a") < F.col("b"))).select(
+    return with_bearers(names, patients, "date_of_birth", F.col("patient_id")).select(
         F.least("a", "b").alias("patient_id_a"), F.greatest("a", "b").alias("patient_id_b"), "date_of_birth", "edits"
     )
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardhouse.functions.columns import all_present
-from wardhouse.operators.joins import Salt, lookup
+from wardhouse.operators.joins import Salt, attach_totals, lookup
 from wardhouse.sources.scratch import materialize
 
 
@@ -15,9 +15,9 @@ def link_by_shared_values(rows: DataFrame, node: str, columns: Sequence[str]) ->
 
     Each node is linked to the first of its group. That connects the group with one link per node, not one per pair.
     """
-    complete = rows.where(all_present(*columns))
-    firsts = complete.groupBy(*columns).agg(F.min(node).alias("a"), F.count("*").alias("_members"))
-    linked = lookup(complete, firsts.where(F.col("_members") > 1), columns, "inner", salt=Salt(node))
+    complete = rows.where(all_present(*columns)).select(node, *columns)
+    totals = F.min(node).alias("a"), F.count("*").alias("_members")
+    linked = attach_totals(complete, columns, *totals, spread_by=node, having=F.col("_members") > 1)
     return linked.select("a", F.col(node).alias("b")).where(F.col("a") != F.col("b"))
 
 
@@ -36,8 +36,8 @@ def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
     return offers.groupBy("node").agg(F.min("best")["holder"].alias("leader"))
 
 
-def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
-    followed = lookup(rows, leaders.select(F.col("node").alias(column), F.col("leader").alias("_next")), [column])
+def _follow(rows: DataFrame, column: str, leaders: DataFrame, salt: Salt) -> DataFrame:
+    followed = lookup(rows, leaders.toDF(column, "_next"), [column], salt=salt)
     return followed.withColumn(column, F.coalesce("_next", column)).drop("_next")
 
 
@@ -51,13 +51,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     links = materialize(_simplified(links))
     passes = [materialize(_choose_leaders(links, seed=0))]
     while True:
-        links = materialize(_simplified(_follow(_follow(links, "a", passes[-1]), "b", passes[-1])))
+        halfway = _follow(links, "a", passes[-1], Salt("b"))
+        links = materialize(_simplified(_follow(halfway, "b", passes[-1], Salt(keys_like=links))))
         if links.isEmpty():
             break
         passes.append(materialize(_choose_leaders(links, seed=len(passes))))
 
     final = passes.pop()
     for earlier in reversed(passes):
-        final = _follow(earlier, "leader", final)
-    components = final.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("size"))
-    return lookup(final, components, ["leader"], "inner").drop("leader")
+        final = _follow(earlier, "leader", final, Salt("node"))
+    totals = F.min("node").alias("component"), F.count("*").alias("size")
+    return attach_totals(final, ["leader"], *totals, spread_by="node").drop("leader")
