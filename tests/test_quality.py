@@ -4,7 +4,7 @@ from datetime import date
 
 from wardhouse.models import tables as t
 from wardhouse.operators.frames import local_frame
-from wardhouse.quality.rules import CLINIC_RULES, evaluate_rules
+from wardhouse.quality.rules import CLINIC_RULES, count_failures, evaluate_rules
 
 
 def test_every_rule_counts_its_own_kind_of_failure(spark):
@@ -42,3 +42,8 @@ def test_every_rule_counts_its_own_kind_of_failure(spark):
     }
     assert not report.passed
     assert report.failures == {rule: more_than_one.get(rule.name, 1) for rule in CLINIC_RULES}
+
+
+def test_all_rules_take_one_scan_of_each_table_and_no_join(built):
+    plan = count_failures(built.snapshot(), CLINIC_RULES)._jdf.queryExecution().executedPlan().toString()
+    assert (plan.count("FileScan"), plan.count("Exchange"), plan.count("Join")) == (6, 2, 0)

@@ -30,10 +30,12 @@ def check_accepted_values(rows: DataFrame, column: str, values: Sequence[str]) -
     return _occurrences(rows.where(~F.col(column).isin(*values)), column)
 
 
-def check_relationship(children: DataFrame, column: str, parents: DataFrame, parent_column: str) -> DataFrame:
+def check_relationship(
+    children: DataFrame, column: str, parents: DataFrame, parent_column: str, salt: Salt | None = None
+) -> DataFrame:
     """The rows that point to a parent which does not exist."""
     parent_keys = parents.select(F.col(parent_column).alias(column))
-    return find_orphans(children.where(F.isnotnull(column)), parent_keys, column, Salt())
+    return find_orphans(children.where(F.isnotnull(column)), parent_keys, column, salt or Salt())
 
 
 def check_non_negative(rows: DataFrame, column: str) -> DataFrame:

@@ -1,7 +1,5 @@
 """Every check and audit, straight from a folder of bronze tables."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from wardhouse.models.catalog import open_bronze, store_models
@@ -9,13 +7,11 @@ from wardhouse.quality import audits, ledger, monitoring, violations
 from wardhouse.quality.rules import evaluate_rules
 from wardhouse.sources.warehouse import Warehouse
 
-log = logging.getLogger(__name__)
-
 
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """The failures of every rule on all six models. The overall verdict is logged."""
     report = evaluate_rules(store_models(spark, open_bronze(spark, folder)).snapshot())
-    log.info("Data quality: %s", "passed" if report.passed else f"failed {len(report.broken)} rules")
+    report.log_verdict()
     return report.to_frame(spark)
 
 

@@ -1,18 +1,39 @@
-"""Quality rules as plain data, the clinic's own rules, and their evaluation."""
+"""Quality rules as plain data, the clinic's own rules, and their evaluation.
 
+A rule says which rows are evidence, and under which value. One scan of each table gathers the evidence for all its
+rules, one aggregate counts it by rule and value, and the rule then says how many failures each value makes. There is
+no join, and the rows of a hot key are counted before the shuffle.
+"""
+
+import logging
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from typing import ClassVar
+from typing import ClassVar, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from wardhouse.functions.columns import first_match
 from wardhouse.models import tables as t
 from wardhouse.models import terms
-from wardhouse.operators.frames import local_frame, union_all, union_labelled
-from wardhouse.quality import checks
+from wardhouse.operators.frames import local_frame, union_all
 from wardhouse.sources.warehouse import Table, Tables
 
+log = logging.getLogger(__name__)
+
+
+class Evidence(NamedTuple):
+    """The rows of a table that meet a condition, counted by a column's values or all together.
+
+    Evidence that `excuses` clears every other row of the same value.
+    """
+
+    table: Table
+    condition: Column
+    column: str | None = None
+    excuses: bool = False
+
 
 class Rule(ABC):
     """Something that must hold for tables to be trusted."""
@@ -25,8 +46,12 @@ class Rule(ABC):
         """The tables that count as failed if the rule is broken."""
 
     @abstractmethod
-    def violations(self, tables: Tables) -> DataFrame:
-        """One row per failure."""
+    def evidence(self) -> list[Evidence]:
+        """The rows that the rule has to look at."""
+
+    def failures(self, rows: Column) -> Column:
+        """How many failures a value makes that is the evidence of so many rows."""
+        return rows
 
 
 @dataclass(frozen=True)
@@ -51,8 +76,11 @@ class Unique(ColumnRule):
 
     check = "unique"
 
-    def violations(self, tables: Tables) -> DataFrame:
-        return checks.check_unique(tables[self.table], self.column)
+    def evidence(self) -> list[Evidence]:
+        return [Evidence(self.table, F.isnotnull(self.column), self.column)]
+
+    def failures(self, rows: Column) -> Column:
+        return (rows > 1).cast("long")
 
 
 class NotNull(ColumnRule):
@@ -60,8 +88,8 @@ class NotNull(ColumnRule):
 
     check = "not_null"
 
-    def violations(self, tables: Tables) -> DataFrame:
-        return checks.check_not_null(tables[self.table], self.column)
+    def evidence(self) -> list[Evidence]:
+        return [Evidence(self.table, F.isnull(self.column))]
 
 
 class NonNegative(ColumnRule):
@@ -69,8 +97,8 @@ class NonNegative(ColumnRule):
 
     check = "non_negative"
 
-    def violations(self, tables: Tables) -> DataFrame:
-        return checks.check_non_negative(tables[self.table], self.column)
+    def evidence(self) -> list[Evidence]:
+        return [Evidence(self.table, F.col(self.column) < 0)]
 
 
 @dataclass(frozen=True)
@@ -80,8 +108,11 @@ class AcceptedValues(ColumnRule):
     check = "accepted_values"
     values: tuple[str, ...]
 
-    def violations(self, tables: Tables) -> DataFrame:
-        return checks.check_accepted_values(tables[self.table], self.column, self.values)
+    def evidence(self) -> list[Evidence]:
+        return [Evidence(self.table, ~F.col(self.column).isin(*self.values), self.column)]
+
+    def failures(self, rows: Column) -> Column:
+        return F.lit(1)
 
 
 @dataclass(frozen=True)
@@ -92,8 +123,9 @@ class Relationship(ColumnRule):
     parent: Table
     parent_column: str
 
-    def violations(self, tables: Tables) -> DataFrame:
-        return checks.check_relationship(tables[self.table], self.column, tables[self.parent], self.parent_column)
+    def evidence(self) -> list[Evidence]:
+        parents = Evidence(self.parent, F.isnotnull(self.parent_column), self.parent_column, excuses=True)
+        return [Evidence(self.table, F.isnotnull(self.column), self.column), parents]
 
 
 @dataclass(frozen=True)
@@ -109,8 +141,8 @@ class Between(Rule):
     def guarded(self) -> tuple[Table, ...]:
         return tuple(table for table, _ in self.columns)
 
-    def violations(self, tables: Tables) -> DataFrame:
-        return union_all(checks.check_between(tables[table], name, self.low, self.high) for table, name in self.columns)
+    def evidence(self) -> list[Evidence]:
+        return [Evidence(table, ~F.col(name).between(self.low, self.high)) for table, name in self.columns]
 
 
 RATES_ARE_PERCENTAGES = Between(
@@ -168,20 +200,35 @@ class QualityReport:
         """The overall verdict."""
         return not self.broken
 
+    def log_verdict(self) -> None:
+        """Log the overall verdict; a failing one as an error."""
+        if self.passed:
+            log.info("Data quality passed all %d rules", len(self.failures))
+        else:
+            log.error("Data quality failed: %s", ", ".join(rule.name for rule in self.broken))
+
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """One row per rule."""
         rows = [(rule.name, count, rule_status(count)) for rule, count in self.failures.items()]
         return local_frame(spark, rows, "rule_name string, failures long, status string")
 
 
-def evaluate_rules(tables: Tables, rules: Sequence[Rule] = CLINIC_RULES) -> QualityReport:
-    """Count the failures of all rules in one query.
+def count_failures(tables: Tables, rules: Sequence[Rule]) -> DataFrame:
+    """The `failures` of each `rule`, by its place in the list, that has any evidence. Each table is scanned once."""
+    entries: dict[Table, list[Column]] = {}
+    for number, rule in enumerate(rules):
+        for table, condition, column, excuses in rule.evidence():
+            value = (F.col(column) if column else F.lit(None)).cast("string").alias("value")
+            entry = F.struct(F.lit(number).alias("rule"), value, F.lit(excuses).alias("excuses"))
+            entries.setdefault(table, []).append(F.when(condition, entry))
+    evidence = union_all(tables[table].select(F.inline(F.array(*own))) for table, own in entries.items())
+    values = evidence.where(F.isnotnull("rule")).groupBy("rule", "value")
+    counted = values.agg(F.count("*").alias("rows"), F.bool_or("excuses").alias("excused")).where("NOT excused")
+    failures = first_match((F.col("rule") == number, rule.failures(F.col("rows"))) for number, rule in enumerate(rules))
+    return counted.groupBy("rule").agg(F.sum(failures).alias("failures"))
 
-    It is meant for stored tables: each rule then reads just its own column, and Parquet's statistics let most rules
-    skip the row groups in which nothing can offend.
-    """
-    if not rules:
-        return QualityReport({})
-    offences = union_labelled("rule", {rule.name: rule.violations(tables).select() for rule in rules})
-    counts = dict(offences.groupBy("rule").count().collect())
-    return QualityReport({rule: counts.get(rule.name, 0) for rule in rules})
+
+def evaluate_rules(tables: Tables, rules: Sequence[Rule] = CLINIC_RULES) -> QualityReport:
+    """Count the failures of all rules in one query."""
+    counts = dict(count_failures(tables, rules).collect()) if rules else {}
+    return QualityReport({rule: counts.get(number, 0) for number, rule in enumerate(rules)})

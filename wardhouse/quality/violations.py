@@ -12,7 +12,8 @@ from wardhouse.functions.dates import month_of
 from wardhouse.models import tables as t
 from wardhouse.models import terms
 from wardhouse.models.silver import clean_appointments
-from wardhouse.operators.frames import union_all, union_labelled
+from wardhouse.operators.frames import trim_columns, union_all, union_labelled
+from wardhouse.operators.joins import Salt
 from wardhouse.quality import checks
 from wardhouse.quality.rules import CLINIC_RULES, RATES_ARE_PERCENTAGES, AcceptedValues, NotNull
 from wardhouse.sources.warehouse import Table, Tables
@@ -52,7 +53,7 @@ def unaccepted_values(tables: Tables) -> DataFrame:
         *[rule for rule in CLINIC_RULES if isinstance(rule, AcceptedValues)],
     ]
     return union_all(
-        rule.violations(tables).select(
+        checks.check_accepted_values(tables[rule.table], rule.column, rule.values).select(
             F.lit(rule.table.name).alias("table_name"),
             F.lit(rule.column).alias("column_name"),
             F.col(rule.column).alias("bad_value"),
@@ -65,13 +66,15 @@ def unaccepted_values(tables: Tables) -> DataFrame:
 def unknown_patients(tables: Tables) -> DataFrame:
     """Raw appointments, silver appointments and silver lab results that name a patient who does not exist."""
 
-    def orphans(table: Table) -> DataFrame:
+    def references(table: Table) -> DataFrame:
         rows = clean_appointments(tables[table]) if table == t.APPOINTMENTS else tables[table]
-        offenders = checks.check_relationship(rows, "patient_id", tables[t.STG_PATIENTS], "patient_id")
-        return offenders.select(_row_key(table), "patient_id")
+        return rows.select(_row_key(table), "patient_id")
 
-    children = (t.APPOINTMENTS, t.STG_APPOINTMENTS, t.STG_LAB_RESULTS)
-    return union_labelled("table_name", {table.name: orphans(table) for table in children})
+    children = {table.name: references(table) for table in (t.APPOINTMENTS, t.STG_APPOINTMENTS, t.STG_LAB_RESULTS)}
+    raw_ids = union_all(tables[table].select("patient_id") for table in (t.APPOINTMENTS, t.LAB_RESULTS))
+    salt = Salt("row_key", keys_like=trim_columns(raw_ids, ["patient_id"]))
+    stacked = union_labelled("table_name", children)
+    return checks.check_relationship(stacked, "patient_id", tables[t.STG_PATIENTS], "patient_id", salt)
 
 
 def negative_amounts(tables: Tables) -> DataFrame:

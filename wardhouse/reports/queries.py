@@ -3,7 +3,7 @@
 Silver and gold are derived within the query, so Spark cleans only the tables and columns that the report needs.
 """
 
-import logging
+import sys
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,8 +12,6 @@ from wardhouse.models.catalog import open_bronze, store_models
 from wardhouse.reports import engagement, labs, revenue, scheduling, standing
 from wardhouse.sources.warehouse import Warehouse
 
-log = logging.getLogger(__name__)
-
 
 def provider_no_show_rate(spark: SparkSession, folder: str) -> DataFrame:
     """Which providers have the highest no-show rate?"""
@@ -46,9 +44,9 @@ def age_group_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def monthly_trend(spark: SparkSession, folder: str) -> DataFrame:
-    """How do appointments and revenue move over the months? Reads the stored gold table and logs a preview."""
+    """How do appointments and revenue move over the months? Reads the stored gold table and shows a preview."""
     gold = store_models(spark, open_bronze(spark, folder), [t.MONTHLY_APPOINTMENTS]).snapshot()
-    log.info("The first months: %s", standing.monthly_preview(gold).collect())
+    print("The first months:", *standing.monthly_preview(gold).collect(), sep="\n", file=sys.stderr)
     return standing.monthly_trend(gold)
 
 
