@@ -16,7 +16,7 @@ from wardhouse.plans.build import build_warehouse
 from wardhouse.plans.ingest import describe_bronze, load_bronze
 from wardhouse.plans.nightly import UnfinishedBuild, load_delivery
 from wardhouse.plans.publish import quarantine_and_publish, quarantine_table
-from wardhouse.sources.csv_files import read_export
+from wardhouse.sources.exports import read_export
 from wardhouse.sources.warehouse import Draft, Warehouse
 
 
@@ -186,3 +186,10 @@ def test_the_command_line_runs_sql_and_exports_reports(spark, built, tmp_path, c
     assert "436.00" in capsys.readouterr().out
     assert main(["report", built.location, "headlines", "--output", f"{tmp_path}/out"]) == 0
     assert tuples(read_export(spark, f"{tmp_path}/out")) == [("436", "January 2024", "16.7")]
+
+
+def test_a_semicolon_export_builds_the_same_warehouse(built, warehouse, tmp_path):
+    files = {f"{entity}.csv": text.replace(",", ";") for entity, text in example.FILES.items()}
+    assert build_warehouse(example.write_files(tmp_path / "raw", files), warehouse, example.AS_OF).succeeded
+    for table, rows in built.snapshot().items():
+        assert_rows(warehouse[table].drop("_ingested_at"), rows.drop("_ingested_at"))

@@ -1,7 +1,9 @@
 """Incremental jobs must end where a full build does, whatever the order of their batches."""
 
 from datetime import date
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -39,7 +41,7 @@ def test_shuffled_and_replayed_batches_add_up_to_a_full_build(spark, warehouse,
     assert all(rows.isEmpty() for rows in changes.values())
     for model in (t.STG_PATIENTS, t.STG_APPOINTMENTS, t.DIM_PATIENTS, t.MONTHLY_APPOINTMENTS):
         assert_rows(warehouse[model], full[model])
-        assert warehouse.snapshot().folders(model) == before.folders(model)
+    assert warehouse.snapshot().used_folders() - before.used_folders() == set(draft.folders(t.HELD_APPOINTMENTS))
 
 
 def test_an_orphan_waits_for_its_patient_and_a_correction_can_send_it_back(warehouse, merge):
@@ -56,8 +58,7 @@ def test_an_orphan_waits_for_its_patient_and_a_correction_can_send_it_back(wareh
 
 def test_a_moved_appointment_rewrites_its_two_months_only(warehouse, merge):
     def june_files():
-        tables = (t.STG_APPOINTMENTS, t.MONTHLY_APPOINTMENTS)
-        return [warehouse.snapshot().read_months(table, [date(2024, 6, 1)]).inputFiles() for table in tables]
+        return warehouse.snapshot().read_months(t.MONTHLY_APPOINTMENTS, [date(2024, 6, 1)]).inputFiles()
 
     merge([{}], [{}, {"appointment_id": "A2", "scheduled_at": "2024-06-05"}], gold=[t.MONTHLY_APPOINTMENTS])
     before = june_files()
@@ -66,6 +67,24 @@ def test_a_moved_appointment_rewrites_its_two_months_only(warehouse, merge):
     assert june_files() == before
 
 
+def test_a_small_batch_that_touches_every_month_writes_few_rows(warehouse, merge):
+    def rows_on_disk() -> int:
+        return sum(pq.read_metadata(file).num_rows for file in Path(warehouse.location).rglob("*.parquet"))
+
+    patients = [{"patient_id": f"P{n}", "signup_at": f"2024-{n % 12 + 1:02}-01"} for n in range(1200)]
+    bookings = [
+        {"appointment_id": f"A{n}", "patient_id": f"P{n % 1200}", "scheduled_at": f"2024-{n % 12 + 1:02}-09"}
+        for n in range(2400)
+    ]
+    merge(patients, bookings, gold=[t.DIM_PATIENTS, t.MONTHLY_APPOINTMENTS])
+    before, later = rows_on_disk(), {"load": 2}
+    moved = [patient | later | {"state": "TX"} for patient in patients[:12]]
+    merge(moved, [booking | later | {"patient_id": "P99", "status": "no_show"} for booking in bookings[:12]])
+    assert before > 6000 and rows_on_disk() - before < 80
+    january = warehouse[t.MONTHLY_APPOINTMENTS].where("month = '2024-01-01'")
+    assert_rows(january, [(date(2024, 1, 1), 200, 199, 0, 1, 0.5, 19900, 101)])
+
+
 def test_a_reassigned_appointment_changes_both_patients_and_a_new_year_changes_all(merge):
     def changed(**batch):
         changes = merge(**batch)[t.DIM_PATIENTS]
@@ -96,11 +115,28 @@ def test_a_nightly_delivery_continues_a_full_build_and_can_be_repeated(built, tm
     }
     files = {f"{entity}/{entity}_night_2.csv": f"{example.header(entity)}\n{line}" for entity, line in lines.items()}
     delivery = example.write_files(tmp_path / "night", files)
-    for new_rows in (1, 0):
-        added = load_delivery(delivery, built, example.AS_OF)
-        assert [rows.count() for rows in added.values()] == [new_rows] * 3
+    for new_rows in ([1, 1, 1], []):
+        report = load_delivery(delivery, built, example.AS_OF)
+        assert report.succeeded and [rows.count() for rows in report.load.loaded.values()] == new_rows
 
     assert built[t.STG_APPOINTMENTS].count() == 7
     rebuilt = ClinicTables(built.__getitem__, example.AS_OF)
     for model in MODELS:
         assert_rows(built[model], rebuilt[model])
+
+
+def test_a_delivery_with_new_ranges_new_columns_and_a_malformed_entity(built, tmp_path):
+    # Made up for the test, the damaged appointment included.
+    files = {
+        "lab_reference_ranges/night_2.csv": "test_name;normal_high\nIron;200\n",
+        "patients/night_2.csv": "patient_id,date_of_birth,phone\nP7,1980-01-01,555\n",
+        "appointments/night_2.csv": f"{example.header('appointments')}\nA9,P1\n",
+    }
+    report = load_delivery(example.write_files(tmp_path / "night", files), built, example.AS_OF)
+    assert report.quality.passed and not report.succeeded and list(report.load.failed) == [t.APPOINTMENTS]
+    assert built[t.APPOINTMENTS].count() == 8
+    assert_rows(built[t.PATIENTS].groupBy("phone").count(), [(None, 6), ("555", 1)])
+    assert built[t.STG_LAB_RESULTS].where("test_name = 'Iron'").first().result_flag == "high"
+    rebuilt = ClinicTables(built.__getitem__, example.AS_OF)
+    for model in MODELS:
+        assert_rows(built[model], rebuilt[model])

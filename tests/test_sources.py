@@ -1,6 +1,7 @@
 """CSV files, scratch space and the warehouse. The damaged files here are made up for the tests."""
 
 import csv
+import gzip
 import io
 import random
 from datetime import date
@@ -19,7 +20,10 @@ from tests.example import write_files
 from wardhouse.operators.frames import local_frame
 from wardhouse.plans.maintenance import compact, unused_folders
 from wardhouse.session import run_for_each, settings
-from wardhouse.sources.csv_files import LINEAGE, UnreadableFiles, export_csv, read_export, read_raw_csv
+from wardhouse.sources.csv_files import LINEAGE, read_raw_csv
+from wardhouse.sources.exports import export_csv, read_export
+from wardhouse.sources.files import Folder
+from wardhouse.sources.layouts import UnreadableFiles
 from wardhouse.sources.scratch import SHARED_FOLDER_SETTING, materialize, scratch_folder, scratch_scope
 from wardhouse.sources.views import register_views
 from wardhouse.sources.warehouse import PublishConflict, Table, Warehouse
@@ -28,22 +32,27 @@ from wardhouse.sources.warehouse import PublishConflict, Table, Warehouse
 TRICKY = ["".join(marks) for size in (1, 2, 3) for marks in product('a ,"\\\n', repeat=size)]
 TRICKY += ["N/A", "null", "#note", "007", "é😀\xa0", "\t"]
 
-WAYS_TO_READ = pytest.mark.parametrize("split_above", [2**30, 0], ids=["whole", "split"])
-
 NOTES = Table("silver", "notes")
 EVENTS = Table("silver", "events", month_column="day")
 JANUARY, FEBRUARY = date(2025, 1, 1), date(2025, 2, 1)
 
 
-@WAYS_TO_READ
-def test_columns_are_matched_by_each_files_own_header(spark, tmp_path, split_above):
+@pytest.fixture(params=[2**27, 7], ids=["whole", "in splits"])
+def any_split_size(spark, request):
+    """Files that one task reads, and files that are cut every few bytes as a huge one is every few megabytes."""
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": request.param}):
+        yield
+
+
+@pytest.mark.usefixtures("any_split_size")
+def test_columns_are_matched_by_each_files_own_header(spark, tmp_path):
     files = {
         "a+b [1] 100%.csv": 'id,unit.price\n\n1," N/A "\n1," N/A "\n2,""\n',
         "deeper/windows.csv": '\N{BYTE ORDER MARK}"unit.price","extra","id"\r\n"x,y",,3\r\n',
         "late header.csv": "\nid\n4",
         "header only.csv": "id,unit.price\n",
     }
-    rows = read_raw_csv(spark, write_files(tmp_path, files), ingested_at=load_time(1), split_above=split_above)
+    rows = read_raw_csv(spark, write_files(tmp_path, files), ingested_at=load_time(1))
     assert rows.columns == ["id", "unit.price", "extra", *LINEAGE]
     first = "a+b [1] 100%.csv"
     expected = [("1", " N/A ", first), ("1", " N/A ", first), ("2", None, first)]
@@ -51,23 +60,44 @@ def test_columns_are_matched_by_each_files_own_header(spark, tmp_path, split_abo
     assert_rows(rows, [(key, price, None, name, load_time(1)) for key, price, name in expected])
 
 
-@WAYS_TO_READ
-def test_quoted_line_breaks_survive_wherever_a_file_is_cut(spark, tmp_path, split_above):
-    chance, values = random.Random(1), [*TRICKY, "line\n" * 300, "windows\r\nbreak", "old\rbreak"]
+@pytest.mark.usefixtures("any_split_size")
+def test_line_endings_stray_quotes_and_delimiters_are_read_alike_at_every_size(spark, tmp_path):
+    files = {
+        "old.csv": 'id,v\r1,a\r2,"b\r\nc"\r',
+        "stray.csv": 'id,v\n3,5" tall\n4,"x\n\ny"\n5,6"\n6,z\n',
+        "windows.csv": 'id,v\r\n7,"a\r\nb"\r\n\r\n',
+        "header.csv": 'id,"no\nte",v\n8,n,w\n',
+        "semicolon.csv": 'v;id\n1,5|2;9\n"a;\n""b""";10\n',
+        "tab.csv": "id\tv\n\t\n11\t;\n",
+    }
+    folder = write_files(tmp_path, files)
+    (tmp_path / "pipe.csv.gz").write_bytes(gzip.compress(b'id|v\n12|"|\n"\n'))
+    values = ["a", "b\r\nc", '5" tall', "x\n\ny", '6"', "z", "a\r\nb", "w", "1,5|2", 'a;\n"b"', ";", "|\n"]
+    expected = [(str(key), "n" if key == 8 else None, value) for key, value in enumerate(values, start=1)]
+    rows = read_raw_csv(spark, folder).drop(*LINEAGE)
+    assert rows.columns == ["id", "no\nte", "v"]
+    assert_rows(rows, [*expected, (None, None, None)])
+
+
+@pytest.mark.parametrize(("line_end", "delimiter"), [("\n", ","), ("\r\n", ";")])
+def test_many_tasks_read_one_file_and_quoted_line_breaks_survive_every_cut(spark, tmp_path, line_end, delimiter):
+    chance, values = random.Random(1), [*TRICKY, "line\n" * 900, "windows\r\nbreak", "old\rbreak"]
     rows = [(str(number), *chance.choices(values, k=2)) for number in range(1500)]
     text = io.StringIO()
-    csv.writer(text, lineterminator="\n").writerows([("id", "a", "b"), *rows])
+    csv.writer(text, lineterminator=line_end, delimiter=delimiter).writerows([("id", "a", "b"), *rows])
     folder = write_files(tmp_path, {"large.csv": text.getvalue()})
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": 1000}):
-        assert_rows(read_raw_csv(spark, folder, split_above=split_above).drop(*LINEAGE), rows)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 2000}):
+        read = read_raw_csv(spark, folder).drop(*LINEAGE)
+        assert_rows(read, rows)
+        assert read.select(F.spark_partition_id()).distinct().count() > 10
 
 
-@WAYS_TO_READ
+@pytest.mark.usefixtures("any_split_size")
 @pytest.mark.parametrize("record", ["1", "1,2,3", '"open,2'])
-def test_a_record_of_the_wrong_width_fails_the_read(spark, tmp_path, split_above, record):
+def test_a_record_of_the_wrong_width_fails_the_read(spark, tmp_path, record):
     folder = write_files(tmp_path, {"bad.csv": f"a,b\n1,2\n{record}\n"})
     with pytest.raises((Py4JJavaError, PySparkException), match="MALFORMED_"):
-        read_raw_csv(spark, folder, split_above=split_above).collect()
+        read_raw_csv(spark, folder).collect()
 
 
 @pytest.mark.parametrize("text", ["", "\n", "a,A\n1,2\n", "a,_source_file\n1,2\n"])
@@ -94,6 +124,25 @@ def test_only_a_complete_export_replaces_the_earlier_one(spark, tmp_path):
     assert read_export(spark, target).isEmpty()
 
 
+def test_an_export_replaces_the_earlier_one_for_every_reader_and_spares_other_files(spark, tmp_path, monkeypatch):
+    target = write_files(tmp_path, {"notes.csv": "id\nmine\n"})
+    export_csv(spark.range(3), target)
+    export_csv(spark.range(5, 7), target)
+    move = Folder.move
+
+    def refuse_new_files(folder: Folder, source: str, destination: str) -> None:
+        if source.startswith("_exports/000003/part"):
+            raise OSError("refused")
+        move(folder, source, destination)
+
+    monkeypatch.setattr(Folder, "move", refuse_new_files)
+    with pytest.raises(OSError, match="refused"):
+        export_csv(spark.range(9), target)
+    for rows in (spark.read.csv(target, header=True), read_raw_csv(spark, target).select("id")):
+        assert_rows(rows, [("5",), ("6",), ("mine",)])
+    assert_rows(read_export(spark, target), [("5",), ("6",)])
+
+
 def test_scratch_space_lies_in_the_shared_folder(spark):
     shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     assert all(shared.removeprefix("file:") in file for file in materialize(spark.range(3)).inputFiles())
@@ -165,6 +214,29 @@ def test_rows_with_other_columns_cannot_be_appended(spark, warehouse):
         warehouse.draft().append(NOTES, spark.range(1).toDF("other"))
 
 
+def test_an_empty_append_leaves_no_folder(spark, warehouse):
+    with warehouse.change() as draft:
+        for size in (0, 2, 0):
+            draft.append(NOTES, spark.range(size))
+    assert len(warehouse.snapshot().folders(NOTES)) == len(list(Path(warehouse.location).glob("silver/notes/*"))) == 1
+
+
+def test_patches_pile_up_only_so_far_and_sql_sees_through_them(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("wardhouse.sources.warehouse._MOST_PATCH_FOLDERS", 2)
+    expected = {key: "first" for key in [None, *range(7)]}
+    warehouse.replace(NOTES, local_frame(spark, expected.items(), "key int, note string"))
+    steps = [{1: "second", None: None}, {1: None, 9: "new"}, {None: "back"}, dict.fromkeys([2, 3, 4])]
+    for changes, patch_folders in zip(steps, [1, 2, 1, 0], strict=True):
+        rows = [(key, note and {"key": key, "note": note}) for key, note in changes.items()]
+        with warehouse.change() as draft:
+            draft.patch(NOTES, ["key"], local_frame(spark, rows, "key int, after struct<key: int, note: string>"))
+        expected = {key: note for key, note in (expected | changes).items() if note}
+        register_views(warehouse)
+        for stored in (warehouse[NOTES], spark.table(str(NOTES))):
+            assert_rows(stored, expected.items())
+        assert len(draft.used_folders()) == 1 + patch_folders
+
+
 def test_replacing_months_keeps_the_files_of_the_others(spark, warehouse):
     def events(*days):
         return local_frame(spark, [(day,) for day in days], "day date")
@@ -184,7 +256,7 @@ def test_views_cover_appended_monthly_and_empty_tables(spark, warehouse):
     days = local_frame(spark, [(JANUARY,), (FEBRUARY,)], "day date")
     with warehouse.change() as draft:
         draft.append(NOTES, days)
-        draft.append(NOTES, days)
+        draft.append(NOTES, days.withColumn("added", F.lit("x")), widen=True)
         draft.replace_months(EVENTS, [], days)
         draft.replace_months(Table("gold", "nothing", "day"), [], days.limit(0))
     register_views(warehouse)

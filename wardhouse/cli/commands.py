@@ -2,6 +2,7 @@
 
 import argparse
 import logging
+import os
 from collections.abc import Callable, Sequence
 from datetime import date
 
@@ -11,13 +12,18 @@ from wardhouse.cli.reports import REPORTS
 from wardhouse.plans import analysis, maintenance
 from wardhouse.plans.backfill import reflag_lab_results
 from wardhouse.plans.build import build_warehouse, table_row_counts
+from wardhouse.plans.extract import LEAST_GROUP, release_extract
 from wardhouse.plans.ingest import INBOX_QUARANTINE, inbox_summary
 from wardhouse.plans.nightly import UnfinishedBuild, load_delivery
 from wardhouse.plans.publish import quarantine_and_publish
+from wardhouse.plans.retention import purge_expired
+from wardhouse.plans.scripts import run_script
 from wardhouse.quality.ledger import write_ledger
 from wardhouse.quality.rules import evaluate_rules
 from wardhouse.session import create_session
-from wardhouse.sources.csv_files import UnreadableFiles, export_csv, read_raw_csv
+from wardhouse.sources.csv_files import read_raw_csv
+from wardhouse.sources.exports import export_csv
+from wardhouse.sources.layouts import UnreadableFiles
 from wardhouse.sources.views import register_views
 from wardhouse.sources.warehouse import MissingTable, Table, Warehouse
 from wardhouse.streaming.inbox import ingest_inbox_files
@@ -26,12 +32,15 @@ log = logging.getLogger(__name__)
 
 Arguments = argparse.Namespace
 
+SECRET_VARIABLE = "WARDHOUSE_SECRET"
+
 _ROWS_ON_SCREEN = 100
 
 
 def _deliver(result: DataFrame, args: Arguments) -> None:
     if args.output:
-        print(f"Written to {export_csv(result, args.output)}")
+        export_csv(result, args.output)
+        print(f"Written to {args.output}")
     else:
         result.show(_ROWS_ON_SCREEN, truncate=60)
 
@@ -45,8 +54,29 @@ def build(warehouse: Warehouse, args: Arguments) -> bool:
 
 def load(warehouse: Warehouse, args: Arguments) -> bool:
     """Take one night's CSV files into a built warehouse, then test it."""
-    table_row_counts(warehouse.spark, load_delivery(args.raw_folder, warehouse, args.as_of)).show()
-    return check(warehouse, args)
+    outcome = load_delivery(args.raw_folder, warehouse, args.as_of)
+    table_row_counts(warehouse.spark, outcome.load.loaded).show()
+    _deliver(outcome.quality.to_frame(warehouse.spark), args)
+    return outcome.succeeded
+
+
+def purge(warehouse: Warehouse, args: Arguments) -> bool:
+    """Erase the patients last seen before a date, and list the folders that must still be deleted."""
+    outcome = purge_expired(warehouse, args.cutoff)
+    _deliver(outcome.summary, args)
+    for folder in outcome.leftovers:
+        print(folder)
+    return not outcome.leftovers
+
+
+def extract(warehouse: Warehouse, args: Arguments) -> bool:
+    """Release visits and lab results under pseudonyms, which the secret in WARDHOUSE_SECRET decides."""
+    if not (secret := os.environ.get(SECRET_VARIABLE)):
+        log.error("Set %s to the secret for the pseudonyms", SECRET_VARIABLE)
+        return False
+    released = release_extract(warehouse.snapshot(), args.extract_folder, secret, args.least_group)
+    _deliver(released.groupBy("kind").count(), args)
+    return True
 
 
 def publish(warehouse: Warehouse, args: Arguments) -> bool:
@@ -101,6 +131,15 @@ def sql(warehouse: Warehouse, args: Arguments) -> None:
     _deliver(warehouse.spark.sql(args.query), args)
 
 
+def script(warehouse: Warehouse, args: Arguments) -> bool:
+    """Run a file of SQL statements, and deliver each result as CSV."""
+    run = run_script(warehouse, args.script_file, args.reports_folder)
+    for number, result in run.results.items():
+        print(f"Statement {number}")
+        result.table().show(_ROWS_ON_SCREEN, truncate=60)
+    return run.failed is None
+
+
 def tables(warehouse: Warehouse, args: Arguments) -> None:
     """List the tables with their numbers of rows."""
     _deliver(table_row_counts(warehouse.spark, warehouse.snapshot()), args)
@@ -141,6 +180,8 @@ def _parser() -> argparse.ArgumentParser:
         "--resume", action="store_true", help="keep the tables that an interrupted run finished from the same files"
     )
     command(load, "raw_folder", dated=True)
+    command(purge).add_argument("cutoff", type=date.fromisoformat)
+    command(extract, "extract_folder").add_argument("--least-group", type=int, default=LEAST_GROUP)
     command(publish, dated=True)
     command(inbox, "landing_folder")
     command(reflag, "ranges_file")
@@ -150,6 +191,7 @@ def _parser() -> argparse.ArgumentParser:
     command(analyze, "reports_folder")
     command(report).add_argument("name", choices=REPORTS, metavar="name", help=", ".join(REPORTS))
     command(sql, "query")
+    command(script, "script_file", "reports_folder")
     command(tables)
     command(show).add_argument("table", type=Table.parse)
     command(compact).add_argument("table", type=Table.parse)
@@ -158,7 +200,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if a load or a quality rule failed."""
+    """Run one command. The exit status is 1 if a load, a rule or a statement failed, or if a purge left files."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("wardhouse").setLevel(logging.INFO)

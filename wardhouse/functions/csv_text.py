@@ -1,12 +1,16 @@
 """Expressions on single lines of CSV text, for the cases that Spark's CSV reader cannot tell apart."""
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The quantifiers are possessive, so a field of any length is matched without recursion.
 _OPEN_FIELD = r'"(?:[^"]++|"")*+'
-_FIELD = rf'(?:{_OPEN_FIELD}"|(?!")[^,]*+)'
-_FIELD_AFTER_COMMA = rf',({_OPEN_FIELD}"(?=,|\z)|[^,]*+)'
+
+
+def _whole_field(delimiter: str) -> str:
+    return rf'(?:{_OPEN_FIELD}"|(?!")[^{delimiter}]*+)'
 
 
 def without_byte_order_mark(line: Column) -> Column:
@@ -24,22 +28,24 @@ def count_quotes(line: Column) -> Column:
     return F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
 
 
-def is_well_quoted(line: Column) -> Column:
+def is_well_quoted(line: Column, delimiter: str = ",") -> Column:
     """Whether every quoted field is closed and ends there. A quote inside an unquoted field is plain text."""
-    return ~line.contains('"') | line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
+    field = _whole_field(delimiter)
+    return ~line.contains('"') | line.rlike(rf"\A{field}(?:[{delimiter}]{field})*+\z")
 
 
-def ends_inside_quotes(line: Column) -> Column:
+def ends_inside_quotes(line: Column, delimiter: str = ",") -> Column:
     """Whether the line is well quoted except for its last field, which is still open."""
-    return line.rlike(rf"\A(?:{_FIELD},)*+{_OPEN_FIELD}\z")
+    return line.rlike(rf"\A(?:{_whole_field(delimiter)}[{delimiter}])*+{_OPEN_FIELD}\z")
 
 
-def split_fields(line: Column) -> Column:
+def split_fields(line: Column, delimiter: str = ",") -> Column:
     """The fields of the line as an array, without their enclosing quotes and with doubled quotes made single."""
 
     def unquote(field: Column) -> Column:
         inside = F.substr(field, F.lit(2), F.length(field) - 2)
         return F.when(field.like('"%"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
 
-    with_quotes = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD_AFTER_COMMA))
-    return F.when(line.contains('"'), F.transform(with_quotes, unquote)).otherwise(F.split(line, ","))
+    field_after_delimiter = rf'[{delimiter}]({_OPEN_FIELD}"(?=[{delimiter}]|\z)|[^{delimiter}]*+)'
+    with_quotes = F.regexp_extract_all(F.concat(F.lit(delimiter), line), F.lit(field_after_delimiter))
+    return F.when(line.contains('"'), F.transform(with_quotes, unquote)).otherwise(F.split(line, re.escape(delimiter)))

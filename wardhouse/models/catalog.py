@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from wardhouse.models import gold, silver
 from wardhouse.models import tables as t
 from wardhouse.models.terms import REPORTING_DATE
-from wardhouse.session import run_for_each
-from wardhouse.sources.csv_files import INGESTED_AT
-from wardhouse.sources.warehouse import Draft, Table, Warehouse
+from wardhouse.operators.frames import local_frame, union_all
+from wardhouse.session import run_for_each, run_together
+from wardhouse.sources.csv_files import INGESTED_AT, SOURCE_FILE
+from wardhouse.sources.warehouse import Draft, Table, Tables, Warehouse
 
 
 @dataclass(frozen=True)
@@ -35,7 +36,7 @@ MODELS = {
     ),
     t.STG_LAB_RESULTS: Model(silver.stg_lab_results, (t.LAB_RESULTS, t.LAB_RANGES), bookkeeping=t.LAB_FILES_TAKEN),
     t.DIM_PATIENTS: Model(gold.dim_patients, (t.STG_PATIENTS, t.STG_APPOINTMENTS), dated=True),
-    t.MONTHLY_APPOINTMENTS: Model(gold.agg_monthly_appointments, (t.STG_APPOINTMENTS,)),
+    t.MONTHLY_APPOINTMENTS: Model(gold.agg_monthly_appointments, (t.STG_APPOINTMENTS,), bookkeeping=t.MONTHLY_PATIENTS),
     t.MONTHLY_LAB_RESULTS: Model(gold.agg_lab_results_by_test, (t.STG_LAB_RESULTS,)),
 }
 
@@ -59,7 +60,11 @@ class ClinicTables(dict[Table, DataFrame]):
         self.as_of = as_of
 
     def __missing__(self, table: Table) -> DataFrame:
-        if model := MODELS.get(table):
+        if table == t.DIM_PATIENTS and t.STG_APPOINTMENTS not in self:
+            # The model's own join drops the orphans, after they have been summed up by patient.
+            latest = silver.latest_appointments(self[t.APPOINTMENTS])
+            self[table] = gold.dim_patients(self[t.STG_PATIENTS], latest, self.as_of)
+        elif model := MODELS.get(table):
             inputs = [self[source] for source in model.inputs]
             self[table] = model.build(*inputs, self.as_of) if model.dated else model.build(*inputs)
         else:
@@ -83,16 +88,18 @@ class ClinicTables(dict[Table, DataFrame]):
 
 def open_bronze(spark: SparkSession, folder: str, as_of: date = REPORTING_DATE) -> ClinicTables:
     """The clinic's tables over a folder that holds each bronze table as `<name>.parquet`."""
+    return ClinicTables(lambda table: spark.read.parquet(f"{folder}/{table.name}.parquet"), as_of)
 
-    def read(table: Table) -> DataFrame:
-        rows = spark.read.parquet(f"{folder}/{table.name}.parquet")
-        cores = spark.sparkContext.defaultParallelism
-        # Cleaning costs far more than reading, so a table so compact that one or two tasks read it is spread out first.
-        if table in t.LOADED_NIGHTLY and rows.rdd.getNumPartitions() <= 2 < cores:
-            return rows.repartition(cores, INGESTED_AT)
-        return rows
 
-    return ClinicTables(read, as_of)
+def complete_bronze(spark: SparkSession, tables: Tables) -> Tables:
+    """The four bronze tables that the models read. An absent table is empty, and an absent column is null."""
+
+    def completed(table: Table) -> DataFrame:
+        columns = [f"{name} string" for name in (*t.SOURCE_COLUMNS[table], SOURCE_FILE)]
+        empty = local_frame(spark, [], ", ".join([*columns, f"{INGESTED_AT} timestamp"]))
+        return union_all([empty, tables[table]]) if table in tables else empty
+
+    return {table: completed(table) for table in t.SOURCE_COLUMNS}
 
 
 def store_models(spark: SparkSession, clinic: ClinicTables, models: Collection[Table] = MODELS.keys()) -> Warehouse:
@@ -101,3 +108,12 @@ def store_models(spark: SparkSession, clinic: ClinicTables, models: Collection[T
     with warehouse.change() as draft:
         clinic.write_all(draft, models)
     return warehouse
+
+
+def store_all_layers(spark: SparkSession, clinic: ClinicTables) -> Warehouse:
+    """A temporary warehouse with the four bronze tables and all models."""
+    warehouse = Warehouse.temporary(spark)
+    with warehouse.change() as draft:
+        copies = [partial(draft.replace, table, clinic[table]) for table in t.SOURCE_COLUMNS]
+        run_together(spark, partial(clinic.write_all, draft), *copies)
+    return warehouse

@@ -94,14 +94,18 @@ def stg_patients(patients: DataFrame) -> DataFrame:
     return latest.select("patient_id", *[f"latest.{column}" for column in details])
 
 
+def latest_appointments(appointments: DataFrame) -> DataFrame:
+    """One clean row per appointment, whether or not its patient is known: the one that was loaded last."""
+    return dedup_latest(clean_appointments(appointments), ["appointment_id"], INGESTED_AT)
+
+
 def stg_appointments(appointments: DataFrame, known_patients: DataFrame) -> DataFrame:
     """One clean row per appointment of a known patient.
 
     The latest version is chosen before orphans are dropped, so an older version never stands in for a dropped one.
     """
-    cleaned = clean_appointments(appointments)
-    latest = dedup_latest(cleaned, ["appointment_id"], INGESTED_AT)
-    return drop_orphans(latest, known_patients, "patient_id", Salt("appointment_id", keys_like=cleaned))
+    salt = Salt("appointment_id", keys_like=clean_appointments(appointments))
+    return drop_orphans(latest_appointments(appointments), known_patients, "patient_id", salt)
 
 
 def stg_lab_results(lab_results: DataFrame, ranges: DataFrame, *carry: ColumnOrName) -> DataFrame:

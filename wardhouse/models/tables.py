@@ -10,17 +10,18 @@ REVISED_RANGES = Table("bronze", "revised_ranges")
 INBOX_LINES = Table("bronze", "inbox_lines")
 INBOX_APPOINTMENTS = Table("bronze", "inbox_appointments")
 
-STG_PATIENTS = Table("silver", "stg_patients", month_column="signup_at")
-STG_APPOINTMENTS = Table("silver", "stg_appointments", month_column="scheduled_at")
+STG_PATIENTS = Table("silver", "stg_patients")
+STG_APPOINTMENTS = Table("silver", "stg_appointments")
 STG_LAB_RESULTS = Table("silver", "stg_lab_results", month_column="collected_at")
 PATIENT_HISTORY = Table("silver", "patient_history")
 
-DIM_PATIENTS = Table("gold", "dim_patients", month_column="signup_at")
+DIM_PATIENTS = Table("gold", "dim_patients")
 MONTHLY_APPOINTMENTS = Table("gold", "agg_monthly_appointments", month_column="month")
 MONTHLY_LAB_RESULTS = Table("gold", "agg_lab_results_by_test", month_column="month")
 
 # What incremental loads need to remember beyond the models themselves.
 HELD_APPOINTMENTS = Table("audit", "held_appointments")
+MONTHLY_PATIENTS = Table("audit", "monthly_patients")
 LAB_FILES_TAKEN = Table("audit", "lab_files_taken")
 
 # The bronze tables that grow with every nightly load.

@@ -10,7 +10,7 @@ from wardhouse.plans.build import table_row_counts
 from wardhouse.quality.audits import cleaning_audit
 from wardhouse.reports import standing
 from wardhouse.session import run_for_each
-from wardhouse.sources.csv_files import export_csv, read_export
+from wardhouse.sources.exports import export_csv, read_export
 from wardhouse.sources.warehouse import Tables, Warehouse
 
 Report = Callable[[Tables], DataFrame]

@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from wardhouse.models import gold, silver, terms
 from wardhouse.models import tables as t
-from wardhouse.models.catalog import AGES_YEAR
+from wardhouse.models.catalog import AGES_YEAR, complete_bronze
 from wardhouse.operators.frames import union_all, union_labelled
 from wardhouse.operators.joins import Salt, lookup, mark_known
 from wardhouse.plans import merge
+from wardhouse.plans.monthly import refresh_months
 from wardhouse.session import run_together
 from wardhouse.sources.scratch import materialize
 from wardhouse.sources.warehouse import Draft, Table, Tables
@@ -33,7 +34,7 @@ def _held_orphans(draft: Draft, like: DataFrame) -> DataFrame:
     """The appointments that wait for their patient. A full build keeps no list of them, but leaves them in bronze."""
     if t.HELD_APPOINTMENTS not in draft and t.APPOINTMENTS in draft and t.STG_APPOINTMENTS in draft:
         accepted = draft[t.STG_APPOINTMENTS].select(*_APPOINTMENT_KEY)
-        loaded = silver.clean_appointments(draft[t.APPOINTMENTS])
+        loaded = silver.clean_appointments(complete_bronze(draft.spark, draft)[t.APPOINTMENTS])
         return lookup(loaded, accepted, _APPOINTMENT_KEY, "left_anti", match_nulls=True)
     return draft.read_or_empty(t.HELD_APPOINTMENTS, like)
 
@@ -52,8 +53,7 @@ def merge_appointments(draft: Draft, appointments: DataFrame, known_patients: Da
     winners = materialize(mark_known(winners, known_patients, "patient_id", "known", salt))
 
     held = winners.where(~F.col("known")).select("after.*")
-    accepted = F.when(F.col("known"), F.col("after")).alias("after")
-    changes = winners.select(*_APPOINTMENT_KEY, "before", accepted).where(merge.is_change())
+    changes = merge.keeping(winners, F.col("known")).select(*_APPOINTMENT_KEY, "before", "after")
     run_together(
         draft.spark,
         lambda: draft.replace(t.HELD_APPOINTMENTS, held),
@@ -76,15 +76,6 @@ def summarize_appointment_merge(tables: Tables, changes: DataFrame) -> DataFrame
     )
 
 
-def refresh_months(draft: Draft, appointment_changes: DataFrame) -> None:
-    """Recompute the gold months that appointments entered, left or changed in. A month left empty disappears."""
-    if t.MONTHLY_APPOINTMENTS not in draft:
-        merge.create(draft, t.MONTHLY_APPOINTMENTS, gold.agg_monthly_appointments(draft[t.STG_APPOINTMENTS]))
-    elif months := merge.changed_months(appointment_changes, "scheduled_at"):
-        recomputed = gold.agg_monthly_appointments(draft.read_months(t.STG_APPOINTMENTS, months))
-        draft.replace_months(t.MONTHLY_APPOINTMENTS, months, recomputed)
-
-
 def refresh_patients(draft: Draft, silver_changes: Iterable[DataFrame], as_of: date | None) -> DataFrame:
     """Recompute the gold rows of the patients whose details or appointments changed, and return the changes.
 
@@ -97,7 +88,7 @@ def refresh_patients(draft: Draft, silver_changes: Iterable[DataFrame], as_of: d
         old_and_new = F.explode(F.array("before.patient_id", "after.patient_id")).alias("patient_id")
         affected = materialize(union_all(changes.select(old_and_new) for changes in silver_changes).distinct())
         patients = lookup(patients, affected, _PATIENT_KEY, "left_semi", match_nulls=True)
-        appointments = lookup(appointments, affected, _PATIENT_KEY, "left_semi")
+        appointments = lookup(appointments, affected, _PATIENT_KEY, "left_semi", salt=Salt("appointment_id"))
     draft.marks[AGES_YEAR] = as_of.year
     recomputed = gold.dim_patients(patients, appointments, as_of)
     return merge.upsert(draft, t.DIM_PATIENTS, _PATIENT_KEY, recomputed, merge.incoming_wins(recomputed.columns))

@@ -1,10 +1,12 @@
 """Loading files into bronze as they are, as text and with lineage."""
 
 import logging
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,8 +14,16 @@ from wardhouse.functions.columns import quote_name
 from wardhouse.models import tables as t
 from wardhouse.operators.frames import local_frame, union_all, union_labelled
 from wardhouse.session import run_for_each
-from wardhouse.sources.csv_files import INGESTED_AT, SOURCE_FILE, UnreadableFiles, read_raw_csv, source_columns
+from wardhouse.sources.csv_files import (
+    INGESTED_AT,
+    MALFORMED_RECORD,
+    SOURCE_FILE,
+    lineage,
+    read_raw_csv,
+    source_columns,
+)
 from wardhouse.sources.files import Folder
+from wardhouse.sources.layouts import DELIMITER_NAMES, UnreadableFiles, file_name, find_layouts, list_files
 from wardhouse.sources.lines import DAMAGED, LOADED, judge_lines
 from wardhouse.sources.scratch import materialize
 from wardhouse.sources.warehouse import Draft, Table, Tables, Warehouse
@@ -46,49 +56,69 @@ def find_entities(spark: SparkSession, raw_folder: str) -> dict[Table, str]:
     return entities
 
 
-def load_entities(entities: dict[Table, str], warehouse: Warehouse, stamp: str | None = None) -> BronzeLoad:
-    """Replace each bronze table with its files. An entity with a malformed file keeps its earlier table."""
+def load_each(spark: SparkSession, entities: dict[Table, str], load: Callable[[Table], DataFrame | None]) -> BronzeLoad:
+    """Run `load` for all entities side by side, and report those whose files are malformed. None means no files."""
     outcome = BronzeLoad({}, {})
 
-    def load(table: Table) -> None:
+    def attempt(table: Table) -> None:
         try:
-            outcome.loaded[table] = warehouse.replace(table, read_raw_csv(warehouse.spark, entities[table]), stamp)
+            if (rows := load(table)) is not None:
+                outcome.loaded[table] = rows
         except UnreadableFiles as error:
             outcome.failed[table] = str(error)
-        except Py4JJavaError as error:
-            if "MALFORMED_" not in str(error):
+        except (Py4JJavaError, PySparkException) as error:
+            if MALFORMED_RECORD not in str(error):
                 raise
-            outcome.failed[table] = f"a record in {entities[table]} has more or fewer fields than its header"
+            outcome.failed[table] = f"a record in {entities[table]} does not match its header"
 
-    run_for_each(warehouse.spark, load, entities)
+    run_for_each(spark, attempt, entities)
     for table, reason in outcome.failed.items():
         log.error("%s was not loaded: %s", table, reason)
     return outcome
 
 
+def load_entities(entities: dict[Table, str], warehouse: Warehouse, stamp: str | None = None) -> BronzeLoad:
+    """Replace each bronze table with its files. An entity with a malformed file keeps its earlier table."""
+
+    def load(table: Table) -> DataFrame:
+        return warehouse.replace(table, read_raw_csv(warehouse.spark, entities[table]), stamp)
+
+    return load_each(warehouse.spark, entities, load)
+
+
 def load_bronze(raw_folder: str, warehouse: Warehouse) -> BronzeLoad:
     """Load every entity of a folder of CSV exports into its own bronze table."""
     return load_entities(find_entities(warehouse.spark, raw_folder), warehouse)
 
 
-def _control_totals(rows: DataFrame) -> DataFrame:
-    """Summing by file first keeps the two distinct counts from multiplying the rows of the table."""
-    names = source_columns(rows)
+def _sums(names: Sequence[str]) -> dict[str, Column]:
     sums = {"row_count": F.count("*")}
     for place, name in enumerate(map(quote_name, names)):
         sums |= {f"nulls_{place}": F.count_if(F.isnull(name)), f"chars_{place}": F.sum(F.length(name))}
+    return sums
+
+
+def _by_column(names: Sequence[str]) -> Column:
+    """One row per column from one row of `_sums`."""
+
+    def of_column(place: int) -> Column:
+        nulls, chars = F.col(f"nulls_{place}").alias("null_count"), F.col(f"chars_{place}").alias("total_chars")
+        return F.struct(F.lit(names[place]).alias("column_name"), "row_count", nulls, chars)
+
+    return F.inline(F.array(*map(of_column, range(len(names)))))
+
+
+def _control_totals(rows: DataFrame) -> DataFrame:
+    """Summing by file first keeps the two distinct counts from multiplying the rows of the table."""
+    names = source_columns(rows)
+    sums = _sums(names)
     per_file = rows.groupBy(SOURCE_FILE, INGESTED_AT).agg(*[total.alias(name) for name, total in sums.items()])
     overall = per_file.agg(
         *[F.zeroifnull(F.sum(name)).alias(name) for name in sums],
         F.count_distinct(SOURCE_FILE).alias("source_files"),
         F.count_distinct(INGESTED_AT).alias("load_times"),
     )
-
-    def of_column(place: int) -> Column:
-        nulls, chars = F.col(f"nulls_{place}").alias("null_count"), F.col(f"chars_{place}").alias("total_chars")
-        return F.struct(F.lit(names[place]).alias("column_name"), "row_count", nulls, chars)
-
-    return overall.select(F.inline(F.array(*map(of_column, range(len(names))))), "source_files", "load_times")
+    return overall.select(_by_column(names), "source_files", "load_times")
 
 
 def describe_bronze(spark: SparkSession, tables: Tables) -> DataFrame:
@@ -99,6 +129,27 @@ def describe_bronze(spark: SparkSession, tables: Tables) -> DataFrame:
     return union_labelled("table_name", {table.name: _control_totals(rows) for table, rows in tables.items()})
 
 
+def describe_files(spark: SparkSession, raw_folder: str, tables: Tables) -> DataFrame:
+    """Control totals by file: one row per file and column of its header, with the delimiter that was recognised."""
+    entities, key = find_entities(spark, raw_folder), ["table_name", "file_name", "column_name"]
+    counts = ["row_count", "null_count", "total_chars"]
+    layouts = [
+        (table.name, sorted(set(map(file_name, files))), layout.header, DELIMITER_NAMES[layout.delimiter])
+        for table in tables
+        for layout, files in find_layouts(spark, list_files(spark, entities[table])).items()
+    ]
+    schema = "table_name string, file_name array<string>, column_name array<string>, delimiter string"
+    headers = local_frame(spark, layouts, schema).withColumn("file_name", F.explode("file_name"))
+    parts = [headers.withColumn("column_name", F.explode("column_name")).withColumns(dict.fromkeys(counts, F.lit(0)))]
+    for table, rows in tables.items():
+        names = source_columns(rows)
+        per_file = rows.groupBy(F.lit(table.name).alias("table_name"), F.col(SOURCE_FILE).alias("file_name"))
+        totals = per_file.agg(*[total.alias(name) for name, total in _sums(names).items()])
+        parts.append(totals.select("table_name", "file_name", _by_column(names)))
+    figures = [F.max("delimiter").alias("delimiter"), *[F.sum(name).alias(name) for name in counts]]
+    return union_all(parts).groupBy(*key).agg(*figures).where(F.isnotnull("delimiter"))
+
+
 def append_inbox_lines(draft: Draft, lines: DataFrame) -> DataFrame:
     """Add the sound lines of booking desks' files to bronze and the damaged ones to the quarantine.
 
@@ -106,12 +157,12 @@ def append_inbox_lines(draft: Draft, lines: DataFrame) -> DataFrame:
     """
     columns = t.SOURCE_COLUMNS[t.APPOINTMENTS]
     judged = materialize(judge_lines(lines, columns))
-    lineage = [F.col("file_name").alias(SOURCE_FILE), F.lit(datetime.now(UTC)).alias(INGESTED_AT)]
+    origin = lineage(F.col("file_name"), datetime.now(UTC))
     outcome = F.col("outcome")
     additions = {
-        t.INBOX_APPOINTMENTS: judged.where(outcome == LOADED).select(*columns, *lineage),
+        t.INBOX_APPOINTMENTS: judged.where(outcome == LOADED).select(*columns, *origin),
         INBOX_QUARANTINE: judged.where(outcome.isin(*DAMAGED)).select(
-            "line_id", "line_text", outcome.alias("reason"), *lineage
+            "line_id", "line_text", outcome.alias("reason"), *origin
         ),
     }
     run_for_each(draft.spark, lambda table: draft.append(table, additions[table]), additions)

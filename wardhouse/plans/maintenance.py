@@ -13,11 +13,10 @@ def compact(warehouse: Warehouse, table: Table) -> None:
 def unused_folders(warehouse: Warehouse, keep_versions: int) -> list[str]:
     """The data folders that none of the latest versions refers to: replaced rows, and the remains of failed jobs.
 
-    The warehouse itself never deletes. These folders are safe to remove at a time when no job is writing.
+    The warehouse never deletes what another run wrote. These folders are safe to remove while no job is writing.
     """
-    latest = warehouse.version()
-    snapshots = map(warehouse.snapshot, range(latest, 0, -1)[: max(keep_versions, 1)])
-    used = {folder for snapshot in snapshots for table in snapshot for folder in snapshot.folders(table)}
+    snapshots = map(warehouse.snapshot, warehouse.kept_versions()[: max(keep_versions, 1)])
+    used = {folder for snapshot in snapshots for folder in snapshot.used_folders()}
     root = Folder(warehouse.spark, warehouse.location)
 
     def unused_under(parent: str) -> list[str]:

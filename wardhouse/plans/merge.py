@@ -36,6 +36,11 @@ def is_change() -> Column:
     return ~F.equal_null("before", "after")
 
 
+def keeping(resolved: DataFrame, condition: Column) -> DataFrame:
+    """The changes among resolved rows, if only those that meet the condition are to be in the table afterwards."""
+    return resolved.withColumn("after", F.when(condition, F.col("after"))).where(is_change())
+
+
 def change_kind() -> Column:
     """`inserted`, `deleted` or `updated`, for a row of changes."""
     kind = F.when(F.isnull("before"), "inserted").when(F.isnull("after"), "deleted").otherwise("updated")
@@ -84,18 +89,18 @@ def create(draft: Draft, table: Table, rows: DataFrame) -> None:
 
 
 def apply_changes(draft: Draft, table: Table, keys: Sequence[str], changes: DataFrame) -> None:
-    """Write changes to a table, creating it if need be. Of a table kept by month, only their months are rewritten."""
-    added = changes.where(F.isnotnull("after")).select("after.*")
-
-    def with_changes(current: DataFrame) -> DataFrame:
-        return lookup(current, changes.select(*keys), keys, "left_anti", match_nulls=True).unionByName(added)
+    """Write changes to a table, creating it if need be.
 
+    As a rule only the changes are written. A table kept by month, which is small, has their months rewritten.
+    """
+    added = changes.where(F.isnotnull("after")).select("after.*")
     if table not in draft:
         create(draft, table, added)
     elif table.month_column is None:
-        draft.replace(table, with_changes(draft[table]))
+        draft.patch(table, keys, changes)
     elif months := changed_months(changes, table.month_column):
-        draft.replace_months(table, months, with_changes(draft.read_months(table, months)))
+        untouched = lookup(draft.read_months(table, months), changes.select(*keys), keys, "left_anti", match_nulls=True)
+        draft.replace_months(table, months, untouched.unionByName(added))
 
 
 def upsert(draft: Draft, table: Table, keys: Sequence[str], incoming: DataFrame, rule: Column) -> DataFrame:

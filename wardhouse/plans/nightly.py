@@ -1,54 +1,84 @@
 """The nightly load: take one delivery of CSV files into a built warehouse, and bring all three layers up to date."""
 
-import logging
-from datetime import date
+from dataclasses import dataclass
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame
 
 from wardhouse.models import tables as t
-from wardhouse.operators.frames import union_all
-from wardhouse.operators.joins import lookup
+from wardhouse.models.catalog import ClinicTables, complete_bronze
+from wardhouse.operators.frames import local_frame
 from wardhouse.plans.build import MODELS_BEHIND_BRONZE
 from wardhouse.plans.incremental import merge_batch
-from wardhouse.plans.ingest import find_entities
+from wardhouse.plans.ingest import BronzeLoad, find_entities, load_each
 from wardhouse.plans.lab_files import append_lab_files
-from wardhouse.session import run_for_each
-from wardhouse.sources.csv_files import SOURCE_FILE, read_raw_csv
+from wardhouse.quality.rules import QualityReport, evaluate_rules
+from wardhouse.session import run_for_each, run_together
+from wardhouse.sources.csv_files import SOURCE_FILE, read_csv_files
+from wardhouse.sources.layouts import file_name, list_files
 from wardhouse.sources.scratch import materialize
-from wardhouse.sources.warehouse import Table, Warehouse
-
-log = logging.getLogger(__name__)
+from wardhouse.sources.warehouse import Draft, Table, Tables, Warehouse
 
 
 class UnfinishedBuild(RuntimeError):
-    """Silver and gold do not hold all of bronze, so there is nothing sound to merge a delivery into."""
+    """Silver and gold do not hold all of bronze, so there is nothing sound to go on from."""
+
+
+@dataclass(frozen=True)
+class DeliveryReport:
+    """The rows that a delivery added to each bronze table, the entities that failed, and the rules afterwards."""
+
+    load: BronzeLoad
+    quality: QualityReport
+
+    @property
+    def succeeded(self) -> bool:
+        """Whether every entity loaded and every rule passed."""
+        return not self.load.failed and self.quality.passed
+
 
+def _untaken_files(draft: Draft, table: Table, path: str) -> list[str]:
+    files = list_files(draft.spark, path)
+    offered = local_frame(draft.spark, [(file_name(file),) for file in files], f"{SOURCE_FILE} string")
+    known = draft.read_or_empty(table, offered).select(SOURCE_FILE).distinct()
+    taken = {name for (name,) in offered.join(known, SOURCE_FILE).collect()}
+    return [file for file in files if file_name(file) not in taken]
 
-def load_delivery(delivery_folder: str, warehouse: Warehouse, as_of: date) -> dict[Table, DataFrame]:
-    """Append new patient, appointment and lab files to bronze, and merge them into silver and gold, all at once.
+
+def _apply(draft: Draft, added: Tables, as_of: date) -> None:
+    spark = draft.spark
+    batch, stored = complete_bronze(spark, added), complete_bronze(spark, draft)
+    merges = [lambda: merge_batch(draft, batch[t.PATIENTS], batch[t.APPOINTMENTS], as_of)]
+    if t.LAB_RANGES not in added:
+        merges.append(lambda: append_lab_files(draft, batch[t.LAB_RESULTS], stored[t.LAB_RANGES]))
+    run_together(spark, *merges)
+    # Bronze comes after the merges, which after a full build take all that it holds as already applied.
+    run_for_each(spark, lambda table: draft.append(table, added[table], widen=True), added)
+    if t.LAB_RANGES in added:
+        clinic = ClinicTables(complete_bronze(spark, draft).__getitem__, as_of)
+        clinic.write_all(draft, [t.STG_LAB_RESULTS, t.MONTHLY_LAB_RESULTS])
+
+
+def load_delivery(delivery_folder: str, warehouse: Warehouse, as_of: date) -> DeliveryReport:
+    """Append a folder's new files to bronze and merge them into silver and gold, all at once. Then test the tables.
 
     A file is known by its name, and one that bronze already holds is passed over. So a delivery can be loaded again
-    after a failure, but every night's files need names of their own. Returns the rows added to each bronze table.
+    after a failure, but every night's files need names of their own. An entity with a malformed file adds nothing.
+    New normal ranges apply to earlier results too, so they have the two lab tables built anew.
     """
-    spark = warehouse.spark
+    spark, draft, loaded_at = warehouse.spark, warehouse.draft(), datetime.now(UTC)
+    if MODELS_BEHIND_BRONZE in draft.marks:
+        raise UnfinishedBuild("the last build did not write every model; build again before loading a delivery")
     entities = find_entities(spark, delivery_folder)
-    for table in entities.keys() - set(t.LOADED_NIGHTLY):
-        log.warning("%s is not loaded nightly, so its files are ignored", table.name)
-
-    with warehouse.change() as draft:
-        if MODELS_BEHIND_BRONZE in draft.marks:
-            raise UnfinishedBuild("the last build did not write every model; build again before loading a delivery")
-
-        def new_rows(table: Table) -> DataFrame:
-            bronze = draft[table]
-            if table not in entities:
-                return bronze.limit(0)
-            delivered = union_all([bronze.limit(0), read_raw_csv(spark, entities[table])])
-            return materialize(lookup(delivered, bronze.select(SOURCE_FILE).distinct(), [SOURCE_FILE], "left_anti"))
-
-        added = run_for_each(spark, new_rows, t.LOADED_NIGHTLY)
-        merge_batch(draft, added[t.PATIENTS], added[t.APPOINTMENTS], as_of)
-        append_lab_files(draft, added[t.LAB_RESULTS], draft[t.LAB_RANGES])
-        # Bronze comes last: after a full build, the merges take all that it holds as already applied.
-        run_for_each(spark, lambda table: draft.append(table, added[table]), added)
-    return added
+
+    def new_rows(table: Table) -> DataFrame | None:
+        rows = read_csv_files(spark, _untaken_files(draft, table, entities[table]), loaded_at)
+        return None if rows is None else materialize(rows)
+
+    load = load_each(spark, entities, new_rows)
+    if load.loaded:
+        _apply(draft, load.loaded, as_of)
+        warehouse.publish(draft)
+    quality = evaluate_rules(draft)
+    quality.log_verdict()
+    return DeliveryReport(load, quality)

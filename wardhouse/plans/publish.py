@@ -56,7 +56,7 @@ def _judge_silver(silver: Tables) -> dict[Table, DataFrame]:
     repeated = check_unique(results, "result_id")
     return {
         t.STG_PATIENTS: judged_patients,
-        t.STG_APPOINTMENTS: mark_known(appointments, set_aside, "patient_id", "_hit").select(
+        t.STG_APPOINTMENTS: mark_known(appointments, set_aside, "patient_id", "_hit", Salt("appointment_id")).select(
             *appointments.columns,
             _reasons(["appointment_id", "status", "scheduled_at"], {"quarantined_patient": F.col("_hit")}),
         ),

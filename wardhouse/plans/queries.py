@@ -1,12 +1,15 @@
 """Run a job over a folder of bronze tables, with a temporary warehouse, and return its result."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wardhouse.models import tables as t
-from wardhouse.models.catalog import open_bronze, store_models
+from wardhouse.models.catalog import open_bronze, store_all_layers, store_models
 from wardhouse.models.terms import REPORTING_DATE
-from wardhouse.plans import analysis, backfill, build, ingest, publish
-from wardhouse.sources.csv_files import export_csv, read_export
+from wardhouse.plans import analysis, backfill, build, extract, ingest, publish, retention
+from wardhouse.session import session_secret
+from wardhouse.sources.exports import export_csv, read_export
 from wardhouse.sources.lines import header_drift
 from wardhouse.sources.scratch import scratch_folder
 from wardhouse.sources.warehouse import Tables, Warehouse
@@ -68,3 +71,15 @@ def write_csv_export(spark: SparkSession, folder: str) -> DataFrame:
     target = scratch_folder(spark, "export")
     export_csv(open_bronze(spark, folder)[t.APPOINTMENTS].select(*t.SOURCE_COLUMNS[t.APPOINTMENTS]), target)
     return read_export(spark, target)
+
+
+def patient_retention_purge(spark: SparkSession, folder: str, cutoff: date = date(2024, 7, 1)) -> DataFrame:
+    """Store all layers, erase the patients last seen before the cutoff, and tell what that did to each table."""
+    return retention.purge_expired(store_all_layers(spark, open_bronze(spark, folder)), cutoff).summary
+
+
+def pseudonymized_extract(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the models, and release their visits and lab results under pseudonyms made with the session's secret."""
+    models = [t.STG_PATIENTS, t.STG_APPOINTMENTS, t.STG_LAB_RESULTS, t.DIM_PATIENTS]
+    stored = store_models(spark, open_bronze(spark, folder), models).snapshot()
+    return extract.release_extract(stored, scratch_folder(spark, "extract"), session_secret(spark))

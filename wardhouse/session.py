@@ -1,5 +1,6 @@
 """The Spark session for the command line, and a way to keep the cluster busy with several jobs at once."""
 
+import secrets
 from collections.abc import Callable, Collection, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -33,6 +34,8 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+SECRET_SETTING = "spark.wardhouse.secret"
+
 _CONCURRENT_JOBS = 4
 
 
@@ -42,6 +45,13 @@ def create_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def session_secret(spark: SparkSession) -> str:
+    """The secret for pseudonyms from the session's settings. If they hold none, a random one is made and kept there."""
+    if not spark.conf.get(SECRET_SETTING, None):
+        spark.conf.set(SECRET_SETTING, secrets.token_hex())
+    return spark.conf.get(SECRET_SETTING)
+
+
 @contextmanager
 def settings(spark: SparkSession, changed: Mapping[str, object]) -> Iterator[None]:
     """Session settings that hold inside a `with` block."""

@@ -1,31 +1,22 @@
-"""Headed CSV files, read as untouched text and written so that they read back without loss."""
+"""Headed CSV files, read as untouched text and by the same rules at every size."""
 
-import csv
+from collections.abc import Iterable, Sequence
 from datetime import UTC, datetime
-from typing import NamedTuple
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
-from wardhouse.functions.columns import quote_name
-from wardhouse.operators.frames import union_all
-from wardhouse.sources.files import Folder, escape_glob, scanned_file_name
+from wardhouse.functions.columns import first_match
+from wardhouse.functions.csv_text import is_well_quoted, split_fields
+from wardhouse.functions.text import empty_to_null
+from wardhouse.sources.layouts import Layout, UnreadableFiles, find_layouts, list_files
 from wardhouse.sources.records import read_records
 
 SOURCE_FILE = "_source_file"
 INGESTED_AT = "_ingested_at"
 LINEAGE = (SOURCE_FILE, INGESTED_AT)
 
-# RFC 4180: a quote inside a field is doubled, and spaces belong to the value. Spark's defaults differ on both.
-_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-
-_EXPORT_DONE = "_EXPORTED"
-
-
-class UnreadableFiles(ValueError):
-    """A path holds nothing that could be read as a headed CSV file."""
+MALFORMED_RECORD = "[MALFORMED_CSV_RECORD]"
 
 
 def source_columns(rows: DataFrame) -> list[str]:
@@ -33,83 +24,55 @@ def source_columns(rows: DataFrame) -> list[str]:
     return [column for column in rows.columns if column not in LINEAGE]
 
 
-def with_lineage(rows: DataFrame, file_name: Column, ingested_at: datetime) -> DataFrame:
-    """Append the name of each row's file, and one load time for all rows."""
-    return rows.select("*", file_name.alias(SOURCE_FILE), F.lit(ingested_at).alias(INGESTED_AT))
+def lineage(file_name: Column, ingested_at: datetime) -> list[Column]:
+    """The last two columns of a bronze table: the name of each row's file, and one load time for all rows."""
+    return [file_name.alias(SOURCE_FILE), F.lit(ingested_at).alias(INGESTED_AT)]
 
 
-class _Layout(NamedTuple):
-    header: tuple[str, ...]
-    needs_splitting: bool
+def _by_layout(values: Sequence) -> Column:
+    return F.lit(values)[F.col("layout")]
 
 
-def _files_by_layout(spark: SparkSession, path: str, split_above: int) -> dict[_Layout, list[str]]:
-    """Group the files under `path` by how they are to be read. Executors find the header line of each."""
-    first_lines = (
-        spark.read.text(escape_glob(path), recursiveFileLookup=True)
-        .where((F.col("_metadata.file_block_start") == 0) & (F.col("value") != ""))
-        .select("_metadata.file_path", "_metadata.file_size", "value", F.monotonically_increasing_id().alias("place"))
-        .groupBy("file_path", "file_size")
-        .agg(F.min_by("value", "place"))
+def _with_fields(records: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
+    """Add each record's `fields`. Reading any of them fails if they are not as many as in its header."""
+    text, delimiters = F.col("text"), [layout.delimiter for layout in layouts]
+    split = first_match(
+        ((_by_layout(delimiters) == delimiter) & is_well_quoted(text, delimiter), split_fields(text, delimiter))
+        for delimiter in sorted(set(delimiters))
     )
-    groups: dict[_Layout, list[str]] = {}
-    for uri, size, line in sorted(first_lines.collect()):
-        header = tuple(name or f"column_{place}" for place, name in enumerate(next(csv.reader([line])), start=1))
-        if len({name.lower() for name in (*header, *LINEAGE)}) < len(header) + len(LINEAGE):
-            raise UnreadableFiles(f"the header of {uri} repeats a name or uses that of a lineage column")
-        groups.setdefault(_Layout(header, size > split_above), []).append(escape_glob(unquote(uri)))
-    return groups
-
-
-def read_raw_csv(
-    spark: SparkSession, path: str, *, ingested_at: datetime | None = None, split_above: int = 2**32
-) -> DataFrame:
-    """Read a CSV file, or all files under a folder, as text, with the two lineage columns at the end.
+    fits = F.size("fields") == _by_layout([len(layout.header) for layout in layouts])
+    complaint = F.format_string(f"{MALFORMED_RECORD} a record of %s does not match its header", "file_name")
+    checked = F.when(fits, F.col("fields")).otherwise(F.raise_error(complaint))
+    return records.withColumn("fields", split).withColumn("fields", checked)
 
-    Columns are matched by each file's own header, so files may order them differently or lack some. Empty fields are
-    null. A record with more or fewer fields than its header fails the job that reads all its columns.
 
-    A file of up to `split_above` bytes is read by one task. A larger one is shared out, at the price of a shuffle.
-    """
-    groups = _files_by_layout(spark, path, split_above)
+def read_csv_files(spark: SparkSession, files: Iterable[str], ingested_at: datetime) -> DataFrame | None:
+    """The rows of some files as `read_raw_csv` reads them, or None if none of them has a header."""
+    groups = find_layouts(spark, files)
     if not groups:
-        raise UnreadableFiles(f"no file in {path} has a header")
-    ingested_at = ingested_at or datetime.now(UTC)
-
-    def read(layout: _Layout, files: list[str]) -> DataFrame:
-        schema = StructType([StructField(name, StringType()) for name in layout.header])
-        if not layout.needs_splitting:
-            rows = spark.read.csv(files, schema, multiLine=True, mode="FAILFAST", **_DIALECT)
-            return with_lineage(rows, scanned_file_name(), ingested_at)
-        fields = F.from_csv("record", schema.toDDL(), {"mode": "FAILFAST", **_DIALECT}).alias("fields")
-        parsed = with_lineage(read_records(spark, files).select(fields, "file_name"), F.col("file_name"), ingested_at)
-        return parsed.select("fields.*", *LINEAGE)
-
-    rows = union_all(read(layout, files) for layout, files in groups.items())
-    return rows.select(*map(quote_name, source_columns(rows)), *LINEAGE)
+        return None
+    places = [{name.lower(): place for place, name in enumerate(layout.header)} for layout in groups]
+    names: dict[str, str] = {}
+    for own, (layout, members) in zip(places, groups.items(), strict=True):
+        if len(own.keys() - set(LINEAGE)) < len(layout.header):
+            raise UnreadableFiles(f"the header of {members[0]} repeats a name or uses that of a lineage column")
+        names |= {key: layout.header[place] for key, place in own.items() if key not in names}
 
+    def value(key: str) -> Column:
+        return empty_to_null(F.get("fields", _by_layout([own.get(key, -1) for own in places]))).alias(names[key])
 
-def _export_numbers(folder: Folder) -> list[int]:
-    return sorted(int(entry.name) for entry in folder.entries() if entry.is_folder and entry.name.isdecimal())
+    records = _with_fields(read_records(spark, groups), list(groups))
+    return records.select(*map(value, names), *lineage(F.col("file_name"), ingested_at))
 
 
-def export_csv(rows: DataFrame, path: str) -> str:
-    """Write rows as headed UTF-8 files that take the place of the earlier export at `path`; return their folder.
+def read_raw_csv(spark: SparkSession, path: str, *, ingested_at: datetime | None = None) -> DataFrame:
+    """Read a CSV file, or all files under a folder, as text, with the two lineage columns at the end.
 
-    Each export gets the next numbered subfolder, so the earlier one stays whole until this one is complete.
+    Each file's header tells its delimiter, its line ending and its columns, so files may differ in all three. Empty
+    fields are null, and all else is kept byte for byte. A quote inside an unquoted field is plain text. A record with
+    more or fewer fields than its header, or with a quoted field that does not end properly, fails the job.
     """
-    folder = Folder(rows.sparkSession, path)
-    name = f"{max(_export_numbers(folder), default=0) + 1:06}"
-    # A lone null would make an empty line, which readers skip, unless it is quoted.
-    rows.write.csv(f"{folder.path}/{name}", quoteAll=len(rows.columns) == 1, **_DIALECT)
-    folder.create_text(f"{name}/{_EXPORT_DONE}", "")
-    return f"{folder.path}/{name}"
-
-
-def read_export(spark: SparkSession, path: str) -> DataFrame:
-    """The rows of the latest complete export at `path`, as text."""
-    folder = Folder(spark, path)
-    for number in reversed(_export_numbers(folder)):
-        if folder.exists(f"{number:06}/{_EXPORT_DONE}"):
-            return spark.read.csv(escape_glob(f"{folder.path}/{number:06}"), multiLine=True, **_DIALECT)
-    raise FileNotFoundError(f"there is no complete export in {path}")
+    rows = read_csv_files(spark, list_files(spark, path), ingested_at or datetime.now(UTC))
+    if rows is None:
+        raise UnreadableFiles(f"no file in {path} has a header")
+    return rows

@@ -2,6 +2,7 @@
 
 import re
 import uuid
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import Column, SparkSession
@@ -22,7 +23,8 @@ def escape_glob(path: str) -> str:
 
 def scanned_file_name() -> Column:
     """The name of the file that a row is being read from. Spark reports it percent-encoded."""
-    return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    name = F.col("_metadata.file_name")
+    return F.when(name.contains("%"), F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))).otherwise(name)
 
 
 class Folder:
@@ -53,7 +55,7 @@ class Folder:
         entries = (FolderEntry(status.getPath().getName(), status.isDirectory()) for status in statuses)
         return sorted(entry for entry in entries if not entry.name.startswith(("_", ".")))
 
-    def read_text(self, relative: str) -> str:
+    def read_text(self, relative: str = "") -> str:
         """The content of a small UTF-8 file."""
         stream = self._fs.open(self._resolve(relative))
         try:
@@ -61,6 +63,21 @@ class Folder:
         finally:
             stream.close()
 
+    @cached_property
+    def _codecs(self):
+        return self._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(self._fs.getConf())
+
+    def read_head(self, address: str, size: int) -> bytes:
+        """The first bytes of any file on this folder's file system, unpacked if its name says that it is compressed."""
+        path = self._path_class(address)
+        stream = self._fs.open(path)
+        try:
+            if codec := self._codecs.getCodec(path):
+                stream = codec.createInputStream(stream)
+            return bytes(stream.readNBytes(size))
+        finally:
+            stream.close()
+
     def create_text(self, relative: str, text: str) -> None:
         """Create a small UTF-8 file that appears whole or not at all."""
         unfinished = f"{relative}.{uuid.uuid4().hex}.unfinished"
@@ -81,16 +98,24 @@ class Folder:
             raise OSError(f"could not move {source} to {target} in {self.path}")
 
 
-class TemporaryFolder(Folder):
-    """A folder that this object creates under a fresh name. It is removed when the application ends, if not before."""
+class FreshFolder(Folder):
+    """A folder under a random name that this object makes up. Only such a folder is ever removed."""
 
-    def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
-        super().__init__(spark, f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}")
+    def __init__(self, spark: SparkSession, parent: str, prefix: str = "") -> None:
+        self.name = f"{prefix}{uuid.uuid4().hex}"
+        super().__init__(spark, f"{parent.rstrip('/')}/{self.name}")
         self._created = self._resolve("")
-        self._fs.mkdirs(self._created)
-        self._fs.deleteOnExit(self._created)
 
     def remove(self) -> None:
         """Remove the folder and all that was written to it."""
         self._fs.delete(self._created, True)
         self._fs.cancelDeleteOnExit(self._created)
+
+
+class TemporaryFolder(FreshFolder):
+    """A fresh folder that exists at once, and is removed when the application ends, if not before."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
+        super().__init__(spark, parent, f"{prefix}-")
+        self._fs.mkdirs(self._created)
+        self._fs.deleteOnExit(self._created)

@@ -1,46 +1,112 @@
-"""Reading the records of very large CSV files in parallel, although quoted fields may hold line breaks.
+"""Reading the records of CSV files in parallel, although quoted fields may hold line breaks.
 
 Spark's reader gives such a file to a single task, because a task that starts in the middle cannot know whether it is
-inside quotes. The number of quotes before that point tells: it is odd exactly when a field is open.
+inside quotes. Only a line with an odd number of quotes can change that; call it a turn. A first pass notes the turns of
+every split, and from those notes alone follows which lines belong together. The second pass then shuffles just these.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardhouse.functions.csv_text import count_quotes, ends_inside_quotes, without_carriage_return
-from wardhouse.operators.sequences import Ordering, with_running
-from wardhouse.sources.files import scanned_file_name
+from wardhouse.operators.frames import union_all
+from wardhouse.sources.files import escape_glob, scanned_file_name
+from wardhouse.sources.layouts import Layout
+from wardhouse.sources.scratch import materialize
 
+_LEAST_SPLITS_SETTING = "spark.sql.files.minPartitionNum"
+_SPLIT = ["layout", "file", "split"]
+_LINE = ["layout", "line"]
+_HEADER = -1
 
-def read_records(spark: SparkSession, files: Sequence[str]) -> DataFrame:
-    """The `file_name` and text of every `record` that is neither a header nor empty.
 
-    A lone quote inside an unquoted field would throw the count off, so it fails the job.
-    """
-    line = F.col("value")
-    lines = spark.read.text(list(files), lineSep="\n").select(
-        "value",
-        F.xxhash64("_metadata.file_path").alias("file_id"),
+def _lines(spark: SparkSession, number: int, layout: Layout, files: Sequence[str]) -> DataFrame:
+    """The lines of some files. Within a split, `line` counts up without gaps."""
+    text = F.col("value")
+    is_turn = text.contains('"') & (count_quotes(text) % 2 == 1)
+    return spark.read.text([escape_glob(file) for file in files], lineSep=layout.line_end).select(
+        F.lit(number).alias("layout"),
+        F.lit(layout.header_lines).alias("header_lines"),
+        F.xxhash64("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("line"),
+        F.when(is_turn, ends_inside_quotes(text, layout.delimiter)).alias("can_open"),
         scanned_file_name().alias("file_name"),
-        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
-        count_quotes(line).alias("quotes"),
-        (~line.isin("", "\r")).alias("has_text"),
+        text.alias("text"),
+    )
+
+
+def _describe_splits(lines: DataFrame) -> DataFrame:
+    turn = F.when(F.isnotnull("can_open"), F.struct("line", "can_open")).alias("turn")
+    ends = lines.groupBy(*_SPLIT, "header_lines", turn).agg(F.min("line").alias("first"), F.max("line").alias("last"))
+    return ends.groupBy(*_SPLIT, "header_lines").agg(
+        F.min("first").alias("first"), F.max("last").alias("last"), F.sort_array(F.collect_list("turn")).alias("turns")
+    )
+
+
+def _openings(splits: DataFrame) -> DataFrame:
+    """For each split: how many lines of the header are left, and the record that it starts inside of, if any.
+
+    Any turn closes an open field. Outside one, a turn opens a field unless its odd quote is a stray within plain text.
+    So a split either keeps or flips the state it starts in, or ends the same way whatever that was.
+    """
+
+    def ends_inside(starts_inside: bool) -> Column:
+        return F.aggregate("turns", F.lit(starts_inside), lambda inside, turn: ~inside & turn["can_open"])
+
+    earlier = Window.partitionBy("layout", "file").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    effects = splits.select(
+        *_SPLIT,
+        "header_lines",
+        (F.col("last") - F.col("first") + 1).alias("lines"),
+        F.array_max("turns.line").alias("last_turn"),
+        ends_inside(False).cast("int").alias("flips"),
+        (ends_inside(False) == ends_inside(True)).alias("resets"),
+    ).withColumn("flips", F.zeroifnull(F.sum("flips").over(earlier)))
+    flips_since_reset = F.col("flips") - F.zeroifnull(F.max(F.when(F.col("resets"), F.col("flips"))).over(earlier))
+    return effects.select(
+        *_SPLIT,
+        (F.col("header_lines") - F.zeroifnull(F.sum("lines").over(earlier))).alias("header_left"),
+        F.when(flips_since_reset % 2 == 1, F.last("last_turn", ignorenulls=True).over(earlier)).alias("open_record"),
     )
-    in_file = Ordering(["file_id"], "place", F.col("place.file_block_start"))
-    lines = with_running(lines, in_file, quotes_before=(F.sum, "quotes"), below_header=(F.max, "has_text"))
-    continues = F.zeroifnull("quotes_before") % 2 == 1
-    is_fragment = continues | (F.col("quotes") % 2 == 1)
-
-    stray_quote = F.raise_error(F.concat(F.lit("[MALFORMED_CSV_RECORD] a stray quote in "), "file_name"))
-    opens_at = F.when(continues, None).when(ends_inside_quotes(line), F.col("place")).otherwise(stray_quote)
-    fragments = lines.where(is_fragment).withColumn("opens_at", opens_at)
-    joined = (
-        with_running(fragments, in_file, opened_at=(F.max, "opens_at"))
-        .groupBy("file_id", "file_name", F.coalesce("opens_at", "opened_at"))
-        .agg(F.array_join(F.array_sort(F.collect_list(F.struct("place", "value")))["value"], "\n").alias("value"))
+
+
+def _partial_lines(splits: DataFrame) -> DataFrame:
+    """Each `line` that is not a row by itself, with the line that starts its `record`, or -1 if that is the header."""
+    opened = splits.join(_openings(splits), _SPLIT)
+    first, last, line, place = F.col("first"), F.col("last"), F.col("turn.line"), F.col("place")
+    header = F.explode(F.sequence(first, F.least(last, first + F.col("header_left") - 1))).alias("line")
+    headers = opened.where("header_left > 0").select("layout", header, F.lit(_HEADER).alias("record"))
+
+    # A made-up turn just before each split stands for the state that the split starts in.
+    start = F.struct((first - 1).alias("line"), F.isnotnull("open_record").alias("can_open"))
+    turns = opened.select("*", F.posexplode(F.array_prepend("turns", start)).alias("place", "turn")).drop("turns")
+    in_split = Window.partitionBy(*_SPLIT).orderBy(place)
+    surely_outside = F.coalesce(F.max(F.when(~F.col("turn.can_open"), place)).over(in_split), F.lit(-1))
+    spans = turns.select(
+        "layout",
+        ((place - surely_outside) % 2 == 1).alias("opens"),
+        F.greatest(line, first).alias("first"),
+        F.coalesce(F.lead(line).over(in_split), last).alias("last"),
+        F.when(place == 0, F.col("open_record")).otherwise(line).alias("record"),
     )
-    single = lines.where(~is_fragment & F.col("has_text") & F.col("below_header"))
-    records = single.select("file_name", "value").union(joined.select("file_name", "value"))
-    return records.select("file_name", without_carriage_return(line).alias("record"))
+    parts = spans.where("opens").select("layout", F.explode(F.sequence(first, last)).alias("line"), "record")
+    return union_all([headers, parts]).groupBy(*_LINE).agg(F.min("record").alias("record"))
+
+
+def read_records(spark: SparkSession, files: Mapping[Layout, Sequence[str]]) -> DataFrame:
+    """The `text` of each record that is neither a header nor empty, its `file_name`, and the number of its `layout`."""
+    # Both passes must cut the files alike. Left unset, this follows the number of executors, which may change between.
+    if not spark.conf.get(_LEAST_SPLITS_SETTING, None):
+        spark.conf.set(_LEAST_SPLITS_SETTING, spark.sparkContext.defaultParallelism)
+    lines = union_all(_lines(spark, number, *group) for number, group in enumerate(files.items()))
+    partial = materialize(_partial_lines(materialize(_describe_splits(lines))))
+    records = [lines.join(partial, _LINE, "left_anti")]
+    if not (parts := partial.where(F.col("record") != _HEADER)).isEmpty():
+        pieces = F.sort_array(F.collect_list(F.struct("split", "line", "text")))["text"]
+        rejoined = F.call_function("array_join", pieces, F.lit([layout.line_end for layout in files])[F.col("layout")])
+        records.append(lines.join(parts, _LINE).groupBy("layout", "record", "file_name").agg(rejoined.alias("text")))
+    text = without_carriage_return(F.col("text")).alias("text")
+    return union_all(part.where(~F.col("text").isin("", "\r")).select("layout", "file_name", text) for part in records)

@@ -1,18 +1,39 @@
 """Making the warehouse's tables available to SQL."""
 
+from collections.abc import Sequence
+
 from wardhouse.functions.columns import quote_name
 from wardhouse.sources.files import escape_glob
-from wardhouse.sources.warehouse import Warehouse
+from wardhouse.sources.warehouse import PATCH_NUMBER, Warehouse
 
 
 def register_views(warehouse: Warehouse) -> None:
     """Create a view such as `silver.stg_patients` in the session's catalog for every table, as it is now."""
     spark, snapshot = warehouse.spark, warehouse.snapshot()
+
+    def rows_in(folders: Sequence[str], present: Sequence[str] = ()) -> str:
+        def select(folder: str) -> str:
+            path = escape_glob(f"{warehouse.location}/{folder}")
+            held = {name.lower() for name in spark.read.parquet(path).columns} if present else set()
+            columns = [("" if name.lower() in held else "NULL AS ") + quote_name(name) for name in present]
+            return f"SELECT {', '.join(columns) or '*'} FROM parquet.{quote_name(path)}"
+
+        return " UNION ALL ".join(map(select, folders))
+
     for table in snapshot:
         if folders := snapshot.folders(table):
-            paths = [escape_glob(f"{warehouse.location}/{folder}") for folder in folders]
-            rows = " UNION ALL ".join(f"SELECT * FROM parquet.{quote_name(path)}" for path in paths)
+            # Appends may have added columns that the earlier folders lack.
+            rows = rows_in(folders, snapshot[table].columns if len(folders) > 1 else ())
         else:
             rows = f"SELECT inline(CAST(array() AS ARRAY<STRUCT<{snapshot[table].schema.toDDL()}>>))"
+        if patches := snapshot.patches(table):
+            keys = list(map(quote_name, patches.keys))
+            rows = f"""
+                WITH latest AS (
+                    SELECT {", ".join(keys)}, max_by(after, {PATCH_NUMBER}) AS after
+                    FROM ({rows_in(patches.folders)}) GROUP BY ALL
+                )
+                SELECT * FROM ({rows}) base ANTI JOIN latest ON {" AND ".join(f"base.{k} <=> latest.{k}" for k in keys)}
+                UNION ALL SELECT after.* FROM latest WHERE after IS NOT NULL"""
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {table.layer}")
         spark.sql(f"CREATE OR REPLACE VIEW {table.layer}.{quote_name(table.name)} AS {rows}")

@@ -8,27 +8,33 @@ only once a small numbered JSON file names that folder as current:
 
 A job takes a `Draft`, writes any number of tables to it and publishes them together. Readers never see anything in
 between, and a job that dies leaves nothing to repair. One application at a time may publish to a warehouse.
+
+A merge writes only its changed rows, as a patch, and readers lay the latest patch of each key over the table.
 """
 
 import json
 import threading
-import uuid
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardhouse.functions.dates import month_of
-from wardhouse.operators.frames import local_frame
-from wardhouse.sources.files import Folder, escape_glob
+from wardhouse.operators.frames import local_frame, union_all
+from wardhouse.operators.joins import lookup
+from wardhouse.sources.files import Folder, FreshFolder, escape_glob
 from wardhouse.sources.scratch import scratch_folder
 
 LAYERS = ("bronze", "silver", "gold", "audit")
+PATCH_NUMBER = "patch_number"
 
+_MOST_PATCH_FOLDERS = 16
+_OLDEST_VERSION = "oldest_version"
 _VERSIONS = "_versions"
 _MONTH = "stored_month"
 _NO_MONTH = "none"
@@ -61,11 +67,22 @@ class Table:
 Tables = Mapping[Table, DataFrame]
 
 
+class Patches(NamedTuple):
+    """The changes over a table of `base_rows`: their `keys`, `folders` and `rows`, and how many were `made`."""
+
+    keys: list[str]
+    base_rows: int
+    folders: Sequence[str] = ()
+    rows: int = 0
+    made: int = 0
+
+
 @dataclass(frozen=True)
 class _Stored:
     schema: dict
     folders: list[str]
     stamp: str | None = None
+    patches: dict | None = None
 
 
 class MissingTable(KeyError):
@@ -102,7 +119,13 @@ class Snapshot(Mapping[Table, DataFrame]):
         return str(table) in self._stored
 
     def __getitem__(self, table: Table) -> DataFrame:
-        return self._read(table, self.folders(table))
+        base = self._read(table, self.folders(table))
+        if not (patches := self.patches(table)):
+            return base
+        changes = self._read_patches(table, patches)
+        untouched = lookup(base, changes.select(*patches.keys), patches.keys, "left_anti", match_nulls=True)
+        latest = self._latest(changes, patches.keys) if len(patches.folders) > 1 else changes
+        return untouched.unionByName(latest.where(F.isnotnull("after")).select("after.*"))
 
     def __iter__(self) -> Iterator[Table]:
         return iter(sorted((Table.parse(name) for name in self._stored), key=Table.listing_order))
@@ -114,6 +137,16 @@ class Snapshot(Mapping[Table, DataFrame]):
         """The folders that hold a table's rows, relative to the warehouse; none if the table is absent."""
         return self._stored[str(table)].folders if table in self else []
 
+    def patches(self, table: Table) -> Patches | None:
+        """The changes that are to be laid over the rows in the table's `folders`, if there are any."""
+        entry = self._stored[str(table)].patches if table in self else None
+        return Patches(**entry) if entry else None
+
+    def used_folders(self) -> set[str]:
+        """All folders that any table needs, relative to the warehouse."""
+        patched = [folder for table in self if (patches := self.patches(table)) for folder in patches.folders]
+        return {folder for table in self for folder in self.folders(table)}.union(patched)
+
     def stamp(self, table: Table) -> str | None:
         """The stamp that the table was written with, unless it has changed since."""
         return self._stored[str(table)].stamp if table in self else None
@@ -133,8 +166,17 @@ class Snapshot(Mapping[Table, DataFrame]):
             raise MissingTable(f"the warehouse at {self._root.path} has no table {table}")
         return StructType.fromJson(self._stored[str(table)].schema)
 
-    def _read(self, table: Table, folders: list[str]) -> DataFrame:
-        schema = self._schema(table)
+    def _read_patches(self, table: Table, patches: Patches) -> DataFrame:
+        row = self._schema(table)
+        schema = StructType([row[key] for key in patches.keys]).add("after", row).add(PATCH_NUMBER, "integer")
+        return self._read(table, patches.folders, schema)
+
+    @staticmethod
+    def _latest(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+        return changes.groupBy(*keys).agg(F.max_by("after", PATCH_NUMBER).alias("after"))
+
+    def _read(self, table: Table, folders: Sequence[str], schema: StructType | None = None) -> DataFrame:
+        schema = schema or self._schema(table)
         if not folders:
             return local_frame(self.spark, [], schema)
         return self.spark.read.schema(schema).parquet(*[escape_glob(f"{self._root.path}/{f}") for f in folders])
@@ -143,21 +185,50 @@ class Snapshot(Mapping[Table, DataFrame]):
 class Draft(Snapshot):
     """A snapshot that takes writes. It reads its own writes; nobody else sees them until it is published."""
 
-    def __init__(self, spark: SparkSession, root: Folder, state: dict) -> None:
+    def __init__(self, spark: SparkSession, root: Folder, state: dict, written: dict[str, FreshFolder]) -> None:
         super().__init__(spark, root, state)
         self._base = state
+        self._written = written
 
     def replace(self, table: Table, rows: DataFrame, stamp: str | None = None) -> DataFrame:
         """Make `rows` the whole table, and return them as stored."""
         self._stored[str(table)] = _Stored(rows.schema.jsonValue(), [self._write(table, rows.write)], stamp)
         return self[table]
 
-    def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add rows to a table, creating it if need be, and return the added rows as stored."""
-        self._require_same_columns(table, rows)
-        added = self._write(table, rows.write)
-        self._stored[str(table)] = _Stored(rows.schema.jsonValue(), [*self.folders(table), added])
-        return self._read(table, [added])
+    def append(self, table: Table, rows: DataFrame, *, widen: bool = False) -> DataFrame:
+        """Add rows to a table, creating it if need be, and return the added rows as stored. No rows leave no folder.
+
+        With `widen`, the rows and the table may each have columns that the other lacks, which are then null there.
+        """
+        if self.patches(table):
+            raise ValueError(f"{table} is merged by key, so rows cannot be appended to it")
+        if widen and table in self:
+            rows = union_all([self._read(table, []), rows])
+        else:
+            self._require_same_columns(table, rows)
+        added, _ = self._write_unless_empty(table, rows)
+        self._stored[str(table)] = _Stored(rows.schema.jsonValue(), self.folders(table) + added)
+        return self._read(table, added)
+
+    def patch(self, table: Table, keys: Sequence[str], changes: DataFrame) -> None:
+        """Give some `keys` of a table the rows in the struct `after`, or take them out where that is null.
+
+        Only the changes are written. Once they are as many as the rows beneath them, the table is written afresh, so
+        over time each change costs a few rows of writing and reading costs at most twice what the table holds.
+        """
+        self._require_same_columns(table, changes.select("after.*"))
+        earlier = self.patches(table) or Patches(list(keys), self[table].count())
+        number = F.lit(earlier.made).alias(PATCH_NUMBER)
+        added, rows = self._write_unless_empty(table, changes.select(*keys, "after", number))
+        if not rows:
+            return
+        patches = earlier._replace(folders=[*earlier.folders, *added], rows=earlier.rows + rows, made=earlier.made + 1)
+        if len(patches.folders) > _MOST_PATCH_FOLDERS:
+            together = self._latest(self._read_patches(table, patches), keys).select("*", number)
+            patches = patches._replace(folders=[self._write(table, together.write)])
+        self._stored[str(table)] = replace(self._stored[str(table)], stamp=None, patches=patches._asdict())
+        if patches.rows >= patches.base_rows:
+            self.replace(table, self[table])
 
     def replace_months(self, table: Table, months: Iterable[date | None], rows: DataFrame) -> None:
         """Take some months out of a table and put `rows` in, creating it if need be. Other months keep their files.
@@ -196,10 +267,19 @@ class Draft(Snapshot):
             raise ValueError(f"{table} holds {self._schema(table).simpleString()}, not {rows.schema.simpleString()}")
 
     def _write(self, table: Table, writer: DataFrameWriter) -> str:
-        folder = f"{table.layer}/{table.name}/{uuid.uuid4().hex}"
-        writer.parquet(f"{self._root.path}/{folder}")
+        fresh = FreshFolder(self.spark, f"{self._root.path}/{table.layer}/{table.name}")
+        folder = f"{table.layer}/{table.name}/{fresh.name}"
+        self._written[folder] = fresh
+        writer.parquet(fresh.path)
         return folder
 
+    def _write_unless_empty(self, table: Table, rows: DataFrame) -> tuple[list[str], int]:
+        folder = self._write(table, rows.write)
+        if count := self._read(table, [folder], rows.schema).count():
+            return [folder], count
+        self._written.pop(folder).remove()
+        return [], 0
+
 
 class Warehouse:
     """The tables at one location. An empty or missing location is an empty warehouse."""
@@ -210,6 +290,7 @@ class Warehouse:
         self.spark = spark
         self._root = Folder(spark, location)
         self.location = self._root.path
+        self._written: dict[str, FreshFolder] = {}
         names = [entry.name for entry in self._root.entries(_VERSIONS) if entry.name.endswith(".json")]
         self._known_version = int(names[-1].removesuffix(".json")) if names else 0
 
@@ -231,11 +312,26 @@ class Warehouse:
 
     def snapshot(self, version: int | None = None) -> Snapshot:
         """The tables as they are now or were at a version, unaffected by whatever is published later."""
-        return Snapshot(self.spark, self._root, self._state(self.version() if version is None else version))
+        state = self._state(self.version())
+        if version is not None and version < state["marks"].get(_OLDEST_VERSION, 0):
+            raise LookupError(f"version {version} of the warehouse at {self.location} has been erased")
+        return Snapshot(self.spark, self._root, state if version is None else self._state(version))
+
+    def kept_versions(self) -> range:
+        """The versions that can be opened, from the latest back."""
+        return range(self.version(), self.snapshot().marks.get(_OLDEST_VERSION, 1) - 1, -1)
+
+    def forget_history(self) -> None:
+        """Close all earlier versions for good, and remove the folders that this object wrote and no table needs."""
+        with self.change() as draft:
+            draft.marks[_OLDEST_VERSION] = self.version() + 1
+        needed = {folder.partition(f"/{_MONTH}=")[0] for folder in draft.used_folders()}
+        for folder in self._written.keys() - needed:
+            self._written.pop(folder).remove()
 
     def draft(self) -> Draft:
         """Start a change."""
-        return Draft(self.spark, self._root, self._state(self.version()))
+        return Draft(self.spark, self._root, self._state(self.version()), self._written)
 
     def publish(self, draft: Draft) -> None:
         """Make all of a draft's writes visible at once."""

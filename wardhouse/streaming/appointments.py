@@ -8,10 +8,11 @@ from wardhouse.functions.columns import all_present
 from wardhouse.models import tables as t
 from wardhouse.models.silver import clean_appointments, clean_patients
 from wardhouse.operators.frames import union_all, union_labelled
-from wardhouse.operators.joins import Salt, lookup, mark_known
+from wardhouse.operators.joins import Salt, drop_orphans, lookup, mark_known
 from wardhouse.plans import merge
 from wardhouse.plans.incremental import merge_appointments, refresh_gold
 from wardhouse.sources.csv_files import INGESTED_AT, SOURCE_FILE
+from wardhouse.sources.scratch import materialize
 from wardhouse.sources.warehouse import Draft, Table, Warehouse
 from wardhouse.streaming.sink import publish_batches, publish_state_updates
 
@@ -19,6 +20,8 @@ PATIENT_ARRIVALS = Table("audit", "patient_arrivals")
 APPOINTMENT_WAITS = Table("audit", "appointment_waits")
 FILE_DEFECTS = Table("audit", "appointment_file_defects")
 
+_ARRIVED_AT = "patient_loaded_at"
+
 # Each defect with the cleaned column whose null shows it.
 _DEFECTS = {
     "missing_id": "appointment_id",
@@ -33,7 +36,7 @@ def keep_monthly_kpis_current(appointments: DataFrame, warehouse: Warehouse) ->
     """Maintain silver appointments and the monthly gold table, for the patients in the warehouse.
 
     A correction must take its earlier version's share out of an exact distinct count, which a streaming aggregate
-    cannot do. So each batch is merged into silver, and the months that it touched are recomputed from there.
+    cannot do. So each batch is merged into silver, and the changes that this made are added to the months.
     """
 
     def apply(draft: Draft, batch: DataFrame) -> None:
@@ -44,10 +47,10 @@ def keep_monthly_kpis_current(appointments: DataFrame, warehouse: Warehouse) ->
 
 
 def _update_waits(draft: Draft, updated: DataFrame) -> None:
-    """Bring the list of waits up to date with the patients and appointments that one batch has touched."""
-    is_patient = F.col("entity") == t.PATIENTS.name
-    draft.append(PATIENT_ARRIVALS, updated.where(is_patient).select(F.col("id").alias("patient_id"), "first_load"))
-    arrivals = draft[PATIENT_ARRIVALS].groupBy("patient_id").agg(F.min("first_load").alias("patient_loaded_at"))
+    """Revisit the waits whose appointment or patient one batch has touched, and write those that change."""
+    is_patient, key = F.col("entity") == t.PATIENTS.name, ["appointment_id"]
+    arrived = updated.where(is_patient).select(F.col("id").alias("patient_id"), F.col("first_load").alias(_ARRIVED_AT))
+    merge.apply_changes(draft, PATIENT_ARRIVALS, ["patient_id"], arrived.select("*", F.struct("*").alias("after")))
     touched = updated.where(~is_patient).select(
         F.col("id").alias("appointment_id"),
         "winner.patient_id",
@@ -55,12 +58,16 @@ def _update_waits(draft: Draft, updated: DataFrame) -> None:
     )
     # A patient's arrival only ever moves earlier, so an untouched appointment that did not wait never will.
     waited = draft.read_or_empty(APPOINTMENT_WAITS, touched).select(*touched.columns)
-    untouched = lookup(waited, touched.select("appointment_id"), ["appointment_id"], "left_anti", match_nulls=True)
-    came_later = F.col("patient_loaded_at") > F.col("appointment_loaded_at")
-    outcome = F.when(F.isnull("patient_loaded_at"), "orphan").when(came_later, "resolved_late")
-    matched = lookup(union_all([touched, untouched]), arrivals, ["patient_id"], salt=Salt("appointment_id"))
-    waits = matched.withColumn("outcome", outcome).where(F.isnotnull("outcome"))
-    draft.replace(APPOINTMENT_WAITS, waits.hint("rebalance"))
+    waited_for_arrived = drop_orphans(waited, arrived, "patient_id", Salt("appointment_id"))
+    reopened = lookup(waited_for_arrived, touched.select(key), key, "left_anti", match_nulls=True)
+    due = materialize(union_all([touched, reopened]))
+
+    arrivals = drop_orphans(draft[PATIENT_ARRIVALS], due.select("patient_id").distinct(), "patient_id")
+    came_later = F.col(_ARRIVED_AT) > F.col("appointment_loaded_at")
+    outcome = F.when(F.isnull(_ARRIVED_AT), "orphan").when(came_later, "resolved_late")
+    judged = materialize(lookup(due, arrivals, ["patient_id"], salt=Salt(*key)).withColumn("outcome", outcome))
+    resolved = merge.resolve(draft.get(APPOINTMENT_WAITS), judged, key, merge.incoming_wins(judged.columns))
+    merge.apply_changes(draft, APPOINTMENT_WAITS, key, merge.keeping(resolved, F.isnotnull("after.outcome")))
 
 
 def track_orphans(patients: DataFrame, appointments: DataFrame, warehouse: Warehouse) -> DataStreamWriter:

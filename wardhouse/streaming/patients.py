@@ -9,7 +9,7 @@ from wardhouse.plans.merge import last_loaded_wins, upsert
 from wardhouse.sources.warehouse import Draft, Table, Warehouse
 from wardhouse.streaming.sink import publish_batches
 
-LATEST_PATIENTS = Table("silver", "latest_patients", month_column="signup_at")
+LATEST_PATIENTS = Table("silver", "latest_patients")
 
 
 def keep_patients_current(patients: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
