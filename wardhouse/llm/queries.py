@@ -1,6 +1,5 @@
 """The corpus operators over a folder that holds `documents`, `pages`, `benchmark` and `labels` as `<name>.parquet`."""
 
-import secrets
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,11 +17,11 @@ from wardhouse.llm.steps import store
 from wardhouse.llm.surrogates import replace_personal_data
 from wardhouse.llm.toxicity import Discounts, score_toxicity, train_toxicity
 from wardhouse.llm.words import count_words
+from wardhouse.session import session_secret
 from wardhouse.sources.scratch import scratch_folder
 
 SHARD_WEIGHTS = (1.0,) * 16
 WEIGHT_PERIOD = 3
-SECRET_SETTING = "spark.wardhouse.surrogate.secret"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -77,13 +76,8 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def documents_with_surrogates(spark: SparkSession, folder: str) -> DataFrame:
-    """Each text with stand-ins for its personal data, and how many mentions of which kinds were replaced.
-
-    The secret comes from the session's settings. If they hold none, a random one is made and kept for the session.
-    """
-    if not spark.conf.get(SECRET_SETTING, None):
-        spark.conf.set(SECRET_SETTING, secrets.token_hex())
-    return replace_personal_data(read_table(spark, folder, "documents"), spark.conf.get(SECRET_SETTING)).select(
+    """Each text with stand-ins for its personal data, made with the session's secret, and what was replaced."""
+    return replace_personal_data(read_table(spark, folder, "documents"), session_secret(spark)).select(
         "doc_id",
         "text",
         F.size("replaced").cast("long").alias("n_replaced"),
