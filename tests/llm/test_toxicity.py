@@ -10,7 +10,7 @@ import pytest
 from tests.comparison import tuples
 from tests.llm.corpus import documents, prose, sample_rows
 from wardhouse.llm import queries
-from wardhouse.llm.toxicity import Discounts, estimate_models, score_toxicity, train_toxicity
+from wardhouse.llm.toxicity import Discounts, count_bigrams, estimate_models, score_toxicity, train_toxicity
 from wardhouse.operators.frames import local_frame
 
 VOCABULARY = prose(1, 40).split()
@@ -60,7 +60,7 @@ def test_margins_are_those_of_two_whole_models_that_sum_to_one(spark):
         for context in ("", "you", VOCABULARY[0]):
             assert sum(chance(own, context, word) for word in shared) == pytest.approx(1)
     rows = [(text.encode(), toxic) for text, toxic in examples]
-    model = estimate_models(local_frame(spark, rows, "text binary, is_toxic boolean"), discounts)
+    model = estimate_models(count_bigrams(local_frame(spark, rows, "text binary, is_toxic boolean")), discounts)
     for text in (utterance(100, True), utterance(101, False), "grr you bah"):
         ratios = [math.log(chance(1, *pair) / chance(0, *pair)) for pair in pairs_in(text)]
         assert model.margin(text.encode()) == pytest.approx(sum(ratios) / len(ratios))
@@ -80,7 +80,7 @@ def test_odd_rows_are_scored_by_their_text_alone(spark):
     labels = [(n, int(n % 4 == 0)) for n in range(200)] + [(0, 1), (None, 1), (1, None), (999, 1)]
     odd = [(None, utterance(500, True).upper()), (300, None), (301, ""), (301, ""), (302, prose(2, 50_000))]
     marks = local_frame(spark, labels, "doc_id long, toxic int")
-    model = train_toxicity(documents(spark, rows + odd), marks, Discounts())
+    model = train_toxicity(documents(spark, rows + odd), marks)
     scores = tuples(score_toxicity(documents(spark, odd), model))
     assert len(scores) == len(odd)
     assert all(0 <= score <= 1 and (score >= 0.5) == (doc_id is None) for doc_id, _, score in scores)
@@ -89,5 +89,5 @@ def test_odd_rows_are_scored_by_their_text_alone(spark):
 
 def test_without_labels_nothing_is_toxic(spark):
     docs = documents(spark, [(1, utterance(1, True))])
-    model = train_toxicity(docs, local_frame(spark, [], "doc_id long, toxic int"), Discounts())
+    model = train_toxicity(docs, local_frame(spark, [], "doc_id long, toxic int"))
     assert score_toxicity(docs, model).first()["score"] < 0.5

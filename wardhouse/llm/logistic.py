@@ -8,6 +8,11 @@ _MAX_STEPS = 100
 _SMALLEST_STEP = 1e-9
 
 
+def log_loss(odds: np.ndarray, labels: np.ndarray) -> float:
+    """The negative log-likelihood of labels of 0 and 1 under the given log-odds."""
+    return (np.logaddexp(0, odds) - labels * odds).sum()
+
+
 def fit_logistic(features: np.ndarray, labels: np.ndarray, prior: Sequence[float], firmness: float) -> list[float]:
     """Weights for the columns of `features`, by Newton's method.
 
@@ -16,8 +21,7 @@ def fit_logistic(features: np.ndarray, labels: np.ndarray, prior: Sequence[float
     prior = np.array(prior, float)
 
     def loss(weights: np.ndarray) -> float:
-        odds = features @ weights
-        return (np.logaddexp(0, odds) - labels * odds).sum() + firmness / 2 * np.square(weights - prior).sum()
+        return log_loss(features @ weights, labels) + firmness / 2 * np.square(weights - prior).sum()
 
     weights = prior
     for _ in range(_MAX_STEPS):

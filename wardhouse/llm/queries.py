@@ -15,7 +15,7 @@ from wardhouse.llm.repeats import remove_repeats
 from wardhouse.llm.sharding import assign_shards, shard_of
 from wardhouse.llm.steps import store
 from wardhouse.llm.surrogates import replace_personal_data
-from wardhouse.llm.toxicity import Discounts, score_toxicity, train_toxicity
+from wardhouse.llm.toxicity import score_toxicity, train_toxicity
 from wardhouse.llm.words import count_words
 from wardhouse.session import session_secret
 from wardhouse.sources.scratch import scratch_folder
@@ -101,7 +101,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's chance of being toxic. The labels of a fifth of the ids are held out, to measure it against."""
     docs = read_table(spark, folder, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
-    model = train_toxicity(docs, read_table(spark, folder, "labels").where(~held_out), Discounts())
+    model = train_toxicity(docs, read_table(spark, folder, "labels").where(~held_out))
     predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
     return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted, "margin")
 

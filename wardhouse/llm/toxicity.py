@@ -12,15 +12,16 @@ A text's margin is the difference of its two log-likelihoods per bigram. Bigrams
 """
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardhouse.llm.logistic import fit_logistic
-from wardhouse.llm.steps import map_rows, row_key, store
-from wardhouse.llm.words import distinct, hash_words, split_at_punctuation
+from wardhouse.llm.logistic import fit_logistic, log_loss
+from wardhouse.llm.steps import map_rows, store
+from wardhouse.llm.words import distinct, hash_runs, hash_words, split_at_punctuation
 from wardhouse.operators.joins import lookup
 
 MAX_EXAMPLES = 1_000_000
@@ -55,6 +56,10 @@ class Discounts:
         return {f"freed_{own}": F.least(own, discount(own, other)) for own, other in (_CLASSES, _CLASSES[::-1])}
 
 
+# The more examples there are, the more often an expression is lopsided by chance, and the larger the best discount.
+DISCOUNT_CHOICES = (Discounts(fixed=1.5), Discounts(fixed=4.0), Discounts(fixed=12.0))
+
+
 class _Ratios:
     """Logarithms of toxic over ordinary probabilities, by key."""
 
@@ -96,12 +101,16 @@ class ToxicityModel:
         return self.bigrams.get(bigrams, backoffs + self.words.get(bigrams & _WORD_MASK, self.other_words)).mean()
 
 
-def estimate_models(examples: DataFrame, discounts: Discounts) -> ToxicityModel:
-    """The two language models of the rows' binary `text` and boolean `is_toxic`, not yet calibrated."""
+def count_bigrams(examples: DataFrame) -> DataFrame:
+    """In how many `ordinary` and `toxic` rows each `bigram` is. They have a binary `text` and a boolean `is_toxic`."""
     toxic = F.col("is_toxic")
     listed = map_rows(examples, ["text"], lambda text: (bigrams_of(text),), "bigrams array<long>")
     occurrences = listed.select(toxic, F.explode("bigrams").alias("bigram")).groupBy("bigram")
-    counts = store(occurrences.agg(F.count_if(~toxic).alias("ordinary"), F.count_if(toxic).alias("toxic")))
+    return store(occurrences.agg(F.count_if(~toxic).alias("ordinary"), F.count_if(toxic).alias("toxic")))
+
+
+def estimate_models(counts: DataFrame, discounts: Discounts) -> ToxicityModel:
+    """The two language models that follow from `count_bigrams`, not yet calibrated."""
 
     def sums(*names: str) -> list[Column]:
         return [F.sum(name).alias(name) for name in names]
@@ -145,43 +154,60 @@ def estimate_models(examples: DataFrame, discounts: Discounts) -> ToxicityModel:
     )
 
 
-def _with_margins(texts: DataFrame, model: ToxicityModel) -> DataFrame:
-    return map_rows(texts, ["text"], lambda text: (model.margin(text),), "margin double")
+def _fingerprint(text: bytes | None) -> tuple[int]:
+    """The lowest hash of any three words in a row, which copies share and most near copies too."""
+    hashes = hash_words(split_at_punctuation(text))
+    return (hash_runs(hashes, min(3, len(hashes))).view(np.int64).min(initial=np.iinfo(np.int64).max),)
+
+
+def _calibrate(models: Sequence[ToxicityModel], examples: DataFrame) -> ToxicityModel:
+    """Fit each model's line to the examples, and return the model that then predicts them best."""
+
+    def margins_of(text: bytes | None) -> tuple[float, ...]:
+        return tuple(model.margin(text) for model in models)
+
+    names = [f"margin_{number}" for number in range(len(models))]
+    scored = map_rows(examples, ["text"], margins_of, ", ".join(f"{name} double" for name in names)).toArrow()
+    scored = scored.sort_by([(name, "ascending") for name in scored.column_names])
+    # The empty text is always among the examples, as an ordinary one.
+    toxic, fits = np.append(scored["is_toxic"].to_numpy(), 0.0), []
+    for name, model in zip(names, models, strict=True):
+        features = np.column_stack([np.ones(len(toxic)), np.append(scored[name].to_numpy(), model.margin(None))])
+        intercept, slope = fit_logistic(features, toxic, (model.intercept, model.slope), _CALIBRATION_FIRMNESS)
+        fits.append((log_loss(features @ [intercept, slope], toxic), replace(model, intercept=intercept, slope=slope)))
+    return min(fits, key=lambda fit: fit[0])[1]
 
 
 def train_toxicity(
     docs: DataFrame,
     labels: DataFrame,
-    discounts: Discounts,
     *,
+    discount_choices: Sequence[Discounts] = DISCOUNT_CHOICES,
     id_column: str = "doc_id",
     text_column: str = "text",
     max_examples: int = MAX_EXAMPLES,
 ) -> ToxicityModel:
     """Learn from the documents whose id has a `toxic` of 0 or 1 in `labels`, or from a fixed sample of `max_examples`.
 
-    Four fifths of the examples give the counts, and the last fifth calibrates the score. Equal texts are one example,
-    which is toxic if any of them is. Null ids and labels are ignored. Without examples of both classes, every text
+    Copies and near copies with one label are one example. Four fifths of the examples give the counts. The last fifth
+    chooses the discounts and calibrates the score.
+
+    Null ids and labels are ignored, and an id with both labels is toxic. Without examples of both classes, every text
     gets the same score, which is below one half unless most examples are toxic.
     """
-    texts = docs.select(row_key(id_column, text_column).alias("key"), F.col(text_column).cast("binary").alias("text"))
-    marks = labels.select(F.col(id_column).alias("id"), (F.col("toxic") == 1).alias("is_toxic")).dropna()
-    labelled = texts.select("key", "key.id", F.xxhash64("text").alias("draw")).join(marks, "id")
-    by_text = labelled.groupBy("draw").agg(F.min("key").alias("key"), F.bool_or("is_toxic").alias("is_toxic"))
-    sample = store(by_text.orderBy("draw").limit(max_examples))
-
-    def examples(chosen: Column) -> DataFrame:
-        return texts.join(F.broadcast(sample.where(chosen).select("key", "is_toxic")), "key").drop("key")
-
-    calibrates = F.pmod("draw", _CALIBRATION_FOLDS) == 0
-    model = estimate_models(examples(~calibrates), discounts)
-    held_back = _with_margins(examples(calibrates), model).toArrow().sort_by("margin")
-    # The empty text is always among the examples, as an ordinary one.
-    margins = np.append(held_back["margin"].to_numpy(), model.margin(None))
-    toxic = np.append(held_back["is_toxic"].to_numpy(), 0.0)
-    features = np.column_stack([np.ones(len(margins)), margins])
-    intercept, slope = fit_logistic(features, toxic, (model.intercept, model.slope), _CALIBRATION_FIRMNESS)
-    return replace(model, intercept=intercept, slope=slope)
+    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("binary").alias("text"))
+    marks = labels.groupBy(F.col(id_column).alias("id")).agg(F.bool_or(F.col("toxic") == 1).alias("is_toxic")).dropna()
+
+    def with_texts(sampled: DataFrame) -> DataFrame:
+        return texts.join(F.broadcast(sampled.select("id", "is_toxic")), "id")
+
+    sample = store(marks.orderBy(F.xxhash64("id")).limit(max_examples))
+    alike = map_rows(with_texts(sample), ["text"], _fingerprint, "fingerprint long").groupBy("fingerprint", "is_toxic")
+    examples = store(alike.agg(F.min("id").alias("id")))
+    held_back = F.pmod(F.xxhash64("fingerprint"), _CALIBRATION_FOLDS) == 0
+    counts = count_bigrams(with_texts(examples.where(~held_back)))
+    models = [estimate_models(counts, discounts) for discounts in discount_choices]
+    return _calibrate(models, with_texts(examples.where(held_back)).drop("id"))
 
 
 def score_toxicity(
@@ -194,4 +220,5 @@ def score_toxicity(
     """
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("binary").alias("text"))
     score = 1 / (1 + F.exp(-model.intercept - model.slope * F.col("margin")))
-    return _with_margins(texts, model).select(F.col("id").alias(id_column), "margin", score.alias("score"))
+    margins = map_rows(texts, ["text"], lambda text: (model.margin(text),), "margin double")
+    return margins.select(F.col("id").alias(id_column), "margin", score.alias("score"))
