@@ -221,6 +221,15 @@ def test_an_empty_append_leaves_no_folder(spark, warehouse):
     assert len(warehouse.snapshot().folders(NOTES)) == len(list(Path(warehouse.location).glob("silver/notes/*"))) == 1
 
 
+def test_appended_folders_are_folded_as_they_pile_up(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("wardhouse.sources.warehouse._APPENDS_PER_FOLD", 2)
+    for number, folders in enumerate([1, 1, 2, 1, 2]):
+        with warehouse.change() as draft:
+            assert_rows(draft.append(NOTES, spark.range(number, number + 1)), [(number,)])
+        assert len(draft.folders(NOTES)) == folders
+    assert_rows(warehouse[NOTES], spark.range(5))
+
+
 def test_patches_pile_up_only_so_far_and_sql_sees_through_them(spark, warehouse, monkeypatch):
     monkeypatch.setattr("wardhouse.sources.warehouse._MOST_PATCH_FOLDERS", 2)
     expected = {key: "first" for key in [None, *range(7)]}

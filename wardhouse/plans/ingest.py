@@ -131,8 +131,8 @@ def describe_bronze(spark: SparkSession, tables: Tables) -> DataFrame:
 
 def describe_files(spark: SparkSession, raw_folder: str, tables: Tables) -> DataFrame:
     """Control totals by file: one row per file and column of its header, with the delimiter that was recognised."""
-    entities, key = find_entities(spark, raw_folder), ["table_name", "file_name", "column_name"]
-    counts = ["row_count", "null_count", "total_chars"]
+    entities = find_entities(spark, raw_folder) if tables else {}
+    key, counts = ["table_name", "file_name", "column_name"], ["row_count", "null_count", "total_chars"]
     layouts = [
         (table.name, sorted(set(map(file_name, files))), layout.header, DELIMITER_NAMES[layout.delimiter])
         for table in tables

@@ -34,6 +34,7 @@ LAYERS = ("bronze", "silver", "gold", "audit")
 PATCH_NUMBER = "patch_number"
 
 _MOST_PATCH_FOLDERS = 16
+_APPENDS_PER_FOLD = 32
 _OLDEST_VERSION = "oldest_version"
 _VERSIONS = "_versions"
 _MONTH = "stored_month"
@@ -83,6 +84,7 @@ class _Stored:
     folders: list[str]
     stamp: str | None = None
     patches: dict | None = None
+    appends: int = 0
 
 
 class MissingTable(KeyError):
@@ -128,7 +130,7 @@ class Snapshot(Mapping[Table, DataFrame]):
         return untouched.unionByName(latest.where(F.isnotnull("after")).select("after.*"))
 
     def __iter__(self) -> Iterator[Table]:
-        return iter(sorted((Table.parse(name) for name in self._stored), key=Table.listing_order))
+        return iter(sorted(map(Table.parse, list(self._stored)), key=Table.listing_order))
 
     def __len__(self) -> int:
         return len(self._stored)
@@ -199,6 +201,7 @@ class Draft(Snapshot):
         """Add rows to a table, creating it if need be, and return the added rows as stored. No rows leave no folder.
 
         With `widen`, the rows and the table may each have columns that the other lacks, which are then null there.
+        Every 32 appended folders become one, and so do every 32 of those, so that a stream never piles them up.
         """
         if self.patches(table):
             raise ValueError(f"{table} is merged by key, so rows cannot be appended to it")
@@ -207,7 +210,13 @@ class Draft(Snapshot):
         else:
             self._require_same_columns(table, rows)
         added, _ = self._write_unless_empty(table, rows)
-        self._stored[str(table)] = _Stored(rows.schema.jsonValue(), self.folders(table) + added)
+        folders = self.folders(table) + added
+        appends = unfolded = len(added) + (self._stored[str(table)].appends if table in self else 0)
+        while added and unfolded % _APPENDS_PER_FOLD == 0:
+            newest = self._read(table, folders[-_APPENDS_PER_FOLD:], rows.schema)
+            folders[-_APPENDS_PER_FOLD:] = [self._write(table, newest.write)]
+            unfolded //= _APPENDS_PER_FOLD
+        self._stored[str(table)] = _Stored(rows.schema.jsonValue(), folders, appends=appends)
         return self._read(table, added)
 
     def patch(self, table: Table, keys: Sequence[str], changes: DataFrame) -> None:
