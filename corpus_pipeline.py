@@ -7,6 +7,9 @@ Every stage keeps the documents' columns, whatever else they hold and however th
 makes no rows of no rows.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,9 +19,10 @@ from wardhouse.llm.mixing import Recipe, cycle_weights, mix_sources, repeat_rows
 from wardhouse.llm.near_duplicates import drop_near_duplicates
 from wardhouse.llm.quality import PROSE_RULES, drop_low_quality
 from wardhouse.llm.queries import SHARD_WEIGHTS, WEIGHT_PERIOD, read_table
-from wardhouse.llm.sharding import assign_shards
+from wardhouse.llm.sharding import assign_shards, write_shards
 from wardhouse.llm.steps import pack, store, unpack
 from wardhouse.llm.words import count_words
+from wardhouse.session import create_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -69,3 +73,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run all stages, and write the mix with one folder per shard."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("tables", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="folder for the shards; it must not exist yet")
+    args = parser.parse_args(argv)
+    write_shards(run(create_session(), args.tables), args.output)
+
+
+if __name__ == "__main__":
+    main()

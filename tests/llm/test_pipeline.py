@@ -25,9 +25,10 @@ def test_every_stage_takes_effect(spark, tmp_path):
     unwanted = [(100, None), (101, ""), (102, prose(102, 20_000).upper()), (103, reworded(prose(1, 100), 0, 1))]
     unwanted += [(104, f"{prose(104, 80)} {ITEM}"), (None, f"{ITEM} {prose(105, 80)}"), clean[0]]
     columns = lay_out(spark, tmp_path, clean + unwanted)
-    mixed = corpus_pipeline.run(spark, str(tmp_path))
+    corpus_pipeline.main([str(tmp_path), str(tmp_path / "shards")])
+    mixed = spark.read.parquet(str(tmp_path / "shards"))
 
-    assert mixed.columns == [*columns, "shard", "slot"]
+    assert mixed.columns == [*columns, "slot", "shard"]
     assert_clashing_columns_survive(mixed)
     assert set(tuples(mixed.select("size", "copies"))) == {("own", "own")}
     taken = tuples(mixed.select("doc_id", "text", "source"))

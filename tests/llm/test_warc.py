@@ -64,6 +64,12 @@ def test_small_payloads_are_not_revisited_and_no_pages_give_no_records(spark, tm
     assert_rows(captures.select("page_id", "refers_to"), [(0, None), (1, None), (2, None), (3, 2)])
 
 
+def test_archives_on_a_file_system_that_only_spark_knows_are_read_too(spark, tmp_path):
+    (tmp_path / "one.warc.gz").write_bytes(resource(b"a") + resource(b"b"))
+    spark.conf.set("fs.viewfs.mounttable.archives.link./crawl", tmp_path.as_uri())
+    assert_rows(read_warc(spark, "viewfs://archives/crawl").select("payload"), [(b"a",), (b"b",)])
+
+
 def test_the_sample_pages(spark, sample_data):
     pages = sample_rows(sample_data / "sf0.01", "pages", "page_id", "url", "html")
     expected = [(n, len(html.encode()), digest_of(html), "response", None, url) for n, url, html in pages]

@@ -32,7 +32,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group of texts that share 85 percent of their five-word shingles, and whether it is the first."""
     groups = find_near_duplicates(read_table(spark, folder, "documents"), MinHasher(threshold_pct=85))
-    return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+    return groups.withColumn("kept", F.equal_null("doc_id", "component_id"))
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
