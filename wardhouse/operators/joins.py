@@ -98,7 +98,8 @@ def attach_totals(
     salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), _SALTS).cast("short"))
     groups = salted.groupBy(*keys).agg(*totals, F.collect_set("_salt").alias("_salt"))
     groups = groups if having is None else groups.where(having)
-    followers = groups.withColumn("_salt", F.explode("_salt"))
+    # The groups grow with the rows, and Spark's estimate of their size overlooks the copies, so it must not broadcast.
+    followers = groups.withColumn("_salt", F.explode("_salt")).hint("merge")
     return lookup(salted, followers, [*keys, "_salt"], "inner", match_nulls=True).drop("_salt")
 
 
