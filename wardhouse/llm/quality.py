@@ -6,13 +6,13 @@ second. The order decides what the cascade costs and which rule is blamed, never
 
 import time
 from collections import Counter
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardhouse.functions.columns import first_match, let
+from wardhouse.functions.columns import let
 from wardhouse.llm.steps import pack, store, unpack
 from wardhouse.llm.words import SPACE, WORD, count_words, words_of
 
@@ -136,13 +136,19 @@ def order_rules(
     return cheapest_order(rules, costs, verdicts)
 
 
-def _judged(docs: DataFrame, rules: Sequence[Rule], report: Sequence[str], text_column: str) -> DataFrame:
-    def measure(name: str) -> Column:
-        return F.col(name) if name in report else _measure(name)
+def _cascade(rules: Sequence[Rule], known: Mapping[str, Column]) -> Column:
+    """The name of the first rule to reject. A measure is taken when a rule first needs it, and kept for later ones."""
+    if not rules:
+        return F.lit(None).cast("string")
+    if name := next((name for name in rules[0].measures if name not in known), None):
+        return let(_measure(name), lambda value: _cascade(rules, {**known, name: value}))
+    return F.when(rules[0].applied(known.get), rules[0].name).otherwise(_cascade(rules[1:], known))
+
 
+def _judged(docs: DataFrame, rules: Sequence[Rule], report: Sequence[str], text_column: str) -> DataFrame:
     ordered = order_rules(docs, rules, text_column=text_column)
     measured = pack(docs, text=F.col(text_column)).withColumns({name: _measure(name) for name in report})
-    return measured.withColumn("rejected_by", first_match((rule.applied(measure), rule.name) for rule in ordered))
+    return measured.withColumn("rejected_by", _cascade(ordered, {name: F.col(name) for name in report}))
 
 
 def judge_quality(
