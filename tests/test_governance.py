@@ -13,9 +13,9 @@ from tests.comparison import assert_rows, tuples
 from wardhouse.cli.commands import SECRET_VARIABLE, main
 from wardhouse.functions.hashing import hmac_sha256
 from wardhouse.models import tables as t
-from wardhouse.models.catalog import MODELS, ClinicTables, store_all_layers
+from wardhouse.models.catalog import MODELS, ClinicTables, open_bronze, store_all_layers
 from wardhouse.plans.extract import release_extract
-from wardhouse.plans.retention import purge_expired
+from wardhouse.plans.retention import expired_patients, purge_expired
 from wardhouse.plans.scripts import run_script, split_statements
 from wardhouse.quality.ledger import write_ledger
 from wardhouse.sources.exports import read_export
@@ -89,6 +89,16 @@ def test_a_purge_leaves_no_trace_and_a_second_one_changes_nothing(spark):
         assert_rows(warehouse[model], rebuilt[model])
 
 
+def test_after_a_purge_of_awkward_tables_the_models_equal_a_rebuild(spark, awkward_folder):
+    warehouse, cutoff = store_all_layers(spark, open_bronze(spark, awkward_folder)), date(2025, 6, 1)
+    assert not expired_patients(warehouse.snapshot(), cutoff).isEmpty()
+    purge_expired(warehouse, cutoff)
+    rebuilt = ClinicTables(warehouse.__getitem__, example.AS_OF)
+    for model in MODELS:
+        assert_rows(warehouse[model], rebuilt[model])
+    assert expired_patients(rebuilt, cutoff).isEmpty()
+
+
 def test_a_purge_lists_the_folders_of_earlier_runs_instead_of_deleting_them(built, capsys):
     (earlier,) = built.snapshot().folders(t.PATIENTS)
     assert main(["purge", built.location, "2024-03-01"]) == 1

@@ -246,6 +246,14 @@ def test_patches_pile_up_only_so_far_and_sql_sees_through_them(spark, warehouse,
         assert len(draft.used_folders()) == 1 + patch_folders
 
 
+def test_reading_some_keys_opens_only_the_files_that_hold_them(spark, warehouse):
+    warehouse.replace(NOTES, spark.range(80, numPartitions=8).withColumn("note", F.lit("x")))
+    for wanted, files in [(range(9, 11), 2), (range(90, 99), 0)]:
+        rows = warehouse.snapshot().read_keys(NOTES, spark.range(wanted.start, wanted.stop))
+        assert_rows(rows, [(key, "x") for key in wanted if key < 80])
+        assert len(rows.inputFiles()) == files
+
+
 def test_replacing_months_keeps_the_files_of_the_others(spark, warehouse):
     def events(*days):
         return local_frame(spark, [(day,) for day in days], "day date")

@@ -13,7 +13,7 @@ from wardhouse.models import gold, silver, terms
 from wardhouse.models import tables as t
 from wardhouse.models.catalog import AGES_YEAR, complete_bronze
 from wardhouse.operators.frames import union_all, union_labelled
-from wardhouse.operators.joins import Salt, lookup, mark_known
+from wardhouse.operators.joins import Salt, drop_orphans, lookup, mark_known
 from wardhouse.plans import merge
 from wardhouse.plans.monthly import refresh_months
 from wardhouse.session import run_together
@@ -47,10 +47,17 @@ def merge_appointments(draft: Draft, appointments: DataFrame, known_patients: Da
     """
     cleaned = silver.clean_appointments(appointments)
     incoming = union_all([cleaned, _held_orphans(draft, cleaned)])
-    stored = draft.get(t.STG_APPOINTMENTS)
-    resolved = merge.resolve(stored, incoming, _APPOINTMENT_KEY, merge.last_loaded_wins(cleaned.columns))
+    rule = merge.last_loaded_wins(cleaned.columns)
+    resolved, named = run_together(
+        draft.spark,
+        lambda: merge.resolve(draft, t.STG_APPOINTMENTS, incoming, _APPOINTMENT_KEY, rule),
+        lambda: materialize(incoming.select(*_PATIENT_KEY).distinct()),
+    )
+    # Only the patients that the batch names are looked up. The patient of a stored row is known already.
+    known = drop_orphans(known_patients.select(*_PATIENT_KEY), named, "patient_id").distinct()
     winners, salt = resolved.select("*", "after.patient_id"), Salt("appointment_id", keys_like=incoming)
-    winners = materialize(mark_known(winners, known_patients, "patient_id", "known", salt))
+    winners = mark_known(winners, known, "patient_id", "known", salt)
+    winners = materialize(winners.withColumn("known", F.col("known") | ~merge.is_change()))
 
     held = winners.where(~F.col("known")).select("after.*")
     changes = merge.keeping(winners, F.col("known")).select(*_APPOINTMENT_KEY, "before", "after")
@@ -117,8 +124,8 @@ def merge_batch(
     create: Collection[Table] = (t.DIM_PATIENTS, t.MONTHLY_APPOINTMENTS),
 ) -> dict[Table, DataFrame]:
     """Merge raw patients and appointments into silver, then `refresh_gold`. Returns the changes by table."""
-    cleaned = silver.clean_patients(patients)
-    known = union_all([cleaned, draft.read_or_empty(t.STG_PATIENTS, cleaned)]).select(*_PATIENT_KEY).distinct()
+    arriving = silver.clean_patients(patients).select(*_PATIENT_KEY).distinct()
+    known = union_all([arriving, draft.read_or_empty(t.STG_PATIENTS, arriving)])
     patient_changes, appointment_changes = run_together(
         draft.spark, lambda: merge_patients(draft, patients), lambda: merge_appointments(draft, appointments, known)
     )

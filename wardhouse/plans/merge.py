@@ -51,19 +51,18 @@ def _as_inserts(rows: DataFrame, keys: Sequence[str], row: Column) -> DataFrame:
     return rows.select(*keys, F.when(F.lit(False), row).alias("before"), row.alias("after"))
 
 
-def resolve(stored: DataFrame | None, incoming: DataFrame, keys: Sequence[str], rule: Column) -> DataFrame:
+def resolve(draft: Draft, table: Table, incoming: DataFrame, keys: Sequence[str], rule: Column) -> DataFrame:
     """For each key of `incoming`: the stored row as `before`, and as `after` what `rule` makes of all its versions.
 
     `rule` is an aggregate that gives a struct with the columns that are not keys. Null is a key like any other.
     """
     after = F.struct(*[name if name in keys else F.col("after")[name].alias(name) for name in incoming.columns])
     offered = incoming.withColumn(_IS_INCOMING, F.lit(True))
-    if stored is None:
+    if table not in draft:
         return _as_inserts(offered.groupBy(*keys).agg(rule.alias("after")), keys, after)
 
     # With the keys written out, Spark knows their size. A small batch is then matched without shuffling the table.
-    incoming_keys = materialize(incoming.select(*keys).distinct())
-    touched = lookup(stored, incoming_keys, keys, "left_semi", match_nulls=True)
+    touched = draft.read_keys(table, materialize(incoming.select(*keys).distinct()))
     versions = union_all([touched.withColumn("before", F.struct(*incoming.columns)), offered])
     resolved = versions.groupBy(*keys).agg(F.first("before", ignorenulls=True).alias("before"), rule.alias("after"))
     return resolved.withColumn("after", after)
@@ -103,9 +102,17 @@ def apply_changes(draft: Draft, table: Table, keys: Sequence[str], changes: Data
         draft.replace_months(table, months, untouched.unionByName(added))
 
 
+def overwrite_rows(draft: Draft, table: Table, keys: Sequence[str], rows: DataFrame) -> None:
+    """Put rows, one per key, in place of whatever the table holds for their keys, without looking at that."""
+    if table in draft:
+        draft.patch(table, keys, rows.select(*keys, F.struct("*").alias("after")))
+    else:
+        draft.replace(table, rows)
+
+
 def upsert(draft: Draft, table: Table, keys: Sequence[str], incoming: DataFrame, rule: Column) -> DataFrame:
     """Merge rows into a table under a rule, and return the changes that this made."""
-    resolved = resolve(draft.get(table), incoming, keys, rule)
+    resolved = resolve(draft, table, incoming, keys, rule)
     if table in draft:
         changes = materialize(resolved.where(is_change()))
         apply_changes(draft, table, keys, changes)

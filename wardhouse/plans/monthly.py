@@ -31,7 +31,7 @@ def _adjust_patients(draft: Draft, signed: DataFrame) -> DataFrame:
     """Adjust the numbers of appointments, and return for each month and patient the change in `active_patients`."""
     steps = _per_patient(signed, F.col("sign")).where("appointments != 0")
     added_up = F.struct(F.sum("appointments").alias("appointments"))
-    resolved = merge.resolve(draft[t.MONTHLY_PATIENTS], steps, _KEYS, added_up)
+    resolved = merge.resolve(draft, t.MONTHLY_PATIENTS, steps, _KEYS, added_up)
     changes = materialize(merge.keeping(resolved, F.col("after.appointments") > 0))
     draft.patch(t.MONTHLY_PATIENTS, _KEYS, changes)
     gained = F.isnotnull("after").cast("long") - F.isnotnull("before").cast("long")
@@ -53,10 +53,10 @@ def _adjust_months(draft: Draft, signed: DataFrame) -> None:
         percent(F.zeroifnull(F.sum("no_shows")), F.sum("total_appointments")).alias("no_show_rate_pct"),
         F.zeroifnull(F.sum("revenue_usd")).cast(MONEY_TOTAL).alias("revenue_usd"),
     )
-    stored = draft[t.MONTHLY_APPOINTMENTS]
-    steps = union_all([stored.limit(0), shares, _adjust_patients(draft, signed)])
-    changes = merge.keeping(merge.resolve(stored, steps, ["month"], added_up), F.col("after.total_appointments") > 0)
-    merge.apply_changes(draft, t.MONTHLY_APPOINTMENTS, ["month"], materialize(changes))
+    steps = union_all([draft[t.MONTHLY_APPOINTMENTS].limit(0), shares, _adjust_patients(draft, signed)])
+    resolved = merge.resolve(draft, t.MONTHLY_APPOINTMENTS, steps, ["month"], added_up)
+    changes = materialize(merge.keeping(resolved, F.col("after.total_appointments") > 0))
+    merge.apply_changes(draft, t.MONTHLY_APPOINTMENTS, ["month"], changes)
 
 
 def refresh_months(draft: Draft, appointment_changes: DataFrame) -> None:

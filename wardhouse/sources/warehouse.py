@@ -19,6 +19,7 @@ from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -121,13 +122,7 @@ class Snapshot(Mapping[Table, DataFrame]):
         return str(table) in self._stored
 
     def __getitem__(self, table: Table) -> DataFrame:
-        base = self._read(table, self.folders(table))
-        if not (patches := self.patches(table)):
-            return base
-        changes = self._read_patches(table, patches)
-        untouched = lookup(base, changes.select(*patches.keys), patches.keys, "left_anti", match_nulls=True)
-        latest = self._latest(changes, patches.keys) if len(patches.folders) > 1 else changes
-        return untouched.unionByName(latest.where(F.isnotnull("after")).select("after.*"))
+        return self._patched(table, self._read(table, self.folders(table)))
 
     def __iter__(self) -> Iterator[Table]:
         return iter(sorted(map(Table.parse, list(self._stored)), key=Table.listing_order))
@@ -163,6 +158,27 @@ class Snapshot(Mapping[Table, DataFrame]):
         folders = [folder for folder in self.folders(table) if _month_of_folder(folder) in (None, *wanted)]
         return self._read(table, folders).where(_month_of_row(table).isin(wanted))
 
+    def read_keys(self, table: Table, wanted: DataFrame) -> DataFrame:
+        """The rows whose key is among the `wanted`. Of the files that hold none of them, only the keys are read."""
+
+        def matching(rows: DataFrame) -> DataFrame:
+            return lookup(rows, wanted, wanted.columns, "left_semi", match_nulls=True)
+
+        base = self._read(table, [])
+        if folders := self.folders(table):
+            located = matching(self._read(table, folders).select(*wanted.columns, "_metadata.file_path"))
+            if files := [escape_glob(unquote(uri)) for (uri,) in located.select("file_path").distinct().collect()]:
+                base = self.spark.read.schema(base.schema).parquet(*files)
+        return matching(self._patched(table, base))
+
+    def _patched(self, table: Table, base: DataFrame) -> DataFrame:
+        if not (patches := self.patches(table)):
+            return base
+        changes = self._read_patches(table, patches)
+        untouched = lookup(base, changes.select(*patches.keys), patches.keys, "left_anti", match_nulls=True)
+        latest = self._latest(changes, patches.keys) if len(patches.folders) > 1 else changes
+        return untouched.unionByName(latest.where(F.isnotnull("after")).select("after.*"))
+
     def _schema(self, table: Table) -> StructType:
         if table not in self:
             raise MissingTable(f"the warehouse at {self._root.path} has no table {table}")

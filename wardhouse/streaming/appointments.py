@@ -50,7 +50,7 @@ def _update_waits(draft: Draft, updated: DataFrame) -> None:
     """Revisit the waits whose appointment or patient one batch has touched, and write those that change."""
     is_patient, key = F.col("entity") == t.PATIENTS.name, ["appointment_id"]
     arrived = updated.where(is_patient).select(F.col("id").alias("patient_id"), F.col("first_load").alias(_ARRIVED_AT))
-    merge.apply_changes(draft, PATIENT_ARRIVALS, ["patient_id"], arrived.select("*", F.struct("*").alias("after")))
+    merge.overwrite_rows(draft, PATIENT_ARRIVALS, ["patient_id"], arrived)
     touched = updated.where(~is_patient).select(
         F.col("id").alias("appointment_id"),
         "winner.patient_id",
@@ -66,7 +66,7 @@ def _update_waits(draft: Draft, updated: DataFrame) -> None:
     came_later = F.col(_ARRIVED_AT) > F.col("appointment_loaded_at")
     outcome = F.when(F.isnull(_ARRIVED_AT), "orphan").when(came_later, "resolved_late")
     judged = materialize(lookup(due, arrivals, ["patient_id"], salt=Salt(*key)).withColumn("outcome", outcome))
-    resolved = merge.resolve(draft.get(APPOINTMENT_WAITS), judged, key, merge.incoming_wins(judged.columns))
+    resolved = merge.resolve(draft, APPOINTMENT_WAITS, judged, key, merge.incoming_wins(judged.columns))
     merge.apply_changes(draft, APPOINTMENT_WAITS, key, merge.keeping(resolved, F.isnotnull("after.outcome")))
 
 

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from wardhouse.models.silver import clean_patients
-from wardhouse.plans.merge import last_loaded_wins, upsert
+from wardhouse.plans.merge import last_loaded_wins, overwrite_rows
 from wardhouse.sources.warehouse import Draft, Table, Warehouse
-from wardhouse.streaming.sink import publish_batches
+from wardhouse.streaming.sink import publish_state_updates
 
 LATEST_PATIENTS = Table("silver", "latest_patients")
 
@@ -15,12 +15,16 @@ LATEST_PATIENTS = Table("silver", "latest_patients")
 def keep_patients_current(patients: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Maintain the silver patients, with `rows_seen`, the number of raw rows received for each.
 
-    The stored table is the only state, so no second copy of all patients is kept in Spark's state store.
+    Each patient's winning row lives in Spark's state store, so a batch neither reads the stored table nor writes more
+    than the patients that it brought.
     """
+    cleaned = clean_patients(patients)
+    details = cleaned.drop("patient_id").columns
+    latest = last_loaded_wins(details).alias("latest")
+    state = cleaned.groupBy("patient_id").agg(latest, F.count("*").alias("rows_seen"))
 
-    def apply(draft: Draft, batch: DataFrame) -> None:
-        cleaned = clean_patients(batch)
-        rule = last_loaded_wins(cleaned.columns).withField("rows_seen", F.sum("rows_seen"))
-        upsert(draft, LATEST_PATIENTS, ["patient_id"], cleaned.withColumn("rows_seen", F.lit(1).cast("long")), rule)
+    def apply(draft: Draft, updated: DataFrame) -> None:
+        rows = updated.select("patient_id", *[f"latest.{name}" for name in details], "rows_seen")
+        overwrite_rows(draft, LATEST_PATIENTS, ["patient_id"], rows)
 
-    return publish_batches(patients, warehouse, LATEST_PATIENTS.name, apply)
+    return publish_state_updates(state, warehouse, LATEST_PATIENTS.name, apply)
