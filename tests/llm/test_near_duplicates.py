@@ -7,7 +7,7 @@ import pytest
 
 from tests.comparison import assert_rows
 from tests.llm.corpus import assert_clashing_columns_survive, documents, prose, reworded, sample_rows
-from wardhouse.llm import queries
+from wardhouse.llm import near_duplicates, queries
 from wardhouse.llm.components import star_components
 from wardhouse.llm.minhash import MinHasher
 from wardhouse.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
@@ -66,6 +66,20 @@ def test_groups_equal_those_of_all_pairs_whether_or_not_buckets_are_crowded(spar
     assert_rows(found, groups_by_all_pairs(rows, threshold_pct))
 
 
+def test_a_large_group_around_the_threshold_is_not_compared_pair_by_pair(spark, monkeypatch):
+    link_within, texts_sent = near_duplicates._link_within, []
+
+    def counting(members, keys, content, compare):
+        texts_sent.append(members.count() if content == "text" else 0)
+        return link_within(members, keys, content, compare)
+
+    monkeypatch.setattr(near_duplicates, "_link_within", counting)
+    rows = [(seed, reworded(prose(1, 300), seed, edits=seed % 9)) for seed in range(400)]
+    found = find_near_duplicates(documents(spark, rows), MinHasher(85), block_documents=10)
+    assert_rows(found, groups_by_all_pairs(rows, 85))
+    assert sum(texts_sent) < 3 * len(rows)
+
+
 def test_groups_of_the_sample_corpus(spark, sample_data):
     expected = groups_by_all_pairs(sample_rows(sample_data / "sf0.01", "documents", "doc_id", "text"), 85)
     found = queries.near_duplicate_groups(spark, str(sample_data / "sf0.01"))

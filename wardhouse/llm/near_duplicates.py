@@ -7,7 +7,7 @@
 4. Documents connected by these candidate links form a family. Links within a family are confirmed on the full sets.
 5. The groups are the components of the confirmed links.
 
-Tasks give one link per document, never one per pair, so a group costs in proportion to its size.
+Tasks give one link per document, never one per pair.
 """
 
 from collections.abc import Callable, Sequence
@@ -60,6 +60,12 @@ def _shared_buckets(signatures: DataFrame, hasher: MinHasher) -> DataFrame:
     ).drop("bucket")
 
 
+def _shingle_sets(texts: DataFrame, hasher: MinHasher, *carry: str) -> DataFrame:
+    """The hashed `shingles` of each `version` of each `node`. A node has several only if its id is repeated."""
+    rows = texts.select("node", "version", *carry, "text")
+    return store(map_rows(rows, ["text"], lambda text: (hasher.shingles(text),), "shingles array<long>"))
+
+
 def _link_by_rare_shingles(texts: DataFrame, hasher: MinHasher) -> DataFrame:
     """Candidate links that connect every similar pair of `texts`, without looking at pairs.
 
@@ -67,8 +73,7 @@ def _link_by_rare_shingles(texts: DataFrame, hasher: MinHasher) -> DataFrame:
     to the first holder of each shingle in that part. As the rarest come first, a text that shares only a passage
     with others gets no link at all.
     """
-    versions = texts.select("node", F.hash("text").alias("version"), "text")
-    sets = store(map_rows(versions, ["text"], lambda text: (hasher.shingles(text),), "shingles array<long>"))
+    sets = _shingle_sets(texts, hasher)
     may_lack = F.floor(F.size("shingles").cast("long") * (100 - hasher.threshold_pct) / 100).alias("may_lack")
     held = attach_totals(
         sets.select("node", "version", may_lack, "shingles").withColumn("shingles", F.explode("shingles")),
@@ -82,57 +87,81 @@ def _link_by_rare_shingles(texts: DataFrame, hasher: MinHasher) -> DataFrame:
     return rarest.select(F.col("node").alias("a"), F.col("first_holder").alias("b"))
 
 
-def _confirm(families: DataFrame, texts: DataFrame, hasher: MinHasher, block_documents: int) -> DataFrame:
-    """Links that connect exactly those members of a family that a chain of similar texts connects.
+def _without_hopeless(members: DataFrame, hasher: MinHasher) -> DataFrame:
+    """Add how many shingles are a member's `own` within its family, and leave out those with too many to be similar.
 
-    A large family is cut into blocks, and its most central member visits each of them. What that pivot reaches is
-    settled, and is never compared again with anything else it reached. Only the loose rest meets every other block.
+    At best, another member holds all their remaining shingles and is as small as the family's smallest.
     """
+    sets, text = _shingle_sets(members, hasher, "family"), ["node", "version"]
+    holders = sets.withColumn("shingles", F.explode("shingles")).groupBy("family", "shingles")
+    sole_holders = holders.agg(F.count("*").alias("holders"), *[F.min(name).alias(name) for name in text])
+    own = sole_holders.where("holders = 1").groupBy(*text).agg(F.count("*").alias("own"))
+    sizes = sets.select("family", *text, F.size("shingles").alias("size"))
+    sized = attach_totals(sizes, ["family"], F.min("size").alias("smallest"), spread_by="node").join(own, text)
+    shared = F.col("size") - F.col("own")
+    hopeless = 100 * shared < hasher.threshold_pct * (F.greatest("smallest", shared) + F.col("own"))
+    judged = members.join(sized.select(*text, "own", hopeless.alias("hopeless")), text, "left")
+    return store(judged.where("hopeless IS NOT TRUE").fillna({"own": 0}))
+
 
-    def blocks_for(chosen: Column) -> Column:
-        by_size = F.sum(F.when(chosen, F.col("n_bytes"))) / _BLOCK_BYTES
-        return F.ceil(F.greatest(F.count_if(chosen) / block_documents, by_size))
+def _blocks_for(chosen: Column, block_documents: int) -> Column:
+    by_size = F.sum(F.when(chosen, F.col("n_bytes"))) / _BLOCK_BYTES
+    return F.ceil(F.greatest(F.count_if(chosen) / block_documents, by_size))
+
+
+def _confirm_in_blocks(members: DataFrame, hasher: MinHasher, block_documents: int) -> DataFrame:
+    """Cut large families into blocks, and let the most central member visit each of them.
+
+    What that pivot reaches is settled, and is never compared with anything else that it reached. Only the loose rest
+    meets every other block.
+    """
 
     def dealt_into(blocks: str) -> Column:
         return F.pmod(F.xxhash64("node"), blocks)
 
-    sized = attach_totals(
-        families.join(texts, "node"),
-        ["family"],
-        blocks_for(F.lit(True)).alias("blocks"),
-        F.max(F.struct("collisions", "node"))["node"].alias("centre"),
-        spread_by="node",
-    )
-    members = store(sized.withColumn("pivot", F.col("node") == F.col("centre")))
+    centre = F.min(F.struct(-F.col("collisions"), "own", "node"))["node"].alias("centre")
+    centred = attach_totals(members, ["family"], centre, spread_by="node")
+    centred = centred.withColumn("pivot", F.col("node") == F.col("centre"))
     visits = F.when(F.col("pivot"), F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(dealt_into("blocks")))
-    blocks = members.withColumn("block", F.explode(visits))
+    blocks = centred.withColumn("block", F.explode(visits))
     within = store(_link_within(blocks, ["family", "block"], "text", hasher.compare_texts))
-    large = members.where("blocks > 1")
-    if large.isEmpty():
+    settled = F.col("settled")
+    if within.where(~settled).isEmpty():
         return within
 
-    settled = F.col("settled")
     split = attach_totals(
-        large.join(within.select(F.col("a").alias("node"), settled), "node"),
+        members.join(within.select(F.col("a").alias("node"), settled).distinct(), "node"),
         ["family"],
-        blocks_for(~settled).alias("loose_blocks"),
-        blocks_for(settled).alias("settled_blocks"),
+        _blocks_for(~settled, block_documents).alias("loose_blocks"),
+        _blocks_for(settled, block_documents).alias("settled_blocks"),
         spread_by="node",
         having=F.col("loose_blocks") > 0,
     )
     # Loose blocks count up from zero and settled ones down from minus one.
-    own = F.when(settled, -1 - dealt_into("settled_blocks")).otherwise(dealt_into("loose_blocks"))
+    home = F.when(settled, -1 - dealt_into("settled_blocks")).otherwise(dealt_into("loose_blocks"))
     others = F.sequence(F.when(settled, 0).otherwise(-F.col("settled_blocks")), F.col("loose_blocks") - 1)
     tiles = split.withColumn("other", F.explode(others))
-    tiles = tiles.withColumns({"low": F.least(own, "other"), "high": F.greatest(own, "other")})
+    tiles = tiles.withColumns({"low": F.least(home, "other"), "high": F.greatest(home, "other")})
     return union_all([within, _link_within(tiles, ["family", "low", "high"], "text", hasher.compare_texts)])
 
 
+def _confirm(families: DataFrame, texts: DataFrame, hasher: MinHasher, block_documents: int) -> DataFrame:
+    """Links that connect exactly those members of a family that a chain of similar texts connects."""
+    blocks = _blocks_for(F.lit(True), block_documents).alias("blocks")
+    members = store(attach_totals(families.join(texts, "node"), ["family"], blocks, spread_by="node"))
+    members = members.withColumn("pivot", F.lit(False))
+    links = [_link_within(members.where("blocks = 1"), ["family"], "text", hasher.compare_texts)]
+    if not (large := members.where("blocks > 1")).isEmpty():
+        links.append(_confirm_in_blocks(_without_hopeless(large, hasher), hasher, block_documents))
+    return union_all(links)
+
+
 def _similar_links(signatures: DataFrame, texts: DataFrame, hasher: MinHasher, block_documents: int) -> DataFrame:
     buckets = store(_shared_buckets(signatures, hasher))
     crowded = F.col("members") > block_documents
     colliding = buckets.groupBy("node").agg(F.sum("members").alias("collisions"), F.bool_or(crowded).alias("crowded"))
-    suspects = store(join_findings(texts, colliding, "node", "inner").withColumn("n_bytes", F.length("text")))
+    described = texts.withColumns({"version": F.hash("text"), "n_bytes": F.length("text")})
+    suspects = store(join_findings(described, colliding, "node", "inner"))
 
     rosters = buckets.where(~crowded).select("roster", "node", F.lit(False).alias("pivot")).distinct()
     agreeing = _link_within(rosters.join(signatures, "node"), ["roster"], "signature", hasher.compare_signatures)
