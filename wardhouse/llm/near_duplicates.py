@@ -150,7 +150,7 @@ def _confirm(families: DataFrame, texts: DataFrame, hasher: MinHasher, block_doc
     blocks = _blocks_for(F.lit(True), block_documents).alias("blocks")
     members = store(attach_totals(families.join(texts, "node"), ["family"], blocks, spread_by="node"))
     members = members.withColumn("pivot", F.lit(False))
-    links = [_link_within(members.where("blocks = 1"), ["family"], "text", hasher.compare_texts)]
+    links = [store(_link_within(members.where("blocks = 1"), ["family"], "text", hasher.compare_texts))]
     if not (large := members.where("blocks > 1")).isEmpty():
         links.append(_confirm_in_blocks(_without_hopeless(large, hasher), hasher, block_documents))
     return union_all(links)
