@@ -32,6 +32,27 @@ UNMARKED = (
     f"<div><div>{MENU}</div></div><div><div><p>{FIRST}</p><div>Yes indeed</div><p>{SECOND}</p></div></div>"
     f"<div><ul><li><a href='/a'>About</a><li>All rights are reserved here.<li><a href='/b'>Help</a></ul></div>"
 )
+STORY, TOLD = f"<p>{FIRST}</p><p>{SECOND}</p>", f"{FIRST}\n{SECOND}"
+LOOKS_LIKE_FURNITURE = {
+    f"<form id='page'><nav>{MENU}</nav><article>{STORY}</article><footer>{ASIDE}</footer></form>": TOLD,
+    f"<div class='content-sidebar-wrap'><div>{STORY}</div><div class='sidebar'>{ASIDE}</div></div>": TOLD,
+    f"<form><div class='sidebar-left'><article>{STORY}</article><aside>{ASIDE}</aside></div></form>": TOLD,
+    f"<body><header><nav>{MENU}</nav><article>{STORY}</article><footer>{ASIDE}</footer></body>": TOLD,
+    f"<nav>{MENU}<article>{STORY}</article>": TOLD,
+    f"<article class='post category-social tag-cookies'>{STORY}</article>": TOLD,
+    "<article><pre>x = 1 <span class='comment'># one</span></pre></article>": "x = 1 # one",
+    "<div itemprop='articleBody'>Brief</div>": "Brief",
+}
+LOOKS_LIKE_CONTENT = {
+    "<article><p>It goes <span class='ad'>Buy <b>now</b></span> on.</p></article>": "It goes on.",
+    f"<div>{STORY}</div><site-footer><p>{ASIDE}</p></site-footer>": TOLD,
+    f"<div id='cookieBanner'><p>{ASIDE}</p></div><div>{STORY}</div>": TOLD,
+    f"<div>{STORY}</div><div class='left-sidebar'><nav>{MENU}</nav>{('<p>' + ASIDE) * 9}</div>": TOLD,
+    f"<article>Brief</article><form><header>Reply</header>{STORY}</form>": "Brief",
+    f"<div class='comments-area'><article>{STORY}</article></div>": "",
+    f"<header><nav>{MENU}</nav>{STORY}</header>": "",
+    f"<form>{STORY}</form>": "",
+}
 
 
 def pages_of(spark, rows):
@@ -62,6 +83,12 @@ def test_marked_sloppy_and_odd_pages(spark):
     assert_clashing_columns_survive(extracted)
 
 
+@pytest.mark.parametrize("pages", [LOOKS_LIKE_FURNITURE, LOOKS_LIKE_CONTENT], ids=["content", "furniture"])
+def test_misleading_markup_neither_loses_the_article_nor_adds_to_it(spark, pages):
+    extracted = extract_main_text(pages_of(spark, enumerate(pages)), PRIOR_WEIGHTS)
+    assert_rows(extracted.select("doc_id", "text"), list(enumerate(pages.values())))
+
+
 def test_neighbours_decide_doubtful_blocks_of_a_page_without_marks(spark, sample_data):
     trained = train_block_classifier(spark.read.parquet(str(sample_data / "sf0.01" / "pages.parquet")))
     assert trained != pytest.approx(PRIOR_WEIGHTS)

@@ -2,6 +2,8 @@
 
 import re
 from collections import Counter
+from collections.abc import Collection
+from functools import lru_cache
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -27,13 +29,19 @@ _ENDS_IMPLIED = {
     "tr": {"td", "th", "tr"},
 }
 
-# Words in a class, id or role that mark page furniture, and the starts of classes that only describe the layout.
-_FURNITURE_WORDS = set(
-    "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments complementary consent contentinfo "
-    "cookie cookies footer header masthead menu nav navbar navigation newsletter notice pagination popup promo "
-    "related share sidebar social sponsor sponsored subscribe".split()
+# Words in a class, id, role or custom tag that mark page furniture: adverts, regions of the layout, and the rest.
+_ADVERT_WORDS = set("ad ads advert advertisement promo sponsored".split())
+_REGION_WORDS = set("footer header menu nav navbar navigation sidebar".split())
+_FURNITURE_WORDS = (_ADVERT_WORDS | _REGION_WORDS).union(
+    "banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies masthead "
+    "newsletter notice pagination popup related share social sponsor subscribe".split()
 )
-_LAYOUT_CLASSES = re.compile(r"\b(?:has|with|no)[-_]\S*")
+
+# Classes that say what an element has or is about, not what it is.
+_DESCRIBING_CLASSES = re.compile(r"\b(?:has|with|no|category|tag)[-_]\S*")
+
+# A frame holds at least this many times the text that stands outside all furniture.
+_FRAME_FACTOR = 10
 
 BLOCK_TYPE = "struct<text:string, link_chars:int, tag:string, zone:string, parent:int, grandparent:int>"
 
@@ -52,69 +60,121 @@ class Block(NamedTuple):
 class _Element(NamedTuple):
     tag: str
     zone: str
-    number: int
-    parent: int
-    grandparent: int
+    number: int = 0
+    parent: int = 0
+    grandparent: int = 0
+    may_frame: bool = False
+    chars_before: int = 0
+    marks_before: int = 0
+
+
+@lru_cache(maxsize=1024)
+def _words_in(names: str) -> frozenset[str]:
+    hyphenated = re.sub("(?<=[a-z]{2})(?=[A-Z][a-z])", "-", names).lower()
+    return frozenset(re.findall("[a-z]+", _DESCRIBING_CLASSES.sub("", hyphenated)))
 
 
-def _zone_of(tag: str, attributes: dict[str, str | None], outer: str) -> str:
-    if outer == HIDDEN or tag in _HIDDEN_TAGS:
+def _hints(tag: str, attributes: dict[str, str | None]) -> frozenset[str]:
+    """The words in an element's names."""
+    if tag in ("html", "body") or not (attributes or "-" in tag):
+        return frozenset()
+    names = [tag if "-" in tag else None, *map(attributes.get, ("class", "id", "role"))]
+    return _words_in(" ".join(filter(None, names)))
+
+
+def _mark_of(tag: str, attributes: dict[str, str | None], hints: frozenset[str]) -> str:
+    """What an element says about itself. Within a line only adverts go, since a `comment` there is often code."""
+    style = (attributes.get("style") or "").replace(" ", "").lower()
+    if tag in _HIDDEN_TAGS or "hidden" in attributes or "display:none" in style:
         return HIDDEN
-    hints = set()
-    if attributes:
-        if "hidden" in attributes or "display:none" in (attributes.get("style") or "").replace(" ", ""):
-            return HIDDEN
-        named = " ".join(attributes[name] for name in ("class", "id", "role") if attributes.get(name))
-        if named and tag not in ("html", "body"):
-            hints = set(re.findall("[a-z]+", _LAYOUT_CLASSES.sub("", named.lower())))
+    if tag not in _BLOCK_TAGS and "-" not in tag:
+        return HIDDEN if hints & _ADVERT_WORDS else UNMARKED
     if tag == "main" or attributes.get("role") == "main":
         return MAIN
-    if outer == FURNITURE or tag in _FURNITURE_TAGS or hints & _FURNITURE_WORDS:
+    if tag in _FURNITURE_TAGS or hints & _FURNITURE_WORDS:
         return FURNITURE
-    return ARTICLE if tag == "article" else outer
+    return ARTICLE if tag == "article" or attributes.get("itemprop") == "articleBody" else UNMARKED
+
+
+def _zone_of(mark: str, outer: str) -> str:
+    """An article within furniture is a teaser or a comment, but a main area is one wherever it shows."""
+    inherits = outer == HIDDEN or mark == UNMARKED or (outer == FURNITURE and mark == ARTICLE)
+    return outer if inherits else mark
+
+
+def _may_frame(tag: str, hints: frozenset[str]) -> bool:
+    """Whether furniture is of a sort that sites also put around a whole page, like `content-sidebar-wrap`."""
+    marking = hints & _FURNITURE_WORDS
+    return tag == "form" or (tag not in _FURNITURE_TAGS and marking <= _REGION_WORDS and marking < hints)
 
 
 class _Segmenter(HTMLParser):
-    """Tracks the open block elements and hidden ones. Inline elements do not divide text, so it lets them be."""
+    """Tracks the open block elements and marked ones. Inline elements do not divide text, so it lets them be.
+
+    Elements are numbered as they start. Those in `frames` count as unmarked.
+    """
 
-    def __init__(self) -> None:
+    def __init__(self, frames: Collection[int] = ()) -> None:
         super().__init__()
         self.blocks: list[Block] = []
-        self._open = [_Element("", UNMARKED, 0, 0, 0)]
+        self._frames = frames
+        self._open = [_Element("", UNMARKED)]
         self._open_tags: Counter[str] = Counter()
         self._texts: list[str] = []
-        self._elements = self._link_chars = 0
+        self._wrapped_chars: dict[int, int] = {}
+        self._elements = self._marks = self._unlinked_chars = self._link_chars = 0
         self._in_link = False
 
+    def find_frames(self) -> set[int]:
+        """Furniture that is really the page: it holds marked parts and most text, and next to nothing is left."""
+        if not self._wrapped_chars or any(block.zone == ARTICLE for block in self.blocks):
+            return set()
+        left = sum(len(block.text) - block.link_chars for block in self.blocks if block.zone != FURNITURE)
+        least = max(self._unlinked_chars / 2, _FRAME_FACTOR * left)
+        return {number for number, chars in self._wrapped_chars.items() if chars > least}
+
     def _end_block(self) -> None:
         if text := " ".join("".join(self._texts).split()):
-            tag, zone, _, parent, grandparent = next(inner for inner in reversed(self._open) if inner.zone != HIDDEN)
+            tag, zone, _, parent, grandparent, *_ = next(each for each in reversed(self._open) if each.zone != HIDDEN)
             self.blocks.append(Block(text, min(self._link_chars, len(text)), tag, zone, parent, grandparent))
+            self._unlinked_chars += len(text) - self.blocks[-1].link_chars
         self._texts, self._link_chars = [], 0
 
-    def _end_element(self) -> str:
-        if self._open[-1].tag in _BLOCK_TAGS and self._open[-1].zone != HIDDEN:
+    def _end_element(self, end_tag: str | None = None) -> str:
+        if self._open[-1].zone != HIDDEN:
             self._end_block()
             self._in_link = False
-        tag = self._open.pop().tag
-        self._open_tags[tag] -= 1
-        return tag
+        element = self._open.pop()
+        self._open_tags[element.tag] -= 1
+        left_open = element.tag in ("header", "nav") and element.tag != end_tag
+        if (element.may_frame or left_open) and self._marks > element.marks_before:
+            self._wrapped_chars[element.number] = self._unlinked_chars - element.chars_before
+        return element.tag
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        self._elements += 1
         if tag in _BLOCK_TAGS:
             while self._open[-1].tag == "p" or self._open[-1].tag in _ENDS_IMPLIED.get(tag, ()):
                 self._end_element()
-            if self._open[-1].zone != HIDDEN:
-                self._end_block()
         elif tag == "br":
             self.handle_data(" ")
         elif tag == "a":
             self._in_link = True
+        attributes = dict(attrs)
+        hints = _hints(tag, attributes)
+        mark = UNMARKED if self._elements in self._frames else _mark_of(tag, attributes, hints)
+        if tag in _BLOCK_TAGS or mark != UNMARKED:
+            self._start_element(tag, mark, mark == FURNITURE and _may_frame(tag, hints))
+
+    def _start_element(self, tag: str, mark: str, may_frame: bool) -> None:
         outer = self._open[-1]
-        zone = _zone_of(tag, dict(attrs), outer.zone)
-        if tag not in _VOID_TAGS and (tag in _BLOCK_TAGS or zone == HIDDEN):
-            self._elements += 1
-            self._open.append(_Element(tag, zone, self._elements, outer.number, outer.parent))
+        zone = _zone_of(mark, outer.zone)
+        if zone != HIDDEN:
+            self._end_block()
+            self._marks += mark != UNMARKED
+        if tag not in _VOID_TAGS:
+            place = self._elements, outer.number, outer.parent
+            self._open.append(_Element(tag, zone, *place, may_frame, self._unlinked_chars, self._marks))
             self._open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -122,7 +182,7 @@ class _Segmenter(HTMLParser):
             self._in_link = False
         ended = None
         while self._open_tags[tag] and ended != tag:
-            ended = self._end_element()
+            ended = self._end_element(tag)
 
     def handle_data(self, data: str) -> None:
         if self._open[-1].zone != HIDDEN:
@@ -137,12 +197,25 @@ class _Segmenter(HTMLParser):
         """End the page. A tag or comment that it breaks off in is no text."""
         if not re.match("<[a-zA-Z/!?]", self.rawdata):
             super().close()
+        while len(self._open) > 1:
+            self._end_element()
         self._end_block()
 
 
-def split_blocks(html: str | None) -> list[Block]:
-    """The blocks of a page in order, with character references decoded and white space reduced to single spaces."""
-    segmenter = _Segmenter()
-    segmenter.feed(html or "")
+def _segment(html: str, frames: Collection[int] = ()) -> _Segmenter:
+    segmenter = _Segmenter(frames)
+    segmenter.feed(html)
     segmenter.close()
-    return segmenter.blocks
+    return segmenter
+
+
+def split_blocks(html: str | None) -> list[Block]:
+    """The blocks of a page in order, with character references decoded and white space reduced to single spaces.
+
+    Some pages lie wholly in a form, in a wrapper named after their sidebar, or in a header that is never closed. They
+    are read once more, with those elements taken for mere frames.
+    """
+    page = _segment(html or "")
+    if frames := page.find_frames():
+        page = _segment(html, frames)
+    return page.blocks
