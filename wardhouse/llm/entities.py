@@ -28,8 +28,30 @@ GIVEN_NAMES: GivenNames = {
 _TITLES = "Mr|Mrs|Ms|Miss|Dr|Prof|Herr|Frau|Monsieur|Madame|Mme|Señor|Señora|Sr|Sra"
 _SECRET_LABELS = "password|passwd|secret|token|api_key|apikey"
 
-# The fixed starts of some widely used access keys.
-ACCESS_KEY_PREFIX = "(?:AKIA|ASIA|gh[pousr]_|sk-)"
+# The fixed starts of widely used access keys: plain ones, those that hold hyphens or underscores, and web tokens.
+_PLAIN_KEY_PREFIX = "(?:AKIA|ASIA|gh[pousr]_|hf_|[rs]k_(?:live|test)_|sk-)"
+_DASHED_KEY_PREFIX = "(?:AIza|github_pat_|glpat-|sk-[a-z]{3,8}-|xox[abprs]-)"
+_WEB_TOKEN_PREFIX = "eyJ"
+ACCESS_KEY_PREFIX = f"(?:{_DASHED_KEY_PREFIX}|{_PLAIN_KEY_PREFIX}|{_WEB_TOKEN_PREFIX})"
+_ACCESS_KEYS = (
+    _PLAIN_KEY_PREFIX + "[A-Za-z0-9]{16,255}",
+    _DASHED_KEY_PREFIX + r"(?=[a-z_-]{0,20}[A-Z0-9])[\w-]{20,255}",
+    _WEB_TOKEN_PREFIX + r"[\w-]{8,2048}+(?:\.[\w-]{8,}+){2}",
+)
+
+# The codes of the countries whose international bank account numbers (IBAN) are looked for.
+_IBAN_COUNTRIES = (
+    "AD|AE|AL|AT|BA|BE|BG|CH|CY|CZ|DE|DK|EE|ES|FI|FR|GB|GI|GR|HR|HU|IE|IL|IS|IT|LI|LT|LU|LV|MC|MD|ME|MK|MT|NL|NO|PL|PT|"
+    "RO|RS|SA|SE|SI|SK|SM|TR|UA"
+)
+_IBAN = (
+    f"(?=[A-Z]{{2}}[0-9]{{2}}(?: ?[A-Z0-9]){{11}})(?:{_IBAN_COUNTRIES})[0-9]{{2}} ?[A-Z0-9]{{4}}"
+    "(?:(?: ?(?![A-Z]{4})[A-Z0-9]{4}){2,6}(?: ?[0-9][A-Z0-9]{0,2})?| ?[0-9]{4} ?[0-9]{3})"
+)
+
+# Global, private and link-local addresses, in full or with a run of zeros left out.
+_HEXTET = "(?::[0-9a-f]{1,4})"
+_IPV6 = f"(?i:(?:[23][0-9a-f]{{3}}|f[cd][0-9a-f]{{2}}|fe80)(?:{_HEXTET}{{7}}|{_HEXTET}{{0,5}}:{_HEXTET}{{1,6}}))"
 
 _OCTET = "(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
 _NORTH_AMERICAN_PHONE = r"(?:\+1[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}"
@@ -39,10 +61,13 @@ _NORTH_AMERICAN_PHONE = r"(?:\+1[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}
 _FORMS = {
     "email": r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}+@(?:[\p{L}\p{N}-]{1,63}\.){1,8}\p{L}{2,24}",
     "ip_address": rf"(?<![0-9]\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.[0-9])",
+    "ipv6_address": _IPV6,
+    "mac_address": "[0-9a-fA-F]{2}(?:(?::[0-9a-fA-F]{2}){5}|(?![0-9-]{15})(?:-[0-9a-fA-F]{2}){5})",
+    "bank_account": _IBAN,
     "card": "[0-9]{4}(?:[ -]?[0-9]{4}){3}|3[47][0-9]{2}[ -]?[0-9]{6}[ -]?[0-9]{5}",
     "national_id": "[0-9]{3}-[0-9]{2}-[0-9]{4}",
     "phone": _NORTH_AMERICAN_PHONE + r"|\+[1-9](?:[ .-]?[0-9]){7,14}",
-    "access_key": ACCESS_KEY_PREFIX + "[A-Za-z0-9]{16,255}",
+    "access_key": "|".join(_ACCESS_KEYS),
 }
 # The first look behind is only a quick way to rule out most places before the second is tried.
 _SECRET = rf"""(?<=[=:"']|[=:] )(?<=(?i:{_SECRET_LABELS})["']? ?[=:] ?["']?)[^\s"']{{5,}}[\p{{L}}\p{{N}}]"""
@@ -51,6 +76,8 @@ _START, _END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
 
 NAME_KINDS = ("given_name", "surname")
 NUMBER_KINDS = ("card", "national_id", "phone")
+CODE_KINDS = ("bank_account", "mac_address")
+CASELESS_KINDS = ("email", "ipv6_address", *CODE_KINDS, *NAME_KINDS)
 
 
 def _all_of(given_names: GivenNames) -> list[str]:
@@ -89,8 +116,20 @@ def digits_of(text: Column) -> Column:
     return F.regexp_replace(text, "[^0-9]", "")
 
 
+def _written_out(ipv6_address: Column) -> Column:
+    """All 32 digits of an address."""
+    groups = F.split(ipv6_address, ":")
+    zeros = F.repeat(F.lit("0000"), 9 - F.size(groups))
+    padded = F.transform(groups, lambda group: F.when(group == "", zeros).otherwise(F.lpad(group, 4, "0")))
+    return F.array_join(padded, "")
+
+
 def entity_of(mention: Column, kind: Column) -> Column:
-    """What all spellings of a mention have in common: a number's digits without a country code, or lower case."""
-    national = digits_of(F.regexp_replace(mention, r"^\+(?:[17]|[0-9]{2})", ""))
-    caseless = kind.isin("email", *NAME_KINDS)
-    return first_match([(kind.isin(*NUMBER_KINDS), national), (caseless, F.lower(mention))], mention)
+    """What all spellings of a mention have in common, whatever their case, separators or telephone country code."""
+    spellings = [
+        (kind.isin(*NUMBER_KINDS), digits_of(F.regexp_replace(mention, r"^\+(?:[17]|[0-9]{2})", ""))),
+        (kind.isin(*CODE_KINDS), F.translate(F.lower(mention), " :-", "")),
+        (kind == "ipv6_address", _written_out(F.lower(mention))),
+        (kind.isin(*CASELESS_KINDS), F.lower(mention)),
+    ]
+    return first_match(spellings, mention)

@@ -74,6 +74,16 @@ def _with_check_digit(digits: Column) -> Column:
     return F.concat(digits, F.pmod(-total, 10).cast("string"))
 
 
+def _bank_account(country: Column, account: Column) -> Column:
+    """The international number of a country's account, with check digits that hold (ISO 13616)."""
+
+    def append(remainder: Column, character: Column) -> Column:
+        return F.concat(remainder.cast("string"), F.conv(character, 36, 10)).cast("int") % 97
+
+    remainder = F.aggregate(F.split(F.concat(account, country, F.lit("00")), ""), F.lit(0), append)
+    return F.format_string("%s%02d%s", country, 98 - remainder, account)
+
+
 def _surname(entity: Column, syllables: int) -> Column:
     def invent(part: Column, number: Column) -> Column:
         def in_script(consonants: str, vowels: str, masculine: str, feminine: str) -> Column:
@@ -103,27 +113,33 @@ def _given_name(entity: Column, secret: str, given_names: GivenNames) -> Column:
 
 def _propose(pending: DataFrame, attempt: int, secret: str, given_names: GivenNames) -> DataFrame:
     """Add a `surrogate` to each `kind` and `entity`. Where the length is free, it grows as attempts fail."""
-    entity, extra = F.col("entity"), attempt // _ATTEMPTS_PER_LENGTH
-    lengthened = F.concat(F.repeat(F.substring(entity, 1, 1), extra), entity)
 
-    def redrawn_between(text: Column, head: str = "", tail: str = "") -> Column:
-        kept_head, middle, kept_tail = (F.regexp_extract(text, f"(?s)^({head})(.*)({tail})$", n) for n in (1, 2, 3))
-        return F.concat(kept_head, _redrawn(middle), kept_tail)
+    def by_kind(choices: dict[str, Column], default: Column) -> Column:
+        return first_match(((F.col("kind") == kind, value) for kind, value in choices.items()), default)
 
-    by_kind = {
-        "email": redrawn_between(lengthened, tail=r"\.[^.]+"),
+    entity, drawn, extra = F.col("entity"), F.col("drawn"), attempt // _ATTEMPTS_PER_LENGTH
+    lengthened = {
+        "email": F.concat(F.repeat(F.substring(entity, 1, 1), extra), entity),
+        "secret": F.concat(entity, F.lit("0" * extra)),
+    }
+    hextets = [F.format_string("%x", _draw(2**16, F.lit(place))) for place in range(7)]
+    # For all other kinds, redrawing each character is enough.
+    finished = {
+        "email": F.concat(F.regexp_replace(drawn, "[^.]+$", ""), F.substring_index(entity, ".", -1)),
         "ip_address": F.concat_ws(".", _draw(223) + 1, *[_draw(256, F.lit(place)) for place in range(3)]),
-        "card": let(redrawn_between(F.regexp_replace(entity, ".$", ""), head=".."), _with_check_digit),
-        "national_id": _redrawn(entity),
-        "phone": F.concat((_draw(8) + 2).cast("string"), _redrawn(F.substr(entity, F.lit(2)))),
-        "access_key": redrawn_between(entity, head=entities.ACCESS_KEY_PREFIX),
-        "secret": _redrawn(F.concat(entity, F.lit("0" * extra))),
+        "ipv6_address": F.concat_ws(":", F.substring(entity, 1, 4), *hextets),
+        "bank_account": _bank_account(F.substring(entity, 1, 2), F.substr(drawn, F.lit(5))),
+        "card": _with_check_digit(F.concat(F.substring(entity, 1, 2), F.substr(drawn, F.lit(4)))),
+        "phone": F.overlay(drawn, (_draw(8) + 2).cast("string"), 1),
+        "access_key": F.overlay(drawn, F.regexp_extract(entity, f"^{entities.ACCESS_KEY_PREFIX}", 0), 1),
         "given_name": _given_name(entity, secret, given_names),
         "surname": _surname(entity, 3 + extra),
     }
-    digest = hmac_sha256(secret, F.concat_ws(":", F.lit(attempt), "kind", entity))
-    surrogate = first_match((F.col("kind") == kind, value) for kind, value in by_kind.items())
-    return pending.withColumn("digest", digest).select("kind", entity, surrogate.alias("surrogate"))
+    return (
+        pending.withColumn("digest", hmac_sha256(secret, F.concat_ws(":", F.lit(attempt), "kind", entity)))
+        .withColumn("drawn", _redrawn(by_kind(lengthened, entity)))
+        .select("kind", entity, by_kind(finished, drawn).alias("surrogate"))
+    )
 
 
 def choose_surrogates(found: DataFrame, secret: str, given_names: GivenNames = GIVEN_NAMES) -> DataFrame:
@@ -151,13 +167,14 @@ def _spelled_like(mention: Column, kind: Column, surrogate: Column) -> Column:
     """The stand-in with the mention's separators, country code and capitals."""
     digits = entities.digits_of(mention)
     new_digits = F.concat(F.left(digits, F.length(digits) - F.length(surrogate)), surrogate)
-    is_name = kind.isin(*entities.NAME_KINDS)
+    in_capitals = kind.isin(*entities.CASELESS_KINDS) & (mention == F.upper(mention))
+    capitalized = F.translate(F.initcap(F.translate(surrogate, "-", " ")), " ", "-")
+    cased = first_match([(in_capitals, F.upper(surrogate)), (kind.isin(*entities.NAME_KINDS), capitalized)], surrogate)
     spellings = [
         (kind.isin(*entities.NUMBER_KINDS), _interleave(F.split(mention, "[0-9]"), F.split(new_digits, ""))),
-        ((is_name | (kind == "email")) & (mention == F.upper(mention)), F.upper(surrogate)),
-        (is_name, F.translate(F.initcap(F.translate(surrogate, "-", " ")), " ", "-")),
+        (kind.isin(*entities.CODE_KINDS), _interleave(F.split(mention, r"\w"), F.split(cased, ""))),
     ]
-    return first_match(spellings, surrogate)
+    return first_match(spellings, cased)
 
 
 def _find_mentions(texts: DataFrame, given_names: GivenNames) -> DataFrame:
@@ -183,8 +200,8 @@ def replace_personal_data(
 ) -> DataFrame:
     """The documents with stand-ins in their texts, and in a new column, `replaced`, the kind of each in order.
 
-    Names, emails, phone, card and national id numbers, IPv4 addresses, access keys and labelled secrets are replaced.
-    The same corpus and secret always give the same result.
+    Names, emails, phone, card, bank account and national id numbers, IP and MAC addresses, access keys and labelled
+    secrets are replaced. The same corpus and secret always give the same result.
 
     Texts are searched whole, however long. One without personal data comes back unchanged, be it empty or null. Ids
     may be null or repeated, and every row comes back once. A column named `replaced` is replaced, all others are kept,
