@@ -14,6 +14,7 @@ from wardhouse.models import queries as models
 from wardhouse.models import tables as t
 from wardhouse.models.catalog import open_bronze
 from wardhouse.operators.joins import lookup
+from wardhouse.operators.ranking import top_n_per_group
 from wardhouse.plain_sql import statement
 from wardhouse.quality import queries as quality
 from wardhouse.reports import engagement, labs, revenue, scheduling, standing
@@ -47,6 +48,20 @@ def test_copies_of_an_appointment_are_reduced_before_the_shuffle(spark, awkward_
     assert re.search(r"hashpartitioning\(appointment_id.*\n.*WindowGroupLimit.*Partial", plan_of(appointments))
 
 
+def test_a_top_list_reads_its_rows_once_and_keeps_a_large_tie_whole(spark):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    rows = spark.range(3000).select("id", F.least("id", F.lit(2000)).alias("value"))
+    best = top_n_per_group(rows.mapInArrow(counted, rows.schema), [], "value", 3, "rank")
+    assert sorted(tuples(best)) == [(number, 2000, 1) for number in range(2000, 3000)]
+    assert rows_read.value == 3000
+
+
 def test_a_shared_account_is_spread_over_all_tasks(spark):
     bookings = [{"appointment_id": f"A{n}", "patient_id": f"P{min(n, 1000)}"} for n in range(2000)]
     with settings(spark, NOTHING_FITS_IN_MEMORY | {"spark.sql.adaptive.enabled": False}):

@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from wardhouse.functions.numbers import whole_quotient
 from wardhouse.operators.joins import lookup
 from wardhouse.operators.sequences import value_positions
+from wardhouse.sources.scratch import materialize
+
+_HEATS = 128
 
 
 def with_rank(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
@@ -24,18 +27,22 @@ def with_rank(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> Da
 def top_n_per_group(rows: DataFrame, keys: Sequence[str], value: str, n: int, name: str) -> DataFrame:
     """The rows ranked `n` or better by descending `value`, with the rank in column `name`. Ties all stay.
 
-    Only a group's `n` greatest distinct values can qualify, and every task drops the others before the shuffle.
+    The rows are read once. Each group is dealt into heats, and every task drops what cannot place in its heat before
+    the shuffle. The finalists are stored, and ranked by their distinct values.
     """
     high_to_low = Window.partitionBy(*keys).orderBy(F.desc_nulls_last(value))
+    heat = F.pmod(F.hash(F.struct("*").cast("string")), _HEATS)
+    in_heat = F.rank().over(high_to_low.partitionBy(*keys, heat))
+    finalists = materialize(rows.withColumn("_place", in_heat).where(F.col("_place") <= n).drop("_place"))
     ranks = (
-        rows.groupBy(*keys, value)
+        finalists.groupBy(*keys, value)
         .agg(F.count("*").alias("_tied"))
         .withColumn("_place", F.row_number().over(high_to_low))
         .where(F.col("_place") <= n)
         .select(*keys, value, (F.sum("_tied").over(high_to_low) - F.col("_tied") + 1).alias(name))
         .where(F.col(name) <= n)
     )
-    return lookup(rows, ranks, [*keys, value], "inner", match_nulls=True)
+    return lookup(finalists, ranks, [*keys, value], "inner", match_nulls=True)
 
 
 def split_into_tiers(rows: DataFrame, value: str, tiers: int) -> DataFrame:
