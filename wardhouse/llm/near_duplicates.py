@@ -203,11 +203,13 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The document with the smallest id of each group of `find_near_duplicates`, with all its columns.
 
-    Of rows that share an id, one stays, the same in every run. Rows without an id all stay.
+    Of rows that share an id, one stays, the same in every run. Rows without an id all stay, and skip the shuffle,
+    which would bring them all to one task.
     """
     groups = find_near_duplicates(docs, hasher, id_column=id_column, text_column=text_column)
     surplus = groups.where(F.col(id_column) != F.col("component_id")).select(F.col(id_column).alias("node"))
+    rows = pack(docs, node=F.col(id_column))
     # A plain join leaves the rows partitioned as the window needs them, so the texts are shuffled once.
-    firsts = pack(docs, node=F.col(id_column)).join(surplus.hint("merge"), "node", "left_anti")
+    firsts = rows.where("node IS NOT NULL").join(surplus.hint("merge"), "node", "left_anti")
     choice = F.row_number().over(Window.partitionBy("node").orderBy(F.xxhash64(F.col("row").cast("string"))))
-    return unpack(firsts.withColumn("choice", choice).where("choice = 1 OR node IS NULL"))
+    return unpack(firsts.withColumn("choice", choice).where("choice = 1")).union(unpack(rows.where("node IS NULL")))
