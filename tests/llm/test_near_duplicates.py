@@ -66,20 +66,48 @@ def test_groups_equal_those_of_all_pairs_whether_or_not_buckets_are_crowded(spar
     assert_rows(found, groups_by_all_pairs(rows, threshold_pct))
 
 
-def test_a_large_group_around_the_threshold_is_not_compared_pair_by_pair(spark, monkeypatch):
-    link_within, texts_sent = near_duplicates._link_within, []
+@pytest.fixture
+def texts_sent(monkeypatch) -> list[int]:
+    """How many texts each step sends to the tasks that compare them."""
+    link_within, counts = near_duplicates._link_within, []
 
     def counting(members, keys, content, compare):
-        texts_sent.append(members.count() if content == "text" else 0)
+        counts.append(members.count() if content == "text" else 0)
         return link_within(members, keys, content, compare)
 
     monkeypatch.setattr(near_duplicates, "_link_within", counting)
+    return counts
+
+
+def test_a_large_group_around_the_threshold_is_not_compared_pair_by_pair(spark, texts_sent):
     rows = [(seed, reworded(prose(1, 300), seed, edits=seed % 9)) for seed in range(400)]
     found = find_near_duplicates(documents(spark, rows), MinHasher(85), block_documents=10)
     assert_rows(found, groups_by_all_pairs(rows, 85))
     assert sum(texts_sent) < 3 * len(rows)
 
 
+def almost_similar_clusters(clusters: int, copies: int) -> list[tuple]:
+    editions = [reworded(prose(1, 300), 1000 + number, edits=4) for number in range(clusters)]
+    return [(n, reworded(editions[n % clusters], n, edits=int(n >= clusters))) for n in range(clusters * copies)]
+
+
+def test_large_clusters_that_are_almost_similar_are_not_compared_with_each_other(spark, texts_sent):
+    rows = almost_similar_clusters(3, 150)
+    expected = groups_by_all_pairs(rows, 85)
+    assert {component for _, _, component in expected} == {0, 1, 2}
+    assert_rows(find_near_duplicates(documents(spark, rows), MinHasher(85), block_documents=10), expected)
+    assert sum(texts_sent) < 3 * len(rows)
+
+
+def test_a_single_text_or_a_repeated_id_joins_large_clusters(spark):
+    rows = almost_similar_clusters(4, 40)
+    halfway = " ".join(rows[0][1].split()[:150] + rows[1][1].split()[150:])
+    rows += [(900, halfway), (901, reworded(rows[2][1], 901, edits=1)), (901, reworded(rows[3][1], 902, edits=1))]
+    expected = groups_by_all_pairs(rows, 85)
+    assert {component for _, _, component in expected} == {0, 2}
+    assert_rows(find_near_duplicates(documents(spark, rows), MinHasher(85), block_documents=10), expected)
+
+
 def test_groups_of_the_sample_corpus(spark, sample_data):
     expected = groups_by_all_pairs(sample_rows(sample_data / "sf0.01", "documents", "doc_id", "text"), 85)
     found = queries.near_duplicate_groups(spark, str(sample_data / "sf0.01"))

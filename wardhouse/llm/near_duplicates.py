@@ -5,12 +5,13 @@
 3. A bucket too large for a task, as a popular passage makes, is settled by an exact rule instead: two similar sets
    must share one of their rarest shingles.
 4. Documents connected by these candidate links form a family. Links within a family are confirmed on the full sets.
+   A large family is taken apart cluster by cluster, each around a pivot.
 5. The groups are the components of the confirmed links.
 
 Tasks give one link per document, never one per pair.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -21,10 +22,11 @@ from wardhouse.llm.components import star_components
 from wardhouse.llm.minhash import BYTES_PER_MINIMUM, MinHasher, first_connected
 from wardhouse.llm.steps import join_findings, map_rows, pack, store, unpack
 from wardhouse.operators.frames import union_all
-from wardhouse.operators.joins import attach_totals, lookup
+from wardhouse.operators.joins import Salt, attach_totals, lookup
 
 BLOCK_DOCUMENTS = 256
 _BLOCK_BYTES = 2_000_000
+_LOOSE_PER_SETTLED = 16
 
 
 def _link_within(
@@ -87,21 +89,40 @@ def _link_by_rare_shingles(texts: DataFrame, hasher: MinHasher) -> DataFrame:
     return rarest.select(F.col("node").alias("a"), F.col("first_holder").alias("b"))
 
 
-def _without_hopeless(members: DataFrame, hasher: MinHasher) -> DataFrame:
-    """Add how many shingles are a member's `own` within its family, and leave out those with too many to be similar.
+def _is_hopeless(hasher: MinHasher) -> Column:
+    """Whether a set of some `size` is similar to none of some others, which all lack its `own` shingles.
 
-    At best, another member holds all their remaining shingles and is as small as the family's smallest.
+    At best, one of them holds all its remaining shingles and is as small as their `smallest`.
     """
+    shared = F.col("size") - F.col("own")
+    return (100 * shared < hasher.threshold_pct * (F.greatest("smallest", shared) + F.col("own"))).alias("hopeless")
+
+
+def _without_hopeless(members: DataFrame, hasher: MinHasher) -> DataFrame:
+    """Add how many shingles are a member's `own` within its family, and leave out those with too many to be similar."""
     sets, text = _shingle_sets(members, hasher, "family"), ["node", "version"]
     holders = sets.withColumn("shingles", F.explode("shingles")).groupBy("family", "shingles")
     sole_holders = holders.agg(F.count("*").alias("holders"), *[F.min(name).alias(name) for name in text])
     own = sole_holders.where("holders = 1").groupBy(*text).agg(F.count("*").alias("own"))
     sizes = sets.select("family", *text, F.size("shingles").alias("size"))
     sized = attach_totals(sizes, ["family"], F.min("size").alias("smallest"), spread_by="node").join(own, text)
-    shared = F.col("size") - F.col("own")
-    hopeless = 100 * shared < hasher.threshold_pct * (F.greatest("smallest", shared) + F.col("own"))
-    judged = members.join(sized.select(*text, "own", hopeless.alias("hopeless")), text, "left")
-    return store(judged.where("hopeless IS NOT TRUE").fillna({"own": 0}))
+    judged = members.join(sized.select(*text, "own", _is_hopeless(hasher)), text, "left")
+    return store(judged.where("hopeless IS NOT TRUE").drop("hopeless").fillna({"own": 0}))
+
+
+def _with_reach(members: DataFrame, hasher: MinHasher) -> DataFrame:
+    """Add whether a member is `near` enough to the settled ones of its family that it may be similar to one."""
+    sets, text = _shingle_sets(members, hasher, "family", "settled"), ["node", "version"]
+    # Rows with the same id and text are one set here, or their shingles would be counted twice.
+    loose = sets.where("NOT settled").dropDuplicates(text).withColumn("size", F.size("shingles"))
+    settled, shingle = sets.where("settled"), F.explode("shingles").alias("shingle")
+    held = settled.select("family", shingle).distinct().hint("merge")
+    sought = loose.select("family", *text, "size", shingle)
+    lacking = lookup(sought, held, ["family", "shingle"], "left_anti", salt=Salt("node"))
+    own = lacking.groupBy("family", *text, "size").agg(F.count("*").alias("own"))
+    smallest = settled.groupBy("family").agg(F.min(F.size("shingles")).alias("smallest"))
+    judged = lookup(own, smallest, ["family"], salt=Salt("node", keys_like=sets)).select(*text, _is_hopeless(hasher))
+    return store(members.join(judged, text, "left").withColumn("near", F.expr("hopeless IS NOT TRUE")).drop("hopeless"))
 
 
 def _blocks_for(chosen: Column, block_documents: int) -> Column:
@@ -109,40 +130,65 @@ def _blocks_for(chosen: Column, block_documents: int) -> Column:
     return F.ceil(F.greatest(F.count_if(chosen) / block_documents, by_size))
 
 
-def _confirm_in_blocks(members: DataFrame, hasher: MinHasher, block_documents: int) -> DataFrame:
-    """Cut large families into blocks, and let the most central member visit each of them.
-
-    What that pivot reaches is settled, and is never compared with anything else that it reached. Only the loose rest
-    meets every other block.
-    """
+def _dealt_into(blocks: str) -> Column:
+    return F.pmod(F.xxhash64("node"), blocks)
 
-    def dealt_into(blocks: str) -> Column:
-        return F.pmod(F.xxhash64("node"), blocks)
 
+def _link_by_pivot(members: DataFrame, hasher: MinHasher) -> DataFrame:
+    """Cut each family into its `blocks`, and let the most central member visit them. What it reaches is `settled`."""
     centre = F.min(F.struct(-F.col("collisions"), "own", "node"))["node"].alias("centre")
     centred = attach_totals(members, ["family"], centre, spread_by="node")
     centred = centred.withColumn("pivot", F.col("node") == F.col("centre"))
-    visits = F.when(F.col("pivot"), F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(dealt_into("blocks")))
+    visits = F.when(F.col("pivot"), F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(_dealt_into("blocks")))
     blocks = centred.withColumn("block", F.explode(visits))
-    within = store(_link_within(blocks, ["family", "block"], "text", hasher.compare_texts))
-    settled = F.col("settled")
-    if within.where(~settled).isEmpty():
-        return within
+    return store(_link_within(blocks, ["family", "block"], "text", hasher.compare_texts))
+
 
-    split = attach_totals(
-        members.join(within.select(F.col("a").alias("node"), settled).distinct(), "node"),
+def _with_sides(members: DataFrame, block_documents: int) -> DataFrame:
+    """Count each family's `loose_blocks` and `settled_blocks`, and leave out the families that are wholly settled."""
+    return attach_totals(
+        members.drop("loose_blocks", "settled_blocks"),
         ["family"],
-        _blocks_for(~settled, block_documents).alias("loose_blocks"),
-        _blocks_for(settled, block_documents).alias("settled_blocks"),
+        _blocks_for(~F.col("settled"), block_documents).alias("loose_blocks"),
+        _blocks_for(F.col("settled"), block_documents).alias("settled_blocks"),
         spread_by="node",
         having=F.col("loose_blocks") > 0,
     )
+
+
+def _link_in_tiles(sides: DataFrame, hasher: MinHasher, *, among_loose: bool) -> DataFrame:
+    """Let each loose block of a family meet each settled one and, if asked, each loose one."""
+    settled, last_loose = F.col("settled"), F.col("loose_blocks") - 1
     # Loose blocks count up from zero and settled ones down from minus one.
-    home = F.when(settled, -1 - dealt_into("settled_blocks")).otherwise(dealt_into("loose_blocks"))
-    others = F.sequence(F.when(settled, 0).otherwise(-F.col("settled_blocks")), F.col("loose_blocks") - 1)
-    tiles = split.withColumn("other", F.explode(others))
+    home = F.when(settled, -1 - _dealt_into("settled_blocks")).otherwise(_dealt_into("loose_blocks"))
+    met_by_loose = F.sequence(-F.col("settled_blocks"), last_loose if among_loose else F.lit(-1))
+    others = F.when(settled, F.sequence(F.lit(0), last_loose)).otherwise(met_by_loose)
+    tiles = sides.withColumn("other", F.explode(others))
     tiles = tiles.withColumns({"low": F.least(home, "other"), "high": F.greatest(home, "other")})
-    return union_all([within, _link_within(tiles, ["family", "low", "high"], "text", hasher.compare_texts)])
+    return _link_within(tiles, ["family", "low", "high"], "text", hasher.compare_texts)
+
+
+def _confirm_in_blocks(members: DataFrame, hasher: MinHasher, block_documents: int) -> Iterator[DataFrame]:
+    """The links of large families. What a pivot settles is never compared with anything else that it settled.
+
+    Where it settles a large cluster and leaves much loose, only the loose members near that cluster meet it, and all
+    loose ones go on to another pivot. Elsewhere another pivot would gain little, and they meet every other block.
+    """
+    goes_on = F.expr(f"settled_blocks > 1 AND loose_blocks BETWEEN 2 AND {_LOOSE_PER_SETTLED} * settled_blocks")
+    while True:
+        yield (visited := _link_by_pivot(members, hasher))
+        if visited.where("NOT settled").isEmpty():
+            return
+        outcomes = visited.groupBy(F.col("a").alias("node")).agg(F.bool_or("settled").alias("settled"))
+        sides = store(_with_sides(members.join(outcomes, "node"), block_documents))
+        yield _link_in_tiles(sides.where(~goes_on), hasher, among_loose=True)
+        if sides.where(goes_on).isEmpty():
+            return
+        judged = _with_reach(sides.where(goes_on), hasher)
+        yield _link_in_tiles(_with_sides(judged.where("near"), block_documents), hasher, among_loose=False)
+        # A member on the fringe of this cluster would make a poor pivot for the next.
+        renewed = {"blocks": F.col("loose_blocks"), "collisions": F.expr("if(near, 0, collisions)")}
+        members = judged.where("NOT settled").withColumns(renewed).select(members.columns)
 
 
 def _confirm(families: DataFrame, texts: DataFrame, hasher: MinHasher, block_documents: int) -> DataFrame:
@@ -152,7 +198,7 @@ def _confirm(families: DataFrame, texts: DataFrame, hasher: MinHasher, block_doc
     members = members.withColumn("pivot", F.lit(False))
     links = [store(_link_within(members.where("blocks = 1"), ["family"], "text", hasher.compare_texts))]
     if not (large := members.where("blocks > 1")).isEmpty():
-        links.append(_confirm_in_blocks(_without_hopeless(large, hasher), hasher, block_documents))
+        links.extend(_confirm_in_blocks(_without_hopeless(large, hasher), hasher, block_documents))
     return union_all(links)
 
 
