@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardhouse.functions.columns import all_present
+from wardhouse.sources.scratch import materialize
 
 _KEY_BUCKETS = 2**16
 _HOT_SHARE = 0.005
@@ -113,6 +114,21 @@ def find_orphans(children: DataFrame, parents: DataFrame, key: str, salt: Salt |
     return lookup(children, parents.select(key), [key], "left_anti", salt=salt)
 
 
+def missing_keys(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
+    """The distinct keys of the orphans, null included, written out so that Spark knows their size.
+
+    Finding them shuffles only keys. They are usually far fewer than the parents, so a join with them can leave the
+    children where they are.
+    """
+    return materialize(find_orphans(children.select(key).distinct(), parents, key))
+
+
+def mark_unlisted(rows: DataFrame, listed: DataFrame, flag: str, salt: Salt) -> DataFrame:
+    """Add a boolean `flag` that is false where a row's key is among the distinct `listed` ones. Null is a key."""
+    marked = lookup(rows, listed.withColumn(flag, F.lit(False)), listed.columns, match_nulls=True, salt=salt)
+    return marked.fillna({flag: True})
+
+
 def mark_known(children: DataFrame, parents: DataFrame, key: str, flag: str, salt: Salt | None = None) -> DataFrame:
     """Add a boolean `flag` that tells whether a child has a parent. `parents` has one row per key."""
     return lookup(children, parents.select(key, F.lit(True).alias(flag)), [key], salt=salt).fillna({flag: False})

@@ -13,7 +13,7 @@ from wardhouse.models import gold, silver, terms
 from wardhouse.models import tables as t
 from wardhouse.models.catalog import AGES_YEAR, complete_bronze
 from wardhouse.operators.frames import union_all, union_labelled
-from wardhouse.operators.joins import Salt, drop_orphans, lookup, mark_known
+from wardhouse.operators.joins import Salt, drop_orphans, lookup, mark_unlisted, missing_keys
 from wardhouse.plans import merge
 from wardhouse.plans.monthly import refresh_months
 from wardhouse.session import run_together
@@ -39,6 +39,12 @@ def _held_orphans(draft: Draft, like: DataFrame) -> DataFrame:
     return draft.read_or_empty(t.HELD_APPOINTMENTS, like)
 
 
+def _unknown_patients(incoming: DataFrame, known_patients: DataFrame) -> DataFrame:
+    """The patients that a batch names in vain. Only those named are looked up, so a small batch shuffles no others."""
+    named = materialize(incoming.select(*_PATIENT_KEY).distinct())
+    return missing_keys(named, drop_orphans(known_patients.select(*_PATIENT_KEY), named, "patient_id"), "patient_id")
+
+
 def merge_appointments(draft: Draft, appointments: DataFrame, known_patients: DataFrame) -> DataFrame:
     """Merge raw appointment rows into silver, and return the changes.
 
@@ -48,15 +54,14 @@ def merge_appointments(draft: Draft, appointments: DataFrame, known_patients: Da
     cleaned = silver.clean_appointments(appointments)
     incoming = union_all([cleaned, _held_orphans(draft, cleaned)])
     rule = merge.last_loaded_wins(cleaned.columns)
-    resolved, named = run_together(
+    resolved, unknown = run_together(
         draft.spark,
         lambda: merge.resolve(draft, t.STG_APPOINTMENTS, incoming, _APPOINTMENT_KEY, rule),
-        lambda: materialize(incoming.select(*_PATIENT_KEY).distinct()),
+        lambda: _unknown_patients(incoming, known_patients),
     )
-    # Only the patients that the batch names are looked up. The patient of a stored row is known already.
-    known = drop_orphans(known_patients.select(*_PATIENT_KEY), named, "patient_id").distinct()
-    winners, salt = resolved.select("*", "after.patient_id"), Salt("appointment_id", keys_like=incoming)
-    winners = mark_known(winners, known, "patient_id", "known", salt)
+    salt = Salt("appointment_id", keys_like=incoming)
+    winners = mark_unlisted(resolved.select("*", "after.patient_id"), unknown, "known", salt).drop("patient_id")
+    # The patient of a stored row is known already.
     winners = materialize(winners.withColumn("known", F.col("known") | ~merge.is_change()))
 
     held = winners.where(~F.col("known")).select("after.*")

@@ -96,7 +96,7 @@ def apply_changes(draft: Draft, table: Table, keys: Sequence[str], changes: Data
     if table not in draft:
         create(draft, table, added)
     elif table.month_column is None:
-        draft.patch(table, keys, changes)
+        draft.patch(table, keys, changes, is_new=F.isnull("before"))
     elif months := changed_months(changes, table.month_column):
         untouched = lookup(draft.read_months(table, months), changes.select(*keys), keys, "left_anti", match_nulls=True)
         draft.replace_months(table, months, untouched.unionByName(added))

@@ -1,7 +1,8 @@
 """Keeping the monthly gold table current by taking old versions of appointments out of it and putting new ones in.
 
 A distinct count cannot be adjusted that way, so the number of appointments of each patient in each month is kept
-beside the table. A patient becomes active or stops being so where that number leaves or reaches zero.
+beside the table, as steps up and down that add up to it. A patient becomes active or stops being so where that number
+leaves or reaches zero.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -13,6 +14,7 @@ from wardhouse.functions.numbers import percent
 from wardhouse.models import gold, terms
 from wardhouse.models import tables as t
 from wardhouse.operators.frames import union_all
+from wardhouse.operators.joins import lookup
 from wardhouse.plans import merge
 from wardhouse.session import run_together
 from wardhouse.sources.scratch import materialize
@@ -28,14 +30,17 @@ def _per_patient(appointments: DataFrame, weight: Column) -> DataFrame:
 
 
 def _adjust_patients(draft: Draft, signed: DataFrame) -> DataFrame:
-    """Adjust the numbers of appointments, and return for each month and patient the change in `active_patients`."""
-    steps = _per_patient(signed, F.col("sign")).where("appointments != 0")
-    added_up = F.struct(F.sum("appointments").alias("appointments"))
-    resolved = merge.resolve(draft, t.MONTHLY_PATIENTS, steps, _KEYS, added_up)
-    changes = materialize(merge.keeping(resolved, F.col("after.appointments") > 0))
-    draft.patch(t.MONTHLY_PATIENTS, _KEYS, changes)
-    gained = F.isnotnull("after").cast("long") - F.isnotnull("before").cast("long")
-    return changes.select("month", gained.alias("active_patients"))
+    """Record the steps in the numbers of appointments, and return by `month` terms to add to `active_patients`."""
+    earlier = draft[t.MONTHLY_PATIENTS]
+    if draft.patches(t.MONTHLY_PATIENTS):
+        earlier = draft.replace(t.MONTHLY_PATIENTS, earlier)
+    steps = draft.append(t.MONTHLY_PATIENTS, _per_patient(signed, F.col("sign")).where("appointments != 0"))
+    seen = lookup(earlier, steps.withColumnRenamed("appointments", "step"), _KEYS, "inner", match_nulls=True)
+    had = F.sum("appointments")
+    gained = (had + F.max("step") > 0).cast("long") - (had > 0).cast("long")
+    # Every step counts as a patient gained, which is then put right for those whom the month has seen before.
+    corrections = seen.groupBy(*_KEYS).agg((gained - 1).alias("active_patients")).drop("patient_id")
+    return union_all([corrections, steps.select("month", F.lit(1).alias("active_patients"))])
 
 
 def _adjust_months(draft: Draft, signed: DataFrame) -> None:

@@ -36,6 +36,7 @@ PATCH_NUMBER = "patch_number"
 
 _MOST_PATCH_FOLDERS = 16
 _APPENDS_PER_FOLD = 32
+_BULK_INSERT_SHARE = 0.25
 _OLDEST_VERSION = "oldest_version"
 _VERSIONS = "_versions"
 _MONTH = "stored_month"
@@ -235,14 +236,26 @@ class Draft(Snapshot):
         self._stored[str(table)] = _Stored(rows.schema.jsonValue(), folders, appends=appends)
         return self._read(table, added)
 
-    def patch(self, table: Table, keys: Sequence[str], changes: DataFrame) -> None:
+    def patch(self, table: Table, keys: Sequence[str], changes: DataFrame, is_new: Column | None = None) -> None:
         """Give some `keys` of a table the rows in the struct `after`, or take them out where that is null.
 
         Only the changes are written. Once they are as many as the rows beneath them, the table is written afresh, so
         over time each change costs a few rows of writing and reading costs at most twice what the table holds.
+
+        `is_new` tells the changes whose key the table lacks. If they grow it by over a quarter, they are stored beside
+        its rows instead of over them, so that mere growth does not have the table written afresh.
         """
         self._require_same_columns(table, changes.select("after.*"))
         earlier = self.patches(table) or Patches(list(keys), self[table].count())
+        if is_new is not None and (new := changes.where(is_new).count()) > earlier.base_rows * _BULK_INSERT_SHARE:
+            inserts, stored = changes.where(is_new), self._stored[str(table)]
+            folders = [*stored.folders, self._write(table, inserts.select("after.*").write)]
+            earlier = earlier._replace(base_rows=earlier.base_rows + new)
+            self._stored[str(table)] = _Stored(stored.schema, folders, patches=stored.patches and earlier._asdict())
+            # A key that a patch has taken out stays hidden until another patch brings it back.
+            taken_out = self._read_patches(table, earlier).where(F.isnull("after")).select(*keys)
+            returning = lookup(inserts, taken_out, keys, "left_semi", match_nulls=True)
+            changes = changes.where(~is_new).unionByName(returning)
         number = F.lit(earlier.made).alias(PATCH_NUMBER)
         added, rows = self._write_unless_empty(table, changes.select(*keys, "after", number))
         if not rows:
