@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, DataFrameWriter
 
 from tests.builders import raw
 from tests.comparison import assert_rows
+from tests.test_streaming import Landing, run
 from wardhouse.models import tables as t
 from wardhouse.models.catalog import open_bronze
 from wardhouse.plans.incremental import merge_appointments, refresh_gold
 from wardhouse.session import settings
+from wardhouse.streaming.appointments import APPOINTMENT_WAITS, track_orphans
 
 
 class Write(NamedTuple):
@@ -86,3 +88,19 @@ def test_a_large_batch_is_shuffled_once_and_brings_back_an_appointment_that_had_
     assert set(earlier) < set(draft.folders(t.STG_APPOINTMENTS))
     for model in (t.STG_APPOINTMENTS, t.MONTHLY_APPOINTMENTS):
         assert_rows(draft[model], tables[model])
+
+
+def test_waits_need_no_state_store_and_an_old_version_starts_none(spark, warehouse, tmp_path):
+    people, bookings = Landing(spark, tmp_path, t.PATIENTS), Landing(spark, tmp_path, t.APPOINTMENTS)
+    early = [{"appointment_id": None, "patient_id": "Q1"}, {"appointment_id": "A2", "patient_id": "Q2"}]
+    later = [{"patient_id": "Q1", "load": 2}, {"appointment_id": None, "load": 2}, early[0] | {"appointment_id": "A3"}]
+    steps = [
+        ([{"patient_id": f"P{n}"} for n in range(20)], [{"load": 3}, *early], [(None, "orphan"), ("A2", "orphan")]),
+        ([{"patient_id": "Q2", "load": 2}], later, [("A2", "resolved_late"), ("A3", "orphan")]),
+    ]
+    for arrivals, rows, expected in steps:
+        people.deliver(*arrivals)
+        bookings.deliver(*rows)
+        run(track_orphans(people.stream, bookings.stream, warehouse))
+        assert_rows(warehouse[APPOINTMENT_WAITS].select("appointment_id", "outcome"), expected)
+    assert not list(tmp_path.glob("warehouse/_streams/*/state"))

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from wardhouse.functions.columns import all_present
 from wardhouse.models import tables as t
 from wardhouse.models.silver import clean_appointments, clean_patients
+from wardhouse.operators.dedup import dedup_latest
 from wardhouse.operators.frames import union_all, union_labelled
 from wardhouse.operators.joins import Salt, drop_orphans, lookup, mark_known
 from wardhouse.plans import merge
@@ -14,13 +15,15 @@ from wardhouse.plans.incremental import merge_appointments, refresh_gold
 from wardhouse.sources.csv_files import INGESTED_AT, SOURCE_FILE
 from wardhouse.sources.scratch import materialize
 from wardhouse.sources.warehouse import Draft, Table, Warehouse
-from wardhouse.streaming.sink import publish_batches, publish_state_updates
+from wardhouse.streaming.sink import publish_batches
 
-PATIENT_ARRIVALS = Table("audit", "patient_arrivals")
+PATIENT_SIGHTINGS = Table("audit", "patient_sightings")
+APPOINTMENT_SIGHTINGS = Table("audit", "appointment_sightings")
 APPOINTMENT_WAITS = Table("audit", "appointment_waits")
 FILE_DEFECTS = Table("audit", "appointment_file_defects")
 
 _ARRIVED_AT = "patient_loaded_at"
+_BULK_SHARE = 0.25
 
 # Each defect with the cleaned column whose null shows it.
 _DEFECTS = {
@@ -46,26 +49,42 @@ def keep_monthly_kpis_current(appointments: DataFrame, warehouse: Warehouse) ->
     return publish_batches(appointments, warehouse, "monthly_kpis", apply)
 
 
-def _update_waits(draft: Draft, updated: DataFrame) -> None:
-    """Revisit the waits whose appointment or patient one batch has touched, and write those that change."""
-    is_patient, key = F.col("entity") == t.PATIENTS.name, ["appointment_id"]
-    arrived = updated.where(is_patient).select(F.col("id").alias("patient_id"), F.col("first_load").alias(_ARRIVED_AT))
-    merge.overwrite_rows(draft, PATIENT_ARRIVALS, ["patient_id"], arrived)
-    touched = updated.where(~is_patient).select(
-        F.col("id").alias("appointment_id"),
-        "winner.patient_id",
-        F.col("winner")[INGESTED_AT].alias("appointment_loaded_at"),
-    )
-    # A patient's arrival only ever moves earlier, so an untouched appointment that did not wait never will.
-    waited = draft.read_or_empty(APPOINTMENT_WAITS, touched).select(*touched.columns)
-    waited_for_arrived = drop_orphans(waited, arrived, "patient_id", Salt("appointment_id"))
-    reopened = lookup(waited_for_arrived, touched.select(key), key, "left_anti", match_nulls=True)
-    due = materialize(union_all([touched, reopened]))
-
-    arrivals = drop_orphans(draft[PATIENT_ARRIVALS], due.select("patient_id").distinct(), "patient_id")
-    came_later = F.col(_ARRIVED_AT) > F.col("appointment_loaded_at")
+def _with_outcome(bookings: DataFrame, arrivals: DataFrame, salt: Salt) -> DataFrame:
+    """Add when each booking's patient was first loaded, and the `outcome`, which is null if it did not have to wait."""
+    first_loads = arrivals.groupBy("patient_id").agg(F.min(INGESTED_AT).alias(_ARRIVED_AT))
+    came_later = F.col(_ARRIVED_AT) > F.col(INGESTED_AT)
     outcome = F.when(F.isnull(_ARRIVED_AT), "orphan").when(came_later, "resolved_late")
-    judged = materialize(lookup(due, arrivals, ["patient_id"], salt=Salt(*key)).withColumn("outcome", outcome))
+    judged = lookup(bookings, first_loads, ["patient_id"], salt=salt).withColumn("outcome", outcome)
+    return judged.withColumnRenamed(INGESTED_AT, "appointment_loaded_at")
+
+
+def _update_waits(draft: Draft, batch: DataFrame) -> None:
+    """Record a batch's sightings, revisit the waits that they may start or alter, and write those that change.
+
+    After a batch that brings over a quarter of all sightings, listing the waits afresh costs less than merging them.
+    """
+    is_patient, key = F.col("entity") == t.PATIENTS.name, ["appointment_id"]
+    arrived = draft.append(PATIENT_SIGHTINGS, batch.where(is_patient).select("patient_id", INGESTED_AT))
+    booked = draft.append(APPOINTMENT_SIGHTINGS, batch.where(~is_patient).select(*key, "patient_id", INGESTED_AT))
+    arrivals, bookings = draft[PATIENT_SIGHTINGS], draft[APPOINTMENT_SIGHTINGS]
+    if union_all([arrived, booked]).count() > union_all([arrivals, bookings]).count() * _BULK_SHARE:
+        judged = _with_outcome(dedup_latest(bookings, key, INGESTED_AT), arrivals, Salt(*key, keys_like=bookings))
+        draft.replace(APPOINTMENT_WAITS, judged.where(F.isnotnull("outcome")))
+        return
+
+    def judge(few: DataFrame) -> DataFrame:
+        return _with_outcome(few, drop_orphans(arrivals, few.select("patient_id").distinct(), "patient_id"), Salt())
+
+    # A patient's arrival only ever moves earlier, so a wait can start only with a new row that has to wait itself.
+    waited = draft.read_or_empty(APPOINTMENT_WAITS, booked)
+    doubtful = [
+        judge(booked).where(F.isnotnull("outcome")),
+        lookup(waited, booked.select(key).distinct(), key, "left_semi", match_nulls=True),
+        drop_orphans(waited, arrived.select("patient_id").distinct(), "patient_id", Salt(*key)),
+    ]
+    due = materialize(union_all(rows.select(key) for rows in doubtful).distinct())
+    versions = lookup(bookings, due, key, "left_semi", match_nulls=True)
+    judged = materialize(judge(materialize(dedup_latest(versions, key, INGESTED_AT))))
     resolved = merge.resolve(draft, APPOINTMENT_WAITS, judged, key, merge.incoming_wins(judged.columns))
     merge.apply_changes(draft, APPOINTMENT_WAITS, key, merge.keeping(resolved, F.isnotnull("after.outcome")))
 
@@ -74,16 +93,14 @@ def track_orphans(patients: DataFrame, appointments: DataFrame, warehouse: Wareh
     """Match two streams, and maintain the list of appointments that were loaded before their patient was.
 
     An appointment is an `orphan` for as long as it waits, and `resolved_late` from the batch that brings its patient.
-    The state is one small row per patient and per appointment, so no patient ever holds a list of appointments.
+    The ids and load time of every row are kept in the warehouse rather than in the executors' memory, which they
+    would outgrow, since waiting has no time limit.
     """
     sightings = {
-        t.PATIENTS.name: clean_patients(patients).select(F.col("patient_id").alias("id"), INGESTED_AT),
-        t.APPOINTMENTS.name: clean_appointments(appointments).withColumnRenamed("appointment_id", "id"),
+        t.PATIENTS.name: clean_patients(patients).select("patient_id", INGESTED_AT),
+        t.APPOINTMENTS.name: clean_appointments(appointments).select("appointment_id", "patient_id", INGESTED_AT),
     }
-    winner = merge.last_loaded_wins(["patient_id", INGESTED_AT]).alias("winner")
-    first_load = F.min(INGESTED_AT).alias("first_load")
-    state = union_labelled("entity", sightings).groupBy("entity", "id").agg(winner, first_load)
-    return publish_state_updates(state, warehouse, APPOINTMENT_WAITS.name, _update_waits)
+    return publish_batches(union_labelled("entity", sightings), warehouse, "sightings", _update_waits)
 
 
 def count_defects(appointments: DataFrame, known_patients: DataFrame) -> DataFrame:
