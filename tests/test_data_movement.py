@@ -1,6 +1,7 @@
 """What the jobs shuffle and write when their tables are too large to broadcast. All rows are made up for the tests."""
 
 from collections.abc import Iterator
+from datetime import date
 from typing import NamedTuple
 
 import pytest
@@ -10,8 +11,9 @@ from tests.builders import raw
 from tests.comparison import assert_rows
 from tests.test_streaming import Landing, run
 from wardhouse.models import tables as t
-from wardhouse.models.catalog import open_bronze
+from wardhouse.models.catalog import open_bronze, store_all_layers
 from wardhouse.plans.incremental import merge_appointments, refresh_gold
+from wardhouse.plans.retention import purge_expired
 from wardhouse.session import settings
 from wardhouse.streaming.appointments import APPOINTMENT_WAITS, track_orphans
 
@@ -104,3 +106,12 @@ def test_waits_need_no_state_store_and_an_old_version_starts_none(spark, warehou
         run(track_orphans(people.stream, bookings.stream, warehouse))
         assert_rows(warehouse[APPOINTMENT_WAITS].select("appointment_id", "outcome"), expected)
     assert not list(tmp_path.glob("warehouse/_streams/*/state"))
+
+
+def test_a_build_shuffles_whole_appointments_once_and_a_purge_not_at_all(spark, tables, writes):
+    old = {"patient_id": "old", "appointment_id": "C1", "signup_at": "2020-01-01", "scheduled_at": "2020-01-02"}
+    extra = {t.PATIENTS: [old], t.APPOINTMENTS: [{"appointment_id": "C1"}, old | {"load": 2}]}
+    tables.update({table: tables[table].unionByName(raw(spark, table, *rows)) for table, rows in extra.items()})
+    summary = purge_expired(store_all_layers(spark, tables), date(2021, 1, 1)).summary
+    assert times_shuffled(writes, "provider_name") == 1
+    assert_rows(summary.where("table_name = 'appointments'"), [("bronze", "appointments", 2004, 2002, 0, None)])

@@ -17,7 +17,7 @@ from wardhouse.functions.text import capitalize_name, normalize_code, normalize_
 from wardhouse.models.terms import BIRTH_DATE_LAYOUTS, standardize_gender, standardize_status
 from wardhouse.operators.dedup import dedup_latest, latest_row
 from wardhouse.operators.frames import trim_columns
-from wardhouse.operators.joins import Salt, drop_orphans, lookup
+from wardhouse.operators.joins import drop_few_orphans, lookup
 from wardhouse.sources.csv_files import INGESTED_AT
 
 
@@ -104,8 +104,8 @@ def stg_appointments(appointments: DataFrame, known_patients: DataFrame) -> Data
 
     The latest version is chosen before orphans are dropped, so an older version never stands in for a dropped one.
     """
-    salt = Salt("appointment_id", keys_like=clean_appointments(appointments))
-    return drop_orphans(latest_appointments(appointments), known_patients, "patient_id", salt)
+    latest, versions = latest_appointments(appointments), clean_appointments(appointments)
+    return drop_few_orphans(latest, known_patients, "patient_id", versions, spread_by="appointment_id")
 
 
 def stg_lab_results(lab_results: DataFrame, ranges: DataFrame, *carry: ColumnOrName) -> DataFrame:

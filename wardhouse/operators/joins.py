@@ -123,6 +123,14 @@ def missing_keys(children: DataFrame, parents: DataFrame, key: str) -> DataFrame
     return materialize(find_orphans(children.select(key).distinct(), parents, key))
 
 
+def drop_few_orphans(children: DataFrame, parents: DataFrame, key: str, source: DataFrame, spread_by: str) -> DataFrame:
+    """`drop_orphans` for wide or costly children, all of whose keys are also in the cheaper `source`."""
+    if _fits_broadcast(parents.select(key)):
+        return drop_orphans(children, parents, key)
+    missing = missing_keys(source, parents, key)
+    return lookup(children, missing, [key], "left_anti", match_nulls=True, salt=Salt(spread_by, keys_like=source))
+
+
 def mark_unlisted(rows: DataFrame, listed: DataFrame, flag: str, salt: Salt) -> DataFrame:
     """Add a boolean `flag` that is false where a row's key is among the distinct `listed` ones. Null is a key."""
     marked = lookup(rows, listed.withColumn(flag, F.lit(False)), listed.columns, match_nulls=True, salt=salt)

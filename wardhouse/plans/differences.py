@@ -1,5 +1,7 @@
 """What a job did to the warehouse, read off its tables before and after."""
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,32 +22,39 @@ def _revenue_of_row(table: Table) -> Column | None:
     }.get(table)
 
 
-def compare_tables(before: Tables, after: Tables) -> DataFrame:
+def _differences(versions: list[DataFrame]) -> DataFrame:
+    """The copies added and removed of each distinct row, given the rows afterwards and, if any, those before."""
+    stacked = union_all(rows.withColumn("_sign", F.lit(sign)) for rows, sign in zip(versions, (1, -1), strict=False))
+    gain, zero = F.sum("_sign"), F.lit(0)
+    copies = stacked.groupBy(*map(quote_name, stacked.drop(INGESTED_AT, "_sign").columns)).agg(gain.alias("_gain"))
+    return copies.select(
+        F.greatest("_gain", zero).alias("rows_added"), F.greatest(-F.col("_gain"), zero).alias("rows_removed")
+    )
+
+
+def compare_tables(before: Tables, after: Tables, filtered: Collection[Table] = ()) -> DataFrame:
     """For each bronze, silver and gold table: its rows before and after, those added and removed, and its revenue.
 
     Rows are compared on all columns but the load time, and repeats count. So a changed row is both added and removed.
+    The `filtered` tables have only had rows taken out, so counting their rows tells all.
     """
-    old, new = F.col("_copies_before"), F.col("_copies_after")
 
     def compare(table: Table) -> DataFrame:
-        versions = [after[table].withColumn("_is_new", F.lit(True)), *([before[table]] if table in before else [])]
-        stacked = union_all(versions)
-        copies = stacked.groupBy(*map(quote_name, stacked.drop(INGESTED_AT, "_is_new").columns)).agg(
-            F.count_if(F.isnull("_is_new")).alias("_copies_before"), F.count("_is_new").alias("_copies_after")
-        )
-        counts = {
-            "rows_before": old,
-            "rows_after": new,
-            "rows_added": F.greatest(new - old, F.lit(0)),
-            "rows_removed": F.greatest(old - new, F.lit(0)),
-        }
-        # The three tables with revenue have a key, so none of their rows has copies.
         revenue = _revenue_of_row(table)
-        total = F.lit(None) if revenue is None else F.zeroifnull(F.sum(F.when(new > 0, revenue)))
-        return copies.agg(
+        earned = (F.lit(None) if revenue is None else revenue).cast(MONEY_TOTAL).alias("revenue_usd")
+        terms_of_sums = [after[table].select(F.lit(0).alias("rows_before"), F.lit(1).alias("rows_after"), earned)]
+        if table in before:
+            terms_of_sums.append(before[table].select(F.lit(1).alias("rows_before")))
+        sums = {name: F.zeroifnull(F.sum(name)) for name in ("rows_before", "rows_after", "rows_added", "rows_removed")}
+        if table in filtered:
+            sums |= {"rows_added": F.lit(0).cast("long"), "rows_removed": sums["rows_before"] - sums["rows_after"]}
+        else:
+            terms_of_sums.append(_differences([tables[table] for tables in (after, before) if table in tables]))
+        total = F.lit(None) if revenue is None else F.zeroifnull(F.sum("revenue_usd"))
+        return union_all(terms_of_sums).agg(
             F.lit(table.layer).alias("layer"),
             F.lit(table.name).alias("table_name"),
-            *[F.zeroifnull(F.sum(count)).alias(name) for name, count in counts.items()],
+            *[count.alias(name) for name, count in sums.items()],
             total.cast(MONEY_TOTAL).alias("revenue_usd"),
         )
 

@@ -53,6 +53,20 @@ def _without(rows: DataFrame, erased: DataFrame) -> DataFrame:
     return lookup(keyed, erased, ["_erased"], "left_anti", match_nulls=True, salt=Salt()).drop("_erased")
 
 
+def _purged(rows: DataFrame, patients: DataFrame, appointments: DataFrame) -> DataFrame:
+    """The rows that name none of the patients and none of the appointments.
+
+    Nearly all versions of an appointment go with its patient. The others are found from the ids alone, so that the
+    whole rows need not be shuffled to meet the long list of appointments.
+    """
+    rows = _without(rows, patients)
+    if "appointment_id" not in rows.columns:
+        return rows
+    left = rows.select(trim_spaces("appointment_id").alias("appointment_id"))
+    strays = lookup(left, appointments, ["appointment_id"], "left_semi", match_nulls=True)
+    return _without(rows, materialize(strays.distinct()))
+
+
 def purge_expired(warehouse: Warehouse, cutoff: date) -> Purge:
     """Take expired patients and all versions of their appointments out of every table that names either, at once.
 
@@ -71,7 +85,7 @@ def purge_expired(warehouse: Warehouse, cutoff: date) -> Purge:
     with warehouse.change() as draft:
 
         def erase(table: Table) -> DataFrame:
-            return draft.replace(table, _without(_without(draft[table], patients), appointments))
+            return draft.replace(table, _purged(draft[table], patients, appointments))
 
         clinic = ClinicTables(draft.__getitem__, cutoff)
         clinic.update(run_for_each(warehouse.spark, erase, personal))
@@ -79,7 +93,8 @@ def purge_expired(warehouse: Warehouse, cutoff: date) -> Purge:
 
     # A purge adds no keys, so a row that is there only afterwards is one whose values changed.
     figures = ["rows_before", "rows_after", F.col("rows_added").alias("rows_changed"), "revenue_usd"]
-    summary = materialize(compare_tables(before, warehouse.snapshot()).select("layer", "table_name", *figures))
+    compared = compare_tables(before, warehouse.snapshot(), [table for table in personal if table.layer != "gold"])
+    summary = materialize(compared.select("layer", "table_name", *figures))
     warehouse.forget_history()
     if leftovers := unused_folders(warehouse, keep_versions=1):
         log.error("Erased rows remain in %d folders of earlier runs until those are deleted", len(leftovers))
