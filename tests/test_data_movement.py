@@ -115,3 +115,12 @@ def test_a_build_shuffles_whole_appointments_once_and_a_purge_not_at_all(spark,
     summary = purge_expired(store_all_layers(spark, tables), date(2021, 1, 1)).summary
     assert times_shuffled(writes, "provider_name") == 1
     assert_rows(summary.where("table_name = 'appointments'"), [("bronze", "appointments", 2004, 2002, 0, None)])
+
+
+def test_a_first_load_goes_straight_to_silver_and_holds_its_orphans(spark, warehouse, tables, writes):
+    draft = warehouse.draft()
+    corrections = raw(spark, t.APPOINTMENTS, {"patient_id": "nobody", "load": 2}, {"appointment_id": "B1", "load": 2})
+    changes = merge_appointments(draft, tables[t.APPOINTMENTS].unionByName(corrections), tables[t.STG_PATIENTS])
+    assert changes.count() == 2000
+    assert not any("after" in write.columns for write in writes)
+    assert_rows(draft[t.HELD_APPOINTMENTS].select("appointment_id", "patient_id"), [("A1", "nobody"), (None, None)])

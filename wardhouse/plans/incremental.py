@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 from wardhouse.models import gold, silver, terms
 from wardhouse.models import tables as t
 from wardhouse.models.catalog import AGES_YEAR, complete_bronze
+from wardhouse.operators.dedup import dedup_latest
 from wardhouse.operators.frames import union_all, union_labelled
 from wardhouse.operators.joins import Salt, drop_orphans, lookup, mark_unlisted, missing_keys
 from wardhouse.plans import merge
 from wardhouse.plans.monthly import refresh_months
 from wardhouse.session import run_together
+from wardhouse.sources.csv_files import INGESTED_AT
 from wardhouse.sources.scratch import materialize
 from wardhouse.sources.warehouse import Draft, Table, Tables
 
@@ -45,6 +47,26 @@ def _unknown_patients(incoming: DataFrame, known_patients: DataFrame) -> DataFra
     return missing_keys(named, drop_orphans(known_patients.select(*_PATIENT_KEY), named, "patient_id"), "patient_id")
 
 
+def _load_first_appointments(draft: Draft, incoming: DataFrame, unknown: DataFrame) -> DataFrame:
+    """Write the first and largest batch straight to silver, and pick its orphans out in a pass of their own."""
+
+    def winners(versions: DataFrame, how: str) -> DataFrame:
+        latest, salt = dedup_latest(versions, _APPOINTMENT_KEY, INGESTED_AT), Salt("appointment_id", versions)
+        return lookup(latest, unknown, _PATIENT_KEY, how, match_nulls=True, salt=salt)
+
+    def hold_orphans() -> None:
+        ids = incoming.select(*_APPOINTMENT_KEY, *_PATIENT_KEY)
+        doubtful = lookup(ids, unknown, _PATIENT_KEY, "left_semi", match_nulls=True, salt=Salt())
+        doubtful = materialize(doubtful.select(*_APPOINTMENT_KEY).distinct())
+        versions = lookup(incoming, doubtful, _APPOINTMENT_KEY, "left_semi", match_nulls=True)
+        draft.replace(t.HELD_APPOINTMENTS, winners(materialize(versions), "left_semi"))
+
+    def accept() -> DataFrame:
+        return merge.first_load(draft, t.STG_APPOINTMENTS, _APPOINTMENT_KEY, winners(incoming, "left_anti"))
+
+    return run_together(draft.spark, accept, hold_orphans)[0]
+
+
 def merge_appointments(draft: Draft, appointments: DataFrame, known_patients: DataFrame) -> DataFrame:
     """Merge raw appointment rows into silver, and return the changes.
 
@@ -53,6 +75,8 @@ def merge_appointments(draft: Draft, appointments: DataFrame, known_patients: Da
     """
     cleaned = silver.clean_appointments(appointments)
     incoming = union_all([cleaned, _held_orphans(draft, cleaned)])
+    if t.STG_APPOINTMENTS not in draft:
+        return _load_first_appointments(draft, incoming, _unknown_patients(incoming, known_patients))
     rule = merge.last_loaded_wins(cleaned.columns)
     resolved, unknown = run_together(
         draft.spark,
@@ -103,6 +127,8 @@ def refresh_patients(draft: Draft, silver_changes: Iterable[DataFrame], as_of: d
         appointments = lookup(appointments, affected, _PATIENT_KEY, "left_semi", salt=Salt("appointment_id"))
     draft.marks[AGES_YEAR] = as_of.year
     recomputed = gold.dim_patients(patients, appointments, as_of)
+    if t.DIM_PATIENTS not in draft:
+        return merge.first_load(draft, t.DIM_PATIENTS, _PATIENT_KEY, recomputed)
     return merge.upsert(draft, t.DIM_PATIENTS, _PATIENT_KEY, recomputed, merge.incoming_wins(recomputed.columns))
 
 

@@ -87,6 +87,12 @@ def create(draft: Draft, table: Table, rows: DataFrame) -> None:
         draft.replace(table, rows)
 
 
+def first_load(draft: Draft, table: Table, keys: Sequence[str], rows: DataFrame) -> DataFrame:
+    """`create` a table and return the changes. They are the table itself, so they are not written a second time."""
+    create(draft, table, rows)
+    return _as_inserts(draft[table], keys, F.struct(*rows.columns))
+
+
 def apply_changes(draft: Draft, table: Table, keys: Sequence[str], changes: DataFrame) -> None:
     """Write changes to a table, creating it if need be.
 
@@ -117,6 +123,4 @@ def upsert(draft: Draft, table: Table, keys: Sequence[str], incoming: DataFrame,
         changes = materialize(resolved.where(is_change()))
         apply_changes(draft, table, keys, changes)
         return changes
-    # A first load is by far the largest. Its changes are the table itself, so they are not written a second time.
-    create(draft, table, resolved.select("after.*"))
-    return _as_inserts(draft[table], keys, F.struct(*incoming.columns))
+    return first_load(draft, table, keys, resolved.select("after.*"))
