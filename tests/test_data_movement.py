@@ -124,3 +124,11 @@ def test_a_first_load_goes_straight_to_silver_and_holds_its_orphans(spark, wareh
     assert changes.count() == 2000
     assert not any("after" in write.columns for write in writes)
     assert_rows(draft[t.HELD_APPOINTMENTS].select("appointment_id", "patient_id"), [("A1", "nobody"), (None, None)])
+
+
+def test_looking_up_mostly_new_keys_shuffles_no_stored_rows(spark, warehouse, tables, writes):
+    warehouse.replace(t.STG_APPOINTMENTS, tables[t.STG_APPOINTMENTS])
+    wanted = spark.range(1999, 9000).selectExpr("concat('A', id) AS appointment_id")
+    found = warehouse.snapshot().read_keys(t.STG_APPOINTMENTS, wanted)
+    assert not shuffles_of(found)
+    assert_rows(found.select("appointment_id", "patient_id"), [("A1999", "P1999")])

@@ -41,7 +41,8 @@ def _bytes_in(size: str) -> float:
     return float(number) * 1024 ** " kmgtpe".index(unit or " ")
 
 
-def _fits_broadcast(table: DataFrame) -> bool:
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether Spark expects a table to be small enough to send to every task."""
     spark = table.sparkSession
     plan = spark.sql("EXPLAIN COST SELECT * FROM {table}", table=table).first()[0]
     estimate = plan.partition("sizeInBytes=")[2][:40]
@@ -79,7 +80,7 @@ def lookup(
     partitioning. A null-safe comparison is partitioned by derived expressions that no neighbouring step shares, so
     it always meets both conditions. That is why it is used even where nulls must not match.
     """
-    if salt and not _fits_broadcast(table):
+    if salt and not fits_broadcast(table):
         return lookup(*_salted(rows, table, keys, salt), [*keys, "_salt"], how, match_nulls=match_nulls).drop("_salt")
     if not match_nulls:
         table = table.where(all_present(*keys))
@@ -125,7 +126,7 @@ def missing_keys(children: DataFrame, parents: DataFrame, key: str) -> DataFrame
 
 def drop_few_orphans(children: DataFrame, parents: DataFrame, key: str, source: DataFrame, spread_by: str) -> DataFrame:
     """`drop_orphans` for wide or costly children, all of whose keys are also in the cheaper `source`."""
-    if _fits_broadcast(parents.select(key)):
+    if fits_broadcast(parents.select(key)):
         return drop_orphans(children, parents, key)
     missing = missing_keys(source, parents, key)
     return lookup(children, missing, [key], "left_anti", match_nulls=True, salt=Salt(spread_by, keys_like=source))

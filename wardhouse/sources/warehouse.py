@@ -27,9 +27,9 @@ from pyspark.sql.types import StructType
 
 from wardhouse.functions.dates import month_of
 from wardhouse.operators.frames import local_frame, union_all
-from wardhouse.operators.joins import lookup
+from wardhouse.operators.joins import fits_broadcast, lookup
 from wardhouse.sources.files import Folder, FreshFolder, escape_glob
-from wardhouse.sources.scratch import scratch_folder
+from wardhouse.sources.scratch import materialize, scratch_folder
 
 LAYERS = ("bronze", "silver", "gold", "audit")
 PATCH_NUMBER = "patch_number"
@@ -110,6 +110,10 @@ def _month_of_folder(folder: str) -> str | None:
     return folder.partition(f"/{_MONTH}=")[2] or None
 
 
+def _with_keys(rows: DataFrame, keys: DataFrame | None) -> DataFrame:
+    return rows if keys is None else lookup(rows, keys, keys.columns, "left_semi", match_nulls=True)
+
+
 class Snapshot(Mapping[Table, DataFrame]):
     """The tables as they stood at one moment. `marks` holds the progress that jobs recorded along with them."""
 
@@ -160,22 +164,31 @@ class Snapshot(Mapping[Table, DataFrame]):
         return self._read(table, folders).where(_month_of_row(table).isin(wanted))
 
     def read_keys(self, table: Table, wanted: DataFrame) -> DataFrame:
-        """The rows whose key is among the `wanted`. Of the files that hold none of them, only the keys are read."""
-
-        def matching(rows: DataFrame) -> DataFrame:
-            return lookup(rows, wanted, wanted.columns, "left_semi", match_nulls=True)
+        """The rows whose key is among the `wanted`. Of the files that hold none of them, only the keys are read.
 
-        base = self._read(table, [])
+        A long list is first cut down to the keys that the table holds, so a batch of mostly new keys moves no rows.
+        """
+        keys, base, held = wanted.columns, self._read(table, []), []
         if folders := self.folders(table):
-            located = matching(self._read(table, folders).select(*wanted.columns, "_metadata.file_path"))
-            if files := [escape_glob(unquote(uri)) for (uri,) in located.select("file_path").distinct().collect()]:
-                base = self.spark.read.schema(base.schema).parquet(*files)
-        return matching(self._patched(table, base))
-
-    def _patched(self, table: Table, base: DataFrame) -> DataFrame:
+            held.append(self._read(table, folders).select(*keys, "_metadata.file_path"))
+        if patches := self.patches(table):
+            held.append(self._read_patches(table, patches).select(*keys, F.lit("").alias("file_path")))
+        if not held:
+            return base
+        located = _with_keys(union_all(held), wanted)
+        if not fits_broadcast(wanted):
+            located = materialize(located)
+            # Written on their own, the keys have a size that Spark need not guess.
+            wanted = materialize(located.select(*keys))
+        if files := [escape_glob(unquote(uri)) for (uri,) in located.select("file_path").distinct().collect() if uri]:
+            base = self.spark.read.schema(base.schema).parquet(*files)
+        return self._patched(table, base, only=wanted)
+
+    def _patched(self, table: Table, base: DataFrame, only: DataFrame | None = None) -> DataFrame:
+        base = _with_keys(base, only)
         if not (patches := self.patches(table)):
             return base
-        changes = self._read_patches(table, patches)
+        changes = _with_keys(self._read_patches(table, patches), only)
         untouched = lookup(base, changes.select(*patches.keys), patches.keys, "left_anti", match_nulls=True)
         latest = self._latest(changes, patches.keys) if len(patches.folders) > 1 else changes
         return untouched.unionByName(latest.where(F.isnotnull("after")).select("after.*"))
