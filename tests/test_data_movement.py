@@ -12,6 +12,7 @@ from tests.comparison import assert_rows
 from tests.test_streaming import Landing, run
 from wardhouse.models import tables as t
 from wardhouse.models.catalog import open_bronze, store_all_layers
+from wardhouse.plans import monthly
 from wardhouse.plans.incremental import merge_appointments, refresh_gold
 from wardhouse.plans.retention import purge_expired
 from wardhouse.session import settings
@@ -132,3 +133,17 @@ def test_looking_up_mostly_new_keys_shuffles_no_stored_rows(spark, warehouse, ta
     found = warehouse.snapshot().read_keys(t.STG_APPOINTMENTS, wanted)
     assert not shuffles_of(found)
     assert_rows(found.select("appointment_id", "patient_id"), [("A1999", "P1999")])
+
+
+def test_the_monthly_table_is_merged_with_one_row_a_month(spark, warehouse, tables, monkeypatch):
+    draft, offered, resolve = warehouse.draft(), {}, monthly.merge.resolve
+
+    def counted(draft, table, incoming, *rest):
+        offered[table] = incoming.count()
+        return resolve(draft, table, incoming, *rest)
+
+    monkeypatch.setattr(monthly.merge, "resolve", counted)
+    for batch in (raw(spark, t.APPOINTMENTS, {}), tables[t.APPOINTMENTS]):
+        monthly.refresh_months(draft, merge_appointments(draft, batch, tables[t.STG_PATIENTS]))
+    assert offered[t.MONTHLY_APPOINTMENTS] == 1
+    assert_rows(draft[t.MONTHLY_APPOINTMENTS], [(date(2024, 1, 1), 2000, 2000, 0, 0, 0.0, 200_000, 2000)])

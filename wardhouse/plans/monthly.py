@@ -58,7 +58,10 @@ def _adjust_months(draft: Draft, signed: DataFrame) -> None:
         percent(F.zeroifnull(F.sum("no_shows")), F.sum("total_appointments")).alias("no_show_rate_pct"),
         F.zeroifnull(F.sum("revenue_usd")).cast(MONEY_TOTAL).alias("revenue_usd"),
     )
-    steps = union_all([draft[t.MONTHLY_APPOINTMENTS].limit(0), shares, _adjust_patients(draft, signed)])
+    # A merge sorts its rows and reads them twice, so it is given just one row a month.
+    by_month = union_all([shares, _adjust_patients(draft, signed)]).groupBy("month")
+    totals = materialize(by_month.agg(*[F.sum(name).alias(name) for name in (*_COUNTS, "revenue_usd")]))
+    steps = union_all([draft[t.MONTHLY_APPOINTMENTS].limit(0), totals])
     resolved = merge.resolve(draft, t.MONTHLY_APPOINTMENTS, steps, ["month"], added_up)
     changes = materialize(merge.keeping(resolved, F.col("after.total_appointments") > 0))
     merge.apply_changes(draft, t.MONTHLY_APPOINTMENTS, ["month"], changes)
