@@ -16,6 +16,7 @@ from wardhouse.plans import monthly
 from wardhouse.plans.incremental import merge_appointments, refresh_gold
 from wardhouse.plans.retention import purge_expired
 from wardhouse.session import settings
+from wardhouse.sources.exports import export_csv, read_export
 from wardhouse.streaming.appointments import APPOINTMENT_WAITS, track_orphans
 
 
@@ -147,3 +148,9 @@ def test_the_monthly_table_is_merged_with_one_row_a_month(spark, warehouse, tabl
         monthly.refresh_months(draft, merge_appointments(draft, batch, tables[t.STG_PATIENTS]))
     assert offered[t.MONTHLY_APPOINTMENTS] == 1
     assert_rows(draft[t.MONTHLY_APPOINTMENTS], [(date(2024, 1, 1), 2000, 2000, 0, 0, 0.0, 200_000, 2000)])
+
+
+def test_one_large_partition_is_exported_as_files_that_several_tasks_read(spark, tmp_path):
+    export_csv(spark.range(600_000, numPartitions=1), str(tmp_path))
+    per_task = read_export(spark, str(tmp_path)).selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    assert_rows(per_task.select("count"), [(500_000,), (100_000,)])

@@ -16,6 +16,8 @@ from wardhouse.sources.files import Folder, escape_glob
 # RFC 4180: a quote inside a field is doubled, and spaces belong to the value. Spark's defaults differ on both.
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
+ROWS_PER_FILE = 500_000
+
 _EXPORTS = "_exports"
 _FILE_LIST = "_files.json"
 
@@ -56,10 +58,13 @@ def exported_files(spark: SparkSession, path: str) -> list[str]:
     return [escape_glob(f"{folder.path}/{name}") for name in names]
 
 
-def export_csv(rows: DataFrame, path: str) -> None:
-    """Export rows as headed UTF-8 files that read back without loss. Read by name, they keep the order of the rows."""
+def export_csv(rows: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) -> None:
+    """Export rows as headed UTF-8 files that read back without loss. Read by name, they keep the order of the rows.
+
+    A file whose values may hold line breaks is read by a single task, so a new one is begun every `rows_per_file` rows.
+    """
     # A lone null would make an empty line, which readers skip, unless it is quoted.
-    writer = rows.write.options(quoteAll=len(rows.columns) == 1, **_DIALECT)
+    writer = rows.write.options(quoteAll=len(rows.columns) == 1, maxRecordsPerFile=rows_per_file, **_DIALECT)
     replace_export(rows.sparkSession, path, writer.csv)
 
 
