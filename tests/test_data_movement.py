@@ -1,7 +1,7 @@
 """What the jobs shuffle and write when their tables are too large to broadcast. All rows are made up for the tests."""
 
 from collections.abc import Iterator
-from datetime import date
+from datetime import date, datetime, timedelta
 from typing import NamedTuple
 
 import pytest
@@ -12,6 +12,8 @@ from tests.comparison import assert_rows
 from tests.test_streaming import Landing, run
 from wardhouse.models import tables as t
 from wardhouse.models.catalog import open_bronze, store_all_layers
+from wardhouse.operators.frames import local_frame
+from wardhouse.operators.temporal import count_overlaps
 from wardhouse.plans import monthly
 from wardhouse.plans.incremental import merge_appointments, refresh_gold
 from wardhouse.plans.retention import purge_expired
@@ -154,3 +156,14 @@ def test_one_large_partition_is_exported_as_files_that_several_tasks_read(spark,
     export_csv(spark.range(600_000, numPartitions=1), str(tmp_path))
     per_task = read_export(spark, str(tmp_path)).selectExpr("spark_partition_id() AS task").groupBy("task").count()
     assert_rows(per_task.select("count"), [(500_000,), (100_000,)])
+
+
+def test_overlaps_need_no_join_and_crowded_days_get_the_same_counts(spark):
+    hours = [("a", 1, 3), ("a", 1, 3), ("a", 3, 30), ("a", 2, 4), ("a", 29, 31), ("b", 1, 2), (None, 1, 2)]
+    rows = [(key, *[datetime(2024, 1, 1) + timedelta(hours=hour) for hour in span]) for key, *span in hours]
+    intervals = local_frame(spark, rows, "key string, opened timestamp_ntz, closed timestamp_ntz")
+    expected = [(*row, count) for row, count in zip(rows, [2, 2, 2, 3, 1, 0, None], strict=True)]
+    counted = count_overlaps(intervals, ["key"], "opened", "closed", "overlaps")
+    assert "Join" not in counted._jdf.queryExecution().executedPlan().toString()
+    assert_rows(counted, expected)
+    assert_rows(count_overlaps(intervals, ["key"], "opened", "closed", "overlaps", crowded_day=3), expected)

@@ -13,9 +13,11 @@ from wardhouse.functions.columns import all_present
 from wardhouse.functions.dates import day_of
 from wardhouse.operators.frames import fill_zero, union_all
 from wardhouse.operators.joins import Salt, lookup
-from wardhouse.operators.sequences import by_clock, with_running
+from wardhouse.operators.sequences import Ordering, by_clock, with_running
 from wardhouse.sources.scratch import materialize
 
+_CROWDED_DAY = 2_000_000
+
 
 def asof_join(
     rows: DataFrame,
@@ -68,19 +70,49 @@ def number_sessions(events: DataFrame, keys: Sequence[str], time: str, gap: time
     return lookup(dated, sessions, [*keys, "_day"]).drop("_day")
 
 
-def count_overlaps(intervals: DataFrame, keys: Sequence[str], start: str, end: str, name: str) -> DataFrame:
+def _boundaries(start: str, end: str) -> Column:
+    """Two rows per interval: each `_time`, and whether the interval `_opens` then."""
+    sides = ((start, True), (end, False))
+    return F.inline(F.array(*[F.struct(F.col(at).alias("_time"), F.lit(opens).alias("_opens")) for at, opens in sides]))
+
+
+def count_overlaps(
+    intervals: DataFrame, keys: Sequence[str], start: str, end: str, name: str, crowded_day: int = _CROWDED_DAY
+) -> DataFrame:
     """Add column `name`: how many other intervals of the key overlap this one. Intervals exclude their end.
 
     The intervals that overlap are those that start before this one ends, less those that have ended by its start.
-    Both are running counts, so the cost is the same however many pairs overlap.
+    Both are running counts, so the cost is the same however many pairs overlap. A key with more than `crowded_day`
+    starts and ends on one day gets the same counts by a longer way, on which no task holds a whole day's intervals.
     """
-
-    def boundary(time: str, opens: bool) -> Column:
-        return F.struct(F.col(time).alias("_time"), F.lit(opens).alias("_opens"))
-
-    intervals = materialize(intervals)
+    numbered = materialize(intervals.withColumn("_row", F.monotonically_increasing_id()))
+    days = numbered.select(*keys, _boundaries(start, end)).groupBy(F.xxhash64(F.lit(0), *keys), day_of("_time")).count()
+    crowded = materialize(days.toDF("_key", "_day", "size").where(F.col("size") > crowded_day).select("_key"))
+    if crowded.isEmpty():
+        return _overlaps_by_row(numbered, keys, start, end, name)
+    keyed = numbered.withColumn("_key", F.xxhash64(F.lit(0), *keys))
+    calm, busy = (keyed.join(crowded, "_key", how).drop("_key") for how in ("left_anti", "left_semi"))
+    by_moment = _overlaps_by_moment(busy.drop("_row"), keys, start, end, name)
+    return _overlaps_by_row(calm, keys, start, end, name).unionByName(by_moment)
+
+
+def _overlaps_by_row(numbered: DataFrame, keys: Sequence[str], start: str, end: str, name: str) -> DataFrame:
+    """Carry each interval through the running counts at both of its boundaries, which needs no join."""
+    opens = F.col("_opens")
+    # At one time, ends come before starts. Each reads only the other kind's count, so further ties do not matter.
+    steps = {"_place": F.struct("_time", opens), "_starts": opens.cast("int"), "_ends": (~opens).cast("int")}
+    boundaries = numbered.select("*", _boundaries(start, end)).withColumns(steps)
+    in_order = Ordering(keys, "_place", day_of("_time"))
+    counted = with_running(boundaries, in_order, _started=(F.sum, "_starts"), _ended=(F.sum, "_ends"))
+    share = F.when(F.col("_place._opens"), -F.col("_ended")).otherwise(F.col("_started"))
+    overlaps = F.when(all_present(*keys, start, end), F.sum(F.zeroifnull(share)) - 1)
+    return counted.groupBy(*numbered.columns).agg(overlaps.alias(name)).drop("_row")
+
+
+def _overlaps_by_moment(intervals: DataFrame, keys: Sequence[str], start: str, end: str, name: str) -> DataFrame:
+    """Run the counts over the distinct moments, and join them to the intervals."""
     moments = (
-        intervals.select(*keys, F.inline(F.array(boundary(start, True), boundary(end, False))))
+        intervals.select(*keys, _boundaries(start, end))
         .groupBy(*keys, "_time")
         .agg(F.count_if("_opens").alias("_starts"), F.count_if(~F.col("_opens")).alias("_ends"))
     )
