@@ -15,6 +15,7 @@ from wardhouse.models.catalog import open_bronze, store_all_layers
 from wardhouse.operators.frames import local_frame
 from wardhouse.operators.temporal import count_overlaps
 from wardhouse.plans import monthly
+from wardhouse.plans.differences import compare_tables
 from wardhouse.plans.incremental import merge_appointments, refresh_gold
 from wardhouse.plans.retention import purge_expired
 from wardhouse.session import settings
@@ -167,3 +168,17 @@ def test_overlaps_need_no_join_and_crowded_days_get_the_same_counts(spark):
     assert "Join" not in counted._jdf.queryExecution().executedPlan().toString()
     assert_rows(counted, expected)
     assert_rows(count_overlaps(intervals, ["key"], "opened", "closed", "overlaps", crowded_day=3), expected)
+
+
+def test_a_comparison_leaves_out_the_rows_that_two_snapshots_share(spark, warehouse, tables):
+    for table in (t.APPOINTMENTS, t.STG_APPOINTMENTS):
+        warehouse.replace(table, tables[table])
+    for price in (2, 3):
+        before = warehouse.snapshot()
+        batch = raw(spark, t.APPOINTMENTS, {"price_usd": str(price), "load": price}, {"appointment_id": f"C{price}"})
+        with warehouse.change() as after:
+            merge_appointments(after, batch, tables[t.STG_PATIENTS])
+            after.append(t.APPOINTMENTS, batch)
+    assert [after.read_unshared(table, before).count() for table in (t.APPOINTMENTS, t.STG_APPOINTMENTS)] == [2, 3]
+    expected = [("bronze", 2004, 2006, 2, 0, None), ("silver", 2001, 2002, 2, 1, 200_103)]
+    assert_rows(compare_tables(before, after).drop("table_name"), expected)

@@ -11,7 +11,7 @@ from wardhouse.models import tables as t
 from wardhouse.models import terms
 from wardhouse.operators.frames import union_all
 from wardhouse.sources.csv_files import INGESTED_AT
-from wardhouse.sources.warehouse import Table, Tables
+from wardhouse.sources.warehouse import Snapshot, Table
 
 
 def _revenue_of_row(table: Table) -> Column | None:
@@ -22,9 +22,13 @@ def _revenue_of_row(table: Table) -> Column | None:
     }.get(table)
 
 
-def _differences(versions: list[DataFrame]) -> DataFrame:
-    """The copies added and removed of each distinct row, given the rows afterwards and, if any, those before."""
-    stacked = union_all(rows.withColumn("_sign", F.lit(sign)) for rows, sign in zip(versions, (1, -1), strict=False))
+def _differences(before: Snapshot, after: Snapshot, table: Table) -> DataFrame:
+    """The copies added and removed of each distinct row. Rows that both snapshots share would only cancel out."""
+    stacked = union_all(
+        own.read_unshared(table, other).withColumn("_sign", F.lit(sign))
+        for own, other, sign in ((after, before, 1), (before, after, -1))
+        if table in own
+    )
     gain, zero = F.sum("_sign"), F.lit(0)
     copies = stacked.groupBy(*map(quote_name, stacked.drop(INGESTED_AT, "_sign").columns)).agg(gain.alias("_gain"))
     return copies.select(
@@ -32,7 +36,7 @@ def _differences(versions: list[DataFrame]) -> DataFrame:
     )
 
 
-def compare_tables(before: Tables, after: Tables, filtered: Collection[Table] = ()) -> DataFrame:
+def compare_tables(before: Snapshot, after: Snapshot, filtered: Collection[Table] = ()) -> DataFrame:
     """For each bronze, silver and gold table: its rows before and after, those added and removed, and its revenue.
 
     Rows are compared on all columns but the load time, and repeats count. So a changed row is both added and removed.
@@ -49,7 +53,7 @@ def compare_tables(before: Tables, after: Tables, filtered: Collection[Table] =
         if table in filtered:
             sums |= {"rows_added": F.lit(0).cast("long"), "rows_removed": sums["rows_before"] - sums["rows_after"]}
         else:
-            terms_of_sums.append(_differences([tables[table] for tables in (after, before) if table in tables]))
+            terms_of_sums.append(_differences(before, after, table))
         total = F.lit(None) if revenue is None else F.zeroifnull(F.sum("revenue_usd"))
         return union_all(terms_of_sums).agg(
             F.lit(table.layer).alias("layer"),

@@ -37,7 +37,9 @@ def _held_orphans(draft: Draft, like: DataFrame) -> DataFrame:
     if t.HELD_APPOINTMENTS not in draft and t.APPOINTMENTS in draft and t.STG_APPOINTMENTS in draft:
         accepted = draft[t.STG_APPOINTMENTS].select(*_APPOINTMENT_KEY)
         loaded = silver.clean_appointments(complete_bronze(draft.spark, draft)[t.APPOINTMENTS])
-        return lookup(loaded, accepted, _APPOINTMENT_KEY, "left_anti", match_nulls=True)
+        left_out = lookup(loaded.select(*_APPOINTMENT_KEY), accepted, _APPOINTMENT_KEY, "left_anti", match_nulls=True)
+        left_out = materialize(left_out.distinct())
+        return materialize(lookup(loaded, left_out, _APPOINTMENT_KEY, "left_semi", match_nulls=True))
     return draft.read_or_empty(t.HELD_APPOINTMENTS, like)
 
 

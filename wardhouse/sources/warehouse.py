@@ -184,6 +184,19 @@ class Snapshot(Mapping[Table, DataFrame]):
             base = self.spark.read.schema(base.schema).parquet(*files)
         return self._patched(table, base, only=wanted)
 
+    def read_unshared(self, table: Table, other: "Snapshot") -> DataFrame:
+        """A table without the rows that another snapshot reads from the same files, and that neither has patched."""
+        shared = [folder for folder in self.folders(table) if folder in other.folders(table)]
+        base = self._read(table, [folder for folder in self.folders(table) if folder not in shared])
+        patched = [
+            snapshot._read_patches(table, patches).select(*patches.keys)
+            for snapshot in (self, other)
+            if (patches := snapshot.patches(table))
+        ]
+        if shared and patched:
+            base = base.unionByName(_with_keys(self._read(table, shared), union_all(patched)))
+        return self._patched(table, base)
+
     def _patched(self, table: Table, base: DataFrame, only: DataFrame | None = None) -> DataFrame:
         base = _with_keys(base, only)
         if not (patches := self.patches(table)):
