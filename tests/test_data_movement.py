@@ -17,6 +17,7 @@ from wardhouse.operators.temporal import count_overlaps
 from wardhouse.plans import monthly
 from wardhouse.plans.differences import compare_tables
 from wardhouse.plans.incremental import merge_appointments, refresh_gold
+from wardhouse.plans.publish import quarantine_and_publish
 from wardhouse.plans.retention import purge_expired
 from wardhouse.session import settings
 from wardhouse.sources.exports import export_csv, read_export
@@ -182,3 +183,9 @@ def test_a_comparison_leaves_out_the_rows_that_two_snapshots_share(spark, wareho
     assert [after.read_unshared(table, before).count() for table in (t.APPOINTMENTS, t.STG_APPOINTMENTS)] == [2, 3]
     expected = [("bronze", 2004, 2006, 2, 0, None), ("silver", 2001, 2002, 2, 1, 200_103)]
     assert_rows(compare_tables(before, after).drop("table_name"), expected)
+
+
+def test_setting_rows_aside_adds_no_shuffle_of_whole_rows(warehouse, tables, writes):
+    assert quarantine_and_publish(tables, warehouse, tables.as_of).quality.passed
+    assert times_shuffled(writes, "provider_name") == 1
+    assert times_shuffled(writes, "result_id", "result_value") == 0

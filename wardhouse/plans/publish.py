@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from wardhouse.models import tables as t
 from wardhouse.models.catalog import MODELS, ClinicTables
+from wardhouse.models.silver import clean_appointments
 from wardhouse.operators.frames import local_frame
 from wardhouse.operators.joins import Salt, mark_known
 from wardhouse.plans.build import MODELS_BEHIND_BRONZE, row_counts
@@ -51,12 +52,14 @@ def _reasons(required: Sequence[str], defects: Mapping[str, Column] | None = Non
 def _judge_silver(silver: Tables) -> dict[Table, DataFrame]:
     """The silver models with a column of comma-separated `reasons` to set a row aside, empty for sound rows."""
     patients, appointments, results = (silver[m] for m in (t.STG_PATIENTS, t.STG_APPOINTMENTS, t.STG_LAB_RESULTS))
-    judged_patients = patients.select("*", _reasons(["patient_id", "date_of_birth"]))
-    set_aside = judged_patients.where(F.col("reasons") != "")
-    repeated = check_unique(results, "result_id")
+    judged_patients = materialize(patients.select("*", _reasons(["patient_id", "date_of_birth"])))
+    # Written out, these two lists are known to be short, and the large tables need not be shuffled to meet them.
+    set_aside = materialize(judged_patients.where(F.col("reasons") != "").select("patient_id"))
+    repeated = materialize(check_unique(results, "result_id").select("result_id"))
+    salt = Salt("appointment_id", keys_like=clean_appointments(silver[t.APPOINTMENTS]))
     return {
         t.STG_PATIENTS: judged_patients,
-        t.STG_APPOINTMENTS: mark_known(appointments, set_aside, "patient_id", "_hit", Salt("appointment_id")).select(
+        t.STG_APPOINTMENTS: mark_known(appointments, set_aside, "patient_id", "_hit", salt).select(
             *appointments.columns,
             _reasons(["appointment_id", "status", "scheduled_at"], {"quarantined_patient": F.col("_hit")}),
         ),
@@ -79,7 +82,7 @@ def quarantine_and_publish(
     quarantines = warehouse.draft()
 
     def separate(model: Table) -> None:
-        rows = materialize(judged[model])
+        rows = judged[model] if model == t.STG_PATIENTS else materialize(judged[model])
         quarantines.replace(quarantine_table(model), rows.where(F.col("reasons") != ""))
         clinic[model] = rows.where(F.col("reasons") == "").drop("reasons")
 
