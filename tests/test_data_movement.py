@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from tests.builders import raw
 from tests.comparison import assert_rows
 from tests.test_streaming import Landing, run
+from wardhouse.learning.no_shows import predict_no_shows
 from wardhouse.models import tables as t
 from wardhouse.models.catalog import open_bronze, store_all_layers
 from wardhouse.operators.frames import local_frame
@@ -189,3 +190,12 @@ def test_setting_rows_aside_adds_no_shuffle_of_whole_rows(warehouse, tables, wri
     assert quarantine_and_publish(tables, warehouse, tables.as_of).quality.passed
     assert times_shuffled(writes, "provider_name") == 1
     assert times_shuffled(writes, "result_id", "result_value") == 0
+
+
+def test_predicting_no_shows_derives_silver_once_and_shuffles_no_rows_by_provider(spark, tables, writes):
+    extra = raw(spark, t.APPOINTMENTS, {"appointment_id": "C1", "scheduled_at": "2025-11-01"})
+    tables[t.APPOINTMENTS] = tables[t.APPOINTMENTS].unionByName(extra)
+    scored = predict_no_shows(tables)
+    assert sum("weekday" in shuffle for shuffle in shuffles_of(scored)) == 0
+    assert times_shuffled(writes, "price_usd") == 1
+    assert_rows(scored.select("appointment_id", "no_show"), [("C1", False)])

@@ -23,7 +23,7 @@ _HASHED_FEATURES = 2**13
 _FEATURE_DIGITS = 2
 
 
-def with_patient_details(rows: DataFrame, tables: Tables, as_of: date, salt: Salt) -> DataFrame:
+def with_patient_details(rows: DataFrame, tables: Tables, as_of: date, salt: Salt | None = None) -> DataFrame:
     """The rows of known patients, with their `gender` and their `age_group`, which is null without a birth date."""
     known_age_group = F.when(F.isnotnull("date_of_birth"), age_group(age_in_years("date_of_birth", as_of)))
     details = tables[t.STG_PATIENTS].select("patient_id", "gender", known_age_group.alias("age_group"))

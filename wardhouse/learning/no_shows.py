@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardhouse.functions.columns import all_present
@@ -18,18 +18,21 @@ from wardhouse.sources.warehouse import Tables
 _RECORD_WEIGHTS = {"patient_id": 10, "provider_name": 200}
 
 
-def _with_track_record(rows: DataFrame, past: DataFrame, key: str, usual_rate: float) -> DataFrame:
-    """Add `<key>_record`: how far the key's past no-show rate lies above the usual one.
+def _history(rows: DataFrame, key: str) -> DataFrame:
+    """For each value of the key: how many past appointments it has, and how many of them were missed."""
+    missed = F.count_if(F.col("is_past") & F.col("no_show"))
+    return rows.groupBy(key).agg(F.count_if("is_past").alias(f"{key}_seen"), missed.alias(f"{key}_missed"))
+
+
+def _track_record(key: str, usual_rate: float) -> Column:
+    """`<key>_record`: how far the no-show rate in the key's `_history` lies above the usual one.
 
     A past row is left out of its own record, or the model would learn to read the answer from it.
     """
-    surprise = F.col("no_show").cast("double") - usual_rate
-    records = past.groupBy(key).agg(F.sum(surprise).alias("_surprises"), F.count("*").alias("_seen"))
     own_share = F.col("is_past").cast("int")
-    others = F.col("_surprises") - own_share * surprise
-    record = F.zeroifnull(others / (F.col("_seen") - own_share + _RECORD_WEIGHTS[key]))
-    informed = lookup(rows, records, [key], salt=Salt("appointment_id", keys_like=past))
-    return informed.select(*rows.columns, record.alias(f"{key}_record"))
+    seen = F.col(f"{key}_seen") - own_share
+    missed = F.col(f"{key}_missed") - own_share * F.col("no_show").cast("int")
+    return F.zeroifnull((missed - seen * usual_rate) / (seen + _RECORD_WEIGHTS[key])).alias(f"{key}_record")
 
 
 def predict_no_shows(tables: Tables, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
@@ -48,11 +51,13 @@ def predict_no_shows(tables: Tables, cutoff: date = DEFAULT_CUTOFF) -> DataFrame
         is_no_show().alias("no_show"),
         (day_of("scheduled_at") < cutoff).alias("is_past"),
     )
-    rows = materialize(with_patient_details(described, tables, cutoff, Salt("appointment_id")))
-    past = rows.where("is_past")
-    usual_rate = past.agg(F.avg(F.col("no_show").cast("double"))).first()[0] or 0.0
-    for key in _RECORD_WEIGHTS:
-        rows = _with_track_record(rows, past, key, usual_rate)
+    described, salt = materialize(described), Salt("appointment_id")
+    # Details and history are put together per patient, so that the appointments are shuffled once for both.
+    patients = materialize(with_patient_details(_history(described, "patient_id"), tables, cutoff))
+    rows = materialize(lookup(described, patients, ["patient_id"], "inner", salt=salt).drop("patient_id"))
+    usual_rate = rows.where("is_past").agg(F.avg(F.col("no_show").cast("double"))).first()[0] or 0.0
+    rows = lookup(rows, materialize(_history(rows, "provider_name")), ["provider_name"], salt=salt)
+    rows = rows.select("*", *[_track_record(key, usual_rate) for key in _RECORD_WEIGHTS])
 
     features = ["appointment_type", "weekday", "hour", "gender", "age_group", *[f"{k}_record" for k in _RECORD_WEIGHTS]]
     scored = predict_probability(rows.where("is_past"), rows.where(~F.col("is_past")), features, "no_show")
