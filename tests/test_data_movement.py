@@ -22,7 +22,7 @@ from wardhouse.plans.publish import quarantine_and_publish
 from wardhouse.plans.retention import purge_expired
 from wardhouse.session import settings
 from wardhouse.sources.exports import export_csv, read_export
-from wardhouse.streaming.appointments import APPOINTMENT_WAITS, track_orphans
+from wardhouse.streaming.appointments import APPOINTMENT_WAITS, count_defects, track_orphans
 
 
 class Write(NamedTuple):
@@ -199,3 +199,9 @@ def test_predicting_no_shows_derives_silver_once_and_shuffles_no_rows_by_provide
     assert sum("weekday" in shuffle for shuffle in shuffles_of(scored)) == 0
     assert times_shuffled(writes, "price_usd") == 1
     assert_rows(scored.select("appointment_id", "no_show"), [("C1", False)])
+
+
+def test_defects_are_counted_by_file_without_a_group_for_each_patient(tables, writes):
+    counts = count_defects(tables[t.APPOINTMENTS], tables[t.STG_PATIENTS])
+    assert not any("patient_id" in shuffle for shuffle in shuffles_of(counts))
+    assert_rows(counts, [("file.csv", 2002, 1, 0, 0, 0, 0, 2, 2000)])

@@ -9,7 +9,7 @@ from wardhouse.models import tables as t
 from wardhouse.models.silver import clean_appointments, clean_patients
 from wardhouse.operators.dedup import dedup_latest
 from wardhouse.operators.frames import union_all, union_labelled
-from wardhouse.operators.joins import Salt, drop_orphans, lookup, mark_known
+from wardhouse.operators.joins import Salt, drop_orphans, lookup, mark_unlisted, missing_keys
 from wardhouse.plans import merge
 from wardhouse.plans.incremental import merge_appointments, refresh_gold
 from wardhouse.sources.csv_files import INGESTED_AT, SOURCE_FILE
@@ -105,29 +105,23 @@ def track_orphans(patients: DataFrame, appointments: DataFrame, warehouse: Wareh
 
 def count_defects(appointments: DataFrame, known_patients: DataFrame) -> DataFrame:
     """For each source file: its raw rows, those with each kind of defect, and those with none."""
-    by_patient = (
-        clean_appointments(appointments, SOURCE_FILE)
-        .groupBy(SOURCE_FILE, "patient_id")
-        .agg(
-            F.count("*").alias("row_count"),
-            *[F.count_if(F.isnull(column)).alias(defect) for defect, column in _DEFECTS.items()],
-            F.count_if(all_present(*_DEFECTS.values())).alias("complete_rows"),
-        )
-    )
-    known = F.col("known").cast("int")
-    by_file = mark_known(by_patient, known_patients, "patient_id", "known").groupBy(SOURCE_FILE)
-    return by_file.agg(
-        *[F.sum(count).alias(count) for count in ("row_count", *_DEFECTS)],
-        F.sum(F.col("row_count") * (1 - known)).alias("orphans"),
-        F.sum(F.col("complete_rows") * known).alias("clean_rows"),
+    cleaned, known = clean_appointments(appointments, SOURCE_FILE), F.col("known")
+    flags = [F.isnull(column).alias(defect) for defect, column in _DEFECTS.items()]
+    flagged = cleaned.select(SOURCE_FILE, "patient_id", *flags, all_present(*_DEFECTS.values()).alias("complete"))
+    marked = mark_unlisted(flagged, missing_keys(cleaned, known_patients, "patient_id"), "known", Salt())
+    return marked.groupBy(SOURCE_FILE).agg(
+        F.count("*").alias("row_count"),
+        *[F.count_if(defect).alias(defect) for defect in _DEFECTS],
+        F.count_if(~known).alias("orphans"),
+        F.count_if(known & F.col("complete")).alias("clean_rows"),
     )
 
 
 def monitor_quality(appointments: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Keep running `count_defects` per source file, against the patients in the warehouse at the time of each batch.
 
-    The batches are counted one by one and added up. A stateful query could not sum up each patient's rows ahead of
-    the join, and a shared account's would all go to one task.
+    The batches are counted one by one and added up. A stateful query could not list a batch's unknown patients ahead
+    of the join, and a shared account's rows would all go to one task.
     """
 
     def apply(draft: Draft, batch: DataFrame) -> None:
