@@ -20,6 +20,7 @@ from wardhouse.plans.differences import compare_tables
 from wardhouse.plans.incremental import merge_appointments, refresh_gold
 from wardhouse.plans.publish import quarantine_and_publish
 from wardhouse.plans.retention import purge_expired
+from wardhouse.quality.ledger import removed_appointments
 from wardhouse.session import settings
 from wardhouse.sources.exports import export_csv, read_export
 from wardhouse.streaming.appointments import APPOINTMENT_WAITS, count_defects, track_orphans
@@ -205,3 +206,8 @@ def test_defects_are_counted_by_file_without_a_group_for_each_patient(tables, wr
     counts = count_defects(tables[t.APPOINTMENTS], tables[t.STG_PATIENTS])
     assert not any("patient_id" in shuffle for shuffle in shuffles_of(counts))
     assert_rows(counts, [("file.csv", 2002, 1, 0, 0, 0, 0, 2, 2000)])
+
+
+def test_the_ledger_finds_orphans_without_shuffling_appointments_by_patient(tables, writes):
+    assert_rows(removed_appointments(tables).select("row_key", "reason"), [("B1", "orphan"), (None, "orphan")])
+    assert times_shuffled(writes, "row_key", "patient_id") == 0

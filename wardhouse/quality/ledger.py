@@ -11,7 +11,7 @@ from wardhouse.models import tables as t
 from wardhouse.models.silver import clean_appointments, clean_patients
 from wardhouse.operators.dedup import dedup_latest
 from wardhouse.operators.frames import union_labelled
-from wardhouse.operators.joins import Salt, lookup, mark_known
+from wardhouse.operators.joins import Salt, lookup, mark_unlisted, missing_keys
 from wardhouse.session import run_for_each
 from wardhouse.sources.csv_files import INGESTED_AT
 from wardhouse.sources.scratch import materialize
@@ -26,20 +26,21 @@ def _removed_versions(
     Most ids have a single sound row. A narrow pass finds the others, and only their rows are numbered and stored,
     which tells exact copies apart without bringing them together.
     """
+    unknown = None if patients is None else missing_keys(clean(raw), patients, "patient_id")
 
-    def with_known(rows: DataFrame) -> DataFrame:
-        if patients is None:
-            return rows.withColumn("known", F.lit(True))
-        return mark_known(rows, patients, "patient_id", "known", Salt("row_key"))
+    def with_known(rows: DataFrame, salt: Salt) -> DataFrame:
+        return rows.withColumn("known", F.lit(True)) if unknown is None else mark_unlisted(rows, unknown, "known", salt)
 
     row_key = F.col(key).alias("row_key")
-    ids = clean(raw).groupBy(row_key).agg(F.count("*").alias("versions"), F.min("patient_id").alias("patient_id"))
-    suspect_ids = materialize(with_known(ids).where((F.col("versions") > 1) | ~F.col("known")).select("row_key"))
+    ids = with_known(clean(raw).select(row_key, "patient_id"), Salt()).groupBy("row_key")
+    is_suspect = (F.count("*") > 1) | ~F.bool_and("known")
+    suspect_ids = materialize(ids.agg(is_suspect.alias("suspect")).where("suspect").select("row_key"))
     keyed = raw.withColumn("row_key", trim_spaces(key))
     suspects = lookup(keyed, suspect_ids, ["row_key"], "left_semi", match_nulls=True, salt=Salt())
     suspects = materialize(suspects.withColumn("row_no", F.monotonically_increasing_id()))
 
-    winners = with_known(dedup_latest(clean(suspects, "row_no"), [key], INGESTED_AT).select("*", row_key))
+    latest = dedup_latest(clean(suspects, "row_no"), [key], INGESTED_AT)
+    winners = with_known(latest.select("*", row_key), Salt("row_key"))
     winners = winners.select("row_key", F.struct(INGESTED_AT, "row_no", "known").alias("winner"))
     reason = (
         F.when(F.col(INGESTED_AT) < F.col("winner")[INGESTED_AT], "superseded")
