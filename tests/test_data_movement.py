@@ -7,9 +7,11 @@ from typing import NamedTuple
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
-from tests.builders import raw
+from tests.builders import clinic, raw
 from tests.comparison import assert_rows
 from tests.test_streaming import Landing, run
+from wardhouse.identity.linkage import score_candidates
+from wardhouse.identity.matching import identity_records
 from wardhouse.learning.no_shows import predict_no_shows
 from wardhouse.models import tables as t
 from wardhouse.models.catalog import open_bronze, store_all_layers
@@ -23,6 +25,7 @@ from wardhouse.plans.retention import purge_expired
 from wardhouse.quality.ledger import removed_appointments
 from wardhouse.session import settings
 from wardhouse.sources.exports import export_csv, read_export
+from wardhouse.sources.scratch import materialize
 from wardhouse.streaming.appointments import APPOINTMENT_WAITS, count_defects, track_orphans
 
 
@@ -211,3 +214,13 @@ def test_defects_are_counted_by_file_without_a_group_for_each_patient(tables, wr
 def test_the_ledger_finds_orphans_without_shuffling_appointments_by_patient(tables, writes):
     assert_rows(removed_appointments(tables).select("row_key", "reason"), [("B1", "orphan"), (None, "orphan")])
     assert times_shuffled(writes, "row_key", "patient_id") == 0
+
+
+def test_records_are_not_shuffled_for_the_blocks_that_they_have_to_themselves(spark, writes):
+    people = [{"patient_id": f"P{n}", "last_name": f"{n}" * 9, "date_of_birth": f"199{n}-01-01"} for n in range(9)]
+    records = identity_records(clinic(spark, patients=[*people, people[0] | {"patient_id": "P9", "state": "TX"}]))
+    records = materialize(records.withColumn("date_of_birth", records.date_of_birth.cast("string")))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        assert [sorted(pair) for pair in score_candidates(records).select("a", "b").collect()] == [["P0", "P9"]]
+    (members,) = [write for write in writes if write.columns == ["group", "member"]]
+    assert times_shuffled([members], "group:", "last_name") == 0

@@ -123,9 +123,15 @@ def _candidates(blocked: DataFrame) -> DataFrame:
     in_both = [(F.col("a.blocks")[place], F.col("b.blocks")[place]) for place in range(len(_BLOCKS))]
     first_shared_block = F.coalesce(*[F.when(own == other, own) for own, other in in_both])
 
-    members = distinct.select(F.explode(F.array_compact("blocks")).alias("group"), record.alias("member"))
-    shared = materialize(members.groupBy("group").count().where("count > 1").select("group"))
-    members = materialize(lookup(members, shared, ["group"], "left_semi", salt=Salt("member")))
+    # Most blocks have one member. Ids alone find the others, so a record is shuffled once and not once for each block.
+    places = distinct.select(F.explode(F.array_compact("blocks")).alias("group"), "patient_id")
+    shared = materialize(places.groupBy("group").count().where("count > 1").select("group"))
+    places = lookup(places, shared, ["group"], "left_semi", salt=Salt("patient_id"))
+    groups = places.groupBy("patient_id").agg(F.sort_array(F.collect_list("group")).alias("groups"))
+    # A pair counts in the first block that it shares, so a member carries only its shared blocks before this one.
+    member = F.struct("patient_id", F.slice("groups", 1, F.col("place")).alias("blocks"), *FIELDS).alias("member")
+    members = distinct.join(groups, "patient_id").select("*", F.posexplode("groups").alias("place", "group"))
+    members = materialize(members.select("group", member))
     in_blocks = expand_pairs(shared.select("group", "group").toDF("group_a", "group_b"), members)
 
     named = distinct.where(all_present("birth", "full_name"))
@@ -133,7 +139,7 @@ def _candidates(blocked: DataFrame) -> DataFrame:
     repeated = blocked.where(~is_first & F.exists("blocks", lambda block: block.isNotNull()))
     return union_all(
         [
-            in_blocks.where(first_shared_block == F.col("group_a")).select("a", "b"),
+            in_blocks.where(~F.arrays_overlap("a.blocks", "b.blocks")).select("a", "b"),
             misspelt.where(first_shared_block.isNull()).select("a", "b"),
             repeated.select(record.withField("patient_id", F.col("first_equal")).alias("a"), record.alias("b")),
         ]
@@ -219,7 +225,7 @@ def patient_record_linkage(tables: Tables, threshold: float = 0.9) -> DataFrame:
     Pairs with a probability of at least `threshold` are merged. `match_probability` is that of the id's likeliest
     candidate, also if it stayed below the threshold, so that doubtful cases can be settled by hand.
     """
-    cleaned = without_placeholder_emails(identity_records(tables))
+    cleaned = without_placeholder_emails(materialize(identity_records(tables).drop("gender", "signup_at")))
     records = materialize(cleaned.withColumn("date_of_birth", F.col("date_of_birth").cast("string")))
     scored = score_candidates(records)
     members = materialize(with_person(records, scored.where(F.col("match_probability") >= threshold)))

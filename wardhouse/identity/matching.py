@@ -31,7 +31,7 @@ def identity_records(tables: Tables) -> DataFrame:
 def without_placeholder_emails(records: DataFrame) -> DataFrame:
     """The records with null in place of addresses that too many of them share."""
     placeholders = records.groupBy("email").count().where(F.col("count") > MOST_HOLDERS_OF_AN_EMAIL)
-    marked = mark_known(records, placeholders, "email", "placeholder", Salt("patient_id"))
+    marked = mark_known(records, materialize(placeholders), "email", "placeholder", Salt("patient_id"))
     return marked.withColumn("email", F.when(~F.col("placeholder"), F.col("email"))).drop("placeholder")
 
 
